@@ -6,15 +6,16 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import named
+from fitwright.functions.columns import quoted
 from fitwright.functions.numeric import is_finite
 
 Side = Literal["pre", "post"]
 
 
-def assemble(names: Sequence[str]) -> Column:
-    """These columns as one vector of doubles, in the given order."""
-    return F.array(*[named(name) for name in names]).cast("array<double>")
+def assemble(names: Sequence[str], element_type: str = "double") -> Column:
+    """These columns as one array, in the given order."""
+    elements = ", ".join(f"CAST({quoted(name)} AS {element_type})" for name in names)
+    return F.expr(f"CAST(array({elements}) AS array<{element_type}>)")
 
 
 def is_vector(values: Column, width: int) -> Column:

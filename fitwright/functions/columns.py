@@ -1,17 +1,36 @@
-"""Naming columns and embedding small constants in a plan."""
+"""Naming columns, embedding small constants in a plan, and computing a costly column only once."""
 
 import json
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots, quotes or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(quoted(name))
 
 
 def constant(value: Any, data_type: str) -> Column:
     """A nested list or dict as one literal. ``lit`` would cost a call to the JVM per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of a struct as a column."""
+    return rows.withColumn("_fields", struct).select("*", "_fields.*").drop("_fields")
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later filters will read instead of computing them again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which doubles the
+    cost of parsing. It cannot push one below a generator, so the columns come from a generator of one row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

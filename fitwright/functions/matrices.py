@@ -4,18 +4,31 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
-    """One or more non-null lists of equal length, as a matrix with a row each."""
-    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    """One or more non-null vectors of equal length, as a matrix with a row each.
+
+    A vector is a list, or the bytes that :func:`to_bytes` gives.
+    """
+    is_packed = pa.types.is_binary(vectors.type)
+    lengths = (pc.binary_length(vectors) if is_packed else vectors.value_lengths()).to_numpy(zero_copy_only=False)
     if not (lengths == lengths[0]).all():
         raise ValueError("The vectors of one column must be non-null and equally long.")
+    if is_packed:
+        return np.frombuffer(b"".join(vectors.to_pylist()), "<f8").reshape(len(vectors), -1)
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def to_bytes(tensor: np.ndarray) -> pa.Array:
+    """One binary value per row, holding its values as little-endian doubles."""
+    content = pa.py_buffer(np.ascontiguousarray(tensor, "<f8"))
+    return pa.Array.from_buffers(pa.binary(tensor[0].size * 8), len(tensor), [None, content]).cast(pa.binary())
+
+
 def to_lists(tensor: np.ndarray) -> pa.Array:
     """One list per row, nested as deeply as the tensor's other axes."""
     values = pa.array(tensor.reshape(-1))
@@ -24,10 +37,19 @@ def to_lists(tensor: np.ndarray) -> pa.Array:
     return values
 
 
+def list_bounds(lists: pa.Array) -> np.ndarray:
+    """Where each list starts among the flattened elements, followed by their number."""
+    return np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())).astype(np.int32)
+
+
 def regroup(lists: pa.Array, values: pa.Array) -> pa.Array:
     """``values``, one per element of ``lists``, grouped in the same way. Null lists stay null."""
-    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), values, mask=lists.is_null())
+    return pa.ListArray.from_arrays(list_bounds(lists), values, mask=lists.is_null())
+
+
+def concatenate_groups(lists: pa.Array, parts: pa.Array) -> pa.Array:
+    """Like :func:`regroup` for values that are lists themselves, which are joined end to end."""
+    return pa.ListArray.from_arrays(list_bounds(parts)[list_bounds(lists)], parts.flatten(), mask=lists.is_null())
 
 
 def map_vectors(vectors: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:

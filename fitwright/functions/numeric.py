@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import named
+from fitwright.functions.columns import quoted
 
 # An optional minus, digits, and optionally a point with more digits. No exponents, 'NaN' or separators.
 PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
@@ -21,7 +21,7 @@ def is_finite(value: Column) -> Column:
 
 def all_finite(names: Sequence[str]) -> Column:
     """Whether every one of these columns holds a finite number."""
-    return reduce(operator.and_, [is_finite(named(name)) for name in names])
+    return F.expr(" AND ".join(f"abs({quoted(name)}) < double('infinity')" for name in names))
 
 
 def finite(value: Column) -> Column:

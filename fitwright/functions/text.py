@@ -1,9 +1,11 @@
 """Cleaning and splitting text.
 
-Character classes are spelled out, because Java, Python and SQL engines disagree on shorthands such as
-``\\s``. Only Unicode decomposition, which Spark lacks, leaves the JVM, and only for text that is not ASCII.
+Character classes are spelled out, because Java, Python and SQL engines disagree on their shorthands. Only
+Unicode decomposition, which Spark lacks, leaves the JVM.
 """
 
+import re
+import string
 import unicodedata
 from collections.abc import Callable
 
@@ -13,13 +15,15 @@ from pyspark.sql import functions as F
 
 # Contents of regular-expression character classes.
 SPACES = r"\t\n\r\p{Zs}"
-WHITE_SPACE = r"\x09-\x0D\x1C-\x1F\x85  \p{Zs}"
-ASCII_PUNCTUATION_BUT_APOSTROPHE = r"!-&(-/:-@\[-`{-~"
-PUNCTUATION = r"!-/:-@\[-`{-~\p{P}"
+INVISIBLE = r"\x{FFFD}\p{Cc}\p{Cf}"
+WHITE_SPACE = r"\x09-\x0D\x1C-\x1F\x85\x{2028}\x{2029}\p{Zs}"
+TOKEN_SEPARATORS = r" \x{2028}\x{2029}"
+# Java tests listed ASCII characters in one step and ranges one by one, so punctuation is listed.
+WORD_SEPARATORS = r" \t\n" + re.escape(string.punctuation.replace("'", ""))
+PUNCTUATION = re.escape(string.punctuation) + r"\p{P}"
 # The Unicode blocks of unified and compatibility CJK ideographs.
 IDEOGRAPHS = (
-    r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}"
-    r"\x{20000}-\x{2A6DF}\x{2A700}-\x{2CEAF}\x{2F800}-\x{2FA1F}"
+    r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{2A6DF}\x{2A700}-\x{2CEAF}\x{2F800}-\x{2FA1F}"
 )
 
 
@@ -30,14 +34,18 @@ def strip(text: Column) -> Column:
 
 def clean_text(text: Column) -> Column:
     """Text or bytes without invalid UTF-8, control and format characters, and with one kind of space."""
-    spaced = F.regexp_replace(F.make_valid_utf8(text.cast("string")), rf"[[^ -~]&&[{SPACES}]]", " ")
-    return F.regexp_replace(spaced, r"[[^ -~]&&[�\p{Cc}\p{Cf}]]", "")
+    spaced = _replace_unusual(F.make_valid_utf8(text.cast("string")), SPACES, " ")
+    return _replace_unusual(spaced, INVISIBLE, "")
 
 
-def normalize_text(text: Column, collapse_space: bool = True) -> Column:
+def collapse_space(text: Column) -> Column:
+    """The text with one plain space for each inner run of white space, and none at its ends."""
+    return F.trim(F.regexp_replace(_replace_unusual(text, WHITE_SPACE, " "), "  +", " "))
+
+
+def normalize_text(text: Column, remove_space: bool = True) -> Column:
     """Collapse white space, then decompose compatibly (NFKD) and drop combining characters."""
-    if collapse_space:
-        text = F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    text = collapse_space(text) if remove_space else text
     return _decompose(text, "NFKD", lambda character: unicodedata.combining(character) != 0)
 
 
@@ -49,12 +57,18 @@ def strip_accents(text: Column) -> Column:
 def split_tokens(clean: Column, split_punctuation: bool = True) -> Column:
     """The words of clean text, with each ideograph and punctuation mark as a token of its own."""
     single = IDEOGRAPHS + (PUNCTUATION if split_punctuation else "")
-    return _matches(clean, rf"[^   {single}]+|[^   ]")
+    word = f"(?:[{string.ascii_letters}]++|[^{TOKEN_SEPARATORS}{single}])++"
+    return _matches(clean, f"{word}|[^{TOKEN_SEPARATORS}]")
 
 
 def words(text: Column) -> Column:
     """Lower-case words. Spaces, tabs, line feeds and ASCII punctuation but the apostrophe separate them."""
-    return _matches(F.lower(text), rf"[^ \t\n{ASCII_PUNCTUATION_BUT_APOSTROPHE}]+")
+    return _matches(F.lower(text), f"[^{WORD_SEPARATORS}]+")
+
+
+def _replace_unusual(text: Column, characters: str, replacement: str) -> Column:
+    """Printable ASCII, which is most of any corpus, is ruled out before the slower category tests."""
+    return F.regexp_replace(text, f"[[^ -~]&&[{characters}]]", replacement)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -62,7 +76,9 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _decompose(text: Column, form: str, is_mark: Callable[[str], bool]) -> Column:
-    def without_marks(value: str) -> str:
+    def without_marks(value: str | None) -> str | None:
+        if value is None or value.isascii():
+            return value
         decomposed = unicodedata.normalize(form, value)
         for mark in filter(is_mark, set(decomposed)):
             decomposed = decomposed.replace(mark, "")
@@ -70,6 +86,6 @@ def _decompose(text: Column, form: str, is_mark: Callable[[str], bool]) -> Colum
 
     @F.arrow_udf("string")
     def decompose(batch: pa.Array) -> pa.Array:
-        return pa.array([value and without_marks(value) for value in batch.to_pylist()], pa.string())
+        return pa.array([without_marks(value) for value in batch.to_pylist()], pa.string())
 
-    return F.coalesce(decompose(F.when(F.octet_length(text) > F.length(text), text)), text)
+    return decompose(text)

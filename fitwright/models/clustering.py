@@ -1,5 +1,7 @@
 """K-means clusters of vectors, and the members of each."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from fitwright.functions.arrays import array_sum
 from fitwright.functions.columns import constant
 from fitwright.functions.draws import DEFAULT_SEED
-from fitwright.models.estimators import EstimatorModel, in_parallel, vector_shards
+from fitwright.models.estimators import EstimatorModel, vector_shards
 from fitwright.operators.ranking import row_numbers
+from fitwright.session import concurrently
 
 
 def cluster_embeddings(
@@ -22,7 +25,8 @@ def cluster_embeddings(
         def fit(start: int):
             return KMeans(k=clusters, maxIter=max_passes, seed=seed + start).fit(train)
 
-        best = min(in_parallel(rows.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
+        fits = concurrently(rows.sparkSession, *[partial(fit, start) for start in range(starts)])
+        best = min(fits, key=lambda model: model.summary.trainingCost)
     assigned = EstimatorModel([best]).predict(rows)
     return assigned.withColumn("cluster_id", F.col("output")[0].cast("int")).drop("output")
 

@@ -1,13 +1,12 @@
 """The boundary to MLlib, which wants vector columns where the rest of the library has arrays."""
 
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,9 @@ from pyspark.sql import functions as F
 from fitwright import storage
 from fitwright.functions.arrays import shares
 from fitwright.models.shards import pin
-from fitwright.storage import cached
 
-PARALLEL_FITS = 8
-
-Task, Result = TypeVar("Task"), TypeVar("Result")
+# Log-odds whose probability is 1 in double precision.
+CERTAIN = 40.0
 
 
 @contextmanager
@@ -32,15 +29,16 @@ def vector_shards(rows: DataFrame, key: str, classes: int | None = None) -> Iter
     pinned, _ = pin(rows.select(key, "features", "label", *optional), key)
     metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
     label = F.col("label").cast("double").alias("label", metadata=metadata)
-    with cached(pinned.select(array_to_vector(F.col("features")).alias("features"), label, *optional)) as train:
+    features = array_to_vector(F.col("features")).alias("features")
+    # With a checkpoint folder, MLlib cuts the lineage of a long fit by itself.
+    storage.shared_folder(rows.sparkSession)
+    with storage.cached(pinned.select(features, label, *optional)) as train:
         yield train
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Task], Result], tasks: Iterable[Task]) -> list[Result]:
-    """Submit independent fits side by side, so that the cluster stays busy between the short stages of each."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
-        return [future.result() for future in futures]
+def finite_intercepts(fitted: LogisticRegressionModel) -> list[float]:
+    """The intercepts of a logistic regression, which MLlib makes infinite if the rows hold a single class."""
+    return np.nan_to_num(fitted.interceptVector.toArray(), posinf=CERTAIN, neginf=-CERTAIN).tolist()
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,11 @@
-"""Linear models: least squares and Huber regression from summed moments, and logistic regression."""
+"""Linear models. Least squares, Huber and logistic regression are solved from sums that each task computes.
+
+The sums grow with the square of the features and not with the rows, and they need only a few passes.
+"""
 
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -11,16 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright import storage
-from fitwright.functions.arrays import softmax
+from fitwright.functions.arrays import array_sum, softmax
+from fitwright.functions.columns import constant
 from fitwright.functions.matrices import map_vectors
 from fitwright.functions.numeric import sigmoid
-from fitwright.models.estimators import vector_shards
-from fitwright.models.shards import as_arrays, packed_shards, tree_sum
+from fitwright.models.estimators import finite_intercepts, vector_shards
+from fitwright.models.shards import as_arrays, packed_shards, tree_sum, with_weight
+from fitwright.operators.strided import StridedWindows
 
-# Up to this many coefficients are written into the plan as generated code; more are a matrix product.
+# Up to this many coefficients are a constant in the plan; more are worth a matrix product in NumPy.
 MAX_INLINE_COEFFICIENTS = 128
-# The log-odds that stand in for infinity when the training rows hold a single class.
-MAX_INTERCEPT = 40.0
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,16 @@ class LinearModel:
     intercepts: list[float]
     link: Literal["identity", "logistic", "softmax"] = "identity"
 
+    def apply(self, features: np.ndarray) -> np.ndarray:
+        """The linear outputs for a matrix of features. A row's result does not depend on its place in it."""
+        return np.einsum("ij,kj->ik", features, np.array(self.coefficients)) + self.intercepts
+
     def margins(self, features: Column) -> Column:
         """The linear outputs before the link, as an array."""
-        matrix, intercepts = np.array(self.coefficients), np.array(self.intercepts)
-        if matrix.size > MAX_INLINE_COEFFICIENTS:
-            return map_vectors(features, lambda rows: np.einsum("ij,kj->ik", rows, matrix) + intercepts)
-        inputs = [F.get(features, place) for place in range(matrix.shape[1])]
-        pairs = zip(self.coefficients, self.intercepts)
-        return F.array(*[sum((x * weight for x, weight in zip(inputs, row)), F.lit(start)) for row, start in pairs])
+        if np.size(self.coefficients) > MAX_INLINE_COEFFICIENTS:
+            return map_vectors(features, self.apply)
+        products = [F.zip_with(features, constant(row, "array<double>"), lambda x, w: x * w) for row in self.coefficients]
+        return F.array(*[array_sum(terms) + intercept for terms, intercept in zip(products, self.intercepts)])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         linear = rows.withColumn("output", self.margins(F.col("features")))
@@ -126,6 +132,19 @@ def moments(rows: DataFrame, width: int) -> Moments:
     return moments_by_fold(rows.withColumn("fold", F.lit(0)), width, 1)[0]
 
 
+def window_moments(windows: StridedWindows) -> Moments:
+    """The moments of flattened windows and their anchors' ``label``. No window leaves the task that builds it."""
+    rows, unroll = windows.unrolled("label")
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for anchors, tensor in unroll(batches):
+            table = _design(as_arrays(anchors) | {"features": tensor.reshape(len(tensor), -1)})
+            yield table.T @ table
+
+    sums = _square(tree_sum(rows, products))
+    return Moments(sums, len(sums) - 2)
+
+
 def out_of_fold_models(rows: DataFrame, width: int, folds: int) -> dict[int, LinearModel]:
     """For each fold, least squares on all the others. All folds together cost one pass."""
     parts = moments_by_fold(rows, width, folds)
@@ -146,48 +165,64 @@ def fit_huber(
 
     It converges in a handful of passes, where a gradient method needs dozens.
     """
-    solution = None
+    terms = np.zeros(width + 1)
     with packed_shards(rows.select(key, "features", "label"), key) as shards:
         for _ in range(max_passes):
-
-            def weighted_products(_: int, arrays: dict[str, np.ndarray], last=solution) -> np.ndarray:
-                table = _design(arrays)
-                errors = np.zeros(len(table)) if last is None else np.abs(table[:, :-1] @ last - table[:, -1])
-                return table.T @ (table * (delta / np.maximum(errors, delta))[:, None])
-
-            model = Moments(_square(shards.total(weighted_products)), width).solve()
-            previous, solution = solution, np.array(model.intercepts + model.coefficients[0])
-            if previous is not None and np.abs(solution - previous).max() < tolerance:
+            model = Moments(_square(shards.total(partial(_huber_products, terms, delta))), width).solve()
+            previous, terms = terms, np.array(model.intercepts + model.coefficients[0])
+            if np.abs(terms - previous).max() < tolerance:
                 break
     return model
 
 
 def fit_logistic(
-    rows: DataFrame,
-    key: str,
-    classes: int = 2,
-    penalty: float = 0.0,
-    max_passes: int = 100,
-    tolerance: float = 1e-6,
+    rows: DataFrame, key: str, width: int, penalty: float = 0.0, max_passes: int = 100, tolerance: float = 1e-7
 ) -> LinearModel:
-    """Logistic regression, or softmax regression for more than two classes, with an optional ``weight``.
+    """Binary logistic regression with an optional ``weight`` and L2 ``penalty``, by Newton's method.
 
-    The L2 ``penalty`` applies to the coefficients as they are, not to those of standardized features.
+    A step that raises the loss is halved. The fit ends when the next step promises to gain less than
+    ``tolerance``, so the coefficients stay finite even if a feature separates the labels.
     """
-    estimator = LogisticRegression(
-        family="binomial" if classes == 2 else "multinomial",
-        regParam=penalty,
-        standardization=False,
-        maxIter=max_passes,
-        tol=tolerance,
-    )
-    if "weight" in rows.columns:
-        estimator.setWeightCol("weight")
-    with vector_shards(rows, key, classes) as train:
+    shrinkage = np.append(0.0, np.full(width, penalty))
+    terms, step, lowest = np.zeros(width + 1), np.zeros(width + 1), np.inf
+    with packed_shards(with_weight(rows).select(key, "features", "label", "weight"), key) as shards:
+        for _ in range(max_passes):
+            trial = terms - step
+            sums = shards.total(partial(_logistic_sums, trial))
+            (mean_loss,), slope, curvature = np.split(sums[1:] / sums[0], [1, width + 2])
+            loss, slope = mean_loss + shrinkage @ trial**2 / 2, slope + shrinkage * trial
+            if loss > lowest:
+                step = step / 2
+                continue
+            terms, lowest = trial, loss
+            step = np.linalg.pinv(_square(curvature) + np.diag(shrinkage), rcond=1e-14, hermitian=True) @ slope
+            if slope @ step < tolerance:
+                break
+    return LinearModel([terms[1:].tolist()], terms[:1].tolist(), "logistic")
+
+
+def fit_softmax(rows: DataFrame, key: str, classes: int, penalty: float = 0.0, max_passes: int = 20) -> LinearModel:
+    """Softmax regression with an optional ``weight``, by L-BFGS. The L2 ``penalty`` is on standardized features."""
+    estimator = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_passes, weightCol="weight")
+    with vector_shards(with_weight(rows), key, classes) as train:
         fitted = estimator.fit(train)
-    intercepts = np.nan_to_num(fitted.interceptVector.toArray(), posinf=MAX_INTERCEPT, neginf=-MAX_INTERCEPT)
-    link = "logistic" if classes == 2 else "softmax"
-    return LinearModel(fitted.coefficientMatrix.toArray().tolist(), intercepts.tolist(), link)
+    return LinearModel(fitted.coefficientMatrix.toArray().tolist(), finite_intercepts(fitted), "softmax")
+
+
+def _huber_products(terms: np.ndarray, delta: float, arrays: dict[str, np.ndarray]) -> np.ndarray:
+    table = _design(arrays)
+    errors = np.abs(table[:, :-1] @ terms - table[:, -1])
+    return table.T @ (table * (delta / np.maximum(errors, delta))[:, None])
+
+
+def _logistic_sums(terms: np.ndarray, arrays: dict[str, np.ndarray]) -> np.ndarray:
+    """The total weight, followed by the weighted sums of the loss and of its first and second derivatives."""
+    inputs, labels, weights = _design(arrays)[:, :-1], arrays["label"], arrays["weight"]
+    margins = inputs @ terms
+    scores = np.exp(-np.logaddexp(0, -margins))
+    loss = weights @ np.logaddexp(0, np.where(labels == 1, -margins, margins))
+    curvature = inputs.T @ (inputs * (weights * scores * (1 - scores))[:, None])
+    return np.concatenate([[weights.sum(), loss], (weights * (scores - labels)) @ inputs, curvature.ravel()])
 
 
 def _design(arrays: dict[str, np.ndarray]) -> np.ndarray:

@@ -25,9 +25,9 @@ def pin(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
 
     The layout depends on the training rows alone: not on files, on other rows or on the cluster. So a model
     can be reproduced, and a lost shard is rebuilt as it was. The count grows with the root of the rows, which
-    keeps small jobs from drowning in tasks, until the memory bound per shard takes over.
+    keeps small jobs from drowning in tasks, until the memory bound per shard takes over. The rows are read
+    twice, so costly features should be checkpointed first.
     """
-    rows = checkpoint(rows)
     count, values = rows.agg(F.count("*"), F.sum(F.size("features"))).first()
     if count == 0:
         raise ValueError("There are no rows to train on.")
@@ -42,13 +42,13 @@ class Shards:
     packed: DataFrame
     count: int
 
-    def total(self, partial: Callable[[int, dict[str, np.ndarray]], np.ndarray]) -> np.ndarray:
-        """The sum over all shards of ``partial(shard number, arrays by column name)``."""
+    def total(self, term: Callable[[dict[str, np.ndarray]], np.ndarray]) -> np.ndarray:
+        """The sum over all shards of ``term``, which gets a shard's :func:`as_arrays` and its ``shard`` number."""
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for batch in batches:
-                for number, content in zip(batch["shard"].to_pylist(), batch["content"]):
-                    yield partial(number, as_arrays(pa.ipc.open_stream(content.as_buffer()).read_next_batch()))
+                for content in batch["content"]:
+                    yield term(as_arrays(pa.ipc.open_stream(content.as_buffer()).read_next_batch()))
 
         return tree_sum(self.packed, visit, self.count)
 
@@ -60,17 +60,21 @@ def packed_shards(rows: DataFrame, key: str) -> Iterator[Shards]:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
-            shard = pa.Table.from_batches(parts).combine_chunks()
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, shard.schema) as writer:
-                writer.write_table(shard)
-            yield pa.record_batch({"shard": parts[0]["shard"][:1], "content": [sink.getvalue().to_pybytes()]})
+            with pa.ipc.new_stream(sink, parts[0].schema) as writer:
+                writer.write_table(pa.Table.from_batches(parts).combine_chunks())
+            yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
 
     numbered = pinned.drop(key).withColumn("shard", F.spark_partition_id())
-    with cached(numbered.mapInArrow(pack, "shard int, content binary")) as packed:
+    with cached(numbered.mapInArrow(pack, "content binary")) as packed:
         yield Shards(packed, count)
 
 
+def with_weight(rows: DataFrame) -> DataFrame:
+    """The rows with a ``weight``, which is 1 unless they have one."""
+    return rows.withColumn("weight", F.col("weight").cast("double") if "weight" in rows.columns else F.lit(1.0))
+
+
 def as_arrays(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     """Array columns as matrices and the other columns as vectors."""
     return {

@@ -28,7 +28,7 @@ def fit_stack(rows: DataFrame, trainers: Mapping[str, Callable[[DataFrame], Mode
     """Fit each stage on ``features`` extended by the class and probabilities of all earlier stages."""
     stages = {}
     for name, fit in trainers.items():
-        rows = checkpoint(rows)
+        rows = checkpoint(rows) if stages else rows
         stages[name] = fit(rows)
         rows = _apply_stage(rows, name, stages[name])
     return Stack(stages)

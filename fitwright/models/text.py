@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.columns import constant
 from fitwright.functions.numeric import sigmoid
+from fitwright.models.estimators import finite_intercepts
 from fitwright.models.shards import pin
 from fitwright.storage import cached
 
@@ -28,11 +29,14 @@ class BagOfWords:
         return rows.withColumn("output", sigmoid(margin)).withColumn("output", F.array(1 - score, score))
 
 
-def fit_text_classifier(rows: DataFrame, key: str, id_limit: int, penalty: float = 0.01) -> BagOfWords:
+def fit_text_classifier(
+    rows: DataFrame, key: str, id_limit: int, penalty: float = 0.1, max_passes: int = 10
+) -> BagOfWords:
     """Logistic regression on which ids below ``id_limit`` occur in ``features``. Rows stay sparse throughout."""
     pinned, _ = pin(rows.select(key, "features", "label"), key)
+    sequences = pinned.select(F.col("features").cast("array<string>").alias("ids"), "label")
     ids = [str(word_id) for word_id in range(id_limit)]
     presence = CountVectorizerModel.from_vocabulary(ids, inputCol="ids", outputCol="features", binary=True)
-    with cached(presence.transform(pinned.select(F.col("features").cast("array<string>").alias("ids"), "label")).drop("ids")) as train:
-        fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-4).fit(train)
-    return BagOfWords(fitted.coefficients.toArray().tolist(), fitted.intercept)
+    with cached(presence.transform(sequences).drop("ids")) as train:
+        fitted = LogisticRegression(regParam=penalty, maxIter=max_passes).fit(train)
+    return BagOfWords(fitted.coefficients.toArray().tolist(), finite_intercepts(fitted)[0])

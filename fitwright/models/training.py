@@ -8,6 +8,7 @@ needs no pass of its own, and it serves any number of networks at once, so neith
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from typing import Literal
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from fitwright import storage
 from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.models.network import Network
-from fitwright.models.shards import Shards, packed_shards
+from fitwright.models.shards import Shards, packed_shards, with_weight
 
 VALIDATION_FOLD = 1
 SCORE_BINS = 1000
@@ -103,18 +104,11 @@ def resume(saved: Network, training: Training) -> Run:
     return Run(saved, training, first_epoch=0)
 
 
-def training_shards(rows: DataFrame, key: str):
+def training_shards(rows: DataFrame, key: str) -> AbstractContextManager[Shards]:
     """Pack ``features``, ``label`` and, if present, ``weight`` and ``fold`` for :func:`train`."""
-    return packed_shards(
-        rows.select(
-            key,
-            F.col("features").cast("array<float>"),
-            "label",
-            (F.col("weight") if "weight" in rows.columns else F.lit(1.0)).cast("double").alias("weight"),
-            (F.col("fold") if "fold" in rows.columns else F.lit(0)).alias("fold"),
-        ),
-        key,
-    )
+    fold = F.col("fold") if "fold" in rows.columns else F.lit(0).alias("fold")
+    features = F.col("features").cast("array<float>")
+    return packed_shards(with_weight(rows).select(key, features, "label", "weight", fold), key)
 
 
 def fit_network(
@@ -162,14 +156,14 @@ def _one_pass(shards: Shards, runs: Sequence[Run], epoch: int) -> list[tuple[np.
     settings = [(run.network.architecture, run.training, run.held_out) for run in runs]
     weights = shards.packed.sparkSession.sparkContext.broadcast([run.network.weights.astype(np.float32) for run in runs])
 
-    def visit(shard: int, arrays: dict[str, np.ndarray]) -> np.ndarray:
+    def visit(arrays: dict[str, np.ndarray]) -> np.ndarray:
         results = []
         with np.errstate(all="ignore"):
             for (architecture, training, held_out), start in zip(settings, weights.value):
                 network, learning = Network(architecture, start.copy()), arrays["fold"] != held_out
                 sums = _measure(network, arrays, learning)
                 if epoch < training.epochs:
-                    _descend(network, arrays, learning, training, epoch, shard)
+                    _descend(network, arrays, learning, training, epoch)
                 results += [sums, (network.weights - start) * sums[1]]
         return np.concatenate(results)
 
@@ -182,10 +176,11 @@ def _one_pass(shards: Shards, runs: Sequence[Run], epoch: int) -> list[tuple[np.
 
 
 def _descend(
-    network: Network, arrays: dict[str, np.ndarray], learning: np.ndarray, training: Training, epoch: int, shard: int
+    network: Network, arrays: dict[str, np.ndarray], learning: np.ndarray, training: Training, epoch: int
 ) -> None:
     """One shuffled pass of Adam (Kingma and Ba, 2015) over a shard, changing the network in place."""
-    order = np.random.default_rng([training.seed, epoch, shard]).permutation(np.flatnonzero(learning & (arrays["weight"] > 0)))
+    random = np.random.default_rng([training.seed, epoch, arrays["shard"][0]])
+    order = random.permutation(np.flatnonzero(learning & (arrays["weight"] > 0)))
     if len(order) == 0:
         return
     size = min(training.batch_size, max(MIN_BATCH, len(order) // MIN_STEPS))

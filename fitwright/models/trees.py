@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.draws import DEFAULT_SEED
-from fitwright.models.estimators import EstimatorModel, in_parallel, vector_shards
+from fitwright.models.estimators import EstimatorModel, vector_shards
+from fitwright.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ def fit_boosted_classifier(
         def versus_rest(label: int):
             return boosting.classifier().fit(train.withColumn("label", (F.col("label") == label).cast("double")))
 
-        return EstimatorModel(in_parallel(rows.sparkSession, versus_rest, range(classes)))
+        return EstimatorModel(concurrently(rows.sparkSession, *[partial(versus_rest, at) for at in range(classes)]))
 
 
 def fit_boosted_regressor(rows: DataFrame, key: str, boosting: Boosting = Boosting()) -> EstimatorModel:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import assemble
 from fitwright.functions.columns import constant, named
+from fitwright.operators.corpus import require_all_mapped
 from fitwright.operators.joins import lookup_join
 from fitwright.operators.ranking import row_numbers
 
@@ -42,15 +43,12 @@ class CategoryIndex:
             inline[entry.column_name][entry.category] = entry.code
         # Spark searches a constant map from the front, so frequent values come first.
         maps = constant(list(inline.values()), "array<map<string,int>>")
-        codes = F.zip_with(maps, _as_texts(self.columns), lambda known, value: F.try_element_at(known, value))
+        codes = F.zip_with(maps, assemble(self.columns, "string"), lambda known, value: F.try_element_at(known, value))
         encoded = rows.withColumn(output, codes)
         for place, size in enumerate(self.sizes):
             if size > MAX_INLINE_VALUES:
                 encoded = self._join_codes(encoded, place, output)
-        if strict:
-            failure = F.raise_error("A category is not in the fitted vocabulary.")
-            encoded = encoded.withColumn(output, F.when(F.exists(output, F.isnull), failure).otherwise(F.col(output)))
-        return encoded
+        return require_all_mapped(encoded, output) if strict else encoded
 
     def only(self, columns: Sequence[str]) -> "CategoryIndex":
         """The index of some of the columns."""
@@ -128,13 +126,9 @@ def source_features(names: DataFrame) -> DataFrame:
     return sources.select("source_feature", number.alias("source_no"), "first_slot", "slots")
 
 
-def _as_texts(columns: Sequence[str]) -> Column:
-    return F.array(*[named(name).cast("string") for name in columns]).cast("array<string>")
-
-
 def _number_values(train: DataFrame, columns: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Count the values of all columns in one scan, and number them within each column."""
-    values = train.select(F.posexplode(_as_texts(columns)).alias("place", "category"))
+    values = train.select(F.posexplode(assemble(columns, "string")).alias("place", "category"))
     counts = values.dropna().groupBy("place", "category").agg(F.count("*").alias("records"))
     return row_numbers(counts, order, ["place"], position="code").select(
         F.get(constant(list(columns), "array<string>"), "place").alias("column_name"),

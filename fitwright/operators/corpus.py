@@ -28,7 +28,9 @@ def word_vocab(documents: DataFrame, tokens: str, first_id: int = 1, id_limit: i
 
     Id 0 is meant for padding. Start at 2 to leave room for ``UNKNOWN_WORD_ID``. Ids stay below ``id_limit``.
     """
-    counts = documents.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
+    # A plain explode would make Spark tokenize each text a second time, to test whether it is empty.
+    single = documents.select(F.explode_outer(tokens).alias("word")).where(F.col("word").isNotNull())
+    counts = single.groupBy("word").agg(F.count("*").alias("occurrences"))
     ranked = row_numbers(counts, [F.desc("occurrences"), "word"])
     vocabulary = ranked.select("word", (F.col("position") + first_id).alias("word_id"), "occurrences")
     return vocabulary if id_limit is None else vocabulary.where(F.col("word_id") < id_limit)
@@ -55,10 +57,13 @@ def map_tokens(
                 yield regroup(lists, values.take(pc.index_in(lists.flatten(), keys)))
 
         mapped = documents.withColumn(output, look_up(tokens))
-    if not strict:
-        return mapped
-    failure = F.raise_error(f"The vocabulary lacks an element of {tokens}.")
-    return mapped.withColumn(output, F.when(F.exists(output, F.isnull), failure).otherwise(F.col(output)))
+    return require_all_mapped(mapped, output) if strict else mapped
+
+
+def require_all_mapped(rows: DataFrame, mapped: str) -> DataFrame:
+    """Make reading the array column ``mapped`` fail wherever a lookup left a null in it."""
+    failure = F.raise_error(f"The vocabulary lacks an entry that {mapped} needs.")
+    return rows.withColumn(mapped, F.when(F.exists(mapped, F.isnull), failure).otherwise(F.col(mapped)))
 
 
 def join_tokens(documents: DataFrame, tokens: str, mapping: DataFrame, output: str) -> DataFrame:

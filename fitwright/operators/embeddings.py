@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.matrices import to_lists
+from fitwright.functions.columns import with_fields
+from fitwright.functions.matrices import list_bounds, to_lists
 from fitwright.operators.corpus import join_tokens
 from fitwright.operators.joins import collect_if_small, lookup_join
 
@@ -53,12 +54,12 @@ def pool_embeddings(
         keys, dimensions = shared.value
         for lists in batches:
             entries = pc.index_in(lists.flatten(), keys).fill_null(len(keys)).to_numpy().astype(np.intp)
-            bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+            bounds = list_bounds(lists)
             matched = np.diff(np.append(0, np.cumsum(entries < len(keys)))[bounds]).astype(np.int32)
             pooled = [_pool_batch(dimensions, entries, bounds, mode) for mode in modes]
             yield pa.StructArray.from_arrays([pa.array(matched), *pooled], names)
 
-    return documents.withColumn("_pooled", pool(tokens)).select("*", "_pooled.*").drop("_pooled")
+    return with_fields(documents, pool(tokens))
 
 
 def _pool_batch(dimensions: np.ndarray, entries: np.ndarray, bounds: np.ndarray, mode: Pooling) -> pa.Array:

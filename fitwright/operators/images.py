@@ -50,7 +50,8 @@ def uncenter_bgr(bgr: Column) -> Column:
 def augment_images(
     images: DataFrame,
     key: str,
-    copies: int = 3,
+    copies: Column | int = 3,
+    keep_original: bool = False,
     max_angle: float = 45.0,
     max_zoom: float = 0.5,
     seed: int = DEFAULT_SEED,
@@ -58,11 +59,12 @@ def augment_images(
     """Replace each image by ``copies`` rotated, zoomed and perhaps mirrored ones, filled from the nearest edge.
 
     Adds ``copy_no`` and the draws ``angle``, ``zoom_x``, ``zoom_y`` and ``flipped``, which depend only on the
-    key, the copy and the seed.
+    key, the copy and the seed. With ``keep_original``, the unchanged image stays as copy 0.
     """
 
     def spread(name: str, limit: float) -> Column:
-        return (2 * uniform(key, "copy_no", seed=f"{seed}:{name}") - 1) * limit
+        drawn = (2 * uniform(key, "copy_no", seed=f"{seed}:{name}") - 1) * limit
+        return F.when(F.col("copy_no") > 0, drawn).otherwise(0.0)
 
     @F.arrow_udf("binary")
     def warp_batch(heights: pa.Array, widths: pa.Array, pixels: pa.Array, draws: pa.Array) -> pa.Array:
@@ -75,8 +77,9 @@ def augment_images(
         "zoom_y": 1 + spread("zoom_y", max_zoom),
         "flipped": spread("flipped", 1) < 0,
     }
-    drawn = images.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(copies)))).withColumns(draws)
-    return drawn.withColumn("pixels", warp_batch("height", "width", "pixels", F.struct(*draws)))
+    numbers = F.sequence(F.lit(0 if keep_original else 1), F.lit(copies), F.lit(1))
+    repeated = images.withColumn("copy_no", F.explode(numbers)).withColumns(draws)
+    return repeated.withColumn("pixels", warp_batch("height", "width", "pixels", F.struct(*draws)))
 
 
 def _opposite_channel(values: Column, at: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import named
+from fitwright.functions.columns import named, quoted
 from fitwright.operators.roles import FeatureSpec, require_columns
 
 MISSING_TEXT = "NA"
@@ -50,8 +50,7 @@ def cast_by_role(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Categoricals as text, and numeric columns and the weight as doubles."""
     types = dict.fromkeys(spec.categorical, "string") | dict.fromkeys(spec.having("numeric", "weight"), "double")
     require_columns(rows.columns, types)
-    present = dict(rows.dtypes)
-    return rows.withColumns({name: named(name).cast(to) for name, to in types.items() if present[name] != to})
+    return rows.withColumns({name: F.expr(f"CAST({quoted(name)} AS {to})") for name, to in types.items()})
 
 
 def sentinel_to_null(rows: DataFrame, columns: Sequence[str], sentinels: Sequence[str | float]) -> DataFrame:
@@ -63,7 +62,7 @@ def fill_constant(
     rows: DataFrame, columns: Sequence[str] | None = None, text: str = MISSING_TEXT, number: float = 0
 ) -> DataFrame:
     """Fill null text with ``text``, and null or NaN numbers with ``number``."""
-    subset = None if columns is None else [f"`{name.replace('`', '``')}`" for name in columns]
+    subset = None if columns is None else [quoted(name) for name in columns]
     return rows.fillna(text, subset).fillna(number, subset)
 
 

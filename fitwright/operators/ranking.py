@@ -7,6 +7,7 @@ the result does not depend on where the cuts fall.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -31,11 +32,9 @@ def row_numbers(
     ``order`` may have any types and directions, and must tell the rows of a group apart.
     """
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    ranged = checkpoint(
-        ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
-    ranges = ranged.groupBy(*by, "_range").agg(F.count("*").alias("rows"), F.min("_row").alias("_first"))
-    numbered = lookup_join(ranged, _offsets(ranges, by, ["rows"]), [*by, "_range"])
+    fixed = checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    ranges = _Ranges(fixed, by, single=_is_one_partition(fixed))
+    numbered = ranges.add_offsets(fixed, {"rows": F.count("*")}, _first=F.min("_row"))
     place = F.col("_rows_before") + F.col("_row") - F.col("_first")
     return _keep(numbered, rows, {position: place, size: F.col("_rows_total")})
 
@@ -45,12 +44,10 @@ def random_row_numbers(
 ) -> DataFrame:
     """Like :func:`row_numbers` for an order by uniform 64-bit draws, whose ranges need no sampling."""
     range_bits = (RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)).bit_length()
-    ranged = rows.withColumn("_range", F.shiftright(bits, 64 - range_bits))
-    ranges = ranged.groupBy(*by, "_range").agg(F.count("*").alias("rows"))
-    local = ranged.withColumn("_row", F.row_number().over(Window.partitionBy(*by, "_range").orderBy(bits)))
-    numbered = lookup_join(local, _offsets(ranges, by, ["rows"]), [*by, "_range"])
-    place = F.col("_rows_before") + F.col("_row") - 1
-    return _keep(numbered, rows, {position: place, size: F.col("_rows_total")})
+    ranges = _Ranges(rows.withColumn("_range", F.shiftright(bits, 64 - range_bits)), by)
+    local = ranges.rows.withColumn("_row", F.row_number().over(Window.partitionBy(*by, "_range").orderBy(bits)))
+    numbered = ranges.add_offsets(local, {"rows": F.count("*")})
+    return _keep(numbered, rows, {position: F.col("_rows_before") + F.col("_row") - 1, size: F.col("_rows_total")})
 
 
 def rank_descending(
@@ -61,13 +58,12 @@ def rank_descending(
     Rows whose score is null or NaN are kept, with null for both. A score that many rows share is a range
     of its own. All its rows rank alike, so they can be spread over any number of tasks.
     """
-    ranged, is_shared = _descending_ranges(rows, score)
-    ranges = ranged.where(F.col("_range").isNotNull()).groupBy(*by, "_range").agg(F.count("*").alias("rows"))
-    salted = ranged.withColumn("_spread", F.when(is_shared, F.spark_partition_id()).otherwise(0))
+    ranges, is_tied = _descending_ranges(rows, score, by)
+    salted = ranges.rows.withColumn("_spread", F.when(is_tied, F.spark_partition_id()).otherwise(0))
     window = Window.partitionBy(*by, "_range", "_spread").orderBy(F.desc(score))
-    local = salted.withColumn("_rank", F.rank().over(window))
-    ranked = lookup_join(local, _offsets(ranges, by, ["rows"]), [*by, "_range"])
-    return _keep(ranked, rows, {rank: F.col("_rows_before") + F.col("_rank"), size: F.col("_rows_total")})
+    ranked = ranges.add_offsets(salted.withColumn("_rank", F.rank().over(window)), {"rows": F.count("*")})
+    figures = {rank: F.col("_rows_before") + F.col("_rank"), size: F.col("_rows_total")}
+    return _keep(ranked, rows, {name: F.when(F.col("_range").isNotNull(), value) for name, value in figures.items()})
 
 
 def running_totals(rows: DataFrame, score: str, amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -75,39 +71,64 @@ def running_totals(rows: DataFrame, score: str, amounts: Sequence[str], by: Sequ
 
     The input has one row per group and score, as an aggregate by those columns gives.
     """
-    ranged, _ = _descending_ranges(rows, score)
-    ranges = ranged.groupBy(*by, "_range").agg(*[F.sum(name).alias(name) for name in amounts])
+    ranges, _ = _descending_ranges(rows, score, by)
     window = Window.partitionBy(*by, "_range").orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns({f"_{name}_so_far": F.sum(name).over(window) for name in amounts})
-    summed = lookup_join(local, _offsets(ranges, by, amounts), [*by, "_range"])
+    sums = {name: F.sum(name) for name in amounts}
+    local = ranges.rows.withColumns({f"_{name}_so_far": total.over(window) for name, total in sums.items()})
     running = {f"running_{name}": F.col(f"_{name}_before") + F.col(f"_{name}_so_far") for name in amounts}
-    return _keep(summed, rows, running | {f"total_{name}": F.col(f"_{name}_total") for name in amounts})
+    totals = {f"total_{name}": F.col(f"_{name}_total") for name in amounts}
+    return _keep(ranges.add_offsets(local, sums), rows, running | totals)
+
+
+@dataclass(frozen=True)
+class _Ranges:
+    """Rows with a ``_range`` that rises along their order. ``single`` tells that there is only one."""
+
+    rows: DataFrame
+    by: Sequence[str]
+    single: bool = False
 
+    def add_offsets(self, local: DataFrame, sums: dict[str, Column], **others: Column) -> DataFrame:
+        """Add each aggregate over the earlier ranges, ``_<name>_before``, and over the group, ``_<name>_total``.
 
-def _descending_ranges(rows: DataFrame, score: str) -> tuple[DataFrame, Column]:
-    """Add ``_range``, which rises as the score falls, and tell whether a row's range holds a single score.
+        ``others`` are aggregates over the row's own range.
+        """
+        keys = [*self.by, "_range"]
+        if self.single:
+            own = {f"_{name}_total": total for name, total in sums.items()} | others
+            over_range = {name: value.over(Window.partitionBy(*keys)) for name, value in own.items()}
+            return local.withColumns(over_range | {f"_{name}_before": F.lit(0).cast("long") for name in sums})
+        per_range = self.rows.groupBy(*keys).agg(*[value.alias(name) for name, value in (sums | others).items()])
+        group = Window.partitionBy(*self.by).orderBy("_range")
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = {f"_{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
+        totals = {f"_{name}_total": F.sum(name).over(whole) for name in sums}
+        offsets = per_range.where(F.col("_range").isNotNull()).withColumns(before | totals).drop(*sums)
+        return lookup_join(local, offsets, keys)
+
+
+def _descending_ranges(rows: DataFrame, score: str, by: Sequence[str]) -> tuple[_Ranges, Column]:
+    """Ranges from the highest score down, and whether a row's range holds a single score.
 
     The cuts are approximate quantiles. Any score that is frequent enough to overload a task is among them.
     """
-    value = F.nanvl(F.col(score).cast("double") + 0.0, F.lit(None))
-    valued = checkpoint(rows).withColumn("_value", value)
+    fixed, value = checkpoint(rows), F.col("_value")
+    valued = fixed.withColumn("_value", F.nanvl(F.col(score).cast("double") + 0.0, F.lit(None)))
+    if _is_one_partition(fixed):
+        only_range = F.when(value.isNotNull(), F.spark_partition_id())
+        return _Ranges(valued.withColumn("_range", only_range), by, single=True), F.lit(False)
     count = RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    cuts = set(valued.approxQuantile("_value", [step / count for step in range(1, count)], 0.25 / count))
-    cuts.add(0.0)
+    cuts = {0.0, *valued.approxQuantile("_value", [step / count for step in range(1, count)], 0.25 / count)}
     splits = sorted({-math.inf, math.inf} | cuts | {math.nextafter(cut, math.inf) for cut in cuts})
     buckets = Bucketizer(splits=splits, inputCol="_value", outputCol="_bucket").transform(valued)
-    ranged = buckets.withColumn("_range", -F.col("_bucket").cast("int"))
-    return ranged, F.col("_value").isNull() | F.col("_value").isin(sorted(cuts))
-
-
-def _offsets(ranges: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Replace each amount of a range by its sum over the earlier ranges and over all ranges of the group."""
-    group = Window.partitionBy(*by or [F.lit(0)]).orderBy("_range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {f"_{name}_before": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts}
-    totals = {f"_{name}_total": F.sum(name).over(whole) for name in amounts}
-    return ranges.withColumns(before | totals).drop(*amounts)
+    ranges = _Ranges(buckets.withColumn("_range", -F.col("_bucket").cast("int")), by)
+    return ranges, value.isNull() | value.isin(sorted(cuts))
+
+
+def _is_one_partition(fixed: DataFrame) -> bool:
+    """Whether adaptive execution found the checkpointed rows too few to be worth a second task."""
+    return fixed.rdd.getNumPartitions() <= 1
 
 
 def _keep(result: DataFrame, original: DataFrame, added: dict[str, Column]) -> DataFrame:

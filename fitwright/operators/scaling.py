@@ -83,8 +83,8 @@ class GroupScaler:
         """Fit ``<column>_center`` and ``<column>_scale`` for every group, in one aggregate."""
         figures = []
         for name in columns:
-            center, scale = _center_and_scale(finite(named(name).cast("double")), method)
-            figures += [center.alias(f"{name}_center"), scale.alias(f"{name}_scale")]
+            fitted = _center_and_scale(finite(named(name).cast("double")), method)
+            figures += [value.alias(alias) for value, alias in zip(fitted, cls.figure_names(name))]
         return cls(by, columns, storage.checkpoint(train.groupBy(*by).agg(*figures)))
 
     def attach(self, rows: DataFrame) -> DataFrame:
@@ -93,11 +93,18 @@ class GroupScaler:
 
     def scaled(self, name: str, value: Column | None = None) -> Column:
         """Column ``name``, or another value in its unit, after scaling."""
-        return ((named(name) if value is None else value) - named(f"{name}_center")) / named(f"{name}_scale")
+        center, scale = map(named, self.figure_names(name))
+        return ((named(name) if value is None else value) - center) / scale
 
     def restored(self, name: str, scaled: Column) -> Column:
         """A scaled value, such as a forecast, in the original unit of column ``name``."""
-        return scaled * named(f"{name}_scale") + named(f"{name}_center")
+        center, scale = map(named, self.figure_names(name))
+        return scaled * scale + center
+
+    @staticmethod
+    def figure_names(name: str) -> list[str]:
+        """The columns that hold the center and the scale of a column."""
+        return [f"{name}_center", f"{name}_scale"]
 
 
 def _center_and_scale(value: Column, method: Method) -> tuple[Column, Column]:

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from fitwright.functions.arrays import assemble
 from fitwright.functions.numeric import floor_div
 from fitwright.operators.ranking import row_numbers
 from fitwright.operators.splits import Share, exactly
+from fitwright.session import shuffle_partitions
 
-CHUNK_ROWS = 20_000
+CHUNK_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -49,20 +49,24 @@ class Series:
         """The same series after a step that adds columns or removes whole series."""
         return replace(self, rows=rows)
 
-    def scan(
-        self,
-        step: Callable[[DataFrame, WindowSpec], DataFrame],
-        before: int = 0,
-        after: int = 0,
-    ) -> DataFrame:
+    def scan(self, step: Callable[[DataFrame, WindowSpec], DataFrame], before: int = 0, after: int = 0) -> DataFrame:
         """Run ``step`` with a window over each series. Its frames may reach ``before`` and ``after`` rows."""
+        rows, keys, is_own = self.chunks(before, after)
+        return step(rows, Window.partitionBy(*keys).orderBy(self.order)).where(is_own).drop("_task", "_chunk")
+
+    def chunks(self, before: int, after: int) -> tuple[DataFrame, list[str], Column]:
+        """The rows with borrowed neighbours, the keys of a chunk, and whether a row is the chunk's own."""
         if self.chunk_rows is None:
-            return step(self.rows, Window.partitionBy(*self.by).orderBy(self.order))
+            return self.rows, list(self.by), F.lit(True)
         position, size = F.col("position"), self.chunk_rows
-        borrowers = F.sequence(floor_div(F.greatest(position - after, F.lit(0)), size), floor_div(position + before, size))
-        lent = self.rows.withColumn("_chunk", F.explode(borrowers))
-        result = step(lent, Window.partitionBy(*self.by, "_chunk").orderBy("position"))
-        return result.where(F.col("_chunk") == floor_div(position, size)).drop("_chunk")
+        first, last = floor_div(F.greatest(position - after, F.lit(0)), size), floor_div(position + before, size)
+        lent = self.rows.withColumn("_chunk", F.explode(F.sequence(first, last)))
+        # Chunks are dealt in turn to a fixed number of tasks. Frames multiply the bytes of a row, which adaptive
+        # execution could not know if it were left to merge the partitions.
+        tasks = shuffle_partitions(lent.sparkSession)
+        task = F.pmod(F.hash(F.lit(0), *self.by) + F.col("_chunk"), tasks).cast("int")
+        dealt = lent.withColumn("_task", task).repartitionById(tasks, "_task")
+        return dealt, ["_task", *self.by, "_chunk"], F.col("_chunk") == floor_div(position, size)
 
 
 def head_size(length: Column, share: Share) -> Column:
@@ -159,31 +163,6 @@ def seq2seq_windows(series: Series, value: str, width: int) -> DataFrame:
     return windows.where(F.size("steps") == width).withColumns(pairs).drop("steps")
 
 
-def strided_windows(
-    series: Series, columns: Sequence[str], lookback: int, step: int, delay: int, **picks: tuple[str, int]
-) -> DataFrame:
-    """The rows that can anchor a window, with ``inputs`` and one column per pick.
-
-    ``inputs`` holds ``columns`` at every ``step``-th of the ``lookback`` earlier rows, oldest first. A pick
-    names a column and an offset from the anchor within ``-lookback..delay``; a target is picked at ``delay``.
-    """
-    if lookback % step:
-        raise ValueError("The lookback must be a multiple of the step.")
-
-    def build(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        ahead = rows.withColumns({name: F.lead(*pick).over(window) for name, pick in picks.items()})
-        keys = [*series.by, "_chunk"] if series.chunk_rows else series.by
-        same_phase = window.partitionBy(*keys, F.col("position") % step).rowsBetween(-(lookback // step), -1)
-        return ahead.withColumn("inputs", F.collect_list(assemble(columns)).over(same_phase))
-
-    return series.scan(build, lookback, delay).where(is_anchor(lookback, delay))
-
-
-def is_anchor(lookback: int, delay: int) -> Column:
-    """Whether the series has ``lookback`` rows before this one and ``delay`` rows after it."""
-    return (F.col("position") >= lookback) & (F.col("position") + delay < F.col("length"))
-
-
 def _frames(value: str, **frames: tuple[int, int]) -> Callable[[DataFrame, WindowSpec], DataFrame]:
     def collect(rows: DataFrame, window: WindowSpec) -> DataFrame:
         lists = {name: F.collect_list(value).over(window.rowsBetween(*ends)) for name, ends in frames.items()}

@@ -92,6 +92,11 @@ def folds(number: int, test_share: Share = 0) -> Layout:
 
 def assign_parts(rows: DataFrame, order: Column, **layouts: Layout) -> DataFrame:
     """Add one column per layout that names the row's part, with parts consecutive in an integer ``order``."""
+    return rows.withColumns(find_parts(rows, order, **layouts))
+
+
+def find_parts(rows: DataFrame, order: Column, **layouts: Layout) -> dict[str, Column]:
+    """The expressions behind :func:`assign_parts`, for use on a table of which ``rows`` are only a part."""
     values = rows.select(order.cast("long").alias("value"))
     cells = _histogram(values, [_Cell(-(2**63), 2**63 - 1, 0)])
     count = sum(cell.size for cell in cells)
@@ -103,7 +108,7 @@ def assign_parts(rows: DataFrame, order: Column, **layouts: Layout) -> DataFrame
         below = [(order < cuts[end] if end < count else F.lit(True), name) for name, end in parts.items()]
         return F.coalesce(*[F.when(condition, name) for condition, name in below])
 
-    return rows.withColumns({column: part_of_row(parts) for column, parts in ends.items()})
+    return {column: part_of_row(parts) for column, parts in ends.items()}
 
 
 def bernoulli_choice(key: str, train_share: float = 0.85, seed: int = DEFAULT_SEED) -> Column:

@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.matrices import regroup
-from fitwright.operators.corpus import join_tokens
+from fitwright.functions.columns import with_fields
+from fitwright.functions.matrices import concatenate_groups, regroup
+from fitwright.operators.corpus import join_tokens, require_all_mapped
 from fitwright.operators.joins import MAX_BROADCAST_BYTES, collect_if_small, salted_join
 from fitwright.storage import checkpoint
 
@@ -20,36 +21,48 @@ CONTINUATION = "##"
 MAX_WORD_LENGTH = 400
 
 # SentencePiece: the mark of a word's start, and the number of candidates and the smoothing when sampling.
-WORD_START = "▁"
+WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 SAMPLING = {"enable_sampling": True, "nbest_size": 64, "alpha": 0.1}
 
 CACHED_WORDS = 500_000
+ENCODING = "pieces array<string>, piece_ids array<int>"
 
 
-def wordpiece_corpus(documents: DataFrame, tokens: str, vocabulary: DataFrame, output: str = "pieces") -> DataFrame:
-    """Add the pieces of ``tokens``: each is cut from the left by the longest ``token`` of the vocabulary.
+def wordpiece_corpus(documents: DataFrame, tokens: str, vocabulary: DataFrame) -> DataFrame:
+    """Add ``pieces`` and ``piece_ids``: each token is cut from the left by the longest entry that fits.
 
-    A small vocabulary is broadcast, and each task cuts a distinct word only once. With a large one, the
-    distinct words of the corpus are cut by a join and mapped back onto the documents.
+    ``vocabulary`` has ``token`` and ``token_id``; a piece without an id is an error. A small vocabulary is
+    broadcast, and each task cuts a distinct word only once. With a large one, the distinct words of the corpus
+    are cut by a join and mapped back onto the documents.
     """
-    entries = vocabulary.select("token")
-    small = collect_if_small(entries)
+    vocabulary = vocabulary.select("token", F.col("token_id").cast("int"))
+    small = collect_if_small(vocabulary)
     if small is None:
         documents = checkpoint(documents)
         words = documents.select(F.explode(tokens).alias("word")).distinct()
-        nested = join_tokens(documents, tokens, _cut_by_join(words, entries), output)
-        return nested.withColumn(output, F.flatten(output))
-    known = documents.sparkSession.sparkContext.broadcast(frozenset(small["token"].to_pylist()))
-
-    @F.arrow_udf("array<array<string>>")
-    def cut_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cut = lru_cache(CACHED_WORDS)(lambda word: _longest_pieces(word, known.value))
+        nested = join_tokens(documents, tokens, _cut_by_join(words, vocabulary.select("token")), "pieces")
+        encoded = join_tokens(nested.withColumn("pieces", F.flatten("pieces")), "pieces", vocabulary, "piece_ids")
+        return require_all_mapped(encoded, "piece_ids")
+    shared = documents.sparkSession.sparkContext.broadcast(dict(zip(*small.to_pydict().values())))
+
+    @F.arrow_udf(ENCODING)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids = shared.value
+        cut = lru_cache(CACHED_WORDS)(lambda word: _longest_pieces(word, ids))
         for lists in batches:
             words = lists.flatten().dictionary_encode()
             pieces = pa.array(map(cut, words.dictionary.to_pylist()), pa.list_(pa.string()))
-            yield regroup(lists, pieces.take(words.indices))
+            numbers = regroup(pieces, pa.array(map(ids.get, pieces.flatten().to_pylist()), pa.int32()))
+            yield _encoding(*[concatenate_groups(lists, part.take(words.indices)) for part in (pieces, numbers)])
+
+    return require_all_mapped(with_fields(documents, encode(tokens)), "piece_ids")
+
 
-    return documents.withColumn(output, F.flatten(cut_words(tokens)))
+def check_round_trip(encoded: DataFrame, vocabulary: DataFrame) -> None:
+    """Fail unless every id in ``piece_ids`` leads back to the piece beside it."""
+    used = encoded.select(F.inline(F.arrays_zip("pieces", "piece_ids"))).toDF("token", "token_id").distinct()
+    if strays := used.join(vocabulary, ["token_id", "token"], "left_anti").take(3):
+        raise ValueError(f"These ids do not map back to their pieces: {strays}")
 
 
 def sentencepiece_corpus(documents: DataFrame, text: str, model: bytes, draw: Column | None = None) -> DataFrame:
@@ -64,7 +77,7 @@ def sentencepiece_corpus(documents: DataFrame, text: str, model: bytes, draw: Co
     shared = documents.sparkSession.sparkContext.broadcast(model)
     sampled = draw is not None
 
-    @F.arrow_udf("pieces array<string>, piece_ids array<int>")
+    @F.arrow_udf(ENCODING)
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         import sentencepiece
 
@@ -84,10 +97,13 @@ def sentencepiece_corpus(documents: DataFrame, text: str, model: bytes, draw: Co
                 repaired = [[part for piece in row for part in repairs.get(piece, [piece])] for row in lists]
                 pieces = pa.array(repaired, pieces.type)
             ids = pc.index_in(pieces.flatten(), inventory).fill_null(processor.unk_id())
-            yield pa.StructArray.from_arrays([pieces, regroup(pieces, ids)], ["pieces", "piece_ids"])
+            yield _encoding(pieces, regroup(pieces, ids))
+
+    return with_fields(documents, encode(F.coalesce(text, F.lit("")), draw if sampled else F.lit(0)))
+
 
-    encoded = encode(F.coalesce(text, F.lit("")), draw if sampled else F.lit(0))
-    return documents.withColumn("_encoded", encoded).select("*", "_encoded.*").drop("_encoded")
+def _encoding(pieces: pa.Array, ids: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays([pieces, ids], ["pieces", "piece_ids"])
 
 
 def _longest_pieces(word: str, known: Container[str]) -> list[str]:

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.functions.arrays import assemble
-from fitwright.functions.columns import constant, named
-from fitwright.functions.numeric import finite
+from fitwright.functions.columns import constant, quoted
 from fitwright.operators.categories import CategoryIndex, category_vocab
-from fitwright.operators.prepare import cast_by_role, fill_constant, match_names, sentinel_to_null
+from fitwright.operators.prepare import MISSING_TEXT, match_names
 from fitwright.operators.roles import FeatureSpec
 from fitwright.operators.scaling import Scaler
+from fitwright.session import concurrently
 
 # Which categorical values become the category ``NA``. A null that stays null counts as an unseen value.
 Missing = Literal["null", "null_or_empty", "none"]
+TEXT_RULES = {
+    "null": f"coalesce(string({{column}}), '{MISSING_TEXT}')",
+    "null_or_empty": f"coalesce(nullif(string({{column}}), ''), '{MISSING_TEXT}')",
+    "none": "string({column})",
+}
+NUMBER_RULE = "if(abs(double({column})) < double('infinity'), double({column}), 0)"
 
 
 @dataclass(frozen=True)
@@ -41,11 +47,12 @@ class TabularEncoder:
         """Learn all vocabularies in one pass over ``train``, and all means and deviations in another."""
         blank = cls(spec.only(spec.features), missing=missing)
         filled = blank._impute(train)
-        return replace(
-            blank,
-            categories=category_vocab(filled, spec.categorical) if spec.categorical else None,
-            scaler=Scaler.fit(filled, spec.numeric) if standardize and spec.numeric else None,
+        categories, scaler = concurrently(
+            train.sparkSession,
+            lambda: category_vocab(filled, spec.categorical) if spec.categorical else None,
+            lambda: Scaler.fit(filled, spec.numeric) if standardize and spec.numeric else None,
         )
+        return replace(blank, categories=categories, scaler=scaler)
 
     @property
     def code_counts(self) -> tuple[int, ...]:
@@ -63,7 +70,7 @@ class TabularEncoder:
         codes = F.zip_with("_codes", sizes, lambda code, size: F.coalesce(code, size))
         encoded = self.categories.encode(filled, "_codes").withColumn("_values", F.concat(values, codes))
         grouped = [*self.spec.numeric, *self.spec.categorical]
-        features = F.array(*[F.get("_values", grouped.index(name)) for name in self.spec.features])
+        features = F.array(*[F.expr(f"_values[{grouped.index(name)}]") for name in self.spec.features])
         result = encoded.withColumns({"features": features, "unseen": F.size(F.filter("_codes", F.isnull))})
         return result.drop("_codes", "_values", *self.spec.features)
 
@@ -89,8 +96,6 @@ class TabularEncoder:
         return cls(spec, categories, settings["scaler"] and Scaler(**settings["scaler"]), settings["missing"])
 
     def _impute(self, rows: DataFrame) -> DataFrame:
-        typed = cast_by_role(match_names(rows, self.spec.features), self.spec)
-        if self.missing == "null_or_empty":
-            typed = sentinel_to_null(typed, self.spec.categorical, [""])
-        typed = typed.withColumns({name: finite(named(name)) for name in self.spec.numeric})
-        return fill_constant(typed, self.spec.numeric if self.missing == "none" else self.spec.features)
+        rules = dict.fromkeys(self.spec.numeric, NUMBER_RULE) | dict.fromkeys(self.spec.categorical, TEXT_RULES[self.missing])
+        filled = {name: F.expr(rule.format(column=quoted(name))) for name, rule in rules.items()}
+        return match_names(rows, self.spec.features).withColumns(filled)

@@ -74,6 +74,12 @@ def from_file(records: DataFrame, source_file: str) -> DataFrame:
     return records.where(F.col("source_file") == source_file)
 
 
+def examples(encoder: TabularEncoder, rows: DataFrame) -> DataFrame:
+    """Encode labelled records once for both training and scoring, keeping only what a model needs."""
+    kept = [name for name in (KEY, "split", "label", "weight") if name in rows.columns]
+    return checkpoint(encoder.transform(rows).select(*kept, "features"))
+
+
 def census_role_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every census column its modelling role, with its missing count and exact cardinality."""
     records = read_census(spark, data_dir)

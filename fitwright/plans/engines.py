@@ -15,6 +15,7 @@ from fitwright.operators.prepare import binary_label
 from fitwright.plans.example_lines import ENGINE_LINE, KEY, read_examples, with_validation
 from fitwright.plans.reports import binary_predictions, binary_quality, in_split
 from fitwright.sources.tables import JobOutput
+from fitwright.storage import checkpoint
 
 SOUND = 1
 FREQUENCIES = ENGINE_LINE.width // 2 + 1
@@ -52,4 +53,5 @@ def engine_fault_best_checkpoint(
 
 
 def _spectra(signals: DataFrame) -> DataFrame:
-    return signals.withColumns({"label": binary_label(F.col("label"), SOUND), "features": log_spectrum(F.col("features"))})
+    label = binary_label(F.col("label"), SOUND)
+    return checkpoint(signals.withColumns({"label": label, "features": log_spectrum(F.col("features"))}))

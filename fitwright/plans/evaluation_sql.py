@@ -2,6 +2,9 @@
 
 from fitwright.plans.census_sql import INCOME_LABEL
 
+# Parquet statistics leave NaN out, so DuckDB would let it through a plain range test.
+HAS_SCORE = "isfinite(score) AND score BETWEEN 0 AND 1"
+
 LATEST_PREDICTIONS = """newest AS (
     SELECT * FROM prediction_log
     QUALIFY row_number() OVER (PARTITION BY model_name, epoch_no, record_id ORDER BY prediction_id DESC) = 1
@@ -10,7 +13,7 @@ LATEST_PREDICTIONS = """newest AS (
 _EXAMPLES = f"""{LATEST_PREDICTIONS}, scores AS (
     SELECT model_name, epoch_no, score, {INCOME_LABEL} AS label, instance_weight,
            -ln(least(greatest(if(label = 1, score, 1 - score), 1e-7), 1 - 1e-7)) AS loss
-    FROM newest JOIN census_records USING (record_id) WHERE score BETWEEN 0 AND 1
+    FROM newest JOIN census_records USING (record_id) WHERE {HAS_SCORE}
 ), powers AS (
     SELECT *, [exp(x - list_max(logits)) FOR x IN logits] AS powers
     FROM newest WHERE len(logits) = 7 AND len([x FOR x IN logits IF isfinite(x)]) = 7

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.operators.splits import Share, ordered_split
+from fitwright.operators.splits import Share, find_parts, head_and_rest
 from fitwright.plans.reports import in_split
 from fitwright.sources.delimited import VectorLine, parse_labelled_vectors
 from fitwright.sources.tables import JobOutput, read_table, spread
@@ -33,7 +33,8 @@ def read_examples(spark: SparkSession, data_dir: str, form: VectorLine, output:
 
 def with_validation(examples: DataFrame, share: Share, head: str, rest: str) -> DataFrame:
     """Divide the training file in line order into ``head`` and ``rest``. Test lines stay as they are."""
-    return ordered_split(in_split(examples, "train"), KEY, share, head, rest).unionByName(in_split(examples, "test"))
+    parts = find_parts(in_split(examples, "train"), F.col(KEY), split=head_and_rest(share, head, rest))
+    return examples.withColumn("split", F.when(F.col("split") == "train", parts["split"]).otherwise("test"))
 
 
 def labelled_vector_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

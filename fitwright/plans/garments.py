@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import rescale_array, reshape_array
-from fitwright.models.linear import fit_logistic
+from fitwright.models.linear import fit_softmax
 from fitwright.models.network import Architecture, Network
 from fitwright.models.training import Run, Training, fit_network, resume, train, training_shards
 from fitwright.models.trees import Boosting, fit_boosted_classifier
@@ -22,7 +22,7 @@ CLASSES, SIDE = 10, 28
 VALID_SHARE = Fraction(1, 12)
 
 BOOSTING = Boosting(trees=12, depth=3, min_leaf_rows=5, bins=16, feature_share=0.2)
-DENSE_TRAINING = Training(epochs=8, learning_rate=0.001, decay=0.85, batch_size=32)
+DENSE_TRAINING = Training(epochs=6, learning_rate=0.001, decay=0.85, batch_size=32)
 STRETCH_TRAINING = Training(epochs=4, learning_rate=0.002, decay=0.85, batch_size=32)
 
 
@@ -39,12 +39,12 @@ def garment_tensor_prep(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def garment_softmax_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 0.02, passes: int = 25
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 0.2, passes: int = 10
 ) -> DataFrame:
     """Fit softmax regression on the pixels of the training file, and score the test file."""
     output = JobOutput(spark, "garment_softmax_classifier", output_dir)
     rows = _unit_pixels(read_examples(spark, data_dir, GARMENT_LINE, output))
-    model = fit_logistic(in_split(rows, "train"), KEY, CLASSES, penalty, passes)
+    model = fit_softmax(in_split(rows, "train"), KEY, CLASSES, penalty, passes)
     predictions = output.write("predictions", class_predictions(model.predict(in_split(rows, "test")), KEY, "label"))
     output.report(test=class_quality(predictions))
     return predictions

@@ -15,7 +15,7 @@ from fitwright.operators.prepare import fill_constant
 from fitwright.operators.scaling import Scaler
 from fitwright.operators.splits import bernoulli_choice, holdout_complement
 from fitwright.operators.tabular import TabularEncoder
-from fitwright.plans.census import BOOKKEEPING, KEY, MEASURES, WEIGHT, census_spec, from_file, income_label, read_census
+from fitwright.plans.census import BOOKKEEPING, KEY, MEASURES, WEIGHT, census_spec, examples, from_file, income_label, read_census
 from fitwright.plans.reports import binary_predictions, binary_quality, in_split
 from fitwright.sources.delimited import read_with_defaults, write_delimited
 from fitwright.sources.tables import JobOutput, small_table, spread
@@ -23,7 +23,7 @@ from fitwright.sources.tables import JobOutput, small_table, spread
 MODEL_NAME = "income_propensity"
 
 BOOSTING = Boosting(trees=16, depth=3)
-WEIGHTED_TRAINING = Training(epochs=20, learning_rate=0.002, weight_decay=0.002, patience=5)
+WEIGHTED_TRAINING = Training(epochs=20, learning_rate=0.002, weight_decay=0.002, patience=3)
 ONEHOT_TRAINING = Training(epochs=8, learning_rate=0.003, decay=0.85, weight_decay=0.002)
 
 
@@ -35,7 +35,7 @@ def income_boosted_classifier(
     records = spread(read_census(spark, data_dir))
     spec = census_spec(records, codes_as_numbers=True)
     rows = records.withColumns({"split": _split(), "label": income_label()})
-    encoded = TabularEncoder.fit(in_split(rows, "train"), spec).transform(rows)
+    encoded = examples(TabularEncoder.fit(in_split(rows, "train"), spec), rows)
     model = fit_boosted_classifier(in_split(encoded, "train"), KEY, boosting=boosting)
     predictions = output.write("predictions", binary_predictions(model.predict(encoded), KEY, "split", "label"))
     output.report(valid=binary_quality(in_split(predictions, "valid")))
@@ -58,7 +58,7 @@ def income_weighted_network(
         {"label": income_label(), "weight": usable_weight(F.col(WEIGHT))}
     )
     encoder = TabularEncoder.fit(in_split(rows, "train"), spec, standardize=True)
-    encoded = encoder.transform(rows)
+    encoded = examples(encoder, rows)
     run = fit_network(encoded, KEY, _network(encoder, hidden=(32, 16)), training)
     scored = binary_predictions(run.best.predict(encoded), KEY, "split", "label", "weight")
     predictions = output.write("predictions", scored.drop("predicted"))
@@ -77,7 +77,7 @@ def income_onehot_network(
     records = read_census(spark, data_dir)
     rows = spread(holdout_complement(records, KEY, 0.2)).withColumn("label", income_label())
     encoder = TabularEncoder.fit(in_split(rows, "train"), census_spec(records), standardize=True, missing="none")
-    encoded = encoder.transform(rows)
+    encoded = examples(encoder, rows)
     run = fit_network(in_split(encoded, "train"), KEY, _network(encoder, hidden=(32,)), training)
     predictions = output.write("predictions", binary_predictions(run.best.predict(encoded), KEY, "split", "label"))
     output.report(epochs=run.history, valid=binary_quality(in_split(predictions, "valid")))
@@ -89,7 +89,7 @@ def weighted_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     records = from_file(read_census(spark, data_dir), "train").withColumn("weight", usable_weight(F.col(WEIGHT)))
     used = fill_constant(records.where(F.col("weight") > 0), MEASURES)
     rows = used.select(KEY, Scaler.fit(used, MEASURES).vector().alias("features"), income_label().alias("label"), "weight")
-    model = fit_logistic(rows, KEY, max_passes=500, tolerance=1e-9)
+    model = fit_logistic(rows, KEY, len(MEASURES))
     logits = F.concat(F.array(F.lit(0.0)), model.margins(F.col("features")))
     losses = rows.withColumn("logits", logits).withColumn("loss", metrics.logit_loss(F.col("label"), F.col("logits")))
     fit = metrics.log_loss(losses, weight="weight").first()
@@ -123,13 +123,13 @@ def fit_income_bundle(train: DataFrame, feature_count: int = 10) -> ModelBundle:
     """Fit boosted trees, refit them on their most important features alone, and bundle the result."""
     encoder, model = _fit_on_all_features(train)
     narrow = encoder.only([name for name, _ in top_features(model, encoder.spec.features, feature_count)])
-    refit = fit_boosted_classifier(narrow.transform(train.withColumn("label", income_label())), KEY, boosting=BOOSTING)
+    refit = fit_boosted_classifier(examples(narrow, train.withColumn("label", income_label())), KEY, boosting=BOOSTING)
     return ModelBundle(MODEL_NAME, refit, narrow, keys=["person_id", "snapshot_date"], algorithm="boosted_trees")
 
 
 def _fit_on_all_features(train: DataFrame) -> tuple[TabularEncoder, EstimatorModel]:
     encoder = TabularEncoder.fit(train, census_spec(train, codes_as_numbers=True))
-    encoded = encoder.transform(train.withColumn("label", income_label()))
+    encoded = examples(encoder, train.withColumn("label", income_label()))
     return encoder, fit_boosted_classifier(encoded, KEY, boosting=BOOSTING)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitwright import storage
 from fitwright.functions.arrays import rescale_array
 from fitwright.functions.draws import random_bits
-from fitwright.models.linear import fit_logistic
+from fitwright.models.linear import fit_softmax
 from fitwright.models.network import Architecture, Network
 from fitwright.models.training import Training, fit_network
 from fitwright.operators.images import CHANNELS, augment_images, center_bgr, has_whole_pixels, resize
@@ -21,7 +21,7 @@ KEY = "photo_id"
 FOLDERS, SUFFIX = ["train", "val"], ".rgb"
 SIDE = 16
 
-TRAINING = Training(epochs=12, learning_rate=0.001, decay=0.9, batch_size=32)
+TRAINING = Training(epochs=10, learning_rate=0.001, decay=0.9, batch_size=32)
 
 
 def valid_photos(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
@@ -67,16 +67,15 @@ def photo_classifier_training(
     """
     output = JobOutput(spark, "photo_classifier_training", output_dir)
     photos, classes = _labelled(spark, data_dir, output)
-    augmented = augment_images(in_split(photos, "train"), KEY, copies)
-    examples = photos.withColumn("copy_no", F.lit(0)).unionByName(augmented.select(*photos.columns, "copy_no"))
-    examples = with_unit_pixels(examples).withColumn("example", random_bits(KEY, "copy_no"))
+    augmented = augment_images(photos, KEY, F.when(F.col("split") == "train", copies).otherwise(0), keep_original=True)
+    examples = storage.checkpoint(with_unit_pixels(augmented).withColumn("example", random_bits(KEY, "copy_no")))
     start = Network.initial(Architecture(SIDE * SIDE * CHANNELS, (64,), len(classes)))
     run = fit_network(examples, "example", start, training)
     return _export_and_validate(output, run.best, classes, photos, epochs=run.history, best_epoch=run.best_epoch)
 
 
 def photo_transfer_learning(
-    spark: SparkSession, data_dir: str, backbone_dir: str, output_dir: str | None = None, penalty: float = 0.001
+    spark: SparkSession, data_dir: str, backbone_dir: str, output_dir: str | None = None, penalty: float = 0.01
 ) -> DataFrame:
     """Run a frozen network over the photos, fit a softmax layer on its features and score the validation folder.
 
@@ -87,7 +86,8 @@ def photo_transfer_learning(
     backbone = Network.load(spark, backbone_dir)
     photos, classes = _labelled(spark, data_dir, output)
     embedded = backbone.embed(with_unit_pixels(in_split(photos, "train"), _side_of(backbone)))
-    head = fit_logistic(embedded.withColumn("features", F.col("embedding")), KEY, len(classes), penalty, max_passes=30)
+    examples = storage.checkpoint(embedded.select(KEY, "label", F.col("embedding").alias("features")))
+    head = fit_softmax(examples, KEY, len(classes), penalty)
     shape = replace(backbone.architecture, outputs=len(classes), classifier=True)
     return _export_and_validate(output, Network.of_layers(shape, [*backbone.layers[:-1], head.as_layer()]), classes, photos)
 

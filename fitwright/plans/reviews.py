@@ -10,11 +10,12 @@ from fitwright.functions.text import clean_text, normalize_text, words
 from fitwright.operators.corpus import UNKNOWN_WORD_ID, basic_tokens, encode_sequences, map_tokens, word_vocab
 from fitwright.operators.embeddings import lookup_embeddings, pool_embeddings
 from fitwright.operators.prepare import class_label
-from fitwright.operators.subwords import UNKNOWN_PIECE, sentencepiece_corpus, wordpiece_corpus
+from fitwright.operators.ranking import row_numbers
+from fitwright.operators.subwords import UNKNOWN_PIECE, check_round_trip, sentencepiece_corpus, wordpiece_corpus
 from fitwright.plans.reports import in_split
+from fitwright.session import concurrently
 from fitwright.sources.folders import is_class_path, path_part
 from fitwright.sources.lexicon import parse_vocab, parse_word_vectors
-from fitwright.operators.ranking import row_numbers
 from fitwright.sources.tables import JobOutput, read_table, small_table, spread
 
 KEY = "review_id"
@@ -55,8 +56,8 @@ def tail_vocabulary(reviews: DataFrame) -> DataFrame:
 def pooled_tails(spark: SparkSession, data_dir: str, *modes: str) -> DataFrame:
     """The labelled reviews with the word vectors of their tail sequence pooled in each mode."""
     reviews = labelled_reviews(spark, data_dir)
-    vocabulary = tail_vocabulary(reviews)
-    vectors = vocabulary.join(word_vectors(spark, data_dir), "word").select(F.col("word_id").cast("int"), "vector")
+    vocabulary, supplied = concurrently(spark, lambda: tail_vocabulary(reviews), lambda: word_vectors(spark, data_dir))
+    vectors = vocabulary.join(supplied, "word").select(F.col("word_id").cast("int"), "vector")
     return pool_embeddings(_with_tail_ids(reviews, vocabulary), "tail_ids", vectors, VECTOR_WIDTH, modes)
 
 
@@ -84,18 +85,12 @@ def wordpiece_encode(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = JobOutput(spark, "wordpiece_encode", output_dir)
     lines = row_numbers(_lexicon_file(spark, data_dir, "vocab.txt"), ["line_no"])
-    vocabulary = storage.checkpoint(parse_vocab(lines.withColumn("line_no", F.col("position"))))
+    vocabulary = parse_vocab(lines.withColumn("line_no", F.col("position")))
     pieces = wordpiece_corpus(basic_tokenize(spark, data_dir), "tokens", vocabulary)
-    with_ids = map_tokens(pieces, "pieces", vocabulary, "piece_ids", strict=True)
-    decoded = map_tokens(with_ids, "piece_ids", vocabulary.select("token_id", "token"), "decoded")
-    mismatch = F.raise_error("Piece ids do not map back to their pieces.")
-    encoded = decoded.select(
-        KEY,
-        F.when(F.col("decoded") == F.col("pieces"), F.col("pieces")).otherwise(mismatch).alias("pieces"),
-        "piece_ids",
-        (F.size("pieces") - F.size(F.array_remove("pieces", UNKNOWN_PIECE))).alias("unknown_count"),
-    )
-    return output.write("encoded", encoded)
+    unknown = F.size("pieces") - F.size(F.array_remove("pieces", UNKNOWN_PIECE))
+    encoded = output.write("encoded", pieces.select(KEY, "pieces", "piece_ids", unknown.alias("unknown_count")))
+    check_round_trip(encoded, vocabulary)
+    return encoded
 
 
 def subword_model_encode(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -139,9 +134,11 @@ def padded_sequences(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def embedding_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up the supplied vectors with the word ids. Padding and words without a vector get zeros."""
-    vocabulary = tail_vocabulary(labelled_reviews(spark, data_dir)).select(F.col("word_id").cast("int"), "word")
-    rows = small_table(spark, [(0, None)], "word_id int, word string").unionByName(vocabulary)
-    matrix = lookup_embeddings(rows, "word", word_vectors(spark, data_dir), VECTOR_WIDTH)
+    reviews = labelled_reviews(spark, data_dir)
+    vocabulary, supplied = concurrently(spark, lambda: tail_vocabulary(reviews), lambda: word_vectors(spark, data_dir))
+    padding = small_table(spark, [(0, None)], "word_id int, word string")
+    rows = padding.unionByName(vocabulary.select(F.col("word_id").cast("int"), "word"))
+    matrix = lookup_embeddings(rows, "word", supplied, VECTOR_WIDTH)
     return matrix.select("word_id", "word", "matched", "vector")
 
 

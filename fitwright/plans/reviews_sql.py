@@ -13,10 +13,12 @@ WORD_VECTORS = rf"""vector_lines AS (
     GROUP BY word QUALIFY word_no < 100000
 )"""
 
+# DuckDB lower-cases letter by letter, so the dotted capital I and the final sigma are handled first.
 _RANKS = r"""labelled AS (
     SELECT review_id, file_path LIKE 'train/%' AS train,
-           [piece FOR piece IN regexp_split_to_array(lower(replace(coalesce(body, ''), 'İ', 'i' || chr(775))),
-                                                     '[\t\n -&(-/:-@\[-`{-~]') IF piece <> ''] AS words
+           lower(regexp_replace(replace(coalesce(body, ''), 'İ', 'i' || chr(775)),
+                                '([\p{Lu}\p{Ll}])Σ([^\p{Lu}\p{Ll}]|$)', '\1ς\2', 'g')) AS lowered,
+           [x FOR x IN regexp_split_to_array(lowered, '[\t\n -&(-/:-@\[-`{-~]') IF x <> ''] AS words
     FROM reviews WHERE regexp_full_match(file_path, '(train|test)/(neg|pos)/[^/]+\.txt')
 ), tokens AS (
     SELECT review_id, train, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM labelled

@@ -1,6 +1,6 @@
 """The scoring jobs in DuckDB's SQL."""
 
-from fitwright.plans.evaluation_sql import LATEST_PREDICTIONS
+from fitwright.plans.evaluation_sql import HAS_SCORE, LATEST_PREDICTIONS
 
 
 def _quantile_bin(group: str) -> str:
@@ -21,7 +21,7 @@ WITH accounts AS (
 ), scores AS (
     SELECT snapshot_date, person_id, account_id, model_name, score
     FROM prediction_log JOIN census_records USING (record_id) JOIN accounts USING (person_id, snapshot_date)
-    WHERE epoch_no = 0 AND score BETWEEN 0 AND 1
+    WHERE epoch_no = 0 AND {HAS_SCORE}
     QUALIFY row_number() OVER (PARTITION BY model_name, person_id, snapshot_date ORDER BY prediction_id DESC) = 1
 )
 SELECT *, {_quantile_bin("model_name, snapshot_date")}, (percentile <= 20)::INT AS decision,
@@ -33,11 +33,11 @@ DECISIONS_SQL = f"""
 WITH {LATEST_PREDICTIONS}
 SELECT model_name, epoch_no, record_id, score, {_quantile_bin("model_name, epoch_no")},
        (score > 0.5)::INT AS by_class, (score >= 0.5)::INT AS by_score, (percentile <= 20)::INT AS by_percentile
-FROM newest WHERE score BETWEEN 0 AND 1
+FROM newest WHERE {HAS_SCORE}
 """
 
-CURRENT_SCORES_SQL = """
+CURRENT_SCORES_SQL = f"""
 SELECT model_name, epoch_no, record_id, prediction_id, score, scored_at
-FROM prediction_log WHERE score BETWEEN 0 AND 1
+FROM prediction_log WHERE {HAS_SCORE}
 QUALIFY row_number() OVER (PARTITION BY model_name, epoch_no, record_id ORDER BY prediction_id DESC) = 1
 """

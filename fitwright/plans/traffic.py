@@ -57,7 +57,7 @@ def traffic_huber_autoregression(
     days = checkpoint(days.select(ROUTE, DAY, VALUE, "split"))
     scaler = GroupScaler.fit(in_split(days, "train"), [ROUTE], [VALUE])
     scaled = scaler.attach(days).withColumn("label", scaler.scaled(VALUE))
-    examples = lookback_windows(_by_split(scaled), "label", width).withColumnRenamed("inputs", "features")
+    examples = checkpoint(lookback_windows(_by_split(scaled), "label", width).withColumnRenamed("inputs", "features"))
     model = fit_huber(in_split(examples, "train").withColumn("example", random_bits(ROUTE, DAY)), "example", width)
     forecast = scaler.restored(VALUE, F.col("output")[0]).alias("forecast")
     predicted = model.predict(in_split(examples, "valid")).select(ROUTE, DAY, F.col(VALUE).alias("actual"), forecast)

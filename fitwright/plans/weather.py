@@ -6,18 +6,20 @@ A station can log for ever, so all of these jobs work on its series in chunks.
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.matrices import map_vectors
 from fitwright.functions.numeric import all_finite
-from fitwright.models.linear import moments
+from fitwright.models.linear import window_moments
 from fitwright.operators.forecasts import by_method
 from fitwright.operators.joins import latest
 from fitwright.operators.metrics import regression_metrics
 from fitwright.operators.prepare import sentinel_to_null
 from fitwright.operators.scaling import GroupScaler
-from fitwright.operators.series import Series, head_size, split_in_time, strided_windows
+from fitwright.operators.series import Series, head_size, split_in_time
+from fitwright.operators.strided import strided_windows
 from fitwright.plans.reports import in_split
 from fitwright.sources.tables import JobOutput, read_table
 
@@ -45,22 +47,22 @@ def weather_strided_windows(
 ) -> DataFrame:
     """Write every sampled lookback window with its delayed target, and describe each stored window.
 
-    The description is the first and last step and, per column, the sum of each value times its step number.
+    A stored window is packed as little-endian doubles. Its description is the first and the last step and, per
+    column, the sum of each value times its step number.
     """
     output = JobOutput(spark, "weather_strided_windows", output_dir)
     series, _ = _standardized(spark, data_dir)
-    built = strided_windows(series, COLUMNS, lookback, step, delay, target=(TARGET, delay))
-    windows = output.write("windows", built.select(STATION, F.col(TIME).alias("anchor_at"), "inputs", "target"))
-    numbers = np.arange(1.0, lookback // step + 1)
-    sums = map_vectors(F.flatten("inputs"), lambda flat: numbers @ flat.reshape(len(flat), len(numbers), -1))
-    return windows.select(
-        STATION,
-        "anchor_at",
-        F.element_at("inputs", 1).alias("first_step"),
-        F.element_at("inputs", -1).alias("last_step"),
-        sums.alias("weighted_sums"),
-        "target",
-    )
+    built = strided_windows(series, COLUMNS, lookback, step, delay, anchor_at=(TIME, 0), target=(TARGET, delay))
+    windows = output.write("windows", built.as_bytes(STATION, "anchor_at", "target"))
+    width, parts = len(COLUMNS), ["first_step", "last_step", "weighted_sums"]
+
+    def describe(flat: np.ndarray) -> np.ndarray:
+        steps = flat.reshape(len(flat), -1, width)
+        return np.hstack([steps[:, 0], steps[:, -1], np.arange(1.0, steps.shape[1] + 1) @ steps])
+
+    described = windows.withColumn("description", map_vectors(F.col("inputs"), describe))
+    columns = [F.slice("description", at * width + 1, width).alias(name) for at, name in enumerate(parts)]
+    return described.select(STATION, "anchor_at", *columns, "target")
 
 
 def weather_naive_baseline(
@@ -95,12 +97,16 @@ def weather_temperature_forecast(
     picks = {"target_split": "split", "label": TARGET, "target_at": TIME, "actual": "degrees"}
     at_target = {name: (source, delay) for name, source in picks.items()}
     windows = strided_windows(series, COLUMNS, lookback, step, delay, naive=("degrees", -step), **at_target)
-    examples = windows.withColumn("features", F.flatten("inputs"))
     is_training = F.col("target_split") == "train"
-    model = moments(examples.where(is_training), lookback // step * len(COLUMNS)).solve(ridge)
-    forecast = scaler.restored(TARGET, F.col("output")[0]).alias("forecast")
-    predicted = model.predict(examples.where(~is_training)).select(STATION, "target_at", "actual", "naive", forecast)
-    forecasts = output.write("forecasts", predicted)
+    model = window_moments(windows.where(is_training)).solve(ridge)
+    kept = [STATION, "target_at", "actual", "naive"]
+    predicted = windows.where(~is_training).map(
+        [*kept, *scaler.figure_names(TARGET)],
+        "scaled double",
+        lambda tensor: pa.array(model.apply(tensor.reshape(len(tensor), -1))[:, 0]),
+    )
+    forecast = scaler.restored(TARGET, F.col("scaled")).alias("forecast")
+    forecasts = output.write("forecasts", predicted.select(*kept, forecast))
     both = by_method(forecasts.withColumnRenamed("forecast", "model"), ["actual"], ["model", "naive"])
     output.report(valid=regression_metrics(both, ["method"], prediction="forecast"))
     return forecasts

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from fitwright.functions.columns import computed_once, named
 from fitwright.functions.numeric import PLAIN_DECIMAL, finite, parse_decimal
-from fitwright.functions.columns import named
 from fitwright.operators.prepare import fill_constant, rename_by_position, select_features
 from fitwright.operators.roles import FeatureSpec
 
@@ -84,11 +84,10 @@ def parse_timeseries(rows: DataFrame, date: str, time: str, measures: Sequence[s
 def parse_moments(rows: DataFrame, date: str, time: str) -> DataFrame:
     """The time columns and ``status`` of :func:`parse_timeseries`, with all other fields left as text."""
     hours, minutes, seconds = (F.substring(time, start, 2).try_cast("int") for start in (1, 4, 7))
-    parts = rows.withColumns(
-        {
-            "day": F.when(F.col(date).rlike(DATE_SHAPE), F.try_to_date(date, DATE_FORMAT)),
-            "second": F.when(F.col(time).rlike(TIME_SHAPE), hours * 3600 + minutes * 60 + seconds),
-        }
+    parts = computed_once(
+        rows,
+        day=F.when(F.col(date).rlike(DATE_SHAPE), F.try_to_date(date, DATE_FORMAT)),
+        second=F.when(F.col(time).rlike(TIME_SHAPE), hours * 3600 + minutes * 60 + seconds),
     )
     day, second = F.col("day"), F.col("second")
     status = F.when(day.isNull(), "bad_date").when(second.isNull(), "bad_time").otherwise("ok")

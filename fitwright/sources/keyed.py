@@ -45,7 +45,8 @@ class MergeTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, locality: Column | None = None) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self._partition = None if locality is None else F.pmod(locality, F.lit(PARTITIONS)).cast("int")
+        self._is_partitioned = locality is not None
+        self._partition = F.pmod(locality, F.lit(PARTITIONS)).cast("int") if self._is_partitioned else F.lit(0)
         self._commit = {"number": 0, "batches": [], "partitions": {}}
         commits = [name for name in storage.list_files(spark, self._commits) if re.fullmatch(r"\d+\.json", name)]
         if commits:
@@ -59,17 +60,32 @@ class MergeTable:
         """Whether this batch is among the last ``REMEMBERED_BATCHES`` that were merged."""
         return batch in self._commit["batches"]
 
-    def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge a batch unless it already was. ``combine`` reduces stored and new rows to one row per key."""
+    def touched(self) -> Column:
+        """An aggregate: the partitions to which some rows belong."""
+        return F.collect_set(self._partition)
+
+    def merge(
+        self,
+        batch: str,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        touched: Collection[int] | None = None,
+    ) -> None:
+        """Merge a batch unless it already was. ``combine`` reduces stored and new rows to one row per key.
+
+        A caller that already has the batch's :meth:`touched` partitions saves a pass by giving them.
+        """
         if self.has_merged(batch):
             return
-        touched = self._partitions_of(changes)
+        if touched is None:
+            touched = changes.agg(self.touched()).first()[0] if self._is_partitioned else [0]
+        touched = [str(part) for part in touched]
         number = self._commit["number"] + 1
         copy = storage.unique_name(f"data/{number:08d}")
         if touched:
             stored = self._read(touched)
             merged = combine(stored.unionByName(changes, allowMissingColumns=True)).to(stored.schema)
-            self._write(merged, storage.join(self.path, copy))
+            self._write(merged, storage.join(self.path, copy), touched)
         commit = {
             "number": number,
             "batches": [*self._commit["batches"], batch][-REMEMBERED_BATCHES:],
@@ -86,14 +102,9 @@ class MergeTable:
     def _commits(self) -> str:
         return storage.join(self.path, "commits")
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        if self._partition is None:
-            return ["0"]
-        return [str(row[0]) for row in rows.select(self._partition).distinct().collect()]
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self._partition is None:
-            rows.write.parquet(storage.join(folder, "part=0"))
+    def _write(self, rows: DataFrame, folder: str, partitions: list[str]) -> None:
+        if len(partitions) == 1:
+            rows.write.parquet(storage.join(folder, f"part={partitions[0]}"))
         else:
             rows.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
 

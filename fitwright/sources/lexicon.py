@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.functions.text import WHITE_SPACE, strip
+from fitwright.functions.columns import computed_once
+from fitwright.functions.text import collapse_space, strip
 from fitwright.operators.ranking import row_numbers
 from fitwright.sources.delimited import VectorLine
 
@@ -60,5 +61,5 @@ def _vector_line(width: int) -> VectorLine:
 
 
 def _tidy_vector_lines(lines: DataFrame, width: int) -> DataFrame:
-    tidy = lines.withColumn("fields", F.trim(F.regexp_replace("line_text", f"[{WHITE_SPACE}]+", " ")))
+    tidy = computed_once(lines, fields=collapse_space(F.col("line_text")))
     return tidy.withColumn("good", _vector_line(width).matches(F.col("fields")))

@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fitwright import storage
 from fitwright.functions.numeric import parse_decimal
 from fitwright.operators.joins import latest
-from fitwright.plans.power import METER, PLACES, unreadable, with_moments
+from fitwright.plans.power import METER, PLACES, with_moments
 from fitwright.sources.keyed import MergeTable
+from fitwright.sources.tables import spread
 from fitwright.storage import cached
 from fitwright.streaming.queries import start
 
@@ -31,20 +32,19 @@ def start_daily_totals(
     """
     spark = readings.sparkSession
     totals, history = _totals(spark, output_dir), storage.join(output_dir, "history")
-    period = F.floor(F.unix_date("day") / days_per_period).alias("period")
-    power = parse_decimal(F.col("active_power")).alias("active_power")
+    period = F.floor(F.unix_date("reading_day") / days_per_period)
 
     def absorb(batch: DataFrame, batch_no: int) -> None:
-        with cached(with_moments(batch)) as parsed:
-            unreadable(parsed).write.mode("overwrite").parquet(storage.join(output_dir, f"quarantine/batch_no={batch_no}"))
-            good = parsed.where(F.col("status") == "ok")
-            typed = good.select(METER, F.col("day").alias("reading_day"), "second", "reading_id", power, period)
-            typed.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(history)
-            periods = [row.period for row in typed.select("period").distinct().collect()]
-            nearby = spark.read.schema(typed.schema).parquet(history).where(F.col("period").isin(periods))
-            changed = _total_days(nearby.join(typed.select(*KEY).distinct(), KEY, "left_semi"))
-            with cached(changed.withColumn("batch_no", F.lit(batch_no))) as days:
-                totals.merge(str(batch_no), days, lambda rows: latest(rows, KEY, "batch_no"))
+        with cached(_typed(spread(batch))) as rows:
+            bad = rows.where(F.col("raw").isNotNull()).select("raw.*")
+            bad.write.mode("overwrite").parquet(storage.join(output_dir, f"quarantine/batch_no={batch_no}"))
+            good = rows.where(F.col("raw").isNull()).drop("raw").withColumn("period", period)
+            good.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(history)
+            periods, touched = good.agg(F.collect_set("period"), totals.touched()).first()
+            nearby = spark.read.schema(good.schema).parquet(history).where(F.col("period").isin(periods))
+            changed = _total_days(nearby.join(good.select(*KEY).distinct(), KEY, "left_semi"))
+            versioned = changed.withColumn("batch_no", F.lit(batch_no))
+            totals.merge(str(batch_no), versioned, lambda days: latest(days, KEY, "batch_no"), touched)
 
     return start(readings.writeStream.foreachBatch(absorb), output_dir, interval)
 
@@ -59,6 +59,13 @@ def _totals(spark: SparkSession, output_dir: str) -> MergeTable:
     return MergeTable(spark, storage.join(output_dir, "totals"), TOTALS_SCHEMA, locality=quarter)
 
 
+def _typed(batch: DataFrame) -> DataFrame:
+    """The few typed columns that the totals need. Only a row without a moment keeps its text, as ``raw``."""
+    raw = F.when(F.col("status") != "ok", F.struct(*batch.columns, "status")).alias("raw")
+    power = parse_decimal(F.col("active_power")).alias("active_power")
+    return with_moments(batch).select(METER, F.col("day").alias("reading_day"), "second", "reading_id", power, raw)
+
+
 def _total_days(history: DataFrame) -> DataFrame:
     return latest(history.drop("period"), [*KEY, "second"], "reading_id").groupBy(*KEY).agg(
         F.count("*").alias("readings"),
