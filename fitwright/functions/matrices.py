@@ -19,7 +19,9 @@ def to_matrix(vectors: pa.Array) -> np.ndarray:
     if not (lengths == lengths[0]).all():
         raise ValueError("The vectors of one column must be non-null and equally long.")
     if is_packed:
-        return np.frombuffer(b"".join(vectors.to_pylist()), "<f8").reshape(len(vectors), -1)
+        _, starts, content = vectors.buffers()
+        start = np.frombuffer(starts, np.int32)[vectors.offset]
+        return np.frombuffer(content, "<f8", lengths.sum() // 8, start).reshape(len(vectors), -1)
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 

@@ -17,16 +17,17 @@ from fitwright.session import concurrently
 
 
 def cluster_embeddings(
-    rows: DataFrame, key: str, clusters: int = 5, starts: int = 1, max_passes: int = 50, seed: int = DEFAULT_SEED
+    rows: DataFrame, key: str, clusters: int = 5, starts: int = 2, max_passes: int = 50, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add the ``cluster_id`` of each row's ``features``. Of several ``starts``, the tightest result is kept."""
+    """Add the ``cluster_id`` of each row's ``features``. Of several ``starts``, the tightest complete one wins."""
     with vector_shards(rows.withColumn("label", F.lit(0)), key) as train:
 
-        def fit(start: int):
-            return KMeans(k=clusters, maxIter=max_passes, seed=seed + start).fit(train)
+        def fit(start: int) -> tuple:
+            """Starts that reach the same clusters differ in cost by rounding noise only, and must tie."""
+            model = KMeans(k=clusters, maxIter=max_passes, seed=seed + start).fit(train)
+            return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.9g}"), start, model
 
-        fits = concurrently(rows.sparkSession, *[partial(fit, start) for start in range(starts)])
-        best = min(fits, key=lambda model: model.summary.trainingCost)
+        *_, best = min(concurrently(rows.sparkSession, *[partial(fit, start) for start in range(starts)]))
     assigned = EstimatorModel([best]).predict(rows)
     return assigned.withColumn("cluster_id", F.col("output")[0].cast("int")).drop("output")
 

@@ -62,7 +62,8 @@ class EstimatorModel:
 
     def importances(self) -> list[float]:
         """Each feature's share of the split gain of a tree model."""
-        return (sum(member.featureImportances.toArray() for member in self.members) / len(self.members)).tolist()
+        gains = sum(member.featureImportances.toArray() for member in self.members)
+        return (gains / (gains.sum() or 1.0)).tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
         PipelineModel(self.members).write().session(spark).overwrite().save(storage.join(folder, "estimators"))

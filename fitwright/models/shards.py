@@ -31,7 +31,7 @@ def pin(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     count, values = rows.agg(F.count("*"), F.sum(F.size("features"))).first()
     if count == 0:
         raise ValueError("There are no rows to train on.")
-    shards = max(MIN_SHARDS, math.isqrt(count) // 32, math.ceil(values / MAX_VALUES_PER_SHARD))
+    shards = max(MIN_SHARDS, 2 ** (count.bit_length() // 2 - 5), math.ceil(values / MAX_VALUES_PER_SHARD))
     return rows.repartition(shards, key).sortWithinPartitions(key), shards
 
 

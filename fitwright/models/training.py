@@ -22,10 +22,14 @@ from fitwright.models.network import Network
 from fitwright.models.shards import Shards, packed_shards, with_weight
 
 VALIDATION_FOLD = 1
-SCORE_BINS = 1000
-EVALUATION_ROWS = 4096
-# A small shard shrinks its batches, down to the least size, until an epoch has this many steps.
-MIN_STEPS, MIN_BATCH = 16, 4
+SCORE_BINS = 200
+EVALUATION_ROWS = 512
+# The batch size gives way so that a shard takes this many steps per epoch: enough to learn from few rows, and
+# few enough that large shards do not drift apart before they are averaged.
+MIN_STEPS, MAX_STEPS = 16, 64
+MIN_BATCH = 4
+# Averaging shortens the shards' steps, and momentum from epoch to epoch makes up for it (Hsu et al., 2019).
+EPOCH_MOMENTUM = 0.5
 
 
 @dataclass(frozen=True)
@@ -66,6 +70,7 @@ class Run:
     history: list[dict] = field(default_factory=list)
     best: Network | None = None
     best_figures: dict | None = None
+    velocity: np.ndarray | float = 0.0
 
     @property
     def best_epoch(self) -> int:
@@ -90,6 +95,11 @@ class Run:
             if self.on_best:
                 self.on_best(self)
 
+    def advance(self, mean_change: np.ndarray) -> None:
+        """Move the weights by the shards' mean change, and by a share of the last move."""
+        self.velocity = EPOCH_MOMENTUM * self.velocity + mean_change
+        self.network = Network(self.network.architecture, self.network.weights + self.velocity)
+
     def _cost(self, figures: dict) -> float:
         """The monitored figure, or the next best that these rows allow, such that lower is better."""
         if not math.isfinite(figures["train_loss"] or 0.0):
@@ -147,7 +157,7 @@ def train(shards: Shards, runs: Sequence[Run]) -> None:
         for run, (sums, change) in zip(active, _one_pass(shards, active, epoch)):
             run.record(epoch, _figures(sums))
             if not run.finished:
-                run.network = Network(run.network.architecture, run.network.weights + change / (sums[1] or 1.0))
+                run.advance(change / (sums[1] or 1.0))
         epoch += 1
 
 
@@ -183,7 +193,7 @@ def _descend(
     order = random.permutation(np.flatnonzero(learning & (arrays["weight"] > 0)))
     if len(order) == 0:
         return
-    size = min(training.batch_size, max(MIN_BATCH, len(order) // MIN_STEPS))
+    size = max(MIN_BATCH, len(order) // MAX_STEPS, min(training.batch_size, len(order) // MIN_STEPS))
     shares = (arrays["weight"] / (arrays["weight"][order].mean() * size)).astype(np.float32)
     rate, weights = training.rate_at(epoch), network.weights
     momentum, spread = np.zeros_like(weights), np.zeros_like(weights)

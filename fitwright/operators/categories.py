@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import assemble
@@ -121,9 +121,8 @@ def source_features(names: DataFrame) -> DataFrame:
     sources = names.groupBy(F.substring_index("name", "#", 1).alias("source_feature")).agg(
         F.min("slot").alias("first_slot"), F.count("*").cast("int").alias("slots")
     )
-    # This window holds one row per column of a table.
-    number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("first_slot"))
-    return sources.select("source_feature", number.alias("source_no"), "first_slot", "slots")
+    number = (F.col("position") + 1).cast("int").alias("source_no")
+    return row_numbers(sources, ["first_slot"]).select("source_feature", number, "first_slot", "slots")
 
 
 def _number_values(train: DataFrame, columns: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

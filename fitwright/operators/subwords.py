@@ -1,8 +1,12 @@
 """Subword encoding of a corpus with a supplied vocabulary or model."""
 
+import math
+import random
 import re
-from collections.abc import Container, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Container, Iterator
+from functools import cache, lru_cache
+from itertools import accumulate
+from typing import TYPE_CHECKING
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +19,9 @@ from fitwright.operators.corpus import join_tokens, require_all_mapped
 from fitwright.operators.joins import MAX_BROADCAST_BYTES, collect_if_small, salted_join
 from fitwright.storage import checkpoint
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 # WordPiece: the piece for a word that cannot be cut, the mark of a later piece, and the longest word to try.
 UNKNOWN_PIECE = "[UNK]"
 CONTINUATION = "##"
@@ -22,9 +29,9 @@ MAX_WORD_LENGTH = 400
 
 # SentencePiece: the mark of a word's start, and the number of candidates and the smoothing when sampling.
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
-SAMPLING = {"enable_sampling": True, "nbest_size": 64, "alpha": 0.1}
+CANDIDATES, SMOOTHING = 64, 0.1
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 ENCODING = "pieces array<string>, piece_ids array<int>"
 
 
@@ -69,37 +76,70 @@ def sentencepiece_corpus(documents: DataFrame, text: str, model: bytes, draw: Co
     """Add ``pieces`` and ``piece_ids`` from a serialized SentencePiece model. Null text gives empty lists.
 
     A comma after a digit always becomes a piece of its own, so that numbers are cut alike wherever they stand.
-    With ``draw``, an integer per row, the segmentation is sampled; equal draws repeat it, also after a retry.
-    A unigram model samples among its best candidates, and a BPE model skips merges at the smoothing rate.
+    With ``draw``, an integer per row, each word's segmentation is sampled from its best ones (Kudo, 2018).
+    Equal draws give equal samples, so a retried task repeats its output.
     """
     if len(model) > MAX_BROADCAST_BYTES:
         raise ValueError("The subword model is too large to be held by every task.")
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    sampled = draw is not None
+    shared = documents.sparkSession.sparkContext.broadcast((model, None if draw is None else _word_model(model)))
 
     @F.arrow_udf(ENCODING)
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        import sentencepiece
+        from sentencepiece import SentencePieceProcessor
 
-        processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        processor, by_word = (proto and SentencePieceProcessor(model_proto=proto) for proto in shared.value)
         inventory = pa.array(processor.id_to_piece(list(range(len(processor)))))
-
-        def segment(value: str, seed: int) -> list[str]:
-            if sampled:
-                sentencepiece.set_random_generator_seed(seed % 2**31)
-            return processor.encode(value, out_type=str, **(SAMPLING if sampled else {}))
-
+        segment = _sampler(by_word) if by_word else lambda value, _: processor.encode(value, out_type=str)
         for texts, seeds in batches:
             lists = list(map(segment, texts.to_pylist(), seeds.to_pylist()))
             pieces = pa.array(lists, pa.list_(pa.string()))
-            repairs = _comma_repairs(pieces.flatten().unique().to_pylist(), processor)
-            if repairs:
+            if repairs := _comma_repairs(pieces.flatten().unique().to_pylist(), processor):
                 repaired = [[part for piece in row for part in repairs.get(piece, [piece])] for row in lists]
                 pieces = pa.array(repaired, pieces.type)
             ids = pc.index_in(pieces.flatten(), inventory).fill_null(processor.unk_id())
             yield _encoding(pieces, regroup(pieces, ids))
 
-    return with_fields(documents, encode(F.coalesce(text, F.lit("")), draw if sampled else F.lit(0)))
+    return with_fields(documents, encode(F.coalesce(text, F.lit("")), F.lit(0) if draw is None else draw))
+
+
+def _word_model(model: bytes) -> bytes:
+    """A unigram model with the same pieces that cuts one normalized word at a time.
+
+    A BPE model has no probabilities to rank segmentations by. Its pieces are listed roughly by frequency, so
+    Zipf's law supplies them.
+    """
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+    proto = ModelProto.FromString(model)
+    proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.remove_extra_whitespaces = False
+    if proto.trainer_spec.model_type != TrainerSpec.UNIGRAM:
+        proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
+        for rank, piece in enumerate(proto.pieces, start=1):
+            piece.score = -math.log(rank * math.log(len(proto.pieces)))
+    return proto.SerializeToString()
+
+
+def _sampler(by_word: "SentencePieceProcessor") -> Callable[[str, int], list[str]]:
+    """SentencePiece's own sampler is seeded anew in every process, so the draws are made here."""
+
+    @lru_cache(CACHED_WORDS // CANDIDATES)
+    def candidates(word: str) -> tuple[list[list[str]], list[float]]:
+        options = by_word.nbest_encode_as_pieces(word, CANDIDATES)
+        scores = [sum(map(score_of, option)) for option in options]
+        return options, list(accumulate(math.exp(SMOOTHING * (score - max(scores))) for score in scores))
+
+    @cache
+    def score_of(piece: str) -> float:
+        return by_word.get_score(by_word.piece_to_id(piece))
+
+    def sample(text: str, seed: int) -> list[str]:
+        choose, pieces = random.Random(seed).choices, []
+        for word in re.findall(f"(?s).[^{WORD_START}]*", by_word.normalize(text and f" {text}")):
+            options, bounds = candidates(word)
+            pieces += choose(options, cum_weights=bounds)[0]
+        return pieces
+
+    return sample
 
 
 def _encoding(pieces: pa.Array, ids: pa.Array) -> pa.Array:
@@ -140,7 +180,7 @@ def _cut_by_join(words: DataFrame, entries: DataFrame) -> DataFrame:
     return narrowed.select(word, cut(word, "known").alias("pieces"))
 
 
-def _comma_repairs(pieces: list[str], processor) -> dict[str, list[str]]:
+def _comma_repairs(pieces: list[str], processor: "SentencePieceProcessor") -> dict[str, list[str]]:
     """The replacement for each piece that ends in a digit and a comma."""
     repairs = {}
     for piece in pieces:

@@ -21,7 +21,7 @@ SCHEMA = f"payment_id bigint, elapsed_s int, {' double, '.join(ANONYMOUS)} doubl
 # Standardized inputs are clipped to this many deviations, so that an outlier cannot dominate a score.
 CLIP = 5.0
 
-TRAINING = Training(epochs=100, learning_rate=0.01, decay=0.95, weight_decay=0.001, patience=10, monitor="valid_pr_area")
+TRAINING = Training(epochs=100, learning_rate=0.01, weight_decay=0.001, patience=10, monitor="valid_pr_area")
 
 
 def with_log_amount(payments: DataFrame) -> DataFrame:

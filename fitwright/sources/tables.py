@@ -31,7 +31,7 @@ def spread(rows: DataFrame) -> DataFrame:
     first column, which should be an id.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, rows.columns[0]) if 4 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Comparing job results with SQL, and the plain NumPy figures that quality tests use."""
 
+import json
 from pathlib import Path
 
 import duckdb
@@ -8,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # One unit in the sixth decimal place, where a sum may round either way.
 TOLERANCE = 1.1e-6
@@ -55,6 +56,20 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, picked.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def values_of(rows: DataFrame, expression: Column) -> list:
+    """An expression on each row of a local table, in row order."""
+    return [row[0] for row in rows.select(expression).collect()]
+
+
+def outputs_of(model, rows: DataFrame) -> np.ndarray:
+    """A model's outputs in the order of the rows' ``id``."""
+    return np.array([output for _, output in rows_of(model.predict(rows), "id", "output")])
+
+
+def read_report(output_dir: Path) -> dict:
+    return json.loads((output_dir / "report.json").read_text())
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
@@ -74,6 +89,27 @@ def accuracy(predictions: pd.DataFrame) -> float:
     return float((predictions.label == predictions.predicted).mean())
 
 
+def assert_class_probabilities(predictions: pd.DataFrame, classes: int) -> None:
+    probabilities = np.stack(predictions.probabilities)
+    assert probabilities.shape[1] == classes and (probabilities >= 0).all()
+    np.testing.assert_allclose(probabilities.sum(axis=1), 1)
+    assert (probabilities.argmax(axis=1) == predictions.predicted).all()
+
+
+def assert_binary_scores(predictions: pd.DataFrame) -> None:
+    assert predictions.score.between(0, 1).all()
+    assert (predictions.predicted == (predictions.score > 0.5)).all()
+
+
+def assert_settled_clusters(points: np.ndarray, clusters: np.ndarray, count: int) -> np.ndarray:
+    """Check that no cluster is empty and nearly all points are nearest to their own; return their distances."""
+    assert set(clusters) == set(range(count))
+    means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(count)])
+    distances = ((points[:, None] - means) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) == clusters).mean() >= 0.98
+    return distances[np.arange(len(points)), clusters]
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_list(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
