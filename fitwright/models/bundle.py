@@ -70,7 +70,9 @@ class ModelBundle:
         kind = next(name for name, kind in MODEL_KINDS.items() if isinstance(self.model, kind))
         files = storage.list_files(spark, storage.join(folder, parts))
         layout = {"kind": kind, "features": self.features, "parts": parts, "files": files}
-        storage.write_json(spark, storage.join(folder, MANIFEST), {name: getattr(self, name) for name in _FACTS} | layout)
+        storage.write_json(
+            spark, storage.join(folder, MANIFEST), {name: getattr(self, name) for name in _FACTS} | layout
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ModelBundle":

@@ -1,9 +1,11 @@
 """Linear models. Least squares, Huber and logistic regression are solved from sums that each task computes.
 
-The sums grow with the square of the features and not with the rows, and they need only a few passes.
+The sums grow with the square of the features and not with the rows, and they need only a few passes. A
+regression on no rows gives the zero model, so a job whose series are all too short is empty instead of failing.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Literal
@@ -20,7 +22,7 @@ from fitwright.functions.columns import constant
 from fitwright.functions.matrices import map_vectors
 from fitwright.functions.numeric import sigmoid
 from fitwright.models.estimators import finite_intercepts, vector_shards
-from fitwright.models.shards import as_arrays, packed_shards, tree_sum, with_weight
+from fitwright.models.shards import NoTrainingRowsError, as_arrays, packed_shards, tree_sum, with_weight
 from fitwright.operators.strided import StridedWindows
 
 # Up to this many coefficients are a constant in the plan; more are worth a matrix product in NumPy.
@@ -46,7 +48,9 @@ class LinearModel:
         """The linear outputs before the link, as an array."""
         if np.size(self.coefficients) > MAX_INLINE_COEFFICIENTS:
             return map_vectors(features, self.apply)
-        products = [F.zip_with(features, constant(row, "array<double>"), lambda x, w: x * w) for row in self.coefficients]
+        products = [
+            F.zip_with(features, constant(row, "array<double>"), lambda x, w: x * w) for row in self.coefficients
+        ]
         return F.array(*[array_sum(terms) + intercept for terms, intercept in zip(products, self.intercepts)])
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -111,10 +115,10 @@ class Moments:
         return averages[0, 1:], averages[1:, 1:] - np.outer(averages[0, 1:], averages[0, 1:])
 
 
-def moments_by_fold(rows: DataFrame, width: int, folds: int) -> list[Moments]:
+def moments_by_fold(rows: DataFrame, width: int, folds: int, outputs: int = 1) -> list[Moments]:
     """The moments of each ``fold`` from 0, in one pass and without a shuffle of the rows.
 
-    ``label`` may be a number or an array. Features should be scaled, as raw sums lose a small spread.
+    ``label`` is a number or an array of ``outputs``. Features should be scaled, as raw sums lose a small spread.
     """
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -123,13 +127,14 @@ def moments_by_fold(rows: DataFrame, width: int, folds: int) -> list[Moments]:
             parts = [table[arrays["fold"] == fold] for fold in range(folds)] if folds > 1 else [table]
             yield np.stack([part.T @ part for part in parts])
 
-    sums = tree_sum(rows.select("features", "label", "fold"), products).reshape(folds, -1)
-    return [Moments(_square(flat), width) for flat in sums]
+    size = 1 + width + outputs
+    sums = _sum_or_zeros(rows.select("features", "label", "fold"), products, (folds, size, size))
+    return [Moments(part, width) for part in sums]
 
 
-def moments(rows: DataFrame, width: int) -> Moments:
+def moments(rows: DataFrame, width: int, outputs: int = 1) -> Moments:
     """The moments of all rows."""
-    return moments_by_fold(rows.withColumn("fold", F.lit(0)), width, 1)[0]
+    return moments_by_fold(rows.withColumn("fold", F.lit(0)), width, 1, outputs)[0]
 
 
 def window_moments(windows: StridedWindows) -> Moments:
@@ -141,8 +146,7 @@ def window_moments(windows: StridedWindows) -> Moments:
             table = _design(as_arrays(anchors) | {"features": tensor.reshape(len(tensor), -1)})
             yield table.T @ table
 
-    sums = _square(tree_sum(rows, products))
-    return Moments(sums, len(sums) - 2)
+    return Moments(_sum_or_zeros(rows, products, (windows.size + 2,) * 2), windows.size)
 
 
 def out_of_fold_models(rows: DataFrame, width: int, folds: int) -> dict[int, LinearModel]:
@@ -166,13 +170,13 @@ def fit_huber(
     It converges in a handful of passes, where a gradient method needs dozens.
     """
     terms = np.zeros(width + 1)
-    with packed_shards(rows.select(key, "features", "label"), key) as shards:
+    with suppress(NoTrainingRowsError), packed_shards(rows.select(key, "features", "label"), key) as shards:
         for _ in range(max_passes):
             model = Moments(_square(shards.total(partial(_huber_products, terms, delta))), width).solve()
             previous, terms = terms, np.array(model.intercepts + model.coefficients[0])
             if np.abs(terms - previous).max() < tolerance:
                 break
-    return model
+    return LinearModel([terms[1:].tolist()], terms[:1].tolist())
 
 
 def fit_logistic(
@@ -209,6 +213,13 @@ def fit_softmax(rows: DataFrame, key: str, classes: int, penalty: float = 0.0, m
     return LinearModel(fitted.coefficientMatrix.toArray().tolist(), finite_intercepts(fitted), "softmax")
 
 
+def _sum_or_zeros(rows: DataFrame, terms: Callable, shape: tuple[int, ...]) -> np.ndarray:
+    try:
+        return tree_sum(rows, terms).reshape(shape)
+    except NoTrainingRowsError:
+        return np.zeros(shape)
+
+
 def _huber_products(terms: np.ndarray, delta: float, arrays: dict[str, np.ndarray]) -> np.ndarray:
     table = _design(arrays)
     errors = np.abs(table[:, :-1] @ terms - table[:, -1])

@@ -7,6 +7,7 @@ tasks of :mod:`fitwright.models.training` instead.
 import io
 import json
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 from typing import Literal
 
 import numpy as np
@@ -43,14 +44,17 @@ class Architecture:
         if sum((rows + 1) * columns for rows, columns in self.shapes) > MAX_WEIGHTS:
             raise ValueError(f"The network has over {MAX_WEIGHTS} weights; cap its vocabularies or its layers.")
 
-    @property
+    @cached_property
     def shapes(self) -> list[tuple[int, int]]:
         """The number of inputs and outputs of each layer."""
-        counts = self.code_counts or (0,) * self.inputs
-        fan_in = [sum(counts[place] or 1 for place in self.deep or range(self.inputs)), *self.hidden]
-        fan_in[-1] += sum(counts[place] or 1 for place in self.wide)
+        fan_in = [int(self.widths(self.deep).sum()), *self.hidden]
+        fan_in[-1] += int(self.widths(self.wide).sum()) if self.wide else 0
         return list(zip(fan_in, [*self.hidden, self.outputs]))
 
+    def widths(self, places: tuple[int, ...]) -> np.ndarray:
+        """How many numbers each picked input, or each of all, expands to."""
+        return np.maximum(self.code_counts or np.zeros(self.inputs, int), 1)[list(places) or slice(None)]
+
     def expand(self, rows: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
         """The picked inputs, or all of them, with each code replaced by its indicators."""
         picks = list(places) or slice(None)
@@ -75,7 +79,9 @@ class Network:
     def initial(cls, architecture: Architecture, seed: int = DEFAULT_SEED) -> "Network":
         """Random weights scaled as by Glorot and Bengio (2010), and zero biases."""
         random = np.random.default_rng(seed)
-        layers = [(random.normal(0, np.sqrt(2 / sum(shape)), shape), np.zeros(shape[1])) for shape in architecture.shapes]
+        layers = [
+            (random.normal(0, np.sqrt(2 / sum(shape)), shape), np.zeros(shape[1])) for shape in architecture.shapes
+        ]
         return cls.of_layers(architecture, layers)
 
     @classmethod
@@ -85,6 +91,10 @@ class Network:
             raise ValueError(f"The layer sizes do not fit {architecture.shapes}.")
         return cls(architecture, np.concatenate([np.vstack(layer).ravel() for layer in layers]))
 
+    @property
+    def inputs(self) -> int:
+        return self.architecture.inputs
+
     @property
     def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Views of each layer's matrix and biases."""
@@ -138,6 +148,15 @@ class Network:
                 slope = slope @ matrix[: units.shape[1]].T * passed
         return result.weights
 
+    def selection_gradient(self) -> np.ndarray:
+        """The slope of the summed norms of each input's first-layer weights, for the front of ``weights``.
+
+        This group lasso (Yuan and Lin, 2006) switches off an input as a whole, with all its indicators.
+        """
+        widths, (matrix, _) = self.architecture.widths(self.architecture.deep), self.layers[0]
+        norms = np.sqrt(np.add.reduceat(np.square(matrix).sum(axis=1), np.cumsum(widths) - widths))
+        return (matrix / np.repeat(norms + 1e-6, widths)[:, None]).ravel()
+
     def predict(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("output", map_vectors(F.col("features"), lambda batch: self.forward(batch)[-1]))
 
@@ -158,7 +177,9 @@ class Network:
         """Read a saved network, refusing one whose layer sizes fit neither its weights nor ``expected``."""
         stored = np.load(io.BytesIO(storage.read_bytes(spark, storage.join(folder, "network.npz"))))
         fields = json.loads(stored["architecture"].item()).items()
-        architecture = Architecture(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields})
+        architecture = Architecture(
+            **{name: tuple(value) if isinstance(value, list) else value for name, value in fields}
+        )
         wanted, weights = (expected or architecture).shapes, stored["weights"]
         if architecture.shapes != wanted or len(weights) != sum((rows + 1) * columns for rows, columns in wanted):
             raise ValueError(f"The checkpoint in {folder} does not fit the layer sizes {wanted}.")

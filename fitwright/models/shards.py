@@ -20,6 +20,13 @@ MAX_VALUES_PER_SHARD = 8_000_000
 FAN_IN = 32
 
 
+class NoTrainingRowsError(ValueError):
+    """A model was asked to learn from an empty table."""
+
+    def __init__(self) -> None:
+        super().__init__("There are no rows to train on.")
+
+
 def pin(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Deal the rows to shards by their unique key and sort each shard. Also returns the number of shards.
 
@@ -30,7 +37,7 @@ def pin(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """
     count, values = rows.agg(F.count("*"), F.sum(F.size("features"))).first()
     if count == 0:
-        raise ValueError("There are no rows to train on.")
+        raise NoTrainingRowsError
     shards = max(MIN_SHARDS, 2 ** (count.bit_length() // 2 - 5), math.ceil(values / MAX_VALUES_PER_SHARD))
     return rows.repartition(shards, key).sortWithinPartitions(key), shards
 
@@ -102,7 +109,7 @@ def tree_sum(
         sums = _partition_sums(grouped, _stored_sums)
     last = sorted(sums.collect())
     if not last:
-        raise ValueError("There are no rows to train on.")
+        raise NoTrainingRowsError
     return reduce(np.add, [np.frombuffer(row.total) for row in last])
 
 

@@ -37,13 +37,15 @@ class Training:
     """How to train. With ``patience``, stop after that many epochs without a better ``monitor`` value.
 
     ``monitor`` is the validation loss, or the area under the precision-recall curve of class 1. The learning
-    rate shrinks by the factor ``decay`` per epoch, and ``weight_decay`` pulls the weights toward zero.
+    rate shrinks by the factor ``decay`` per epoch. ``weight_decay`` pulls all weights toward zero, and
+    ``selection`` pulls whole inputs to zero, which helps where few of many columns matter.
     """
 
     epochs: int = 10
     learning_rate: float = 0.003
     decay: float = 1.0
     weight_decay: float = 0.0
+    selection: float = 0.0
     batch_size: int = 64
     patience: int | None = None
     monitor: Literal["valid_loss", "valid_pr_area"] = "valid_loss"
@@ -164,7 +166,9 @@ def train(shards: Shards, runs: Sequence[Run]) -> None:
 def _one_pass(shards: Shards, runs: Sequence[Run], epoch: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per run, the summed measurements of its current weights and the weighted sum of the shards' changes."""
     settings = [(run.network.architecture, run.training, run.held_out) for run in runs]
-    weights = shards.packed.sparkSession.sparkContext.broadcast([run.network.weights.astype(np.float32) for run in runs])
+    weights = shards.packed.sparkSession.sparkContext.broadcast(
+        [run.network.weights.astype(np.float32) for run in runs]
+    )
 
     def visit(arrays: dict[str, np.ndarray]) -> np.ndarray:
         results = []
@@ -200,6 +204,9 @@ def _descend(
     for step, batch in enumerate(np.array_split(order, math.ceil(len(order) / size)), start=1):
         slope = network.gradient(arrays["features"][batch], arrays["label"][batch], shares[batch])
         slope += training.weight_decay * weights
+        if training.selection:
+            pull = network.selection_gradient()
+            slope[: len(pull)] += training.selection * pull
         momentum += 0.1 * (slope - momentum)
         spread += 0.001 * (slope * slope - spread)
         weights -= rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * momentum / (np.sqrt(spread) + 1e-7)

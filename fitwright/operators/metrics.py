@@ -55,7 +55,12 @@ def log_loss(rows: DataFrame, by: Sequence[str] = (), loss: str = "loss", weight
 
 def confusion_counts(flagged: Column, positives: Column, negatives: Column) -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``tn`` and ``fn`` over rows that stand for some positives and negatives."""
-    cells = {"tp": (flagged, positives), "fp": (flagged, negatives), "tn": (~flagged, negatives), "fn": (~flagged, positives)}
+    cells = {
+        "tp": (flagged, positives),
+        "fp": (flagged, negatives),
+        "tn": (~flagged, negatives),
+        "fn": (~flagged, positives),
+    }
     return [F.zeroifnull(F.sum(F.when(*cell))).alias(name) for name, cell in cells.items()]
 
 

@@ -29,6 +29,12 @@ class StridedWindows:
     chunks: DataFrame
     lookback: int
     step: int
+    width: int
+
+    @property
+    def size(self) -> int:
+        """The number of values in a window."""
+        return len(range(0, self.lookback, self.step)) * self.width
 
     def where(self, condition: Column) -> "StridedWindows":
         """Only the windows whose anchor row meets the condition."""
@@ -87,4 +93,4 @@ def strided_windows(
     window = Window.partitionBy(*keys).orderBy(series.order)
     picked = rows.withColumns({name: F.lead(*pick).over(window) for name, pick in picks.items()})
     marked = picked.withColumns({"_values": assemble(columns), "_anchor": is_own & fits})
-    return StridedWindows(marked.sortWithinPartitions(*keys, series.order), lookback, step)
+    return StridedWindows(marked.sortWithinPartitions(*keys, series.order), lookback, step, len(columns))

@@ -96,6 +96,7 @@ class TabularEncoder:
         return cls(spec, categories, settings["scaler"] and Scaler(**settings["scaler"]), settings["missing"])
 
     def _impute(self, rows: DataFrame) -> DataFrame:
-        rules = dict.fromkeys(self.spec.numeric, NUMBER_RULE) | dict.fromkeys(self.spec.categorical, TEXT_RULES[self.missing])
+        rules = dict.fromkeys(self.spec.numeric, NUMBER_RULE)
+        rules |= dict.fromkeys(self.spec.categorical, TEXT_RULES[self.missing])
         filled = {name: F.expr(rule.format(column=quoted(name))) for name, rule in rules.items()}
         return match_names(rows, self.spec.features).withColumns(filled)

@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import one_hot
 from fitwright.functions.columns import constant
-from fitwright.operators.categories import category_vocab, encoded_names, frequency_index, source_features, sparse_one_hot
-from fitwright.operators.prepare import binary_label, class_label, drop_columns, fill_constant, cast_by_role
+from fitwright.operators.categories import (
+    category_vocab,
+    encoded_names,
+    frequency_index,
+    source_features,
+    sparse_one_hot,
+)
+from fitwright.operators.prepare import binary_label, cast_by_role, class_label, drop_columns, fill_constant
 from fitwright.operators.roles import FeatureSpec, infer_spec, profile_columns, require_columns
 from fitwright.operators.splits import bernoulli_choice
 from fitwright.operators.tabular import TabularEncoder
@@ -151,3 +157,14 @@ def _imputed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpec
     records = spread(read_census(spark, data_dir))
     spec = census_spec(records)
     return fill_constant(cast_by_role(records, spec), spec.features), spec
+
+
+JOBS = [
+    census_role_schema,
+    census_category_vocab,
+    census_onehot_features,
+    census_capped_frequency_index,
+    census_standard_features,
+    source_feature_names,
+    bernoulli_split,
+]

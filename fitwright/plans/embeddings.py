@@ -11,7 +11,9 @@ from fitwright.sources.tables import JobOutput, read_table
 KEY = "vec_id"
 
 
-def frozen_model_inference(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+def frozen_model_inference(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply a saved binary network to every embedding, and write its last hidden layer and its score.
 
     An embedding that does not fit the network keeps its row, with nulls.
@@ -19,7 +21,9 @@ def frozen_model_inference(spark: SparkSession, data_dir: str, model_dir: str, o
     output = JobOutput(spark, "frozen_model_inference", output_dir)
     network = Network.load(spark, model_dir)
     outputs = network.embed(_vectors(spark, data_dir, network.architecture.inputs))
-    return output.write("features", outputs.select(KEY, F.col("embedding").alias("features"), F.col("output")[1].alias("score")))
+    return output.write(
+        "features", outputs.select(KEY, F.col("embedding").alias("features"), F.col("output")[1].alias("score"))
+    )
 
 
 def kmeans_embeddings(spark: SparkSession, data_dir: str, clusters: int = 5, width: int = 64) -> DataFrame:
@@ -33,3 +37,6 @@ def _vectors(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
     embedding = F.col("embedding")
     features = F.when(is_vector(embedding, width), embedding.cast("array<double>"))
     return read_table(spark, data_dir, "embeddings").select(KEY, features.alias("features"))
+
+
+JOBS = [frozen_model_inference, kmeans_embeddings]

@@ -31,7 +31,9 @@ def engine_fault_boosted_classifier(
     output = JobOutput(spark, "engine_fault_boosted_classifier", output_dir)
     signals = _spectra(read_examples(spark, data_dir, ENGINE_LINE, output))
     model = fit_boosted_classifier(in_split(signals, "train"), KEY, boosting=boosting)
-    predictions = output.write("predictions", binary_predictions(model.predict(in_split(signals, "test")), KEY, "label"))
+    predictions = output.write(
+        "predictions", binary_predictions(model.predict(in_split(signals, "test")), KEY, "label")
+    )
     output.report(test=binary_quality(predictions))
     return predictions
 
@@ -55,3 +57,6 @@ def engine_fault_best_checkpoint(
 def _spectra(signals: DataFrame) -> DataFrame:
     label = binary_label(F.col("label"), SOUND)
     return checkpoint(signals.withColumns({"label": label, "features": log_spectrum(F.col("features"))}))
+
+
+JOBS = [engine_fault_boosted_classifier, engine_fault_best_checkpoint]

@@ -66,7 +66,9 @@ def early_stopping_epochs(spark: SparkSession, data_dir: str, patience: int = 5)
     """Find where each training run should have stopped on its log loss, and which epoch to restore."""
     epochs = _labelled_scores(spark, data_dir).where(F.col("epoch_no") > FINISHED_MODEL)
     loss = F.round(F.avg(metrics.binary_loss(F.col("label"), F.col("score"))), PLACES)
-    return metrics.early_stopping(epochs.groupBy(*RUN).agg(loss.alias("loss")), ["model_name"], "epoch_no", "loss", patience)
+    return metrics.early_stopping(
+        epochs.groupBy(*RUN).agg(loss.alias("loss")), ["model_name"], "epoch_no", "loss", patience
+    )
 
 
 def softmax_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,9 @@ def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute plain and weighted cross-entropy of binary and multiclass models, in one pass over the log."""
     predictions = _current(spark, data_dir, score=F.when(has_score(), F.col("score")), logits=_usable_logits())
-    truth = read_census(spark, data_dir).select(KEY, WEIGHT, income_label().alias("income"), marital_label().alias("marital"))
+    truth = read_census(spark, data_dir).select(
+        KEY, WEIGHT, income_label().alias("income"), marital_label().alias("marital")
+    )
     losses = F.create_map(
         F.lit("binary"),
         metrics.binary_loss(F.col("income"), F.col("score")),
@@ -124,3 +128,16 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_census(spark, data_dir).select(KEY, marital_label().alias("label")).dropna()
     return _with_classes(attach_labels(_current_logits(spark, data_dir), labels, KEY))
+
+
+JOBS = [
+    binary_threshold_metrics,
+    roc_curve,
+    model_leaderboard,
+    approx_roc_area,
+    early_stopping_epochs,
+    softmax_predictions,
+    confusion_matrix,
+    multiclass_auc,
+    weighted_log_loss,
+]

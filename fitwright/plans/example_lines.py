@@ -51,7 +51,12 @@ def _read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parse(lines: DataFrame, forms: Sequence[VectorLine], output: JobOutput) -> DataFrame:
     """Parse each line once. Only the malformed ones keep their text, for the quarantine."""
-    parsed = parse_labelled_vectors(lines, [(F.col("file_name").isin(*FILES[form]), form) for form in forms], "line_text")
+    parsed = parse_labelled_vectors(
+        lines, [(F.col("file_name").isin(*FILES[form]), form) for form in forms], "line_text"
+    )
     parsed = checkpoint(parsed.withColumn("line_text", F.when(~F.col("valid"), F.col("line_text"))))
     output.write("quarantine", parsed.where(~F.col("valid")).select(KEY, "file_name", "line_text"))
     return parsed.select(KEY, "file_name", "valid", "label", "features")
+
+
+JOBS = [labelled_vector_ingest]

@@ -19,6 +19,7 @@ from fitwright.plans.reports import binary_predictions, binary_quality, class_pr
 from fitwright.sources.tables import JobOutput
 
 CLASSES, SIDE = 10, 28
+PIXELS = SIDE * SIDE
 VALID_SHARE = Fraction(1, 12)
 
 BOOSTING = Boosting(trees=12, depth=3, min_leaf_rows=5, bins=16, feature_share=0.2)
@@ -26,10 +27,16 @@ DENSE_TRAINING = Training(epochs=6, learning_rate=0.001, decay=0.85, batch_size=
 STRETCH_TRAINING = Training(epochs=4, learning_rate=0.002, decay=0.85, batch_size=32)
 
 
+def unit_garments(spark: SparkSession, data_dir: str, output: JobOutput) -> DataFrame:
+    """The valid garment lines with their pixels within 0..1 as ``features``."""
+    garments = read_examples(spark, data_dir, GARMENT_LINE, output)
+    return garments.withColumn("features", rescale_array(F.col("features"), 255.0))
+
+
 def garment_tensor_prep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rescale the pixels to 0..1 and nest them into images. The stored ``tensors`` have a channel axis too."""
     output = JobOutput(spark, "garment_tensor_prep", output_dir)
-    rows = _unit_pixels(with_validation(read_examples(spark, data_dir, GARMENT_LINE, output), VALID_SHARE, "valid", "train"))
+    rows = with_validation(unit_garments(spark, data_dir, output), VALID_SHARE, "valid", "train")
 
     def shaped(*shape: int) -> DataFrame:
         return rows.select(KEY, "split", "label", reshape_array(F.col("features"), shape).alias("image"))
@@ -43,7 +50,7 @@ def garment_softmax_classifier(
 ) -> DataFrame:
     """Fit softmax regression on the pixels of the training file, and score the test file."""
     output = JobOutput(spark, "garment_softmax_classifier", output_dir)
-    rows = _unit_pixels(read_examples(spark, data_dir, GARMENT_LINE, output))
+    rows = unit_garments(spark, data_dir, output)
     model = fit_softmax(in_split(rows, "train"), KEY, CLASSES, penalty, passes)
     predictions = output.write("predictions", class_predictions(model.predict(in_split(rows, "test")), KEY, "label"))
     output.report(test=class_quality(predictions))
@@ -55,8 +62,8 @@ def garment_dense_classifier(
 ) -> DataFrame:
     """Train a dense network on the pixels, with the first twelfth of the training file for validation."""
     output = JobOutput(spark, "garment_dense_classifier", output_dir)
-    rows = _unit_pixels(with_validation(read_examples(spark, data_dir, GARMENT_LINE, output), VALID_SHARE, "valid", "train"))
-    run = fit_network(rows, KEY, Network.initial(Architecture(SIDE * SIDE, (300, 100), CLASSES)), training)
+    rows = with_validation(unit_garments(spark, data_dir, output), VALID_SHARE, "valid", "train")
+    run = fit_network(rows, KEY, Network.initial(Architecture(PIXELS, (300, 100), CLASSES)), training)
     scored = class_predictions(run.best.predict(in_split(rows, "valid", "test")), KEY, "split", "label")
     predictions = output.write("predictions", scored)
     output.report(epochs=run.history, splits=class_quality(predictions, "split"))
@@ -84,8 +91,8 @@ def garment_resume_training(
     Every line is scored at each ``stage``: ``saved``, ``reloaded``, ``resumed`` and ``new_head``.
     """
     output = JobOutput(spark, "garment_resume_training", output_dir)
-    rows = _unit_pixels(read_examples(spark, data_dir, GARMENT_LINE, output))
-    shape = Architecture(SIDE * SIDE, (64, 32), CLASSES)
+    rows = unit_garments(spark, data_dir, output)
+    shape = Architecture(PIXELS, (64, 32), CLASSES)
     with training_shards(in_split(rows, "train"), KEY) as shards:
         first = Run(Network.initial(shape), training)
         train(shards, [first])
@@ -102,5 +109,10 @@ def garment_resume_training(
     return predictions.withColumn("label_probability", F.get("probabilities", "label")).drop("probabilities")
 
 
-def _unit_pixels(garments: DataFrame) -> DataFrame:
-    return garments.withColumn("features", rescale_array(F.col("features"), 255.0))
+JOBS = [
+    garment_tensor_prep,
+    garment_softmax_classifier,
+    garment_dense_classifier,
+    garment_two_class_boosting,
+    garment_resume_training,
+]

@@ -12,10 +12,21 @@ from fitwright.models.training import Training, fit_network
 from fitwright.models.trees import Boosting, fit_boosted_classifier, top_features
 from fitwright.operators import metrics
 from fitwright.operators.prepare import fill_constant
+from fitwright.operators.roles import FeatureSpec
 from fitwright.operators.scaling import Scaler
 from fitwright.operators.splits import bernoulli_choice, holdout_complement
 from fitwright.operators.tabular import TabularEncoder
-from fitwright.plans.census import BOOKKEEPING, KEY, MEASURES, WEIGHT, census_spec, examples, from_file, income_label, read_census
+from fitwright.plans.census import (
+    BOOKKEEPING,
+    KEY,
+    MEASURES,
+    WEIGHT,
+    census_spec,
+    examples,
+    from_file,
+    income_label,
+    read_census,
+)
 from fitwright.plans.reports import binary_predictions, binary_quality, in_split
 from fitwright.sources.delimited import read_with_defaults, write_delimited
 from fitwright.sources.tables import JobOutput, small_table, spread
@@ -23,8 +34,8 @@ from fitwright.sources.tables import JobOutput, small_table, spread
 MODEL_NAME = "income_propensity"
 
 BOOSTING = Boosting(trees=16, depth=3)
-WEIGHTED_TRAINING = Training(epochs=20, learning_rate=0.002, weight_decay=0.002, patience=3)
-ONEHOT_TRAINING = Training(epochs=8, learning_rate=0.003, decay=0.85, weight_decay=0.002)
+WEIGHTED_TRAINING = Training(epochs=15, learning_rate=0.005, decay=0.9, weight_decay=0.001, selection=0.01, patience=3)
+ONEHOT_TRAINING = Training(epochs=8, learning_rate=0.005, decay=0.85, weight_decay=0.001, selection=0.005)
 
 
 def income_boosted_classifier(
@@ -48,6 +59,7 @@ def income_weighted_network(
     """Train a network with row weights, stop on the validation loss and score all records with the best epoch.
 
     The splits are handed over as header-less CSV files, and read back with the types and defaults of the roles.
+    Amounts of money have long tails, so the network also sees each measure on a logarithmic scale.
     """
     output = JobOutput(spark, "income_weighted_network", output_dir)
     records = spread(read_census(spark, data_dir))
@@ -57,6 +69,8 @@ def income_weighted_network(
     rows = read_with_defaults(spark, output.path("splits"), spec, multiline=True).withColumns(
         {"label": income_label(), "weight": usable_weight(F.col(WEIGHT))}
     )
+    logarithms = {f"log_{name}": F.asinh(name) for name in MEASURES}
+    rows, spec = rows.withColumns(logarithms), FeatureSpec({**spec.roles, **dict.fromkeys(logarithms, "numeric")})
     encoder = TabularEncoder.fit(in_split(rows, "train"), spec, standardize=True)
     encoded = examples(encoder, rows)
     run = fit_network(encoded, KEY, _network(encoder, hidden=(32, 16)), training)
@@ -88,7 +102,9 @@ def weighted_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit weighted logistic regression on the standardized measures to convergence and list its terms."""
     records = from_file(read_census(spark, data_dir), "train").withColumn("weight", usable_weight(F.col(WEIGHT)))
     used = fill_constant(records.where(F.col("weight") > 0), MEASURES)
-    rows = used.select(KEY, Scaler.fit(used, MEASURES).vector().alias("features"), income_label().alias("label"), "weight")
+    rows = used.select(
+        KEY, Scaler.fit(used, MEASURES).vector().alias("features"), income_label().alias("label"), "weight"
+    )
     model = fit_logistic(rows, KEY, len(MEASURES))
     logits = F.concat(F.array(F.lit(0.0)), model.margins(F.col("features")))
     losses = rows.withColumn("logits", logits).withColumn("loss", metrics.logit_loss(F.col("label"), F.col("logits")))
@@ -139,3 +155,13 @@ def _split() -> Column:
 
 def _network(encoder: TabularEncoder, hidden: tuple[int, ...]) -> Network:
     return Network.initial(Architecture(len(encoder.code_counts), hidden, 2, code_counts=encoder.code_counts))
+
+
+JOBS = [
+    income_boosted_classifier,
+    income_weighted_network,
+    income_onehot_network,
+    weighted_logistic_fit,
+    top_feature_importance,
+    model_bundle_round_trip,
+]

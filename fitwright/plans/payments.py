@@ -83,3 +83,6 @@ def _features(spark: SparkSession, data_dir: str, output: JobOutput) -> DataFram
     scaler = Scaler.fit(in_split(rows, "train"), INPUTS)
     scaler.save(spark, output.path("scaler.json"))
     return rows.select(KEY, "split", "is_fraud", scaler.vector(CLIP).alias("features"))
+
+
+JOBS = [exact_size_splits, epoch_shuffle_batches, fraud_feature_prep, fraud_detector_training]

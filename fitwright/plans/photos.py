@@ -1,6 +1,6 @@
 """Flower photos in class folders: resizing, augmentation and classifiers."""
 
-from dataclasses import replace
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fitwright import storage
 from fitwright.functions.arrays import rescale_array
 from fitwright.functions.draws import random_bits
+from fitwright.models.inference import load_frozen
 from fitwright.models.linear import fit_softmax
 from fitwright.models.network import Architecture, Network
 from fitwright.models.training import Training, fit_network
@@ -39,7 +40,9 @@ def with_unit_pixels(photos: DataFrame, side: int = SIDE) -> DataFrame:
     return photos.withColumn("features", resize(side, side, divisor=255.0)).drop("height", "width", "pixels")
 
 
-def photo_resize_center(spark: SparkSession, data_dir: str, output_dir: str | None = None, side: int = SIDE) -> DataFrame:
+def photo_resize_center(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, side: int = SIDE
+) -> DataFrame:
     """Resize photos of any size to one square, as RGB within 0..1 and as BGR around the channel means."""
     photos = valid_photos(spark, data_dir, JobOutput(spark, "photo_resize_center", output_dir))
     resized, rgb = photos.select(KEY, resize(side, side).alias("rgb")), F.col("rgb")
@@ -71,25 +74,28 @@ def photo_classifier_training(
     examples = storage.checkpoint(with_unit_pixels(augmented).withColumn("example", random_bits(KEY, "copy_no")))
     start = Network.initial(Architecture(SIDE * SIDE * CHANNELS, (64,), len(classes)))
     run = fit_network(examples, "example", start, training)
-    return _export_and_validate(output, run.best, classes, photos, epochs=run.history, best_epoch=run.best_epoch)
+    run.best.save(spark, output.path("model"))
+    outputs = run.best.predict(in_split(examples, "valid"))
+    return _validate(output, outputs, classes, epochs=run.history, best_epoch=run.best_epoch)
 
 
 def photo_transfer_learning(
-    spark: SparkSession, data_dir: str, backbone_dir: str, output_dir: str | None = None, penalty: float = 0.01
+    spark: SparkSession, data_dir: str, backbone_path: str, output_dir: str | None = None, penalty: float = 0.01
 ) -> DataFrame:
-    """Run a frozen network over the photos, fit a softmax layer on its features and score the validation folder.
+    """Run a frozen network over all photos, fit a softmax layer on its features and score the validation folder.
 
-    ``backbone_dir`` holds a saved network for square RGB images; its own output layer is not used. The frozen
-    layers and the new one are exported together as ``model``.
+    The backbone is an ONNX file or a saved network for square RGB images within 0..1, with the channels last.
+    It is exported as ``model`` together with the new layer and the class names.
     """
     output = JobOutput(spark, "photo_transfer_learning", output_dir)
-    backbone = Network.load(spark, backbone_dir)
+    backbone = load_frozen(spark, backbone_path)
     photos, classes = _labelled(spark, data_dir, output)
-    embedded = backbone.embed(with_unit_pixels(in_split(photos, "train"), _side_of(backbone)))
-    examples = storage.checkpoint(embedded.select(KEY, "label", F.col("embedding").alias("features")))
-    head = fit_softmax(examples, KEY, len(classes), penalty)
-    shape = replace(backbone.architecture, outputs=len(classes), classifier=True)
-    return _export_and_validate(output, Network.of_layers(shape, [*backbone.layers[:-1], head.as_layer()]), classes, photos)
+    embedded = backbone.embed(with_unit_pixels(photos, side=math.isqrt(backbone.inputs // CHANNELS)))
+    examples = output.write("features", embedded.select(KEY, "split", "label", F.col("embedding").alias("features")))
+    head = fit_softmax(in_split(examples, "train"), KEY, len(classes), penalty)
+    backbone.save(spark, output.path("model"))
+    head.save(spark, output.path("model"))
+    return _validate(output, head.predict(in_split(examples, "valid")), classes)
 
 
 def _labelled(spark: SparkSession, data_dir: str, output: JobOutput) -> tuple[DataFrame, list[str]]:
@@ -102,14 +108,12 @@ def _labelled(spark: SparkSession, data_dir: str, output: JobOutput) -> tuple[Da
     return lookup_join(photos, index, ["class_name"]), classes.sort_by("label")["class_name"].to_pylist()
 
 
-def _side_of(network: Network) -> int:
-    return round((network.architecture.inputs / CHANNELS) ** 0.5)
-
-
-def _export_and_validate(output: JobOutput, network: Network, classes: list[str], photos: DataFrame, **figures) -> DataFrame:
-    network.save(output.spark, output.path("model"))
+def _validate(output: JobOutput, outputs: DataFrame, classes: list[str], **figures) -> DataFrame:
+    """Store the class names beside the model, and the predictions with their report."""
     storage.write_json(output.spark, output.path("model/classes.json"), classes)
-    held_out = with_unit_pixels(in_split(photos, "valid"), _side_of(network))
-    predictions = output.write("predictions", class_predictions(network.predict(held_out), KEY, "label"))
+    predictions = output.write("predictions", class_predictions(outputs, KEY, "label"))
     output.report(valid=class_quality(predictions), **figures)
     return predictions
+
+
+JOBS = [photo_resize_center, photo_augmentation, photo_classifier_training, photo_transfer_learning]

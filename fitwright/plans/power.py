@@ -12,13 +12,23 @@ from fitwright.operators.forecasts import SIMPLE_METHODS, by_method, simple_fore
 from fitwright.operators.joins import latest
 from fitwright.operators.metrics import horizon_rmse
 from fitwright.operators.scaling import GroupScaler
-from fitwright.operators.series import Series, fixed_blocks, head_size, multi_horizon_windows, resample, seasonal_fill, split_in_time, trim_to_blocks
+from fitwright.operators.series import (
+    Series,
+    fixed_blocks,
+    head_size,
+    multi_horizon_windows,
+    resample,
+    seasonal_fill,
+    split_in_time,
+    trim_to_blocks,
+)
 from fitwright.plans.reports import in_split
 from fitwright.sources.delimited import moment, parse_moments
 from fitwright.sources.tables import JobOutput, read_table, spread
 from fitwright.storage import checkpoint
 
 METER = "meter_id"
+MOMENT = ["reading_date", "reading_time"]
 SUB_METERS = ["sub_metering_1", "sub_metering_2", "sub_metering_3"]
 MEASURES = ["active_power", "reactive_power", "voltage", "intensity", *SUB_METERS]
 UNMETERED = "sub_metering_4"
@@ -34,7 +44,7 @@ PLACES = 6
 
 def with_moments(raw: DataFrame) -> DataFrame:
     """Raw readings with their parsed ``day``, ``second``, ``read_at`` and ``status``."""
-    return parse_moments(raw, "reading_date", "reading_time")
+    return parse_moments(raw, *MOMENT)
 
 
 def unreadable(readings: DataFrame) -> DataFrame:
@@ -97,10 +107,11 @@ def power_week_ahead_forecast(spark: SparkSession, data_dir: str, output_dir: st
     scaler = GroupScaler.fit(in_split(rows, "train"), [METER], ["active_power"])
     scaled = days.with_rows(scaler.attach(rows).withColumn("scaled", scaler.scaled("active_power")))
     examples = _training_windows(scaled, "scaled").withColumnsRenamed({"inputs": "features", "targets": "label"})
-    model = moments(examples, WEEK).solve(ridge=1e-6)
+    model = moments(examples, WEEK, outputs=WEEK).solve(ridge=1e-6)
 
     windows = multi_horizon_windows(scaled, "active_power", WEEK, WEEK)
-    origins = in_split(windows, "test").where(F.col("position") % WEEK == 0).withColumnRenamed("reading_day", "week_start")
+    sundays = in_split(windows, "test").where(F.dayofweek("reading_day") == 1)
+    origins = sundays.withColumnRenamed("reading_day", "week_start")
     features = F.transform("inputs", lambda value: scaler.scaled("active_power", value))
     forecasts = F.transform("output", lambda value: scaler.restored("active_power", value))
     predicted = model.predict(origins.withColumn("features", features))
@@ -140,3 +151,13 @@ def _whole_weeks(spark: SparkSession, data_dir: str) -> Series:
 def _training_windows(days: Series, value: str) -> DataFrame:
     windows = multi_horizon_windows(days, value, WEEK, WEEK)
     return windows.where(F.col("position") + WEEK <= F.col("training_days"))
+
+
+JOBS = [
+    power_seasonal_fill,
+    power_daily_totals,
+    power_weekly_blocks,
+    power_multi_horizon_windows,
+    power_walk_forward_baselines,
+    power_week_ahead_forecast,
+]

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from fitwright.models.bundle import ModelBundle
 from fitwright.operators.joins import join_features, latest
 from fitwright.operators.prepare import match_names
-from fitwright.operators.scoring import TOP_PERCENTILES, decide, quantile_bins, rank_percentile, score_cutoffs, score_table
+from fitwright.operators.scoring import (
+    TOP_PERCENTILES,
+    decide,
+    quantile_bins,
+    rank_percentile,
+    score_cutoffs,
+    score_table,
+)
 from fitwright.plans.census import KEY, from_file, read_census
 from fitwright.plans.evaluation import RUN, current_scores, has_score, is_finished_model, read_predictions
 from fitwright.plans.income import fit_income_bundle
@@ -21,7 +28,9 @@ PERSON, ACCOUNT, SNAPSHOT = "person_id", "account_id", "snapshot_date"
 PAIR = [PERSON, SNAPSHOT]
 TOP_FEATURES = ("education", "weeks_worked_in_year", "age", "capital_gains", "dividends_from_stocks")
 
-STORE_SCHEMA = "model_name string, epoch_no int, record_id bigint, prediction_id bigint, score double, scored_at timestamp_ntz"
+STORE_SCHEMA = (
+    "model_name string, epoch_no int, record_id bigint, prediction_id bigint, score double, scored_at timestamp_ntz"
+)
 # Records are mostly scored in order of their ids, so the store keeps ranges of 2 ** 24 ids together.
 STORE_RANGE_BITS = 24
 
@@ -66,7 +75,9 @@ def publish_decisions(spark: SparkSession, data_dir: str, bundle_dir: str, outpu
     """Score the population with a stored bundle, and write who is in the top 20 percent of each snapshot."""
     output = JobOutput(spark, "publish_decisions", output_dir)
     bundle = ModelBundle.load(spark, bundle_dir)
-    scores = _score_population(spark, data_dir, bundle).select(SNAPSHOT, PERSON, KEY, F.lit(bundle.name).alias("model_name"), "score")
+    scores = _score_population(spark, data_dir, bundle).select(
+        SNAPSHOT, PERSON, KEY, F.lit(bundle.name).alias("model_name"), "score"
+    )
     decisions = quantile_bins(scores, [SNAPSHOT]).withColumn("decision", decide(percentile_cutoff=TOP_PERCENTILES))
     return write_keyed_table(decisions, output.path("decisions"), PAIR, partition_by=[SNAPSHOT])
 
@@ -114,7 +125,9 @@ def score_table_publish(
     return write_keyed_table(table, output.path("scores"), [*partitions, entity_column], partitions)
 
 
-def decision_rules(spark: SparkSession, data_dir: str, score_cutoff: float = 0.5, percentile_cutoff: int = TOP_PERCENTILES) -> DataFrame:
+def decision_rules(
+    spark: SparkSession, data_dir: str, score_cutoff: float = 0.5, percentile_cutoff: int = TOP_PERCENTILES
+) -> DataFrame:
     """Turn each logged score into three decisions: by the likelier class, by score and by percentile."""
     rules = {
         "by_class": decide(),
@@ -158,3 +171,16 @@ def _score_population(spark: SparkSession, data_dir: str, bundle: ModelBundle) -
     records = match_names(read_table(spark, data_dir, "census_records"), needed).select(*needed)
     population = match_names(read_table(spark, data_dir, "score_population"), PAIR)
     return bundle.score(join_features(population, latest(records, PAIR, KEY), PAIR))
+
+
+JOBS = [
+    scoring_feature_table,
+    population_scoring,
+    train_income_model,
+    publish_decisions,
+    train_to_decisions,
+    score_table_publish,
+    decision_rules,
+    approx_score_cutoffs,
+    score_store_upsert,
+]

@@ -1,10 +1,15 @@
 """Daily passenger counts of air routes: training windows, forecasts and backtests."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.draws import random_bits
+from fitwright.models.bundle import Model
 from fitwright.models.linear import fit_huber, moments
+from fitwright.models.network import Architecture, Network
+from fitwright.models.training import Training, fit_network
 from fitwright.operators.forecasts import SEASONAL_METHODS, by_method, seasonal_forecasts
 from fitwright.operators.metrics import regression_metrics
 from fitwright.operators.scaling import GroupScaler
@@ -23,6 +28,8 @@ WIDTH = 30
 PERIOD, TREND_WIDTH = 365, 50
 MONTHLY_TRAIN_SHARE = 0.67
 
+TRAINING = Training(epochs=8, learning_rate=0.005, decay=0.85)
+
 
 def traffic_seasonal_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every count its change over a year and four one-step forecasts from the counts before it."""
@@ -33,7 +40,9 @@ def traffic_seasonal_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the errors of the four one-step forecasters on the validation part of every route."""
     forecasts = in_split(_forecasts(spark, data_dir), "valid")
-    return regression_metrics(by_method(forecasts, [ROUTE, VALUE], SEASONAL_METHODS), [ROUTE, "method"], VALUE, "forecast")
+    return regression_metrics(
+        by_method(forecasts, [ROUTE, VALUE], SEASONAL_METHODS), [ROUTE, "method"], VALUE, "forecast"
+    )
 
 
 def traffic_lookback_windows(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
@@ -45,7 +54,9 @@ def traffic_lookback_windows(spark: SparkSession, data_dir: str, width: int = WI
 def traffic_seq2seq_windows(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Cut each split of a route into consecutive sequences whose targets are the inputs one step later."""
     windows = seq2seq_windows(_by_split(_daily(spark, data_dir).rows), VALUE, width)
-    return windows.select(ROUTE, "split", F.col("window_no").cast("int"), F.col(DAY).alias("start_date"), "inputs", "targets")
+    return windows.select(
+        ROUTE, "split", F.col("window_no").cast("int"), F.col(DAY).alias("start_date"), "inputs", "targets"
+    )
 
 
 def traffic_huber_autoregression(
@@ -53,17 +64,17 @@ def traffic_huber_autoregression(
 ) -> DataFrame:
     """Fit one robust linear forecaster for all routes, each on its own scale, and validate it a step ahead."""
     output = JobOutput(spark, "traffic_huber_autoregression", output_dir)
-    days = _daily(spark, data_dir).rows.where(F.col("length") > TRAINING_VALUES + width)
-    days = checkpoint(days.select(ROUTE, DAY, VALUE, "split"))
-    scaler = GroupScaler.fit(in_split(days, "train"), [ROUTE], [VALUE])
-    scaled = scaler.attach(days).withColumn("label", scaler.scaled(VALUE))
-    examples = checkpoint(lookback_windows(_by_split(scaled), "label", width).withColumnRenamed("inputs", "features"))
-    model = fit_huber(in_split(examples, "train").withColumn("example", random_bits(ROUTE, DAY)), "example", width)
-    forecast = scaler.restored(VALUE, F.col("output")[0]).alias("forecast")
-    predicted = model.predict(in_split(examples, "valid")).select(ROUTE, DAY, F.col(VALUE).alias("actual"), forecast)
-    forecasts = output.write("forecasts", predicted)
-    output.report(valid=regression_metrics(forecasts, prediction="forecast"))
-    return forecasts
+    days = _daily(spark, data_dir)
+    return _autoregression(days, width, output, lambda train: fit_huber(train, "example", width))
+
+
+def traffic_dense_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = WIDTH, training: Training = TRAINING
+) -> DataFrame:
+    """Fit one small dense network for all routes, each on its own scale, and validate it a step ahead."""
+    output = JobOutput(spark, "traffic_dense_forecast", output_dir)
+    days, start = _daily(spark, data_dir), Network.initial(Architecture(width, (10, 10), 1, classifier=False))
+    return _autoregression(days, width, output, lambda train: fit_network(train, "example", start, training).best)
 
 
 def traffic_monthly_minmax(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,7 +94,9 @@ def traffic_monthly_forecast(spark: SparkSession, data_dir: str, output_dir: str
     examples = pairs.withColumnsRenamed({"inputs": "features", "scaled": "label"})
     predicted = moments(in_split(examples, "train"), 1).solve().predict(in_split(examples, "test"))
     forecast = scaler.restored(VALUE, F.col("output")[0]).alias("forecast")
-    forecasts = output.write("forecasts", predicted.select(ROUTE, "month_start", F.col(VALUE).alias("actual"), forecast))
+    forecasts = output.write(
+        "forecasts", predicted.select(ROUTE, "month_start", F.col(VALUE).alias("actual"), forecast)
+    )
     output.report(test=regression_metrics(forecasts, prediction="forecast"))
     return forecasts
 
@@ -107,6 +120,21 @@ def _by_split(days: DataFrame) -> Series:
     return Series.of(days, [ROUTE, "split"], DAY)
 
 
+def _autoregression(days: Series, width: int, output: JobOutput, fit: Callable[[DataFrame], Model]) -> DataFrame:
+    """Learn each standardized count from the ``width`` before it, and forecast the validation windows."""
+    rows = checkpoint(days.rows.where(F.col("length") > TRAINING_VALUES + width).select(ROUTE, DAY, VALUE, "split"))
+    scaler = GroupScaler.fit(in_split(rows, "train"), [ROUTE], [VALUE])
+    windows = lookback_windows(_by_split(scaler.attach(rows).withColumn("label", scaler.scaled(VALUE))), "label", width)
+    examples = checkpoint(
+        windows.withColumnRenamed("inputs", "features").withColumn("example", random_bits(ROUTE, DAY))
+    )
+    predicted = fit(in_split(examples, "train")).predict(in_split(examples, "valid"))
+    forecast = scaler.restored(VALUE, F.col("output")[0]).alias("forecast")
+    forecasts = output.write("forecasts", predicted.select(ROUTE, DAY, F.col(VALUE).alias("actual"), forecast))
+    output.report(valid=regression_metrics(forecasts, prediction="forecast"))
+    return forecasts
+
+
 def _scaled_months(spark: SparkSession, data_dir: str, min_training_months: int) -> tuple[DataFrame, GroupScaler]:
     by_month = _counts(spark, data_dir).groupBy(ROUTE, F.trunc(DAY, "month").alias("month_start"))
     months = Series.of(by_month.agg(F.sum(VALUE).alias(VALUE)), [ROUTE], "month_start").rows
@@ -114,3 +142,15 @@ def _scaled_months(spark: SparkSession, data_dir: str, min_training_months: int)
     rows = checkpoint(months.where(cut >= min_training_months).withColumn("split", split_in_time(cut, rest="test")))
     scaler = GroupScaler.fit(in_split(rows, "train"), [ROUTE], [VALUE], method="minmax")
     return scaler.attach(rows).withColumn("scaled", scaler.scaled(VALUE)), scaler
+
+
+JOBS = [
+    traffic_seasonal_forecasts,
+    traffic_backtest_errors,
+    traffic_lookback_windows,
+    traffic_seq2seq_windows,
+    traffic_huber_autoregression,
+    traffic_dense_forecast,
+    traffic_monthly_minmax,
+    traffic_monthly_forecast,
+]

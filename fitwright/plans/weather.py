@@ -121,3 +121,6 @@ def _standardized(spark: SparkSession, data_dir: str, columns: Sequence[str] = C
     scaler = GroupScaler.fit(in_split(rows, "train"), [STATION], columns)
     scaled = {name: scaler.scaled(name) for name in columns}
     return series.with_rows(scaler.attach(rows).withColumns({"degrees": F.col(TARGET), **scaled})), scaler
+
+
+JOBS = [weather_standardize, weather_strided_windows, weather_naive_baseline, weather_temperature_forecast]

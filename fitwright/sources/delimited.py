@@ -71,18 +71,29 @@ def write_delimited(
     writer.csv(path, mode="overwrite", sep=sep, header=header, **CSV_DIALECT)
 
 
-def parse_timeseries(rows: DataFrame, date: str, time: str, measures: Sequence[str]) -> DataFrame:
-    """Type an export whose fields are text. Each measure becomes its number, or null unless a plain decimal.
+def read_timeseries(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    date: str,
+    time: str,
+    measures: Sequence[str],
+    sep: str = ";",
+    multiline: bool = False,
+) -> DataFrame:
+    """Read exports with a header, whose date, time and measures ``schema`` declares as text.
 
-    Adds ``day``, ``second`` of the day, their sum ``read_at`` without a zone, and ``status``: ``bad_date``,
-    ``bad_time`` or ``ok``. It works on batches and on streams.
+    Each measure becomes its number, or null unless it is a plain decimal. The columns of :func:`parse_moments`
+    are added, and a row without a moment keeps its fields as they were in ``raw``.
     """
+    rows = spark.read.csv(path, schema, sep=sep, header=True, mode="FAILFAST", multiLine=multiline, **CSV_DIALECT)
+    raw = F.when(F.col("status") != "ok", F.struct(*rows.columns))
     numbers = {name: parse_decimal(F.col(name)) for name in measures}
-    return parse_moments(rows, date, time).withColumns(numbers)
+    return parse_moments(rows, date, time).withColumns({"raw": raw, **numbers})
 
 
 def parse_moments(rows: DataFrame, date: str, time: str) -> DataFrame:
-    """The time columns and ``status`` of :func:`parse_timeseries`, with all other fields left as text."""
+    """Add ``day``, ``second`` of the day, their sum ``read_at``, and ``status``: bad_date, bad_time or ok."""
     hours, minutes, seconds = (F.substring(time, start, 2).try_cast("int") for start in (1, 4, 7))
     parts = computed_once(
         rows,
@@ -136,5 +147,14 @@ def parse_labelled_vectors(lines: DataFrame, forms: Sequence[tuple[Column, Vecto
     def by_form(part) -> Column:
         return F.coalesce(*[F.when(F.col("_form") == at, part(form, line)) for at, (_, form) in enumerate(forms)])
 
-    parsed = {"valid": F.col("_form").isNotNull(), "label": by_form(VectorLine.label), "features": by_form(VectorLine.values)}
+    parsed = {
+        "valid": F.col("_form").isNotNull(),
+        "label": by_form(VectorLine.label),
+        "features": by_form(VectorLine.values),
+    }
     return lines.withColumn("_form", form_no).withColumns(parsed).drop("_form")
+
+
+def read_labelled_vectors(spark: SparkSession, path: str, form: VectorLine) -> DataFrame:
+    """:func:`parse_labelled_vectors` of each ``line_text`` in text files of one form."""
+    return parse_labelled_vectors(spark.read.text(path).toDF("line_text"), [(F.lit(True), form)], "line_text")

@@ -79,7 +79,10 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     names = []
     for status in system.listStatus(location):
         name = status.getPath().getName()
-        names += [join(name, inner) for inner in list_files(spark, join(folder, name))] if status.isDirectory() else [name]
+        if status.isDirectory():
+            names += [join(name, inner) for inner in list_files(spark, join(folder, name))]
+        else:
+            names.append(name)
     return sorted(names)
 
 

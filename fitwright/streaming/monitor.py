@@ -13,7 +13,9 @@ from fitwright.streaming.queries import first_deliveries, start
 
 DAY = ["model_name", "scored_day"]
 COUNTS = ["predictions", "unlabelled", "tp", "fp", "tn", "fn"]
-COUNTS_SCHEMA = ", ".join(["model_name string, scored_day date, score_sum double", *[f"{name} bigint" for name in COUNTS]])
+COUNTS_SCHEMA = ", ".join(
+    ["model_name string, scored_day date, score_sum double", *[f"{name} bigint" for name in COUNTS]]
+)
 
 
 def start_model_monitor(

@@ -32,7 +32,9 @@ def start_payment_scoring(
     scaler = Scaler.load(payments.sparkSession, storage.join(output_dir, "scaler.json"))
     outputs = model.predict(with_log_amount(payments).withColumn("features", scaler.vector(CLIP)))
     scores = first_deliveries(binary_predictions(outputs, KEY).withColumnRenamed("predicted", "alert"), KEY, memory)
-    return start(scores.writeStream.format("parquet").option("path", storage.join(output_dir, "scores")), output_dir, interval)
+    return start(
+        scores.writeStream.format("parquet").option("path", storage.join(output_dir, "scores")), output_dir, interval
+    )
 
 
 def read_payment_scores(spark: SparkSession, output_dir: str) -> DataFrame:

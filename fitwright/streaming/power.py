@@ -19,7 +19,9 @@ from fitwright.storage import cached
 from fitwright.streaming.queries import start
 
 KEY = [METER, "reading_day"]
-TOTALS_SCHEMA = "meter_id bigint, reading_day date, readings bigint, missing bigint, active_power double, batch_no bigint"
+TOTALS_SCHEMA = (
+    "meter_id bigint, reading_day date, readings bigint, missing bigint, active_power double, batch_no bigint"
+)
 
 
 def start_daily_totals(

@@ -8,7 +8,7 @@ from tests.support import outputs_of
 def test_least_squares_recovers_several_outputs_and_ignores_a_constant(examples, random):
     features = np.column_stack([random.normal(size=(80, 2)), np.full(80, 0.1)])
     slopes = np.array([[2.0, -1.0, 0.0], [0.5, 3.0, 0.0]])
-    sums = linear.moments(examples(features, features @ slopes.T + [4, -4]), 3)
+    sums = linear.moments(examples(features, features @ slopes.T + [4, -4]), 3, outputs=2)
     model = sums.solve()
     np.testing.assert_allclose(model.coefficients, slopes, atol=1e-9)
     assert model.intercepts == pytest.approx([4, -4]) and sums.r_squared() == pytest.approx(1) and sums.count == 80

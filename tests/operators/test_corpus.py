@@ -32,8 +32,10 @@ def test_unknown_words_are_dropped_or_marked(table, documents, both_sizes, unkno
 
 
 def test_strict_mapping_fails_on_a_missing_id(table, both_sizes):
-    ids, mapping = table([(1, [7, 8]), (2, [9])], "id int, ids array<int>"), table([(7, "a"), (8, "b")], "id int, token string")
-    assert rows_of(corpus.map_tokens(ids.where("id = 1"), "ids", mapping, "back", strict=True), "back") == [(["a", "b"],)]
+    ids = table([(1, [7, 8]), (2, [9])], "id int, ids array<int>")
+    mapping = table([(7, "a"), (8, "b")], "id int, token string")
+    known = corpus.map_tokens(ids.where("id = 1"), "ids", mapping, "back", strict=True)
+    assert rows_of(known, "back") == [(["a", "b"],)]
     with pytest.raises(PySparkException, match="vocabulary lacks"):
         corpus.map_tokens(ids, "ids", mapping, "back", strict=True).collect()
 
@@ -55,7 +57,8 @@ def test_pooling_without_any_vector(documents, vectors):
 
 def test_lookup_fills_zeros_and_checks_the_width(table, vectors, both_sizes):
     words = table([("a",), ("A",)], "word string")
-    assert rows_of(embeddings.lookup_embeddings(words, "word", vectors, 2)) == [("A", [0, 0], False), ("a", [1, -2], True)]
+    found = embeddings.lookup_embeddings(words, "word", vectors, 2)
+    assert rows_of(found) == [("A", [0, 0], False), ("a", [1, -2], True)]
     with pytest.raises(Exception, match="not 3 wide"):
         embeddings.lookup_embeddings(words, "word", vectors, 3).collect()
 

@@ -62,14 +62,18 @@ def test_frequency_index_breaks_ties_as_text_and_keeps_the_cap(train, later):
 
 
 def test_a_column_with_many_values_is_encoded_by_a_join(spark, both_sizes):
-    rows = spark.range(3000).select("id", F.format_string("%05d", "id").alias("wide"), (F.col("id") % 2).alias("narrow"))
+    rows = spark.range(3000).select(
+        "id", F.format_string("%05d", "id").alias("wide"), (F.col("id") % 2).alias("narrow")
+    )
     encoded = categories.category_vocab(rows.where("id < 2000"), ["narrow", "wide"]).encode(rows)
     assert "Join" in physical_plan(encoded)
     assert rows_of(encoded, "id", "codes") == [(at, [at % 2, at if at < 2000 else None]) for at in range(3000)]
 
 
 def test_sparse_vectors_list_only_known_values_and_non_zero_numbers(train, later):
-    vectors = categories.sparse_one_hot(later.where("id != 6"), categories.category_vocab(train, ["colour", "code"]), ["size"])
+    vectors = categories.sparse_one_hot(
+        later.where("id != 6"), categories.category_vocab(train, ["colour", "code"]), ["size"]
+    )
     assert rows_of(vectors, "id", "width", "slots", "entries") == [(5, 6, [3, 5], [1.0, 4.0]), (7, 6, [4], [1.0])]
 
 

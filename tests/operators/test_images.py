@@ -17,7 +17,14 @@ def pictures(table):
 
 
 def test_only_whole_images_are_valid(table):
-    sizes = [(1, 1, b"abc"), (1, 1, b"ab"), (-1, -1, b"abc"), (0, 5, b""), (None, 1, b"abc"), (2**31 - 1, 2**31 - 1, b"")]
+    sizes = [
+        (1, 1, b"abc"),
+        (1, 1, b"ab"),
+        (-1, -1, b"abc"),
+        (0, 5, b""),
+        (None, 1, b"abc"),
+        (2**31 - 1, 2**31 - 1, b""),
+    ]
     rows = table([(0, *size) for size in sizes], SCHEMA)
     assert values_of(rows, images.has_whole_pixels()) == [True, *[False] * 5]
 
@@ -28,7 +35,8 @@ def test_resizing_equals_pixelwise_sampling(pictures):
 
 
 def test_centring_can_be_undone_and_the_inverse_clips(table):
-    rows = table([([10.0, 20.0, 30.0, -5.0, 0.0, 300.0],)], "rgb array<double>").select(images.center_bgr(F.col("rgb")).alias("bgr"))
+    pixels = table([([10.0, 20.0, 30.0, -5.0, 0.0, 300.0],)], "rgb array<double>")
+    rows = pixels.select(images.center_bgr(F.col("rgb")).alias("bgr"))
     assert values_of(rows, F.col("bgr"))[0][:3] == pytest.approx([30 - 103.939, 20 - 116.779, 10 - 123.68])
     assert values_of(rows, images.uncenter_bgr(F.col("bgr")))[0] == pytest.approx([10, 20, 30, 0, 0, 255])
 

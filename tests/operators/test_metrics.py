@@ -68,6 +68,8 @@ def test_the_overall_rmse_pools_squared_errors(table):
 def test_early_stopping_needs_a_strict_gain_and_ignores_later_epochs(table, mode, sign):
     runs = {"stops": [5, 4, 4, 6, 1], "recovers": [5, 6, 4, 7, 3], "stops_last": [1, 2, 3]}
     history = [(run, 10 * at, float(sign * loss)) for run, losses in runs.items() for at, loss in enumerate(losses, 1)]
-    stops = metrics.early_stopping(table(history, "run string, epoch int, loss double"), ["run"], "epoch", "loss", 2, mode)
+    stops = metrics.early_stopping(
+        table(history, "run string, epoch int, loss double"), ["run"], "epoch", "loss", 2, mode
+    )
     expected = [("recovers", 50, False, 50, 3), ("stops", 40, True, 20, 4), ("stops_last", 30, True, 10, 1)]
     assert rows_of(stops) == [(*figures, sign * loss) for *figures, loss in expected]

@@ -36,6 +36,6 @@ def test_a_score_cutoff_goes_before_a_percentile_cutoff(table):
 def test_the_score_table_adds_a_null_account(table):
     day = date(2024, 1, 31)
     scores = table([("m", 7, day, 0.4)], "model_name string, member int, snapshot_date date, score double")
-    published = scoring.score_table(scores, datetime(2024, 2, 1, 6), "member", "contract")
-    assert published.columns[1:3] == ["member", "contract"]
+    published = scoring.score_table(scores, datetime(2024, 2, 1, 6), "member", "policy")
+    assert published.columns[1:3] == ["member", "policy"]
     assert rows_of(published) == [(day, 7, None, "m", 0.4, 1, 1, "2024-02-01 06:00:00")]

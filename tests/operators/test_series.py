@@ -72,7 +72,8 @@ def test_forecasts_follow_their_formulas(series, value_type):
 
 def test_one_long_series_is_scanned_by_all_tasks(spark):
     readings = spark.range(40_000).select(F.timestamp_seconds("id").alias("at"), F.col("id").alias("y"))
-    windows = operators.lookback_windows(Series.of(readings, [], "at"), "y", 2).where(F.col("inputs")[0] == F.col("y") - 2)
+    series = Series.of(readings, [], "at")
+    windows = operators.lookback_windows(series, "y", 2).where(F.col("inputs")[0] == F.col("y") - 2)
     per_task = [count for _, count in windows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 39_998 and max(per_task) < 10_000
 
@@ -85,6 +86,9 @@ def test_fills_chain_across_periods_and_never_look_ahead(table):
 
 def test_empty_buckets_appear_with_zero(table):
     hours = [datetime(2021, 1, 1, hour) for hour in range(4)]
-    rows = table([(1, hours[0], 1.0), (1, hours[0], 4.0), (1, hours[2], 2.0), (1, hours[3], None)], "id int, at timestamp_ntz, y double")
+    rows = table(
+        [(1, hours[0], 1.0), (1, hours[0], 4.0), (1, hours[2], 2.0), (1, hours[3], None)],
+        "id int, at timestamp_ntz, y double",
+    )
     totals = operators.resample(rows, ["id"], "at", {"y": F.sum("y")}, step="1 hour")
     assert rows_of(totals, "at", "y") == list(zip(hours, [5.0, 0.0, 2.0, 0.0]))

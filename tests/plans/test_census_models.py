@@ -68,7 +68,8 @@ def test_neither_test_rows_nor_row_order_change_the_boosted_model(spark, tiny_di
 def test_weighted_income_network_restores_its_best_epoch(spark, data_dir, records, tmp_path):
     scored = income.income_weighted_network(spark, data_dir, str(tmp_path)).toPandas().set_index("record_id")
     weights = records.instance_weight
-    assert scored.weight.sort_index().tolist() == weights.where(np.isfinite(weights) & (weights > 0), 0).sort_index().tolist()
+    usable = weights.where(np.isfinite(weights) & (weights > 0), 0)
+    assert scored.weight.to_dict() == usable.to_dict()
     test, valid = scored[scored.split == "test"], scored[scored.split == "valid"]
     assert roc_area(test.label, test.score) >= 0.75
     loss = np.average(-np.log(np.where(valid.label, valid.score, 1 - valid.score)), weights=valid.weight)
@@ -85,7 +86,9 @@ def test_one_hot_income_network(spark, data_dir, records):
 
 def test_weighted_logistic_fit_has_converged(spark, data_dir, records):
     terms = income.weighted_logistic_fit(spark, data_dir).toPandas().set_index("term")
-    used = records[(records.source_file == "train") & np.isfinite(records.instance_weight) & (records.instance_weight > 0)]
+    used = records[
+        (records.source_file == "train") & np.isfinite(records.instance_weight) & (records.instance_weight > 0)
+    ]
     measures = used[census.MEASURES].fillna(0)
     inputs = ((measures - measures.mean()) / measures.std(ddof=0)).assign(intercept=1.0)
     shares = used.instance_weight / used.instance_weight.sum()

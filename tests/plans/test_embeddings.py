@@ -18,7 +18,9 @@ def test_embeddings_that_do_not_fit_the_network_keep_their_row(spark, table, tmp
     table(enumerate(vectors), "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
     network = Network.initial(Architecture(2, (3,), 2, activation="tanh"))
     network.save(spark, str(tmp_path / "model"))
-    (_, features, score), *others = rows_of(embeddings.frozen_model_inference(spark, str(tmp_path), str(tmp_path / "model")))
+    (_, features, score), *others = rows_of(
+        embeddings.frozen_model_inference(spark, str(tmp_path), str(tmp_path / "model"))
+    )
     (hidden, _), (head, _) = network.layers
     np.testing.assert_allclose(features, np.tanh(vectors[0] @ hidden))
     np.testing.assert_allclose(score, 1 / (1 + np.exp(features @ (head[:, 0] - head[:, 1]))))

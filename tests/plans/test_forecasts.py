@@ -15,7 +15,8 @@ def rmse(errors: pd.Series) -> float:
 def test_a_rerun_replaces_the_daily_totals_and_bad_rows_keep_their_text(spark, data_dir, tiny_dir, tmp_path):
     power.power_daily_totals(spark, tiny_dir, str(tmp_path))
     totals = power.power_daily_totals(spark, data_dir, str(tmp_path))
-    assert len(pd.read_parquet(tmp_path / "daily")) == totals.count() == len(run_sql(data_dir, power_sql.DAILY_TOTALS_SQL))
+    expected = len(run_sql(data_dir, power_sql.DAILY_TOTALS_SQL))
+    assert len(pd.read_parquet(tmp_path / "daily")) == totals.count() == expected
     quarantine = pd.read_parquet(tmp_path / "quarantine")
     assert set(quarantine.status) == {"bad_date", "bad_time"} and {"reading_date", "voltage"} <= set(quarantine)
 
@@ -26,8 +27,13 @@ def test_week_ahead_forecasts_cover_the_test_weeks_and_beat_the_last_day(spark,
     trained = (weeks.split == "train").groupby("meter_id").transform("sum") >= 2
     actuals = forecasts.sort_values("horizon").groupby(["meter_id", "week_start"]).actual.agg(list)
     assert actuals.to_dict() == weeks.daily_power[trained & (weeks.split == "test")].map(list).to_dict()
-    last_days = [weeks.daily_power[meter, start - timedelta(7)][-1] for meter, start in zip(forecasts.meter_id, forecasts.week_start)]
-    model, naive = ((guess - forecasts.actual).groupby(forecasts.meter_id).agg(rmse) for guess in (forecasts.forecast, last_days))
+    last_days = [
+        weeks.daily_power[meter, start - timedelta(7)][-1]
+        for meter, start in zip(forecasts.meter_id, forecasts.week_start)
+    ]
+    model, naive = (
+        (guess - forecasts.actual).groupby(forecasts.meter_id).agg(rmse) for guess in (forecasts.forecast, last_days)
+    )
     assert model.median() < 0.7 * naive.median()
     reported = {row["horizon"]: row["rmse"] for row in read_report(tmp_path)["horizons"]}
     assert len(reported) == 8 and reported[0] == pytest.approx(rmse(forecasts.forecast - forecasts.actual))
@@ -37,12 +43,14 @@ def test_temperature_forecasts_cover_the_validation_rows_and_beat_the_naive_one(
     forecasts = weather.weather_temperature_forecast(spark, data_dir).toPandas()
     series = run_sql(data_dir, weather_sql.STANDARDIZED_SERIES_SQL).to_pandas()
     targets = series[(series.split == "valid") & (series.position >= 792)]
-    assert sorted(zip(forecasts.station_id, forecasts.target_at)) == sorted(zip(targets.station_id, targets.observed_at))
+    expected = sorted(zip(targets.station_id, targets.observed_at))
+    assert sorted(zip(forecasts.station_id, forecasts.target_at)) == expected
     readings = load(data_dir, "weather_readings")
     assert set(zip(forecasts.target_at, forecasts.actual)) <= set(zip(readings.observed_at, readings.temperature))
     for _, station in forecasts.sort_values("target_at").groupby("station_id"):
         assert station.naive.tolist()[78:] == station.actual.tolist()[:-78]
-    assert (forecasts.forecast - forecasts.actual).abs().mean() < 0.6 * (forecasts.naive - forecasts.actual).abs().mean()
+    errors = forecasts[["forecast", "naive"]].sub(forecasts.actual, axis=0).abs().mean()
+    assert errors.forecast < 0.6 * errors.naive
 
 
 def test_later_temperatures_never_change_a_forecast(spark, tiny_dir, tmp_path):
@@ -56,8 +64,9 @@ def test_later_temperatures_never_change_a_forecast(spark, tiny_dir, tmp_path):
     np.testing.assert_allclose(before.forecast, after.forecast, atol=1e-6)
 
 
-def test_the_robust_forecaster_beats_yesterday(spark, data_dir):
-    forecasts = traffic.traffic_huber_autoregression(spark, data_dir).toPandas()
+@pytest.mark.parametrize("job", [traffic.traffic_huber_autoregression, traffic.traffic_dense_forecast])
+def test_the_learned_forecasters_beat_yesterday(spark, data_dir, job):
+    forecasts = job(spark, data_dir).toPandas()
     days = run_sql(data_dir, traffic_sql.SEASONAL_FORECASTS_SQL).to_pandas().sort_values("travel_date")
     expected = days[days.groupby("route_id").cumcount() >= 1030]
     paired = forecasts.merge(expected, on=["route_id", "travel_date", "actual"])
@@ -71,4 +80,19 @@ def test_the_monthly_forecaster_beats_the_training_mean(spark, data_dir):
     train = months[months.split == "train"].groupby("route_id").passengers
     test = months[(months.split == "test") & (months.route_id.map(train.size()) >= 2)]
     assert len(forecasts) == len(test) - test.route_id.nunique()
-    assert rmse(forecasts.forecast - forecasts.actual) < 0.8 * rmse(forecasts.route_id.map(train.mean()) - forecasts.actual)
+    assert rmse(forecasts.forecast - forecasts.actual) < 0.8 * rmse(
+        forecasts.route_id.map(train.mean()) - forecasts.actual
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (power.power_week_ahead_forecast, "power_readings"),
+        (weather.weather_temperature_forecast, "weather_readings"),
+        (traffic.traffic_huber_autoregression, "route_traffic"),
+        (traffic.traffic_monthly_forecast, "route_traffic"),
+    ],
+)
+def test_series_that_are_all_too_short_give_no_forecasts(spark, tiny_dir, tmp_path, job, name):
+    assert job(spark, derive(tiny_dir, tmp_path, **{name: f"FROM {name} LIMIT 20"})).count() == 0

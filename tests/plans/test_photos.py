@@ -8,6 +8,7 @@ import pytest
 from fitwright.models.network import Architecture, Network
 from fitwright.plans import photos
 from tests import plain_images
+from tests.onnx_graphs import flattening_graph
 from tests.support import accuracy, assert_class_probabilities, load_rows
 
 
@@ -29,7 +30,9 @@ def test_resizing_and_centring(spark, data_dir, whole, tmp_path):
     for row in rows:
         expected = plain_images.resized(plain_images.decode(whole[row.photo_id]), 5)
         np.testing.assert_allclose(row.unit_rgb, expected.ravel() / 255, atol=1e-12)
-        np.testing.assert_allclose(row.centered_bgr, (expected[..., ::-1] - [103.939, 116.779, 123.68]).ravel(), atol=1e-9)
+        np.testing.assert_allclose(
+            row.centered_bgr, (expected[..., ::-1] - [103.939, 116.779, 123.68]).ravel(), atol=1e-9
+        )
 
 
 def test_each_training_photo_gets_three_independent_draws(spark, data_dir, whole):
@@ -60,3 +63,10 @@ def test_transfer_learning_leaves_the_backbone_frozen(spark, data_dir, tmp_path)
     predictions = photos.photo_transfer_learning(spark, data_dir, str(tmp_path / "backbone"), str(tmp_path)).toPandas()
     np.testing.assert_equal(Network.load(spark, str(tmp_path / "model")).layers[0], backbone.layers[0])
     assert accuracy(predictions) >= 0.75
+
+
+def test_transfer_learning_takes_an_onnx_backbone(spark, data_dir, tmp_path):
+    (tmp_path / "backbone.onnx").write_bytes(flattening_graph((4, 4, 3)))
+    predictions = photos.photo_transfer_learning(spark, data_dir, str(tmp_path / "backbone.onnx"), str(tmp_path))
+    assert accuracy(predictions.toPandas()) >= 0.75
+    assert {"model.onnx", "linear.json", "classes.json"} <= {path.name for path in (tmp_path / "model").iterdir()}

@@ -25,7 +25,9 @@ def test_cleaning(spark, data_dir, corpus):
 
 def test_normalizing(spark, data_dir, corpus):
     texts = {row["review_id"]: plain_text.normalize(row["body"]) for row in corpus}
-    assert rows_of(reviews.normalize_corpus(spark, data_dir)) == [(key, text, text and text.lower()) for key, text in texts.items()]
+    assert rows_of(reviews.normalize_corpus(spark, data_dir)) == [
+        (key, text, text and text.lower()) for key, text in texts.items()
+    ]
 
 
 def test_tokens(spark, data_dir, corpus):
@@ -78,4 +80,5 @@ def test_topic_clusters_are_tight_and_their_members_numbered(spark, data_dir, co
     distances = assert_settled_clusters(points, clustered.cluster_id.to_numpy(int), 5)
     assert distances.sum() < 0.75 * ((points - points.mean(axis=0)) ** 2).sum()
     clusters = clustered.groupby("cluster_id").review_id
-    assert (clusters.rank() == clustered.member_no).all() and (clusters.transform("size") == clustered.cluster_size).all()
+    assert (clusters.rank() == clustered.member_no).all()
+    assert (clusters.transform("size") == clustered.cluster_size).all()

@@ -19,7 +19,9 @@ def test_decisions_come_from_a_stored_model_that_a_rerun_does_not_retrain(spark,
     test = decisions[decisions.source_file == "test"]
     assert roc_area(test.income_level != census.LOW_INCOME, test.score) >= 0.76
     scores = decisions.groupby("snapshot_date").score
-    bins = np.maximum(1, np.ceil(100 * (scores.rank(method="min", ascending=False) - 1) / (scores.transform("size") - 1)))
+    bins = np.maximum(
+        1, np.ceil(100 * (scores.rank(method="min", ascending=False) - 1) / (scores.transform("size") - 1))
+    )
     assert (decisions.percentile == bins).all() and (decisions.decision == (bins <= 20)).all()
     assert len(ModelBundle.load(spark, str(tmp_path / "bundle")).features) == 10
     monkeypatch.setattr(scoring, "train_income_model", lambda *_: pytest.fail("trained again"))
@@ -49,13 +51,13 @@ def test_ambiguous_keys_are_reported_with_their_counts(spark, data_dir, tmp_path
 
 
 def test_a_rerun_for_one_model_and_snapshot_replaces_only_those_rows(spark, tiny_dir, tmp_path):
-    names = {"entity_column": "member", "account_column": "contract"}
+    names = {"entity_column": "member", "account_column": "policy"}
     first = scoring.score_table_publish(spark, tiny_dir, str(tmp_path), **names).toPandas()
     only = {"model_name": first.model_name[0], "snapshot_date": first.snapshot_date[0]}
     scoring.score_table_publish(spark, tiny_dir, str(tmp_path), datetime(2024, 2, 1), **names, **only)
     stored = spark.read.parquet(str(tmp_path / "scores")).toPandas()
     rerun = (stored.model_name == only["model_name"]) & (stored.snapshot_date == only["snapshot_date"])
-    assert len(stored) == len(first) and {"member", "contract"} <= set(stored)
+    assert len(stored) == len(first) and {"member", "policy"} <= set(stored)
     assert rerun.any() and rerun.equals(stored.processed_at == "2024-02-01 00:00:00")
 
 
@@ -79,7 +81,9 @@ def test_the_store_goes_on_with_the_first_unfinished_day_and_notices_late_rows(s
     assert commits() == 3
     late = f"{early} UNION ALL SELECT 999999, 'late', 0, 1, 0.5, NULL, TIMESTAMP '2024-01-01 12:00:00'"
     data_dir = derive(tiny_dir, tmp_path / "second", prediction_log=late)
-    assert_matches_sql(scoring.score_store_upsert(spark, data_dir, str(tmp_path / "out")), data_dir, scoring_sql.CURRENT_SCORES_SQL)
+    assert_matches_sql(
+        scoring.score_store_upsert(spark, data_dir, str(tmp_path / "out")), data_dir, scoring_sql.CURRENT_SCORES_SQL
+    )
     assert commits() == 4
 
 

@@ -30,7 +30,8 @@ def test_boosted_trees_detect_faults_and_bad_lines_are_set_aside(spark, data_dir
 
 def test_scores_come_from_the_checkpoint_with_the_reported_loss(spark, data_dir, lines):
     scored = engines.engine_fault_best_checkpoint(spark, data_dir).toPandas().sort_values("line_id")
-    valid, test, train_ids = scored[scored.split == "valid"], scored[scored.split == "test"], ids_in(lines, "engine_train.tsv")
+    valid, test = scored[scored.split == "valid"], scored[scored.split == "test"]
+    train_ids = ids_in(lines, "engine_train.tsv")
     assert valid.line_id.tolist() == train_ids[4 * len(train_ids) // 5 :]
     loss = -np.log(np.where(valid.label, valid.score, 1 - valid.score)).mean()
     np.testing.assert_allclose(scored.best_loss, loss, atol=1e-5)
@@ -49,7 +50,8 @@ def test_softmax_regression(spark, data_dir, lines):
 
 
 def test_the_dense_network_is_validated_on_the_head_of_the_training_file(spark, data_dir, lines):
-    predictions, train_ids = garments.garment_dense_classifier(spark, data_dir).toPandas(), ids_in(lines, "garment_train.csv")
+    predictions = garments.garment_dense_classifier(spark, data_dir).toPandas()
+    train_ids = ids_in(lines, "garment_train.csv")
     assert sorted(predictions.line_id[predictions.split == "valid"]) == train_ids[: len(train_ids) // 12]
     assert predictions.confidence.between(0.1, 1).all() and accuracy(predictions[predictions.split == "test"]) >= 0.78
 

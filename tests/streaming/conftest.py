@@ -12,7 +12,9 @@ from fitwright.streaming.queries import read_arrivals
 class Deliveries:
     """Hands batches to a streaming job, which is started anew for each and so always resumes from its checkpoint."""
 
-    def __init__(self, spark: SparkSession, folder: Path, schema: str, start: Callable[[DataFrame, str], StreamingQuery]):
+    def __init__(
+        self, spark: SparkSession, folder: Path, schema: str, start: Callable[[DataFrame, str], StreamingQuery]
+    ):
         self.spark, self.schema, self.start = spark, schema, start
         self.inbox, self.output = str(folder / "inbox"), str(folder / "output")
 

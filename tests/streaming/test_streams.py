@@ -21,7 +21,11 @@ def test_power_corrections_win_in_any_order_and_however_late(spark, deliveries):
     job.deliver(reading(0, "31/2/2021", "00:00:00", "1"))
     job.deliver(reading(9, "1/1/2021", "00:00:00", "5"), reading(2, "1/1/2021", "00:01:00", "1"))
     job.deliver(reading(3, "1/1/2023", "00:00:00", "2"), reading(3, "1/1/2023", "00:00:00", "2"))
-    job.deliver(reading(1, "1/1/2021", "00:00:00", "100"), reading(8, "1/1/2021", "00:01:00", "?"), reading(4, "1/1/2021", "?", "1"))
+    job.deliver(
+        reading(1, "1/1/2021", "00:00:00", "100"),
+        reading(8, "1/1/2021", "00:01:00", "?"),
+        reading(4, "1/1/2021", "?", "1"),
+    )
     job.crash_before_the_last_commit()
     expected = [(7, date(2021, 1, 1), 2, 1, 5.0), (7, date(2023, 1, 1), 1, 0, 2.0)]
     assert rows_of(read_daily_totals(spark, job.output)) == expected
@@ -33,12 +37,18 @@ def test_power_corrections_win_in_any_order_and_however_late(spark, deliveries):
 def test_each_payment_is_scored_once_with_the_frozen_scaling(spark, table, deliveries, memory):
     schema, model = "payment_id long, v1 double, amount double, is_fraud int", LinearModel([[1.0]], [0.0], "logistic")
     job = deliveries(schema, lambda rows, output: start_payment_scoring(rows, model, output, memory=memory))
-    freeze_scaling(table([(1, 0.0, 1.0, 0), (2, 4.0, 1.0, 1), (2, 4.0, 1.0, 1), (3, 99.0, 1.0, None)], schema), ["v1"], job.output)
+    freeze_scaling(
+        table([(1, 0.0, 1.0, 0), (2, 4.0, 1.0, 1), (2, 4.0, 1.0, 1), (3, 99.0, 1.0, None)], schema), ["v1"], job.output
+    )
     job.deliver((10, 4.0, 1.0, None), (11, math.nan, 1.0, 0))
     freeze_scaling(table([(1, 1000.0, 1.0, 0)], schema), ["v1"], job.output)
     job.deliver((10, 4.0, 1.0, None), (12, -500.0, 1.0, 0), (12, -500.0, 1.0, 0))
     job.crash_before_the_last_commit()
-    expected = [(10, pytest.approx(1 / (1 + math.exp(-1))), 1), (11, 0.5, 0), (12, pytest.approx(1 / (1 + math.exp(5))), 0)]
+    expected = [
+        (10, pytest.approx(1 / (1 + math.exp(-1))), 1),
+        (11, 0.5, 0),
+        (12, pytest.approx(1 / (1 + math.exp(5))), 0),
+    ]
     assert rows_of(read_payment_scores(spark, job.output)) == expected
 
 
