@@ -66,7 +66,7 @@ class EstimatorModel:
         return (gains / (gains.sum() or 1.0)).tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        PipelineModel(self.members).write().session(spark).overwrite().save(storage.join(folder, "estimators"))
+        PipelineModel(self.members).write().session(spark).save(storage.join(folder, "estimators"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "EstimatorModel":

@@ -7,7 +7,7 @@ tasks of :mod:`fitwright.models.training` instead.
 import io
 import json
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Literal
 
 import numpy as np
@@ -20,6 +20,8 @@ from fitwright.functions.matrices import map_vectors
 
 # Every task holds a copy of the weights, so their number is bounded.
 MAX_WEIGHTS = 16_000_000
+# Indicators make a row wide, so only about this many inputs are expanded at a time.
+VALUES_AT_ONCE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -157,13 +159,18 @@ class Network:
         norms = np.sqrt(np.add.reduceat(np.square(matrix).sum(axis=1), np.cumsum(widths) - widths))
         return (matrix / np.repeat(norms + 1e-6, widths)[:, None]).ravel()
 
+    def apply(self, rows: np.ndarray, last: int = 1) -> np.ndarray:
+        """The ``last`` results of :meth:`forward` side by side, computed on a few rows at a time."""
+        step = max(1, VALUES_AT_ONCE // self.architecture.shapes[0][0])
+        return np.vstack([np.hstack(self.forward(rows[at : at + step])[-last:]) for at in range(0, len(rows), step)])
+
     def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("output", map_vectors(F.col("features"), lambda batch: self.forward(batch)[-1]))
+        return rows.withColumn("output", map_vectors(F.col("features"), self.apply))
 
     def embed(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`predict`, and also add the ``embedding`` that feeds the output layer."""
         width, outputs = self.architecture.shapes[-1]
-        both = map_vectors(F.col("features"), lambda batch: np.hstack(self.forward(batch)[-2:]))
+        both = map_vectors(F.col("features"), partial(self.apply, last=2))
         parts = {"embedding": F.slice("_both", 1, width), "output": F.slice("_both", width + 1, outputs)}
         return rows.withColumn("_both", both).withColumns(parts).drop("_both")
 

@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.functions.draws import DEFAULT_SEED
-from fitwright.models.network import Network
+from fitwright.models.network import VALUES_AT_ONCE, Network
 from fitwright.models.shards import Shards, packed_shards, with_weight
 
 VALIDATION_FOLD = 1
 SCORE_BINS = 200
-EVALUATION_ROWS = 512
 # The batch size gives way so that a shard takes this many steps per epoch: enough to learn from few rows, and
 # few enough that large shards do not drift apart before they are averaged.
 MIN_STEPS, MAX_STEPS = 16, 64
 MIN_BATCH = 4
 # Averaging shortens the shards' steps, and momentum from epoch to epoch makes up for it (Hsu et al., 2019).
 EPOCH_MOMENTUM = 0.5
+ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-7
+
+# Where each sum stands among the measurements of a shard. The score histograms of both classes follow them.
+TRAIN_LOSS, TRAIN_WEIGHT, VALID_LOSS, VALID_WEIGHT, HISTOGRAMS = range(5)
 
 
 @dataclass(frozen=True)
@@ -123,9 +126,7 @@ def training_shards(rows: DataFrame, key: str) -> AbstractContextManager[Shards]
     return packed_shards(with_weight(rows).select(key, features, "label", "weight", fold), key)
 
 
-def fit_network(
-    rows: DataFrame, key: str, start: Network, training: Training, checkpoints: str | None = None
-) -> Run:
+def fit_network(rows: DataFrame, key: str, start: Network, training: Training, checkpoints: str | None = None) -> Run:
     """Train from ``start``, which may be fresh or loaded, on the rows whose ``split`` is ``train``.
 
     Rows marked ``valid`` are only measured, and all others are ignored. With ``checkpoints``, each new best
@@ -159,7 +160,7 @@ def train(shards: Shards, runs: Sequence[Run]) -> None:
         for run, (sums, change) in zip(active, _one_pass(shards, active, epoch)):
             run.record(epoch, _figures(sums))
             if not run.finished:
-                run.advance(change / (sums[1] or 1.0))
+                run.advance(change / (sums[TRAIN_WEIGHT] or 1.0))
         epoch += 1
 
 
@@ -178,11 +179,11 @@ def _one_pass(shards: Shards, runs: Sequence[Run], epoch: int) -> list[tuple[np.
                 sums = _measure(network, arrays, learning)
                 if epoch < training.epochs:
                     _descend(network, arrays, learning, training, epoch)
-                results += [sums, (network.weights - start) * sums[1]]
+                results += [sums, (network.weights - start) * sums[TRAIN_WEIGHT]]
         return np.concatenate(results)
 
     try:
-        sizes = [size for run in runs for size in (4 + 2 * SCORE_BINS, len(run.network.weights))]
+        sizes = [size for run in runs for size in (HISTOGRAMS + 2 * SCORE_BINS, len(run.network.weights))]
         parts = np.split(shards.total(visit), np.cumsum(sizes)[:-1])
     finally:
         weights.destroy()
@@ -197,7 +198,8 @@ def _descend(
     order = random.permutation(np.flatnonzero(learning & (arrays["weight"] > 0)))
     if len(order) == 0:
         return
-    size = max(MIN_BATCH, len(order) // MAX_STEPS, min(training.batch_size, len(order) // MIN_STEPS))
+    wanted = max(len(order) // MAX_STEPS, min(training.batch_size, len(order) // MIN_STEPS))
+    size = max(MIN_BATCH, min(wanted, VALUES_AT_ONCE // network.architecture.shapes[0][0]))
     shares = (arrays["weight"] / (arrays["weight"][order].mean() * size)).astype(np.float32)
     rate, weights = training.rate_at(epoch), network.weights
     momentum, spread = np.zeros_like(weights), np.zeros_like(weights)
@@ -207,16 +209,16 @@ def _descend(
         if training.selection:
             pull = network.selection_gradient()
             slope[: len(pull)] += training.selection * pull
-        momentum += 0.1 * (slope - momentum)
-        spread += 0.001 * (slope * slope - spread)
-        weights -= rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * momentum / (np.sqrt(spread) + 1e-7)
+        momentum += (1 - ADAM_BETA_1) * (slope - momentum)
+        spread += (1 - ADAM_BETA_2) * (slope * slope - spread)
+        unbiased_rate = rate * math.sqrt(1 - ADAM_BETA_2**step) / (1 - ADAM_BETA_1**step)
+        weights -= unbiased_rate * momentum / (np.sqrt(spread) + ADAM_EPSILON)
 
 
 def _measure(network: Network, arrays: dict[str, np.ndarray], learning: np.ndarray) -> np.ndarray:
     """Summed loss and weight of the training and the validation rows, then the latter's score histograms."""
     labels, weight = arrays["label"], arrays["weight"]
-    starts = range(0, len(labels), EVALUATION_ROWS)
-    outputs = np.vstack([network.forward(arrays["features"][at : at + EVALUATION_ROWS])[-1] for at in starts])
+    outputs = network.apply(arrays["features"])
     losses = network.losses(outputs, labels) * weight
     sums = [total[part].sum() for part in (learning, ~learning) for total in (losses, weight)]
     histograms = np.zeros((2, SCORE_BINS))
@@ -230,11 +232,11 @@ def _figures(sums: np.ndarray) -> dict:
     def mean(total: float, weight: float) -> float | None:
         return float(total / weight) if weight else None
 
-    negatives, positives = sums[4:].reshape(2, SCORE_BINS)[:, ::-1]
+    negatives, positives = sums[HISTOGRAMS:].reshape(2, SCORE_BINS)[:, ::-1]
     precision = positives.cumsum() / np.maximum((positives + negatives).cumsum(), 1)
     return {
-        "train_loss": mean(*sums[:2]),
-        "valid_loss": mean(*sums[2:4]),
+        "train_loss": mean(sums[TRAIN_LOSS], sums[TRAIN_WEIGHT]),
+        "valid_loss": mean(sums[VALID_LOSS], sums[VALID_WEIGHT]),
         "valid_pr_area": mean(positives @ precision, positives.sum()),
     }
 

@@ -55,7 +55,7 @@ class CategoryIndex:
         return CategoryIndex(columns, self.table.where(F.col("column_name").isin(list(columns))))
 
     def save(self, path: str) -> None:
-        self.table.write.mode("overwrite").parquet(path)
+        self.table.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> "CategoryIndex":

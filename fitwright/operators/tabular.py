@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from fitwright import storage
 from fitwright.functions.arrays import assemble
 from fitwright.functions.columns import constant, quoted
-from fitwright.operators.categories import CategoryIndex, category_vocab
+from fitwright.operators.categories import CategoryIndex, category_vocab, frequency_index
 from fitwright.operators.prepare import MISSING_TEXT, match_names
 from fitwright.operators.roles import FeatureSpec
 from fitwright.operators.scaling import Scaler
@@ -42,14 +43,23 @@ class TabularEncoder:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, spec: FeatureSpec, standardize: bool = False, missing: Missing = "null"
+        cls,
+        train: DataFrame,
+        spec: FeatureSpec,
+        standardize: bool = False,
+        missing: Missing = "null",
+        max_values: int | None = None,
     ) -> "TabularEncoder":
-        """Learn all vocabularies in one pass over ``train``, and all means and deviations in another."""
+        """Learn all vocabularies in one pass over ``train``, and all means and deviations in another.
+
+        Codes follow the sorted values. With ``max_values`` they follow frequency, and rarer values are unseen.
+        """
+        index = category_vocab if max_values is None else partial(frequency_index, max_values=max_values)
         blank = cls(spec.only(spec.features), missing=missing)
         filled = blank._impute(train)
         categories, scaler = concurrently(
             train.sparkSession,
-            lambda: category_vocab(filled, spec.categorical) if spec.categorical else None,
+            lambda: index(filled, spec.categorical) if spec.categorical else None,
             lambda: Scaler.fit(filled, spec.numeric) if standardize and spec.numeric else None,
         )
         return replace(blank, categories=categories, scaler=scaler)
@@ -82,16 +92,22 @@ class TabularEncoder:
         return TabularEncoder(spec, categories, scaler, self.missing)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the vocabularies under a new name, then the settings that point to them."""
+        vocabularies = storage.unique_name("vocabularies")
         if self.categories:
-            self.categories.save(storage.join(folder, "vocabularies"))
-        settings = {"roles": self.spec.roles, "scaler": self.scaler and asdict(self.scaler), "missing": self.missing}
+            self.categories.save(storage.join(folder, vocabularies))
+        settings = {
+            "roles": self.spec.roles,
+            "vocabularies": vocabularies,
+            "scaler": self.scaler and asdict(self.scaler),
+            "missing": self.missing,
+        }
         storage.write_json(spark, storage.join(folder, "encoder.json"), settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TabularEncoder":
         settings = storage.read_json(spark, storage.join(folder, "encoder.json"))
-        spec = FeatureSpec(settings["roles"])
-        vocabularies = storage.join(folder, "vocabularies")
+        spec, vocabularies = FeatureSpec(settings["roles"]), storage.join(folder, settings["vocabularies"])
         categories = CategoryIndex.load(spark, vocabularies, spec.categorical) if spec.categorical else None
         return cls(spec, categories, settings["scaler"] and Scaler(**settings["scaler"]), settings["missing"])
 

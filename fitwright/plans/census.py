@@ -115,7 +115,7 @@ def census_capped_frequency_index(
     output = JobOutput(spark, "census_capped_frequency_index", output_dir)
     records = spread(read_census(spark, data_dir))
     index = frequency_index(from_file(records, "train"), census_spec(records).categorical, max_tokens - 1)
-    index.save(output.path("index"))
+    output.write("index", index.table)
     indexes = F.transform("codes", lambda code: F.coalesce(code + 1, F.lit(0)))
     widths = constant([size + 1 for size in index.sizes], "array<int>")
     indexed = index.encode(records).select(KEY, indexes.alias("indexes"))

@@ -65,7 +65,7 @@ def income_weighted_network(
     records = spread(read_census(spark, data_dir))
     spec = census_spec(records).without(*BOOKKEEPING)
     splits = records.select(*spec.roles, _split().alias("split"))
-    write_delimited(splits, output.path("splits"), header=False, partition_by=["split"])
+    write_delimited(splits, output.claim("splits"), header=False, partition_by=["split"], mode="overwrite")
     rows = read_with_defaults(spark, output.path("splits"), spec, multiline=True).withColumns(
         {"label": income_label(), "weight": usable_weight(F.col(WEIGHT))}
     )

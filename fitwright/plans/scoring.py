@@ -56,7 +56,7 @@ def scoring_feature_table(
     matched = checkpoint(join_features(read_table(spark, data_dir, population_table), per_key, key))
     output.write("refused", matched.where(F.col("records") > 1).select(*key, "records"))
     table = matched.where(F.col("records") == 1).drop("records")
-    write_keyed_table(table, output.path("features"), key, partition_by=[date_column])
+    write_keyed_table(table, output.claim("features"), key, partition_by=[date_column])
     return output.read("features", table.schema)
 
 
@@ -79,7 +79,7 @@ def publish_decisions(spark: SparkSession, data_dir: str, bundle_dir: str, outpu
         SNAPSHOT, PERSON, KEY, F.lit(bundle.name).alias("model_name"), "score"
     )
     decisions = quantile_bins(scores, [SNAPSHOT]).withColumn("decision", decide(percentile_cutoff=TOP_PERCENTILES))
-    return write_keyed_table(decisions, output.path("decisions"), PAIR, partition_by=[SNAPSHOT])
+    return write_keyed_table(decisions, output.claim("decisions"), PAIR, partition_by=[SNAPSHOT])
 
 
 def train_to_decisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,7 +122,7 @@ def score_table_publish(
     renamed = scores.withColumnsRenamed({PERSON: entity_column, ACCOUNT: account_column})
     table = score_table(renamed, processed_at, entity_column, account_column)
     partitions = [SNAPSHOT, "model_name"]
-    return write_keyed_table(table, output.path("scores"), [*partitions, entity_column], partitions)
+    return write_keyed_table(table, output.claim("scores"), [*partitions, entity_column], partitions)
 
 
 def decision_rules(

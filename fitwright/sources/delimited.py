@@ -63,12 +63,17 @@ def read_with_defaults(
 
 
 def write_delimited(
-    rows: DataFrame, path: str, sep: str = ",", header: bool = True, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    sep: str = ",",
+    header: bool = True,
+    partition_by: Sequence[str] = (),
+    mode: str = "error",
 ) -> None:
     """Write CSV files that keep all spaces. Null and non-finite values become empty fields."""
     doubles = {field.name: finite(named(field.name)) for field in rows.schema if isinstance(field.dataType, DoubleType)}
     writer = rows.withColumns(doubles).write.partitionBy(*partition_by)
-    writer.csv(path, mode="overwrite", sep=sep, header=header, **CSV_DIALECT)
+    writer.csv(path, mode=mode, sep=sep, header=header, **CSV_DIALECT)
 
 
 def read_timeseries(

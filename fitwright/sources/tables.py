@@ -51,9 +51,18 @@ class JobOutput:
     def path(self, name: str) -> str:
         return storage.join(self.folder, name)
 
+    def claim(self, name: str) -> str:
+        """The path of a table that this job may replace: it is free, or an earlier run of the job wrote it."""
+        receipt = self.path(f"_tables/{self.job}.{name}")
+        if not storage.exists(self.spark, receipt):
+            if storage.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} was not written by {self.job}; choose another folder.")
+            storage.write_bytes(self.spark, receipt, b"")
+        return self.path(name)
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table, replacing that of an earlier run, and return it as read from storage."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.claim(name))
         return self.read(name, rows.schema)
 
     def read(self, name: str, schema: StructType) -> DataFrame:

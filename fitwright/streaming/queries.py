@@ -1,5 +1,9 @@
 """What the streaming jobs share: their source, their de-duplication and their start."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,9 +26,16 @@ def first_deliveries(stream: DataFrame, key: str, memory: str | None = None) ->
     With ``memory``, such as ``"30 days"``, a key is forgotten that long after it arrived, which bounds the state.
     The clock is the time of arrival, not of the event, so a late row is never dropped.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    # Streaming de-duplication has no map-side step, so a flood of copies would otherwise all reach one task.
+    thinned = stream.mapInArrow(thin_out, stream.schema)
     if memory is None:
-        return stream.dropDuplicates([key])
-    timed = stream.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", memory)
+        return thinned.dropDuplicates([key])
+    timed = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", memory)
     return timed.dropDuplicatesWithinWatermark([key]).drop("_arrived_at")
 
 

@@ -55,7 +55,7 @@ def test_pooling_without_any_vector(documents, vectors):
     assert rows_of(pooled, "matched", "sum_vector") == [(0, [0, 0])] * 4
 
 
-def test_lookup_fills_zeros_and_checks_the_width(table, vectors, both_sizes):
+def test_lookup_fills_zeros_and_refuses_another_width(table, vectors, both_sizes):
     words = table([("a",), ("A",)], "word string")
     found = embeddings.lookup_embeddings(words, "word", vectors, 2)
     assert rows_of(found) == [("A", [0, 0], False), ("a", [1, -2], True)]

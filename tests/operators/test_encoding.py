@@ -97,6 +97,12 @@ def test_encoder_gives_unseen_values_the_code_after_the_last(train, later, missi
     assert "Exchange" not in physical_plan(encoded)
 
 
+def test_a_capped_encoder_treats_rare_values_as_unseen(train):
+    encoder = TabularEncoder.fit(train, SPEC, max_values=1)
+    assert encoder.code_counts == (2, 0, 2)
+    assert rows_of(encoder.transform(train), "id", "unseen") == [(1, 0), (2, 2), (3, 1), (4, 1)]
+
+
 def test_a_reloaded_or_narrowed_encoder_agrees_with_the_original(spark, train, later, tmp_path):
     encoder = TabularEncoder.fit(train, SPEC, standardize=True)
     encoder.save(spark, str(tmp_path))

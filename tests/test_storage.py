@@ -39,3 +39,11 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     wide = spark.range(100, numPartitions=cores)
     assert spread(wide) is wide
     assert spread(wide.coalesce(1)).rdd.getNumPartitions() == (cores if cores >= 4 else 1)
+
+
+def test_a_job_replaces_its_own_table_but_nobody_elses_files(spark, tmp_path):
+    JobOutput(spark, "job", str(tmp_path)).write("numbers", spark.range(5))
+    assert JobOutput(spark, "job", str(tmp_path)).write("numbers", spark.range(2)).count() == 2
+    with pytest.raises(FileExistsError, match="was not written by other_job"):
+        JobOutput(spark, "other_job", str(tmp_path)).write("numbers", spark.range(9))
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 2
