@@ -128,20 +128,24 @@ def binned_roc_area(rows: DataFrame, by: Sequence[str] = (), thresholds: int = 2
     It takes one aggregate with at most ``thresholds`` rows per group, and no sort of the scores.
     """
     bins = _class_counts(rows.withColumn("score", F.ceil(F.col("score") * (thresholds - 1))), by)
-    from_top = Window.partitionBy(*by or [F.lit(0)]).orderBy(F.desc("score"))
+    from_top = Window.partitionBy(*by).orderBy(F.desc("score"))
     return bins.withColumn("running_positives", F.sum("positives").over(from_top)).groupBy(*by).agg(
         F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), _roc_area().alias("auc")
     )
 
 
+def versus_rest(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each multiclass prediction as one binary prediction per ``class_no``."""
+    per_class = rows.select(*by, "label", F.posexplode("probabilities").alias("class_no", "score"))
+    return per_class.withColumn("label", (F.col("label") == F.col("class_no")).cast("int"))
+
+
 def multiclass_auc(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One-versus-rest ``auc`` and ``gini`` per ``class_no``, with the unweighted ``mean_auc`` of the group."""
-    per_class = rows.select(*by, "label", F.posexplode("probabilities").alias("class_no", "score"))
-    versus_rest = per_class.withColumn("label", (F.col("label") == F.col("class_no")).cast("int"))
-    mean = F.avg("auc").over(Window.partitionBy(*by or [F.lit(0)]))
+    areas = binary_summary(versus_rest(rows, by), [*by, "class_no"])
     positives = (F.col("tp") + F.col("fn")).alias("positives")
-    areas = binary_summary(versus_rest, [*by, "class_no"])
-    return areas.select(*by, "class_no", positives, "auc", "gini", mean.alias("mean_auc"))
+    mean = F.avg("auc").over(Window.partitionBy(*by)).alias("mean_auc")
+    return areas.select(*by, "class_no", positives, "auc", "gini", mean)
 
 
 def compare_models(rows: DataFrame, by: Sequence[str]) -> DataFrame:

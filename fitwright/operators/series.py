@@ -16,6 +16,8 @@ from fitwright.operators.splits import Share, exactly
 from fitwright.session import shuffle_partitions
 
 CHUNK_ROWS = 4096
+# A series of distinct dates that lie within this many days is short enough for one window partition.
+MAX_UNCHUNKED_DAYS = 50_000
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,12 @@ class Series:
         return dealt, ["_task", *self.by, "_chunk"], F.col("_chunk") == floor_div(position, size)
 
 
+def chunk_rows_for(rows: DataFrame, day: str) -> int | None:
+    """The ``chunk_rows`` for daily series, after checking that their dates span few enough days to need none."""
+    span = rows.agg(F.datediff(F.max(day), F.min(day))).first()[0]
+    return CHUNK_ROWS if (span or 0) > MAX_UNCHUNKED_DAYS else None
+
+
 def head_size(length: Column, share: Share) -> Column:
     """``floor(length * share)`` in exact arithmetic."""
     fraction = exactly(share)
@@ -83,6 +91,17 @@ def split_in_time(cut: Column | int, head: str = "train", rest: str = "valid") -
     return F.when(F.col("position") < cut, head).otherwise(rest)
 
 
+def split_series(series: Series, cut: Column | int, head: str = "train", rest: str = "valid") -> Series:
+    """Each side of :func:`split_in_time` as a series of its own, so that no window crosses the cut."""
+    position, length, cut = F.col("position"), F.col("length"), F.lit(cut)
+    renumbered = {
+        "split": split_in_time(cut, head, rest),
+        "position": F.when(position < cut, position).otherwise(position - cut),
+        "length": F.when(position < cut, F.least(length, cut)).otherwise(length - cut),
+    }
+    return replace(series, rows=series.rows.withColumns(renumbered), by=[*series.by, "split"])
+
+
 def seasonal_fill(
     rows: DataFrame, by: Sequence[str], phase: Column | str, cycle: Column | str, columns: Sequence[str]
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import sys
 from collections.abc import Callable, Container, Iterator
 from functools import cache, lru_cache
 from itertools import accumulate
@@ -31,6 +32,7 @@ MAX_WORD_LENGTH = 400
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 CANDIDATES, SMOOTHING = 64, 0.1
 
+ERRORS_ONLY = 2
 CACHED_WORDS = 1_000_000
 ENCODING = "pieces array<string>, piece_ids array<int>"
 
@@ -85,8 +87,9 @@ def sentencepiece_corpus(documents: DataFrame, text: str, model: bytes, draw: Co
 
     @F.arrow_udf(ENCODING)
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        from sentencepiece import SentencePieceProcessor
+        from sentencepiece import SentencePieceProcessor, set_min_log_level
 
+        set_min_log_level(ERRORS_ONLY)
         processor, by_word = (proto and SentencePieceProcessor(model_proto=proto) for proto in shared.value)
         inventory = pa.array(processor.id_to_piece(list(range(len(processor)))))
         segment = _sampler(by_word) if by_word else lambda value, _: processor.encode(value, out_type=str)
@@ -123,10 +126,10 @@ def _sampler(by_word: "SentencePieceProcessor") -> Callable[[str, int], list[str
     """SentencePiece's own sampler is seeded anew in every process, so the draws are made here."""
 
     @lru_cache(CACHED_WORDS // CANDIDATES)
-    def candidates(word: str) -> tuple[list[list[str]], list[float]]:
-        options = by_word.nbest_encode_as_pieces(word, CANDIDATES)
+    def candidates(word: str) -> tuple[list[tuple[str, ...]], list[float]]:
+        options = [tuple(map(sys.intern, option)) for option in by_word.nbest_encode_as_pieces(word, CANDIDATES)]
         scores = [sum(map(score_of, option)) for option in options]
-        return options, list(accumulate(math.exp(SMOOTHING * (score - max(scores))) for score in scores))
+        return options, list(accumulate(math.exp(SMOOTHING * (score - scores[0])) for score in scores))
 
     @cache
     def score_of(piece: str) -> float:

@@ -40,7 +40,7 @@ _VOCABULARY = """vocabulary AS (
 COLUMN_PROFILE_SQL = f"""
 WITH {_CELLS}, marked AS (SELECT *, value IS NULL OR (role = 'weight' AND value LIKE '%nan') AS absent FROM cells)
 SELECT column_name, column_no, role, count(*) FILTER (absent) AS missing,
-       count(DISTINCT value) FILTER (NOT absent) AS cardinality
+       count(DISTINCT if(role = 'weight' AND value = '-0.0', '0.0', value)) FILTER (NOT absent) AS cardinality
 FROM marked GROUP BY ALL
 """
 

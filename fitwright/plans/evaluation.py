@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import argmax, is_vector, softmax
 from fitwright.operators import metrics
-from fitwright.operators.joins import attach_labels, latest
+from fitwright.operators.joins import attach_labels, latest, lookup_join, union_splits
 from fitwright.plans.census import KEY, MARITAL_CLASSES, WEIGHT, income_label, marital_label, read_census
 from fitwright.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def is_finished_model() -> Column:
 
 def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest prediction of each binary model and epoch for each record."""
-    return _current(spark, data_dir, score=F.col("score")).where(has_score())
+    return _current(read_predictions(spark, data_dir), "score").where(has_score())
 
 
 def binary_threshold_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -86,33 +86,35 @@ def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.multiclass_auc(_labelled_classes(spark, data_dir), RUN)
 
 
-def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute plain and weighted cross-entropy of binary and multiclass models, in one pass over the log."""
-    predictions = _current(spark, data_dir, score=F.when(has_score(), F.col("score")), logits=_usable_logits())
-    truth = read_census(spark, data_dir).select(
-        KEY, WEIGHT, income_label().alias("income"), marital_label().alias("marital")
-    )
-    losses = F.create_map(
-        F.lit("binary"),
-        metrics.binary_loss(F.col("income"), F.col("score")),
-        F.lit("multiclass"),
-        metrics.logit_loss(F.col("marital"), F.col("logits")),
-    )
-    by_task = attach_labels(predictions, truth, KEY).select(*RUN, WEIGHT, F.explode(losses).alias("task", "loss"))
-    return metrics.log_loss(by_task.where(F.col("loss").isNotNull()), [*RUN, "task"], weight=WEIGHT)
+def multiclass_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the exact one-versus-rest ROC and precision-recall curves of each class of every multiclass model."""
+    return metrics.roc_curve(metrics.versus_rest(_labelled_classes(spark, data_dir), RUN), [*RUN, "class_no"])
 
 
-def _current(spark: SparkSession, data_dir: str, **outputs: Column) -> DataFrame:
-    log = read_predictions(spark, data_dir).withColumns(outputs).select(*RUN, KEY, "prediction_id", *outputs)
-    return latest(log, [*RUN, KEY], "prediction_id").drop("prediction_id")
+def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the plain and the weighted cross-entropy of binary models from scores and of others from logits."""
+    label = F.col("label")
+    losses = union_splits(
+        "task",
+        binary=_labelled_scores(spark, data_dir).select(
+            *RUN, WEIGHT, metrics.binary_loss(label, F.col("score")).alias("loss")
+        ),
+        multiclass=_labelled_classes(spark, data_dir).select(
+            *RUN, WEIGHT, metrics.logit_loss(label, F.col("logits")).alias("loss")
+        ),
+    )
+    return metrics.log_loss(losses, [*RUN, "task"], weight=WEIGHT)
 
 
-def _usable_logits() -> Column:
-    return F.when(is_vector(F.col("logits"), CLASSES), F.col("logits"))
+def _current(log: DataFrame, output: str) -> DataFrame:
+    return latest(log.select(*RUN, KEY, "prediction_id", output), [*RUN, KEY], "prediction_id").drop("prediction_id")
 
 
 def _current_logits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _current(spark, data_dir, logits=_usable_logits()).where(F.col("logits").isNotNull())
+    """An unusable prediction still supersedes an earlier one, so only whole runs are left out before the shuffle."""
+    log = read_predictions(spark, data_dir)
+    runs = log.where(F.col("logits").isNotNull()).select(*RUN).distinct()
+    return _current(lookup_join(log, runs, RUN, "inner"), "logits").where(is_vector(F.col("logits"), CLASSES))
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
@@ -121,12 +123,12 @@ def _with_classes(rows: DataFrame) -> DataFrame:
 
 
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = read_census(spark, data_dir).select(KEY, income_label().alias("label"))
+    labels = read_census(spark, data_dir).select(KEY, WEIGHT, income_label().alias("label"))
     return attach_labels(current_scores(spark, data_dir), labels, KEY)
 
 
 def _labelled_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = read_census(spark, data_dir).select(KEY, marital_label().alias("label")).dropna()
+    labels = read_census(spark, data_dir).select(KEY, WEIGHT, marital_label().alias("label")).dropna(subset="label")
     return _with_classes(attach_labels(_current_logits(spark, data_dir), labels, KEY))
 
 
@@ -139,5 +141,6 @@ JOBS = [
     softmax_predictions,
     confusion_matrix,
     multiclass_auc,
+    multiclass_roc_curve,
     weighted_log_loss,
 ]

@@ -99,11 +99,23 @@ SELECT model_name, epoch_no, label AS actual, predicted, count(loss) AS examples
 FROM grid LEFT JOIN classes USING (model_name, epoch_no, label, predicted) GROUP BY ALL
 """
 
-CLASS_AREAS_SQL = f"""
-WITH {_EXAMPLES}, versus_rest AS (
+_VERSUS_REST = """versus_rest AS (
     SELECT model_name, epoch_no, class_no, (label = class_no)::INT AS label, probabilities[class_no + 1] AS score
     FROM (SELECT *, unnest(range(7))::INT AS class_no FROM classes)
-), areas AS (
+)"""
+
+CLASS_CURVES_SQL = f"""
+WITH {_EXAMPLES}, {_VERSUS_REST}
+SELECT DISTINCT model_name, epoch_no, class_no, score AS threshold,
+       (sum(label) OVER (class ORDER BY score DESC))::BIGINT AS tp,
+       (sum(1 - label) OVER (class ORDER BY score DESC))::BIGINT AS fp,
+       tp / nullif(sum(label) OVER class, 0) AS tpr, fp / nullif(sum(1 - label) OVER class, 0) AS fpr,
+       tp / (tp + fp) AS "precision"
+FROM versus_rest WINDOW class AS (PARTITION BY model_name, epoch_no, class_no)
+"""
+
+CLASS_AREAS_SQL = f"""
+WITH {_EXAMPLES}, {_VERSUS_REST}, areas AS (
     SELECT model_name, epoch_no, class_no, sum(label)::BIGINT AS positives, {_AUC} AS auc, 2 * auc - 1 AS gini
     FROM (SELECT *, {_midrank("model_name, epoch_no, class_no")} FROM versus_rest)
     GROUP BY model_name, epoch_no, class_no

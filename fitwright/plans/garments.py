@@ -3,20 +3,24 @@
 from dataclasses import replace
 from fractions import Fraction
 
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import rescale_array, reshape_array
+from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.models.linear import fit_softmax
 from fitwright.models.network import Architecture, Network
+from fitwright.models.search import mean_error, search_estimators
 from fitwright.models.training import Run, Training, fit_network, resume, train, training_shards
 from fitwright.models.trees import Boosting, fit_boosted_classifier
 from fitwright.operators.joins import union_splits
 from fitwright.operators.prepare import filter_population
-from fitwright.operators.splits import exact_split
+from fitwright.operators.splits import exact_split, kfold
 from fitwright.plans.example_lines import GARMENT_LINE, KEY, read_examples, with_validation
 from fitwright.plans.reports import binary_predictions, binary_quality, class_predictions, class_quality, in_split
-from fitwright.sources.tables import JobOutput
+from fitwright.sources.tables import JobOutput, small_table
+from fitwright.storage import unique_name
 
 CLASSES, SIDE = 10, 28
 PIXELS = SIDE * SIDE
@@ -83,6 +87,29 @@ def garment_two_class_boosting(
     return predictions
 
 
+def garment_family_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 3
+) -> DataFrame:
+    """Choose among classifier families by cross-validation on the training file, then test and store the best."""
+    output = JobOutput(spark, "garment_family_search", output_dir)
+    rows = unit_garments(spark, data_dir, output)
+    families = {
+        "random_forest": RandomForestClassifier(numTrees=15, maxDepth=7, maxBins=8, seed=DEFAULT_SEED),
+        "single_tree": DecisionTreeClassifier(maxDepth=10, maxBins=8, minInstancesPerNode=3, seed=DEFAULT_SEED),
+        "softmax": LogisticRegression(family="multinomial", regParam=0.2, maxIter=8),
+    }
+    result = search_estimators(kfold(in_split(rows, "train"), KEY, folds), KEY, families, folds, CLASSES)
+    model_dir = output.path(unique_name("model"))
+    result.model.save(spark, model_dir)
+    output.report(chosen=result.chosen, model_dir=model_dir)
+    test = class_quality(class_predictions(result.model.predict(in_split(rows, "test")), "label")).first()
+    verdicts = [
+        (name, 1 - mean_error(errors), name == result.chosen, test.accuracy if name == result.chosen else None)
+        for name, errors in result.fold_errors.items()
+    ]
+    return small_table(spark, verdicts, "candidate string, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 def garment_resume_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, training: Training = STRETCH_TRAINING
 ) -> DataFrame:
@@ -114,5 +141,6 @@ JOBS = [
     garment_softmax_classifier,
     garment_dense_classifier,
     garment_two_class_boosting,
+    garment_family_search,
     garment_resume_training,
 ]

@@ -33,7 +33,7 @@ from fitwright.sources.tables import JobOutput, small_table, spread
 
 MODEL_NAME = "income_propensity"
 
-BOOSTING = Boosting(trees=16, depth=3)
+BOOSTING = Boosting(trees=20, depth=2, min_leaf_rows=20)
 WEIGHTED_TRAINING = Training(epochs=15, learning_rate=0.005, decay=0.9, weight_decay=0.001, selection=0.01, patience=3)
 ONEHOT_TRAINING = Training(epochs=8, learning_rate=0.005, decay=0.85, weight_decay=0.001, selection=0.005)
 

@@ -159,7 +159,8 @@ def score_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     batches = output.write("batches", log, partition_by=["day"])
     content = F.sum(F.xxhash64("prediction_id").cast("decimal(38,0)"))
     store = score_store(spark, output.path("store"))
-    for day, fingerprint, touched in sorted(batches.groupBy("day").agg(content, store.touched()).collect()):
+    one_row_per_day = batches.groupBy("day").agg(content, store.touched()).collect()
+    for day, fingerprint, touched in sorted(one_row_per_day):
         changes = batches.where(F.col("day") == day).drop("day")
         store.merge(f"{day}:{fingerprint}", changes, lambda rows: latest(rows, [*RUN, KEY], "prediction_id"), touched)
     return store.read()

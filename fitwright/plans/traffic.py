@@ -13,7 +13,15 @@ from fitwright.models.training import Training, fit_network
 from fitwright.operators.forecasts import SEASONAL_METHODS, by_method, seasonal_forecasts
 from fitwright.operators.metrics import regression_metrics
 from fitwright.operators.scaling import GroupScaler
-from fitwright.operators.series import Series, head_size, lookback_windows, seq2seq_windows, split_in_time
+from fitwright.operators.series import (
+    Series,
+    chunk_rows_for,
+    head_size,
+    lookback_windows,
+    seq2seq_windows,
+    split_in_time,
+    split_series,
+)
 from fitwright.plans.reports import in_split
 from fitwright.sources.tables import JobOutput, read_table
 from fitwright.storage import checkpoint
@@ -39,7 +47,7 @@ def traffic_seasonal_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the errors of the four one-step forecasters on the validation part of every route."""
-    forecasts = in_split(_forecasts(spark, data_dir), "valid")
+    forecasts = _forecasts(spark, data_dir).where(F.col("position") >= TRAINING_VALUES)
     return regression_metrics(
         by_method(forecasts, [ROUTE, VALUE], SEASONAL_METHODS), [ROUTE, "method"], VALUE, "forecast"
     )
@@ -47,13 +55,13 @@ def traffic_backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_lookback_windows(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Pair each count with the counts before it. No window crosses from training into validation."""
-    windows = lookback_windows(_by_split(_daily(spark, data_dir).rows), VALUE, width)
+    windows = lookback_windows(split_series(_daily(spark, data_dir), TRAINING_VALUES), VALUE, width)
     return windows.select(ROUTE, DAY, "split", "inputs", F.col(VALUE).alias("target"))
 
 
 def traffic_seq2seq_windows(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Cut each split of a route into consecutive sequences whose targets are the inputs one step later."""
-    windows = seq2seq_windows(_by_split(_daily(spark, data_dir).rows), VALUE, width)
+    windows = seq2seq_windows(split_series(_daily(spark, data_dir), TRAINING_VALUES), VALUE, width)
     return windows.select(
         ROUTE, "split", F.col("window_no").cast("int"), F.col(DAY).alias("start_date"), "inputs", "targets"
     )
@@ -101,33 +109,27 @@ def traffic_monthly_forecast(spark: SparkSession, data_dir: str, output_dir: str
     return forecasts
 
 
-def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    traffic = read_table(spark, data_dir, "route_traffic")
+def _counts(traffic: DataFrame) -> DataFrame:
     return traffic.where(F.col(VALUE).isNotNull()).select(ROUTE, DAY, VALUE).distinct()
 
 
 def _daily(spark: SparkSession, data_dir: str) -> Series:
-    series = Series.of(_counts(spark, data_dir), [ROUTE], DAY)
-    return series.with_rows(series.rows.withColumn("split", split_in_time(TRAINING_VALUES)))
+    traffic = read_table(spark, data_dir, "route_traffic")
+    return Series.of(_counts(traffic), [ROUTE], DAY, chunk_rows_for(traffic, DAY))
 
 
 def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal_forecasts(_daily(spark, data_dir), VALUE, PERIOD, WIDTH, TREND_WIDTH).rows
 
 
-def _by_split(days: DataFrame) -> Series:
-    """Each split of a route as a series of its own."""
-    return Series.of(days, [ROUTE, "split"], DAY)
-
-
 def _autoregression(days: Series, width: int, output: JobOutput, fit: Callable[[DataFrame], Model]) -> DataFrame:
     """Learn each standardized count from the ``width`` before it, and forecast the validation windows."""
-    rows = checkpoint(days.rows.where(F.col("length") > TRAINING_VALUES + width).select(ROUTE, DAY, VALUE, "split"))
+    parts = split_series(days.with_rows(days.rows.where(F.col("length") > TRAINING_VALUES + width)), TRAINING_VALUES)
+    rows = checkpoint(parts.rows)
     scaler = GroupScaler.fit(in_split(rows, "train"), [ROUTE], [VALUE])
-    windows = lookback_windows(_by_split(scaler.attach(rows).withColumn("label", scaler.scaled(VALUE))), "label", width)
-    examples = checkpoint(
-        windows.withColumnRenamed("inputs", "features").withColumn("example", random_bits(ROUTE, DAY))
-    )
+    scaled = scaler.attach(rows).withColumns({"label": scaler.scaled(VALUE), "example": random_bits(ROUTE, DAY)})
+    windows = lookback_windows(parts.with_rows(scaled), "label", width)
+    examples = checkpoint(windows.withColumnRenamed("inputs", "features"))
     predicted = fit(in_split(examples, "train")).predict(in_split(examples, "valid"))
     forecast = scaler.restored(VALUE, F.col("output")[0]).alias("forecast")
     forecasts = output.write("forecasts", predicted.select(ROUTE, DAY, F.col(VALUE).alias("actual"), forecast))
@@ -136,7 +138,8 @@ def _autoregression(days: Series, width: int, output: JobOutput, fit: Callable[[
 
 
 def _scaled_months(spark: SparkSession, data_dir: str, min_training_months: int) -> tuple[DataFrame, GroupScaler]:
-    by_month = _counts(spark, data_dir).groupBy(ROUTE, F.trunc(DAY, "month").alias("month_start"))
+    counts = _counts(read_table(spark, data_dir, "route_traffic"))
+    by_month = counts.groupBy(ROUTE, F.trunc(DAY, "month").alias("month_start"))
     months = Series.of(by_month.agg(F.sum(VALUE).alias(VALUE)), [ROUTE], "month_start").rows
     cut = head_size(F.col("length"), MONTHLY_TRAIN_SHARE)
     rows = checkpoint(months.where(cut >= min_training_months).withColumn("split", split_in_time(cut, rest="test")))

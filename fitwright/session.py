@@ -22,6 +22,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An iterative job repeats its plans, so their generated code is worth keeping and their long descriptions not.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression triples the time to plan a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

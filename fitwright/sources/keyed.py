@@ -1,7 +1,8 @@
 """Parquet tables with a unique key: written in one go, or kept current by merging batches."""
 
-import re
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,7 @@ class MergeTable:
         self.spark, self.path, self.schema = spark, path, schema
         self._is_partitioned = locality is not None
         self._partition = F.pmod(locality, F.lit(PARTITIONS)).cast("int") if self._is_partitioned else F.lit(0)
-        self._commit = {"number": 0, "batches": [], "partitions": {}}
-        commits = [name for name in storage.list_files(spark, self._commits) if re.fullmatch(r"\d+\.json", name)]
-        if commits:
-            self._commit = storage.read_json(spark, storage.join(self._commits, max(commits)))
+        self._commit = self._last_commit()
 
     def read(self) -> DataFrame:
         """The table as of its latest commit."""
@@ -91,16 +89,27 @@ class MergeTable:
             "batches": [*self._commit["batches"], batch][-REMEMBERED_BATCHES:],
             "partitions": self._commit["partitions"] | {part: f"{copy}/part={part}" for part in touched},
         }
-        storage.publish_json(self.spark, storage.join(self._commits, f"{number:08d}.json"), commit)
+        storage.publish_json(self.spark, self._commit_path(number), commit)
         self._commit = commit
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current table. A retention policy may expire all others under ``data``."""
         return [storage.join(self.path, folder) for folder in self._commit["partitions"].values()]
 
-    @property
-    def _commits(self) -> str:
-        return storage.join(self.path, "commits")
+    def _commit_path(self, number: int) -> str:
+        return storage.join(self.path, "commits", f"{number:08d}.json")
+
+    def _last_commit(self) -> dict:
+        """Commits are numbered without gaps, so a binary search replaces a listing that grows with every batch."""
+
+        def is_absent(number: int) -> bool:
+            return not storage.exists(self.spark, self._commit_path(number))
+
+        beyond = next(2**power for power in count() if is_absent(2**power))
+        last = bisect_left(range(1, beyond), True, key=is_absent)
+        if last == 0:
+            return {"number": 0, "batches": [], "partitions": {}}
+        return storage.read_json(self.spark, self._commit_path(last))
 
     def _write(self, rows: DataFrame, folder: str, partitions: list[str]) -> None:
         if len(partitions) == 1:

@@ -23,15 +23,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, by: str = "_metadata.row_index") -> DataFrame:
     """Give every core a share of a scan that has too few splits for the heavy per-row work that follows.
 
     Compressed text is small on disk, so a file can be one split and still take long to parse. A table with
-    enough splits is returned as it is, so large inputs are never shuffled for this. Rows are dealt by their
-    first column, which should be an id.
+    enough splits is returned as it is, so large inputs are never shuffled for this. By default rows are dealt
+    by their place in their Parquet file, which no key can skew.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 4 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, by) if 4 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -13,12 +13,13 @@ from fitwright import storage
 from fitwright.functions.numeric import parse_decimal
 from fitwright.operators.joins import latest
 from fitwright.plans.power import METER, PLACES, with_moments
+from fitwright.session import concurrently
 from fitwright.sources.keyed import MergeTable
 from fitwright.sources.tables import spread
-from fitwright.storage import cached
 from fitwright.streaming.queries import start
 
 KEY = [METER, "reading_day"]
+HISTORY_SCHEMA = "meter_id bigint, reading_day date, second int, reading_id bigint, active_power double"
 TOTALS_SCHEMA = (
     "meter_id bigint, reading_day date, readings bigint, missing bigint, active_power double, batch_no bigint"
 )
@@ -33,20 +34,26 @@ def start_daily_totals(
     must stay the same for one output folder.
     """
     spark = readings.sparkSession
-    totals, history = _totals(spark, output_dir), storage.join(output_dir, "history")
+    totals = _totals(spark, output_dir)
+    history = storage.join(output_dir, "history")
     period = F.floor(F.unix_date("reading_day") / days_per_period)
 
     def absorb(batch: DataFrame, batch_no: int) -> None:
-        with cached(_typed(spread(batch))) as rows:
+        quarantine = storage.join(output_dir, "quarantine", f"batch_no={batch_no}")
+        with storage.cached(_typed(spread(batch, by="reading_id"))) as rows:
             bad = rows.where(F.col("raw").isNotNull()).select("raw.*")
-            bad.write.mode("overwrite").parquet(storage.join(output_dir, f"quarantine/batch_no={batch_no}"))
             good = rows.where(F.col("raw").isNull()).drop("raw").withColumn("period", period)
-            good.hint("rebalance", "period").write.mode("append").partitionBy("period").parquet(history)
-            periods, touched = good.agg(F.collect_set("period"), totals.touched()).first()
-            nearby = spark.read.schema(good.schema).parquet(history).where(F.col("period").isin(periods))
-            changed = _total_days(nearby.join(good.select(*KEY).distinct(), KEY, "left_semi"))
-            versioned = changed.withColumn("batch_no", F.lit(batch_no))
-            totals.merge(str(batch_no), versioned, lambda days: latest(days, KEY, "batch_no"), touched)
+            (periods, touched), *_ = concurrently(
+                spark,
+                good.agg(F.collect_set("period"), totals.touched()).first,
+                lambda: good.hint("rebalance", "period").write.parquet(history, "append", partitionBy="period"),
+                lambda: bad.write.parquet(quarantine, "overwrite"),
+            )
+            if periods:
+                folders = [storage.join(history, f"period={number}") for number in periods]
+                nearby = spark.read.schema(HISTORY_SCHEMA).parquet(*folders)
+                changed = _total_days(nearby).join(good.select(*KEY).distinct(), KEY, "left_semi")
+                totals.merge(str(batch_no), changed.withColumn("batch_no", F.lit(batch_no)), _newest, touched)
 
     return start(readings.writeStream.foreachBatch(absorb), output_dir, interval)
 
@@ -69,8 +76,14 @@ def _typed(batch: DataFrame) -> DataFrame:
 
 
 def _total_days(history: DataFrame) -> DataFrame:
-    return latest(history.drop("period"), [*KEY, "second"], "reading_id").groupBy(*KEY).agg(
+    """Days are totalled before they are joined to the batch, so a day full of copies is never a hot join key."""
+    counted = latest(history, [*KEY, "second"], "reading_id")
+    return counted.groupBy(*KEY).agg(
         F.count("*").alias("readings"),
         F.count_if(F.col("active_power").isNull()).alias("missing"),
         F.round(F.zeroifnull(F.sum("active_power")), PLACES).alias("active_power"),
     )
+
+
+def _newest(days: DataFrame) -> DataFrame:
+    return latest(days, KEY, "batch_no")

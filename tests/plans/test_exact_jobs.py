@@ -22,7 +22,7 @@ from fitwright.plans import (
     weather,
     weather_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, derive, physical_plan
 
 SQL = {
     census.census_role_schema: census_sql.COLUMN_PROFILE_SQL,
@@ -38,6 +38,7 @@ SQL = {
     evaluation.softmax_predictions: evaluation_sql.SOFTMAX_SQL,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX_SQL,
     evaluation.multiclass_auc: evaluation_sql.CLASS_AREAS_SQL,
+    evaluation.multiclass_roc_curve: evaluation_sql.CLASS_CURVES_SQL,
     evaluation.weighted_log_loss: evaluation_sql.LOG_LOSS_SQL,
     example_lines.labelled_vector_ingest: example_lines_sql.LABELLED_VECTORS_SQL,
     garments.garment_tensor_prep: garments_sql.IMAGE_TENSORS_SQL,
@@ -85,3 +86,12 @@ def test_the_job_matches_its_sql_with_a_plan_that_scales(spark, data_dir, job):
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=lambda job: job.__name__)
 def test_the_plan_for_large_tables_gives_the_same_result(spark, tiny_dir, as_if_large, job):
     assert_matches_sql(job(spark, tiny_dir), tiny_dir, SQL[job])
+
+
+@pytest.mark.parametrize("job", [traffic.traffic_seasonal_forecasts, traffic.traffic_seq2seq_windows])
+def test_a_route_that_spans_centuries_is_cut_into_chunks(spark, tiny_dir, tmp_path, job):
+    ancient = "SELECT -1, DATE '1700-01-01' + 10 * i::INT, (i * i % 500)::INT FROM range(10000) days(i)"
+    data_dir = derive(tiny_dir, tmp_path, route_traffic=f"FROM route_traffic UNION ALL {ancient}")
+    result = job(spark, data_dir)
+    assert "_chunk" in physical_plan(result)
+    assert_matches_sql(result, data_dir, SQL[job])

@@ -62,6 +62,12 @@ def test_two_classes_are_separated(spark, data_dir):
     assert set(scored.label) == {0, 1} and len(test) == math.ceil(len(scored) / 5) and accuracy(test) >= 0.7
 
 
+def test_the_most_accurate_family_is_chosen_and_tested(spark, data_dir):
+    results = garments.garment_family_search(spark, data_dir).toPandas()
+    assert results.index[results.chosen].tolist() == [results.cv_accuracy.idxmax()]
+    assert results.chosen.equals(results.test_accuracy.notna()) and results.test_accuracy.max() >= 0.78
+
+
 def test_training_resumes_from_the_saved_weights(spark, data_dir, lines):
     predictions = garments.garment_resume_training(spark, data_dir).toPandas()
     probabilities = predictions.pivot(index="line_id", columns="stage", values="label_probability")
