@@ -47,14 +47,14 @@ def with_moments(raw: DataFrame) -> DataFrame:
     return parse_moments(raw, *MOMENT)
 
 
-def unreadable(readings: DataFrame) -> DataFrame:
-    """The rows of :func:`with_moments` that have no real date or time, with their raw text and status."""
-    return readings.where(F.col("status") != "ok").drop("day", "second", "read_at")
+def unreadable(raw: DataFrame) -> DataFrame:
+    """The raw readings that have no real date or time, with their ``status``."""
+    return with_moments(raw).where(F.col("status") != "ok").select(*raw.columns, "status")
 
 
 def power_seasonal_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair missing readings from the same clock time on earlier days, and add the unmetered remainder."""
-    readings = _with_unmetered(_repaired(_read_raw(spark, data_dir), MEASURES))
+    readings = _with_unmetered(_repaired(read_table(spark, data_dir, "power_readings"), MEASURES))
     read_at = moment(F.col("day"), F.col("second")).alias("read_at")
     return readings.select(METER, read_at, *MEASURES, F.round(UNMETERED, PLACES).alias(UNMETERED), "filled")
 
@@ -65,9 +65,9 @@ def power_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | Non
     Rows without a real date or time go to ``quarantine``. A rerun into the same folder replaces both tables.
     """
     output = JobOutput(spark, "power_daily_totals", output_dir)
-    raw = _read_raw(spark, data_dir)
-    output.write("quarantine", unreadable(raw))
-    return output.write("daily", _daily(_with_unmetered(_repaired(raw, MEASURES)), [*MEASURES, UNMETERED]))
+    raw = read_table(spark, data_dir, "power_readings")
+    daily = _daily(_with_unmetered(_repaired(raw, MEASURES)), [*MEASURES, UNMETERED])
+    return output.write_all(daily=daily, quarantine=unreadable(raw))["daily"]
 
 
 def power_weekly_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,14 +120,11 @@ def power_week_ahead_forecast(spark: SparkSession, data_dir: str, output_dir: st
     return steps
 
 
-def _read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_moments(spread(read_table(spark, data_dir, "power_readings")))
-
-
 def _repaired(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The last word on each meter and moment, with gaps filled. Text becomes numbers before any shuffle."""
     numbers = [parse_decimal(F.col(name)).alias(name) for name in measures]
-    typed = raw.where(F.col("status") == "ok").select(METER, "day", "second", "reading_id", *numbers)
+    readable = with_moments(spread(raw)).where(F.col("status") == "ok")
+    typed = readable.select(METER, "day", "second", "reading_id", *numbers)
     return seasonal_fill(latest(typed, [METER, "day", "second"], "reading_id"), [METER], "second", "day", measures)
 
 
@@ -142,7 +139,7 @@ def _daily(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _whole_weeks(spark: SparkSession, data_dir: str) -> Series:
     """Daily active power from each meter's first Sunday to its last Saturday, with ``split``."""
-    daily = _daily(_repaired(_read_raw(spark, data_dir), ["active_power"]), ["active_power"])
+    daily = _daily(_repaired(read_table(spark, data_dir, "power_readings"), ["active_power"]), ["active_power"])
     days = trim_to_blocks(Series.of(daily, [METER], "reading_day"), WEEK, phase=F.dayofweek("reading_day") - 1)
     sized = days.rows.withColumn("training_days", WEEK * head_size(F.col("length"), TRAIN_SHARE / WEEK))
     return days.with_rows(sized.withColumn("split", split_in_time(F.col("training_days"), rest="test")))

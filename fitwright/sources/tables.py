@@ -3,6 +3,7 @@
 import json
 import logging
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from fitwright import storage
 from fitwright.functions.columns import named
+from fitwright.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +67,11 @@ class JobOutput:
         rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.claim(name))
         return self.read(name, rows.schema)
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """:meth:`write` several tables side by side."""
+        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, concurrently(self.spark, *writes)))
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A stored table with its columns in the order of ``schema``, partition columns included."""
         stored = self.spark.read.schema(schema).parquet(self.path(name))

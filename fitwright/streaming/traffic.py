@@ -1,6 +1,6 @@
 """Each route's next-step forecasts from a stream of daily counts.
 
-The forecasts look at most ``PERIOD + TREND_WIDTH`` values back, and a late count can only push older ones out
+The forecasts look at most ``REACH`` values back, and a late count can only push older ones out
 of that reach. So the stored row of a route carries just those values, however long the stream runs.
 """
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fitwright import storage
-from fitwright.functions.arrays import array_sum
+from fitwright.functions.arrays import array_sum, keep_end
 from fitwright.plans.traffic import DAY, PERIOD, ROUTE, TREND_WIDTH, VALUE, WIDTH
 from fitwright.sources.keyed import MergeTable
 from fitwright.streaming.queries import start
 
+REACH = PERIOD + TREND_WIDTH
 FORECASTS_SCHEMA = (
     "route_id bigint, last_date date, naive double, moving_average double, seasonal_average double, "
     "recent array<struct<travel_date date, passengers int>>"
@@ -23,12 +24,11 @@ FORECASTS_SCHEMA = (
 def start_traffic_forecasts(counts: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep ``forecasts`` current. A late count takes its place by date, and a repeated one counts once."""
     forecasts = _forecasts(counts.sparkSession, output_dir)
-    arrivals = counts.where(F.col(VALUE).isNotNull()).select(ROUTE, F.array(F.struct(DAY, VALUE)).alias("recent"))
 
     def absorb(batch: DataFrame, batch_no: int) -> None:
-        forecasts.merge(str(batch_no), batch, _forecast_routes)
+        forecasts.merge(str(batch_no), _recent_counts(batch), _forecast_routes)
 
-    return start(arrivals.writeStream.foreachBatch(absorb), output_dir, interval)
+    return start(counts.where(F.col(VALUE).isNotNull()).writeStream.foreachBatch(absorb), output_dir, interval)
 
 
 def read_traffic_forecasts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -40,16 +40,22 @@ def _forecasts(spark: SparkSession, output_dir: str) -> MergeTable:
     return MergeTable(spark, storage.join(output_dir, "forecasts"), FORECASTS_SCHEMA)
 
 
-def _forecast_routes(rows: DataFrame) -> DataFrame:
-    days = rows.select(ROUTE, F.inline("recent")).distinct()
-    aged = days.withColumn("age", F.row_number().over(Window.partitionBy(ROUTE).orderBy(F.desc(DAY))))
-    routes = aged.where(F.col("age") <= PERIOD + TREND_WIDTH).groupBy(ROUTE).agg(
-        F.max(DAY).alias("last_date"), F.sort_array(F.collect_list(F.struct(DAY, VALUE))).alias("recent")
-    )
+def _recent_counts(batch: DataFrame) -> DataFrame:
+    """One row per route, with those of its counts that a forecast can reach."""
+    age = F.row_number().over(Window.partitionBy(ROUTE).orderBy(F.desc(DAY)))
+    within_reach = batch.distinct().withColumn("age", age).where(F.col("age") <= REACH)
+    return within_reach.groupBy(ROUTE).agg(F.collect_list(F.struct(DAY, VALUE)).alias("recent"))
+
+
+def _forecast_routes(stored_and_new: DataFrame) -> DataFrame:
+    merged = stored_and_new.groupBy(ROUTE).agg(F.sort_array(F.flatten(F.collect_list("recent"))).alias("both"))
+    distinct = F.filter("both", lambda day, at: ~day.eqNullSafe(F.get("both", at - 1)))
+    routes = merged.select(ROUTE, keep_end(distinct, REACH).alias("recent"))
     values, count = F.col(f"recent.{VALUE}"), F.size("recent")
     yearly_change = array_sum(F.slice(values, PERIOD + 1, TREND_WIDTH)) - array_sum(F.slice(values, 1, count - PERIOD))
     return routes.withColumns(
         {
+            "last_date": F.element_at("recent", -1)[DAY],
             "naive": F.element_at(values, -1).cast("double"),
             "moving_average": F.when(count >= WIDTH, array_sum(F.slice(values, -WIDTH, WIDTH)) / WIDTH),
             "seasonal_average": F.when(count >= PERIOD, yearly_change / TREND_WIDTH + F.element_at(values, -PERIOD)),
