@@ -48,6 +48,7 @@ class EstimatorModel:
     members: list[Transformer]
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``output``. The scores of per-class members are scaled to sum to 1."""
         scored = rows.withColumn("_vector", array_to_vector(F.col("features")))
         names = [f"_member_{number}" for number in range(len(self.members))]
         for name, member in zip(names, self.members):
@@ -66,10 +67,12 @@ class EstimatorModel:
         return (gains / (gains.sum() or 1.0)).tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the members into a folder that holds no such model yet."""
         PipelineModel(self.members).write().session(spark).save(storage.join(folder, "estimators"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "EstimatorModel":
+        """Read what :meth:`save` wrote."""
         return cls(PipelineModel.read().session(spark).load(storage.join(folder, "estimators")).stages)
 
 

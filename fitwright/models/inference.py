@@ -38,6 +38,7 @@ class OnnxModel:
 
     @property
     def inputs(self) -> int:
+        """The number of values in one example."""
         return int(np.prod(self.shape))
 
     def embed(self, rows: DataFrame) -> DataFrame:
@@ -46,10 +47,12 @@ class OnnxModel:
         return rows.withColumn("embedding", batch_infer(F.col("features"), partial(_predictor, shared), self.shape))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the graph as ``model.onnx``."""
         storage.write_bytes(spark, storage.join(folder, "model.onnx"), self.graph)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OnnxModel":
+        """Read an ONNX file, and the shape of its input."""
         graph = storage.read_bytes(spark, path)
         if len(graph) > MAX_MODEL_BYTES:
             raise ValueError(f"{path} is too large to be held by every task.")

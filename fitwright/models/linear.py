@@ -54,6 +54,7 @@ class LinearModel:
         return F.array(*[array_sum(terms) + intercept for terms, intercept in zip(products, self.intercepts)])
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``output``, the margins of ``features`` after the link."""
         linear = rows.withColumn("output", self.margins(F.col("features")))
         if self.link == "logistic":
             margin = F.col("output")[0]
@@ -68,10 +69,12 @@ class LinearModel:
         return matrix, biases
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as ``linear.json``."""
         storage.write_json(spark, storage.join(folder, "linear.json"), asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
+        """Read what :meth:`save` wrote."""
         return cls(**storage.read_json(spark, storage.join(folder, "linear.json")))
 
 
@@ -90,6 +93,7 @@ class Moments:
 
     @property
     def count(self) -> int:
+        """The number of rows behind the sums."""
         return round(self.products[0, 0])
 
     def solve(self, ridge: float = 0.0) -> LinearModel:

@@ -19,9 +19,13 @@ from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.functions.matrices import map_vectors
 
 # Every task holds a copy of the weights, so their number is bounded.
-MAX_WEIGHTS = 16_000_000
-# Indicators make a row wide, so only about this many inputs are expanded at a time.
-VALUES_AT_ONCE = 1_000_000
+MAX_WEIGHTS = 4_000_000
+VALUES_AT_ONCE = 200_000
+# Every row may bring indicators of its own, so the size of a batch of codes grows with its square.
+CODED_ROWS_AT_ONCE = 512
+
+# Some rows of a weight matrix.
+Used = np.ndarray | slice
 
 
 @dataclass(frozen=True)
@@ -57,17 +61,26 @@ class Architecture:
         """How many numbers each picked input, or each of all, expands to."""
         return np.maximum(self.code_counts or np.zeros(self.inputs, int), 1)[list(places) or slice(None)]
 
-    def expand(self, rows: np.ndarray, places: tuple[int, ...]) -> np.ndarray:
-        """The picked inputs, or all of them, with each code replaced by its indicators."""
+    @property
+    def rows_at_once(self) -> int:
+        """The most rows that one matrix product should take."""
+        return CODED_ROWS_AT_ONCE if any(self.code_counts) else max(1, VALUES_AT_ONCE // self.inputs)
+
+    def expand(self, rows: np.ndarray, places: tuple[int, ...], compact: bool = False) -> tuple[np.ndarray, Used]:
+        """The picked inputs, or all, with each code replaced by its indicators; and which columns these are.
+
+        ``compact`` leaves out the indicators that none of the rows sets, so a large vocabulary stays cheap.
+        """
         picks = list(places) or slice(None)
         if not any(self.code_counts):
-            return rows[:, picks]
-        values, counts = rows[:, picks], np.array(self.code_counts)[picks]
-        widths = np.maximum(counts, 1)
-        slots = np.cumsum(widths) - widths + np.where(counts > 0, values, 0).astype(np.intp)
-        expanded = np.zeros((len(rows), widths.sum()), rows.dtype)
-        np.put_along_axis(expanded, slots, np.where(counts > 0, 1, values), axis=1)
-        return expanded
+            return rows[:, picks], slice(None)
+        values, is_code, widths = rows[:, picks], np.array(self.code_counts)[picks] > 0, self.widths(places)
+        slots = np.cumsum(widths) - widths + np.where(is_code, values, 0).astype(np.intp)
+        used = np.full(widths.sum(), not compact)
+        used[slots] = True
+        expanded = np.zeros((len(rows), used.sum()), rows.dtype)
+        np.put_along_axis(expanded, np.cumsum(used)[slots] - 1, np.where(is_code, 1, values), axis=1)
+        return expanded, used
 
 
 @dataclass(frozen=True)
@@ -95,6 +108,7 @@ class Network:
 
     @property
     def inputs(self) -> int:
+        """The length of a feature vector, before codes are expanded."""
         return self.architecture.inputs
 
     @property
@@ -114,18 +128,22 @@ class Network:
 
     def forward(self, rows: np.ndarray) -> list[np.ndarray]:
         """The input of each layer, followed by the outputs."""
+        return self._trace(rows)[0]
+
+    def _trace(self, rows: np.ndarray) -> tuple[list[np.ndarray], Used]:
         shape, (*hidden, (matrix, bias)) = self.architecture, self.layers
-        signals = [shape.expand(rows, shape.deep)]
-        for hidden_matrix, hidden_bias in hidden:
-            total = signals[-1] @ hidden_matrix + hidden_bias
+        inputs, used = shape.expand(rows, shape.deep, compact=bool(hidden))
+        signals = [inputs]
+        for depth, (hidden_matrix, hidden_bias) in enumerate(hidden):
+            total = signals[-1] @ (hidden_matrix if depth else hidden_matrix[used]) + hidden_bias
             signals.append(np.maximum(total, 0) if shape.activation == "relu" else np.tanh(total))
         if shape.wide:
-            signals[-1] = np.hstack([signals[-1], shape.expand(rows, shape.wide)])
+            signals[-1] = np.hstack([signals[-1], shape.expand(rows, shape.wide)[0]])
         outputs = signals[-1] @ matrix + bias
         if shape.classifier:
             outputs = np.exp(outputs - outputs.max(axis=1, keepdims=True))
             outputs /= outputs.sum(axis=1, keepdims=True)
-        return [*signals, outputs]
+        return [*signals, outputs], used
 
     def losses(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Each row's cross-entropy, or its mean squared error in a regression."""
@@ -135,15 +153,16 @@ class Network:
 
     def gradient(self, rows: np.ndarray, labels: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
         """The slope of the weighted sum of :meth:`losses`, laid out like ``weights``."""
-        *signals, slope = self.forward(rows)
+        (*signals, slope), used = self._trace(rows)
         if self.architecture.classifier:
             slope[np.arange(len(labels)), labels] -= 1
         else:
             slope = (slope - labels.reshape(slope.shape)) * (2 / slope.shape[1])
         slope *= row_weights[:, None]
-        result = Network(self.architecture, np.empty_like(self.weights))
+        result = Network(self.architecture, np.zeros_like(self.weights))
         for depth, ((matrix, _), (of_matrix, of_bias)) in reversed(list(enumerate(zip(self.layers, result.layers)))):
-            of_matrix[:], of_bias[:] = signals[depth].T @ slope, slope.sum(axis=0)
+            of_matrix[slice(None) if depth else used] = signals[depth].T @ slope
+            of_bias[:] = slope.sum(axis=0)
             if depth:
                 units = signals[depth][:, : self.architecture.hidden[depth - 1]]
                 passed = units > 0 if self.architecture.activation == "relu" else 1 - units**2
@@ -161,10 +180,11 @@ class Network:
 
     def apply(self, rows: np.ndarray, last: int = 1) -> np.ndarray:
         """The ``last`` results of :meth:`forward` side by side, computed on a few rows at a time."""
-        step = max(1, VALUES_AT_ONCE // self.architecture.shapes[0][0])
+        step = self.architecture.rows_at_once
         return np.vstack([np.hstack(self.forward(rows[at : at + step])[-last:]) for at in range(0, len(rows), step)])
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``output`` for each row's ``features``."""
         return rows.withColumn("output", map_vectors(F.col("features"), self.apply))
 
     def embed(self, rows: DataFrame) -> DataFrame:
@@ -175,6 +195,7 @@ class Network:
         return rows.withColumn("_both", both).withColumns(parts).drop("_both")
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the architecture and the weights as ``network.npz``."""
         content = io.BytesIO()
         np.savez(content, architecture=json.dumps(asdict(self.architecture)), weights=self.weights)
         storage.write_bytes(spark, storage.join(folder, "network.npz"), content.getvalue())

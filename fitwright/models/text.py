@@ -22,6 +22,7 @@ class BagOfWords:
     intercept: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``output``, the probabilities of classes 0 and 1."""
         weights = constant(self.weights, "array<double>")
         ids = F.array_distinct("features")
         margin = F.aggregate(ids, F.lit(self.intercept), lambda total, word_id: total + F.get(weights, word_id))

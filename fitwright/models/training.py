@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.functions.draws import DEFAULT_SEED
-from fitwright.models.network import VALUES_AT_ONCE, Network
+from fitwright.models.network import Network
 from fitwright.models.shards import Shards, packed_shards, with_weight
 
 VALIDATION_FOLD = 1
@@ -79,10 +79,12 @@ class Run:
 
     @property
     def best_epoch(self) -> int:
+        """The epoch that ``best`` comes from."""
         return self.best_figures["epoch"]
 
     @property
     def finished(self) -> bool:
+        """Whether the run has diverged, or has used up its epochs or its patience."""
         if not self.history:
             return False
         last = self.history[-1]
@@ -199,7 +201,7 @@ def _descend(
     if len(order) == 0:
         return
     wanted = max(len(order) // MAX_STEPS, min(training.batch_size, len(order) // MIN_STEPS))
-    size = max(MIN_BATCH, min(wanted, VALUES_AT_ONCE // network.architecture.shapes[0][0]))
+    size = max(MIN_BATCH, min(wanted, network.architecture.rows_at_once))
     shares = (arrays["weight"] / (arrays["weight"][order].mean() * size)).astype(np.float32)
     rate, weights = training.rate_at(epoch), network.weights
     momentum, spread = np.zeros_like(weights), np.zeros_like(weights)

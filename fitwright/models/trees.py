@@ -28,9 +28,11 @@ class Boosting:
     seed: int = DEFAULT_SEED
 
     def classifier(self) -> Estimator:
+        """An MLlib estimator with log loss."""
         return GBTClassifier(**self._parameters())
 
     def regressor(self) -> Estimator:
+        """An MLlib estimator with squared error."""
         return GBTRegressor(**self._parameters())
 
     def _parameters(self) -> dict:

@@ -55,10 +55,12 @@ class CategoryIndex:
         return CategoryIndex(columns, self.table.where(F.col("column_name").isin(list(columns))))
 
     def save(self, path: str) -> None:
+        """Write the table to a new path."""
         self.table.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, columns: Sequence[str]) -> "CategoryIndex":
+        """The index of these columns from a stored table."""
         return cls(columns, spark.read.schema(VOCABULARY_SCHEMA).parquet(path)).only(columns)
 
     @cached_property

@@ -30,14 +30,17 @@ class FeatureSpec:
 
     @property
     def numeric(self) -> list[str]:
+        """The features that are quantities."""
         return self.having("numeric")
 
     @property
     def categorical(self) -> list[str]:
+        """The features that are categories, whether codes or text."""
         return self.having(*CATEGORICAL_ROLES)
 
     @property
     def features(self) -> list[str]:
+        """All columns that a model may see."""
         return self.having("numeric", *CATEGORICAL_ROLES)
 
     def only(self, names: Iterable[str]) -> "FeatureSpec":

@@ -61,10 +61,12 @@ class Scaler:
         return Scaler({name: self.center[name] for name in columns}, {name: self.scale[name] for name in columns})
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the figures as a JSON file."""
         storage.write_json(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaler":
+        """Read what :meth:`save` wrote."""
         return cls(**storage.read_json(spark, path))
 
 

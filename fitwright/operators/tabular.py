@@ -106,6 +106,7 @@ class TabularEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TabularEncoder":
+        """Read what :meth:`save` wrote."""
         settings = storage.read_json(spark, storage.join(folder, "encoder.json"))
         spec, vocabularies = FeatureSpec(settings["roles"]), storage.join(folder, settings["vocabularies"])
         categories = CategoryIndex.load(spark, vocabularies, spec.categorical) if spec.categorical else None

@@ -7,7 +7,7 @@ from fitwright.functions.numeric import usable_weight
 from fitwright.models.bundle import ModelBundle
 from fitwright.models.estimators import EstimatorModel
 from fitwright.models.linear import fit_logistic
-from fitwright.models.network import Architecture, Network
+from fitwright.models.tabular import tabular_network
 from fitwright.models.training import Training, fit_network
 from fitwright.models.trees import Boosting, fit_boosted_classifier, top_features
 from fitwright.operators import metrics
@@ -71,9 +71,9 @@ def income_weighted_network(
     )
     logarithms = {f"log_{name}": F.asinh(name) for name in MEASURES}
     rows, spec = rows.withColumns(logarithms), FeatureSpec({**spec.roles, **dict.fromkeys(logarithms, "numeric")})
-    encoder = TabularEncoder.fit(in_split(rows, "train"), spec, standardize=True)
+    encoder, start = tabular_network(in_split(rows, "train"), spec, hidden=(32, 16), classes=2)
     encoded = examples(encoder, rows)
-    run = fit_network(encoded, KEY, _network(encoder, hidden=(32, 16)), training)
+    run = fit_network(encoded, KEY, start, training)
     scored = binary_predictions(run.best.predict(encoded), KEY, "split", "label", "weight")
     predictions = output.write("predictions", scored.drop("predicted"))
     output.report(epochs=run.history, best_epoch=run.best_epoch, test=binary_quality(in_split(predictions, "test")))
@@ -90,9 +90,9 @@ def income_onehot_network(
     output = JobOutput(spark, "income_onehot_network", output_dir)
     records = read_census(spark, data_dir)
     rows = spread(holdout_complement(records, KEY, 0.2)).withColumn("label", income_label())
-    encoder = TabularEncoder.fit(in_split(rows, "train"), census_spec(records), standardize=True, missing="none")
+    encoder, start = tabular_network(in_split(rows, "train"), census_spec(records), (32,), classes=2, missing="none")
     encoded = examples(encoder, rows)
-    run = fit_network(in_split(encoded, "train"), KEY, _network(encoder, hidden=(32,)), training)
+    run = fit_network(in_split(encoded, "train"), KEY, start, training)
     predictions = output.write("predictions", binary_predictions(run.best.predict(encoded), KEY, "split", "label"))
     output.report(epochs=run.history, valid=binary_quality(in_split(predictions, "valid")))
     return predictions
@@ -153,10 +153,6 @@ def _split() -> Column:
     return F.when(F.col("source_file") == "train", bernoulli_choice(KEY, 0.85)).otherwise("test")
 
 
-def _network(encoder: TabularEncoder, hidden: tuple[int, ...]) -> Network:
-    return Network.initial(Architecture(len(encoder.code_counts), hidden, 2, code_counts=encoder.code_counts))
-
-
 JOBS = [
     income_boosted_classifier,
     income_weighted_network,

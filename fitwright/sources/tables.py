@@ -51,6 +51,7 @@ class JobOutput:
         self.folder = str(folder) if folder else storage.new_folder(spark, job)
 
     def path(self, name: str) -> str:
+        """Where a file or folder of this name belongs."""
         return storage.join(self.folder, name)
 
     def claim(self, name: str) -> str:

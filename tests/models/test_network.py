@@ -28,8 +28,16 @@ def test_the_gradient_equals_finite_differences(architecture, random):
 
 
 def test_codes_become_indicators():
-    expanded = Architecture(3, (), 1, code_counts=(2, 0, 3)).expand(np.array([[1.0, -7.5, 0.0]]), ())
-    assert expanded.tolist() == [[0, 1, -7.5, 1, 0, 0]]
+    architecture, rows = Architecture(3, (), 1, code_counts=(2, 0, 3)), np.array([[1.0, -7.5, 0.0]])
+    assert architecture.expand(rows, ())[0].tolist() == [[0, 1, -7.5, 1, 0, 0]]
+    compact, used = architecture.expand(rows, (), compact=True)
+    assert compact.tolist() == [[1, -7.5, 1]] and np.flatnonzero(used).tolist() == [1, 2, 3]
+
+
+def test_leaving_out_unused_indicators_changes_no_output(random):
+    coded = Network.initial(Architecture(2, (4,), 3, code_counts=(50, 20)))
+    plain, rows = Network(Architecture(70, (4,), 3), coded.weights), random.integers(0, 20, (5, 2)).astype(float)
+    np.testing.assert_allclose(coded.apply(rows), plain.apply(coded.architecture.expand(rows, ())[0]))
 
 
 def test_a_new_head_keeps_the_hidden_layers():
