@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright import storage
@@ -29,7 +29,7 @@ def vector_shards(rows: DataFrame, key: str, classes: int | None = None) -> Iter
     pinned, _ = pin(rows.select(key, "features", "label", *optional), key)
     metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
     label = F.col("label").cast("double").alias("label", metadata=metadata)
-    features = array_to_vector(F.col("features")).alias("features")
+    features = _as_vector().alias("features")
     # With a checkpoint folder, MLlib cuts the lineage of a long fit by itself.
     storage.shared_folder(rows.sparkSession)
     with storage.cached(pinned.select(features, label, *optional)) as train:
@@ -49,7 +49,7 @@ class EstimatorModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``output``. The scores of per-class members are scaled to sum to 1."""
-        scored = rows.withColumn("_vector", array_to_vector(F.col("features")))
+        scored = rows.withColumn("_vector", _as_vector())
         names = [f"_member_{number}" for number in range(len(self.members))]
         for name, member in zip(names, self.members):
             scored = _writing_to(member, name).transform(scored)
@@ -76,6 +76,10 @@ class EstimatorModel:
         return cls(PipelineModel.read().session(spark).load(storage.join(folder, "estimators")).stages)
 
 
+def _as_vector() -> Column:
+    return array_to_vector(F.col("features").cast("array<double>"))
+
+
 def _writing_to(member: Transformer, column: str) -> Transformer:
     """A copy that computes only the one result that is needed."""
     copy = member.copy().setFeaturesCol("_vector")

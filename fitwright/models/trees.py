@@ -75,12 +75,19 @@ def fit_trees(
     impurity: str = "gini",
     depth: int = 5,
     min_leaf_rows: int = 1,
+    bins: int = 32,
     feature_share: float = 1.0,
     bootstrap: bool = True,
     seed: int = DEFAULT_SEED,
 ) -> EstimatorModel:
     """One classification tree, or a forest. ``feature_share`` and ``bootstrap`` apply to a forest only."""
-    shape = {"impurity": impurity, "maxDepth": depth, "minInstancesPerNode": min_leaf_rows, "seed": seed}
+    shape = {
+        "impurity": impurity,
+        "maxDepth": depth,
+        "minInstancesPerNode": min_leaf_rows,
+        "maxBins": bins,
+        "seed": seed,
+    }
     forest = {"numTrees": trees, "featureSubsetStrategy": str(float(feature_share)), "bootstrap": bootstrap}
     estimator = DecisionTreeClassifier(**shape) if trees == 1 else RandomForestClassifier(**shape, **forest)
     with vector_shards(rows, key, classes) as train:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fitwright.functions.draws import DEFAULT_SEED, random_bits, uniform
 from fitwright.functions.numeric import floor_div
 from fitwright.operators.ranking import random_row_numbers
+from fitwright.storage import cached
 
 HISTOGRAM_BITS = 11
 
@@ -97,12 +98,13 @@ def assign_parts(rows: DataFrame, order: Column, **layouts: Layout) -> DataFrame
 
 def find_parts(rows: DataFrame, order: Column, **layouts: Layout) -> dict[str, Column]:
     """The expressions behind :func:`assign_parts`, for use on a table of which ``rows`` are only a part."""
-    values = rows.select(order.cast("long").alias("value"))
-    cells = _histogram(values, [_Cell(-(2**63), 2**63 - 1, 0)])
-    count = sum(cell.size for cell in cells)
-    sizes = {column: layout(count) for column, layout in layouts.items()}
-    ends = {column: dict(zip(parts, accumulate(parts.values()))) for column, parts in sizes.items()}
-    cuts = _values_at(values, cells, {end for parts in ends.values() for end in parts.values() if end < count})
+    with cached(rows.select(order.cast("long").alias("value"))) as values:
+        cells = _histogram(values, [_Cell(-(2**63), 2**63 - 1, 0)])
+        count = sum(cell.size for cell in cells)
+        sizes = {column: layout(count) for column, layout in layouts.items()}
+        ends = {column: dict(zip(parts, accumulate(parts.values()))) for column, parts in sizes.items()}
+        inner_ends = {end for parts in ends.values() for end in parts.values() if end < count}
+        cuts = _values_at(values, cells, inner_ends)
 
     def part_of_row(parts: dict) -> Column:
         below = [(order < cuts[end] if end < count else F.lit(True), name) for name, end in parts.items()]

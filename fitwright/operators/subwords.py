@@ -3,12 +3,14 @@
 import math
 import random
 import re
-import sys
+from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Container, Iterator
-from functools import cache, lru_cache
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, chain
 from typing import TYPE_CHECKING
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -32,8 +34,10 @@ MAX_WORD_LENGTH = 400
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 CANDIDATES, SMOOTHING = 64, 0.1
 
+# The log level at which SentencePiece reports errors only.
 ERRORS_ONLY = 2
-CACHED_WORDS = 1_000_000
+# How many distinct words a task remembers the segmentations of.
+CACHED_WORDS = 100_000
 ENCODING = "pieces array<string>, piece_ids array<int>"
 
 
@@ -124,23 +128,25 @@ def _word_model(model: bytes) -> bytes:
 
 def _sampler(by_word: "SentencePieceProcessor") -> Callable[[str, int], list[str]]:
     """SentencePiece's own sampler is seeded anew in every process, so the draws are made here."""
-
-    @lru_cache(CACHED_WORDS // CANDIDATES)
-    def candidates(word: str) -> tuple[list[tuple[str, ...]], list[float]]:
-        options = [tuple(map(sys.intern, option)) for option in by_word.nbest_encode_as_pieces(word, CANDIDATES)]
-        scores = [sum(map(score_of, option)) for option in options]
-        return options, list(accumulate(math.exp(SMOOTHING * (score - scores[0])) for score in scores))
-
-    @cache
-    def score_of(piece: str) -> float:
-        return by_word.get_score(by_word.piece_to_id(piece))
+    all_ids = list(range(len(by_word)))
+    spellings, scores = by_word.id_to_piece(all_ids), np.array(by_word.get_score(all_ids))
+
+    @lru_cache(CACHED_WORDS)
+    def candidates(word: str) -> tuple[array, array, array]:
+        """The ids of all segmentations in a row, where each one starts, and their cumulative chances."""
+        options = by_word.nbest_encode_as_ids(word, CANDIDATES)
+        ids, starts = array("i", chain(*options)), array("i", accumulate(map(len, options), initial=0))
+        totals = np.diff(np.append(0, scores[np.asarray(ids)].cumsum())[np.asarray(starts)])
+        weights = np.exp(SMOOTHING * (totals - totals.max())).cumsum()
+        return ids, starts, array("f", weights / weights[-1])
 
     def sample(text: str, seed: int) -> list[str]:
-        choose, pieces = random.Random(seed).choices, []
+        draw, chosen = random.Random(seed).random, array("i")
         for word in re.findall(f"(?s).[^{WORD_START}]*", by_word.normalize(text and f" {text}")):
-            options, bounds = candidates(word)
-            pieces += choose(options, cum_weights=bounds)[0]
-        return pieces
+            ids, starts, chances = candidates(word)
+            option = bisect_left(chances, draw())
+            chosen += ids[starts[option] : starts[option + 1]]
+        return [spellings[piece_id] for piece_id in chosen]
 
     return sample
 

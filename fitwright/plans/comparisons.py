@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from fitwright.functions.arrays import rescale_array
 from fitwright.functions.columns import constant
 from fitwright.models.network import Architecture, Network
+from fitwright.models.tabular import tabular_network
 from fitwright.models.training import Run, Training, train, training_shards
 from fitwright.operators.categories import frequency_index
 from fitwright.operators.joins import union_splits
 from fitwright.operators.metrics import compare_models
-from fitwright.operators.tabular import TabularEncoder
 from fitwright.plans import census, garments, income, reviews
 from fitwright.plans.reports import binary_predictions, class_predictions, class_quality, in_split
 from fitwright.sources.tables import JobOutput, spread
 from fitwright.storage import checkpoint
 
+INCOME_HIDDEN = (32,)
 POOLING_TRAINING = Training(epochs=8, learning_rate=0.01, decay=0.9, weight_decay=0.001)
 
 
@@ -32,7 +33,7 @@ def income_encoding_comparison(spark: SparkSession, data_dir: str, max_tokens: i
     spec = census.census_spec(records)
     spec = spec.only([*spec.numeric, *spec.categorical])
     rows = records.withColumns({"split": F.col("source_file"), "label": census.income_label()})
-    encoder = TabularEncoder.fit(in_split(rows, "train"), spec, standardize=True)
+    encoder, _ = tabular_network(in_split(rows, "train"), spec, INCOME_HIDDEN, classes=2)
     frequent = frequency_index(in_split(rows, "train"), spec.categorical, max_tokens - 1)
 
     numbers, count = len(spec.numeric), len(spec.categorical)
@@ -44,7 +45,7 @@ def income_encoding_comparison(spark: SparkSession, data_dir: str, max_tokens: i
 
     def variant(block: int) -> Run:
         inputs = (*range(numbers), *range(numbers + block * count, numbers + (block + 1) * count))
-        shape = Architecture(len(code_counts), (32,), 2, code_counts=code_counts, deep=inputs)
+        shape = Architecture(len(code_counts), INCOME_HIDDEN, 2, code_counts=code_counts, deep=inputs)
         return Run(Network.initial(shape), income.ONEHOT_TRAINING)
 
     runs = {name: variant(block) for block, name in enumerate(["one_hot", "ordinal", "capped_one_hot"])}
@@ -58,13 +59,12 @@ def sentiment_pooling_comparison(spark: SparkSession, data_dir: str) -> DataFram
     rows = reviews.pooled_tails(spark, data_dir, "sum", "max", "flat").withColumn("features", features)
     inputs = range((2 + length) * width)
     blocks = {"mean": inputs[:width], "max": inputs[width : 2 * width], "flatten": inputs[2 * width :]}
-    runs = {
-        name: Run(
-            Network.initial(Architecture(len(inputs), (6,), 2, activation="tanh", deep=tuple(block))), POOLING_TRAINING
-        )
-        for name, block in blocks.items()
-    }
-    return _ranked(_test_outputs(rows, reviews.KEY, runs))
+
+    def variant(block: range) -> Run:
+        shape = Architecture(len(inputs), (6,), 2, activation="tanh", deep=tuple(block))
+        return Run(Network.initial(shape), POOLING_TRAINING)
+
+    return _ranked(_test_outputs(rows, reviews.KEY, {name: variant(block) for name, block in blocks.items()}))
 
 
 def garment_network_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ KEY = "line_id"
 
 # An engine line is 1 (sound) or -1 (faulty) and 500 readings. A garment line is a class and 28 x 28 grey pixels.
 ENGINE_LINE = VectorLine("\t", 500, label_pattern="-?1")
-GARMENT_LINE = VectorLine(",", 784, "0{0,2}[0-9]", "[0-9]{1,2}|[01][0-9]{2}|2[0-4][0-9]|25[0-5]", "int")
+GARMENT_LINE = VectorLine(",", 784, "0{0,2}[0-9]", "[0-9]{1,2}|[01][0-9]{2}|2[0-4][0-9]|25[0-5]", "smallint")
 
 # The training file and the test file of each kind.
 FILES = {

@@ -136,9 +136,9 @@ class VectorLine:
         return F.substring_index(line, self.separator, 1).try_cast("int")
 
     def values(self, line: Column) -> Column:
-        """The other fields of a matching line, as doubles."""
+        """The other fields of a matching line, as ``value_type``."""
         fields = F.slice(F.split(line, re.escape(self.separator)), 2, self.width)
-        return fields.try_cast(f"array<{self.value_type}>").cast("array<double>")
+        return fields.try_cast(f"array<{self.value_type}>")
 
 
 def parse_labelled_vectors(lines: DataFrame, forms: Sequence[tuple[Column, VectorLine]], text: str) -> DataFrame:

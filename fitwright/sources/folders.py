@@ -5,8 +5,12 @@ and they hold the whole listing in one process. Here the listing is a table, bui
 and the files are then dealt evenly to other tasks to be read.
 """
 
+import os
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -35,18 +39,16 @@ def list_tree(spark: SparkSession, root: str, depth: int) -> DataFrame:
     """The relative ``file_path`` of every file that lies exactly ``depth`` folders below the root."""
     uri = storage.qualified(spark, root)
 
-    def children(kind: fs.FileType):
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = open_folder(uri)
-            for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
-                paths = [entry.path for entry in tree.get_file_info(fs.FileSelector(folder)) if entry.type == kind]
-                yield from pa.table({"file_path": pa.array(paths, pa.string())}).to_batches(NAMES_PER_BATCH)
-
-        return list_folders
+    def list_level(want_folders: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            children = (path for path, is_folder in _entries(uri, folder) if is_folder == want_folders)
+            while paths := list(islice(children, NAMES_PER_BATCH)):
+                yield pa.record_batch({"file_path": paths})
 
     level = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
-    for kind in [fs.FileType.Directory] * depth + [fs.FileType.File]:
-        level = level.mapInArrow(children(kind), "file_path string").repartition(shuffle_partitions(spark), "file_path")
+    for remaining in range(depth, -1, -1):
+        listed = level.mapInArrow(partial(list_level, remaining > 0), "file_path string")
+        level = listed.repartition(shuffle_partitions(spark), "file_path")
     return level
 
 
@@ -110,3 +112,16 @@ def read_image_folders(
     labelled = lookup_join(read_files(listing, root).withColumns(folders), classes, ["class_name"])
     size = F.length("content").cast("long").alias("size_bytes")
     return labelled.select("file_path", "split", "class_name", "label", size, "content"), classes
+
+
+def _entries(uri: str, folder: str) -> Iterator[tuple[str, bool]]:
+    """The path of each entry of a folder, and whether it is a folder itself.
+
+    A mounted folder is streamed, however many files it has. Arrow hands over a remote listing in one piece.
+    """
+    tree = open_folder(uri)
+    if isinstance(tree.base_fs, fs.LocalFileSystem):
+        with os.scandir(posixpath.join(tree.base_path, folder)) as entries:
+            yield from ((posixpath.join(folder, entry.name), entry.is_dir()) for entry in entries)
+    else:
+        yield from ((entry.path, not entry.is_file) for entry in tree.get_file_info(fs.FileSelector(folder)))

@@ -33,7 +33,7 @@ def spread(rows: DataFrame, by: str = "_metadata.row_index") -> DataFrame:
     by their place in their Parquet file, which no key can skew.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if 4 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, by) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)
     assert spread(wide) is wide
-    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == (cores if cores >= 4 else 1)
+    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == (cores if cores > 2 else 1)
 
 
 def test_a_job_replaces_its_own_table_but_nobody_elses_files(spark, tmp_path):
