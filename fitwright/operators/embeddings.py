@@ -14,6 +14,8 @@ from fitwright.functions.matrices import list_bounds, to_lists
 from fitwright.operators.corpus import join_tokens
 from fitwright.operators.joins import collect_if_small, lookup_join
 
+BYTES_PER_VALUE = 8
+
 Pooling = Literal["sum", "max", "flat"]
 
 
@@ -25,7 +27,8 @@ def check_width(vector: Column, width: int) -> Column:
 
 def lookup_embeddings(rows: DataFrame, key: str, vectors: DataFrame, width: int) -> DataFrame:
     """Add ``matched`` and the ``vector`` of each row's word or category; zeros where there is none."""
-    found = lookup_join(rows, vectors.select(key, check_width(F.col("vector"), width).alias("vector")), [key])
+    checked = vectors.select(key, check_width(F.col("vector"), width).alias("vector"))
+    found = lookup_join(rows, checked, [key], row_bytes=BYTES_PER_VALUE * width)
     vector = F.col("vector")
     return found.withColumns({"matched": vector.isNotNull(), "vector": F.coalesce(vector, _zeros(width))})
 
@@ -41,7 +44,7 @@ def pool_embeddings(
     """
     key, vector = vectors.columns
     checked = vectors.select(key, check_width(F.col(vector), width).cast("array<double>").alias(vector))
-    small = collect_if_small(checked)
+    small = collect_if_small(checked, BYTES_PER_VALUE * width)
     if small is None:
         return _pool_nested(join_tokens(documents, tokens, checked, "_vectors"), width, modes)
     matrix = small[vector].combine_chunks().flatten().to_numpy().reshape(-1, width)

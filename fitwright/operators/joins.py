@@ -17,19 +17,25 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 HOT_KEY_SHARE = 0.001
 
 
-def collect_if_small(table: DataFrame) -> pa.Table | None:
-    """The whole table if it is small enough to broadcast, else None. The fetch stops at the row limit."""
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+def collect_if_small(table: DataFrame, row_bytes: int = 1) -> pa.Table | None:
+    """The whole table if it is small enough to broadcast, else None.
+
+    The fetch stops at the row limit. For wide rows, ``row_bytes`` makes it stop at the byte limit too.
+    """
+    max_rows = int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+    limit = min(max_rows, MAX_BROADCAST_BYTES // row_bytes)
     head = table.limit(limit + 1).toArrow()
     return head if head.num_rows <= limit and head.nbytes <= MAX_BROADCAST_BYTES else None
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", row_bytes: int = 1
+) -> DataFrame:
     """Add the columns of ``lookup`` to ``rows``, with null keys matching each other.
 
     A small lookup is broadcast, so ``rows`` are not shuffled. A large one goes through :func:`salted_join`.
     """
-    small = collect_if_small(lookup)
+    small = collect_if_small(lookup, row_bytes)
     if small is None:
         return salted_join(rows, lookup, keys, how)
     return _join(rows, F.broadcast(rows.sparkSession.createDataFrame(small, lookup.schema)), keys, how)
