@@ -36,7 +36,7 @@ FIELDS = """
     weeks_worked_in_year survey_year income_level
 """.split()
 
-# The fields that are quantities. The other integer fields are category codes.
+# The integer fields that are quantities.
 MEASURES = [
     "age",
     "wage_per_hour",
@@ -47,6 +47,15 @@ MEASURES = [
     "weeks_worked_in_year",
 ]
 
+# The integer fields that are category codes.
+INTEGER_CODES = [
+    "detailed_industry_recode",
+    "detailed_occupation_recode",
+    "own_business_or_self_employed",
+    "veterans_benefits",
+    "survey_year",
+]
+
 # The income level of label 0, and the marital classes in label order.
 LOW_INCOME = " - 50000."
 MARITAL_CLASSES = ["divorced", "engaged", "married", "partnered", "separated", "single", "widowed"]

@@ -1,14 +1,7 @@
 """The census feature jobs in DuckDB's SQL."""
 
-from fitwright.plans.census import FIELDS, MEASURES
+from fitwright.plans.census import FIELDS, INTEGER_CODES, MEASURES
 
-INTEGER_CODES = [
-    "detailed_industry_recode",
-    "detailed_occupation_recode",
-    "own_business_or_self_employed",
-    "veterans_benefits",
-    "survey_year",
-]
 _ROLES = {
     "record_id": "key",
     **dict.fromkeys(["person_id", "snapshot_date", "source_file"], "excluded"),

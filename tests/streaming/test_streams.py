@@ -9,6 +9,7 @@ from fitwright.plans import evaluation, power, traffic
 from fitwright.streaming.monitor import read_model_counts, start_model_monitor
 from fitwright.streaming.payments import freeze_scaling, read_payment_scores, start_payment_scoring
 from fitwright.streaming.power import read_daily_totals, start_daily_totals
+from fitwright.streaming.queries import read_arrivals
 from fitwright.streaming.traffic import read_traffic_forecasts, start_traffic_forecasts
 from tests.support import rows_of
 
@@ -52,12 +53,15 @@ def test_each_payment_is_scored_once_with_the_frozen_scaling(spark, table, deliv
     assert rows_of(read_payment_scores(spark, job.output)) == expected
 
 
-def test_the_monitor_counts_each_prediction_once_on_its_own_day(spark, table, deliveries):
+@pytest.mark.parametrize("memory", [None, "1 day"])
+def test_the_monitor_counts_each_prediction_once_on_its_own_day(spark, table, deliveries, memory):
     def prediction(prediction_id: int, record_id: int, score: float, day: int, epoch_no: int = 0) -> tuple:
         return (prediction_id, "m", epoch_no, record_id, score, None, datetime(2024, 1, day, 23, 59))
 
     records = table([(1, " 50000+."), (2, " - 50000.")], "record_id long, income_level string")
-    job = deliveries(evaluation.LOG_SCHEMA, lambda rows, output: start_model_monitor(rows, records, output))
+    job = deliveries(
+        evaluation.LOG_SCHEMA, lambda rows, output: start_model_monitor(rows, records, output, memory=memory)
+    )
     job.deliver(prediction(1, 1, 1.0, day=9), prediction(2, 1, -1.0, day=9), prediction(3, 1, 1.0, day=9, epoch_no=1))
     job.deliver(prediction(1, 1, 1.0, day=9), prediction(4, 1, 0.5, day=9), prediction(5, 77, 0.25, day=1))
     job.crash_before_the_last_commit()
@@ -79,3 +83,19 @@ def test_late_counts_take_their_place_by_date(spark, deliveries):
         trend = sum(y[t] - y[t - 365] for t in range(max(365, n - 50), n)) / 50
         expected = [y[n - 1], np.mean(y[n - 30 : n]) if n >= 30 else None, trend + y[n - 365] if n >= 365 else None]
         assert last_date == date(2016, 1, 1) + timedelta(2 * n - 2) and actual == pytest.approx(expected)
+
+
+def test_a_running_query_picks_up_new_files(spark, table, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    table([(1, date(2016, 1, 1), 5)], traffic.SCHEMA).write.parquet(inbox)
+    query = start_traffic_forecasts(read_arrivals(spark, inbox, traffic.SCHEMA), output, interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(read_traffic_forecasts(spark, output), "naive") == [(5.0,)]
+        table([(1, date(2016, 1, 2), 8)], traffic.SCHEMA).write.parquet(inbox, mode="append")
+        # The first wait may end on a listing that began before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows_of(read_traffic_forecasts(spark, output), "naive") == [(8.0,)]
+    finally:
+        query.stop()
