@@ -1,0 +1,103 @@
+"""Searching a set of query vectors against all candidates, in tiles of bounded size.
+
+Candidates are dealt into shards and queries into blocks by a hash of their ids, so equal vectors are spread like
+any others. One task searches one shard for one block, and only its best ``k`` per query are shuffled on.
+"""
+
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fitwright.functions.columns import named
+from fitwright.functions.matrices import to_matrix
+from fitwright.storage import checkpoint
+
+TILE_BYTES = 32 * 2**20
+MIN_SHARDS = 4
+MAX_TASKS = 2**17
+
+
+class Vectors(NamedTuple):
+    """Equally long vectors as the rows of a matrix, in the order of their distinct ids."""
+
+    ids: np.ndarray
+    matrix: np.ndarray
+
+
+# From queries and candidates to the query ids, candidate ids and scores of the best pairs.
+Kernel = Callable[[Vectors, Vectors], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def is_finite_vector(vector: Column) -> Column:
+    """True for a vector that has components, all of them finite numbers; else false or null."""
+    return (F.size(vector) > 0) & F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
+
+
+def usable_vectors(rows: DataFrame, key: str, vector: str, condition: Callable[[Column], Column]) -> DataFrame:
+    """``id`` and ``vector`` of the rows that meet ``condition``. An id counts once, with its least such vector."""
+    pairs = rows.select(named(key).cast("long").alias("id"), named(vector).alias("vector"))
+    usable = pairs.where(F.col("id").isNotNull() & condition(F.col("vector")))
+    return checkpoint(usable.groupBy("id").agg(F.min("vector").alias("vector")))
+
+
+def search_in_tiles(
+    queries: DataFrame,
+    candidates: DataFrame,
+    kernel: Kernel,
+    k: int,
+    score_type: str,
+    tile_bytes: int = TILE_BYTES,
+    index_bytes: int = 0,
+) -> DataFrame:
+    """Each query's ``k`` best of what ``kernel`` finds in all shards: ``query_id``, ``rank``, ``vec_id``, ``score``.
+
+    ``tile_bytes`` bounds a shard, counting ``index_bytes`` more per candidate, and a block with its results.
+    The shards depend on the data alone, so an approximate kernel gives the same result on any cluster.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1.")
+    shards = max(MIN_SHARDS, _parts(candidates, tile_bytes, index_bytes))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(-(-cores // shards), _parts(queries, tile_bytes, 24 * k))
+    schema = StructType.fromDDL(f"query_id long, vec_id long, score {score_type}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def tiled(vectors: DataFrame, first: Column, count: int, step: int) -> GroupedData:
+        copies = vectors.withColumn("tile", F.explode(F.sequence(first, first + (count - 1) * step, F.lit(step))))
+        return copies.repartition(min(4 * shards * blocks, MAX_TASKS), "tile").groupBy("tile")
+
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        asked, offered = _by_length(block), _by_length(shard)
+        found = [kernel(asked[length], offered[length]) for length in asked.keys() & offered.keys()]
+        return pa.Table.from_batches([pa.record_batch(list(pairs), arrow_schema) for pairs in found], arrow_schema)
+
+    by_block = tiled(queries, F.pmod(F.xxhash64("id"), F.lit(blocks)) * shards, shards, 1)
+    by_shard = tiled(candidates, F.pmod(F.xxhash64("id"), F.lit(shards)), blocks, shards)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = by_block.cogroup(by_shard).applyInArrow(search, schema)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _parts(vectors: DataFrame, tile_bytes: int, more_bytes: int) -> int:
+    total = vectors.agg(F.sum(8 * F.size("vector").cast("long") + 8 + more_bytes)).first()[0]
+    return -(-(total or 0) // tile_bytes)
+
+
+def _by_length(rows: pa.Table) -> dict[int, Vectors]:
+    if not rows.num_rows:
+        return {}
+    rows = rows.sort_by("id")
+    lengths = pc.list_value_length(rows["vector"])
+    parts = {length: rows.filter(pc.equal(lengths, length)) for length in pc.unique(lengths).to_pylist()}
+    return {
+        length: Vectors(part["id"].to_numpy(), to_matrix(part["vector"].combine_chunks()))
+        for length, part in parts.items()
+    }
