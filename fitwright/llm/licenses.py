@@ -107,7 +107,7 @@ def canonical_lines(text: Column) -> Column:
     """A text's lines as lower-case words between single spaces, without copyright lines, list marks or punctuation."""
     lines = F.replace(F.lower(text), F.lit("&"), F.lit(" and "))
     words = F.regexp_replace(F.regexp_replace(lines, LINE_OPENING, ""), NOT_A_WORD, " ")
-    return F.replace(F.replace(words, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
+    return F.replace(F.replace(F.trim(words), F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
 
 
 def _digest(lines: Column) -> Column:
