@@ -81,6 +81,11 @@ class Layout:
     required: tuple[str, ...]
     steps: tuple[Say | Messages | Exchanges, ...]
 
+    @classmethod
+    def of_messages(cls, name: str, messages: Messages, *opening: Say) -> "Layout":
+        """A list of messages. Some must have a role and some a text, so that a list of other things does not fit."""
+        return cls(name, tuple(sorted(messages.paths)), (*opening, messages))
+
     @property
     def paths(self) -> set[str]:
         return set(self.required).union(*[step.paths for step in self.steps])
@@ -99,9 +104,9 @@ RESPONSE = Say("assistant", ("response",))
 SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 LAYOUTS = (
-    Layout("turns", ("turns",), (Messages("turns", "role", "text"),)),
-    Layout("messages", ("messages",), (SYSTEM, Messages("messages", "role", "content"))),
-    Layout("speakers", ("conversations",), (SYSTEM, Messages("conversations", "from", "value", SPEAKERS))),
+    Layout.of_messages("turns", Messages("turns", "role", "text"), SYSTEM),
+    Layout.of_messages("messages", Messages("messages", "role", "content"), SYSTEM),
+    Layout.of_messages("speakers", Messages("conversations", "from", "value", SPEAKERS), SYSTEM),
     Layout("response", ("prompt", "response"), (SYSTEM, Exchanges("history", (PROMPT, RESPONSE)), PROMPT, RESPONSE)),
     Layout("completion", ("prompt", "completion"), (SYSTEM, PROMPT, Say("assistant", ("completion",)))),
     Layout(
