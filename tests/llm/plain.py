@@ -65,7 +65,8 @@ def components(nodes, links) -> dict:
 
 
 def hamming_components(prints: dict[int, int], radius: int) -> dict[int, int]:
-    return components(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
+    return components(prints, links)
 
 
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:

@@ -48,7 +48,8 @@ def test_field_paths_step_into_objects_and_lists(table):
 
 def test_fingerprints_select_the_layout_of_each_record(table):
     texts = [json.dumps(record) for _, record, _ in RECORDS] + ["{broken", "", None]
-    found = canonical_turns(table([(text, "kept", "old") for text in texts], "record string, value string, Turns string"))
+    records = table([(text, "kept", "old") for text in texts], "record string, value string, Turns string")
+    found = canonical_turns(records)
     assert found.columns == ["record", "value", "fingerprint", "layout", "turns"]
     rows = found.collect()
     expected = [(layout, turns) for layout, _, turns in RECORDS] + [(None, None)] * 3
@@ -107,8 +108,8 @@ def test_hostile_turns_survive_a_round_trip(table, template):
     conversations = [[(random.choice(["user", "assistant", noise()]), noise()) for _ in range(5)] for _ in range(300)]
     conversations += [conversations[0], [("assistant", "\\" * 100_000 + "[" * 100_000)], [("assistant", "a")] * 2000]
     chats = format_chats(table([(turns,) for turns in conversations], TURNS), template)
-    formatted = F.col("formatted")
-    read_back = chats.select(formatted, template.parse(formatted), template.masked_texts(formatted, F.col("loss_spans")))
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    read_back = chats.select(formatted, template.parse(formatted), template.masked_texts(formatted, spans))
     for turns, (text, parsed, masked) in zip(conversations, read_back.collect(), strict=True):
         assert as_pairs(parsed) == turns and masked == [said for role, said in turns if role == "assistant"]
         assert text.count(template.begin) == 1 and text.count(template.markers["assistant"][0]) == len(masked)

@@ -11,7 +11,8 @@ TEXTS = "doc_id long, text string"
 
 
 def licenses_of(table, texts: list[str], catalogue=None) -> list[list[str]]:
-    return [found for _, found in rows_of(scan_licenses(table(enumerate(texts), TEXTS), catalogue), "doc_id", "licenses")]
+    scanned = scan_licenses(table(enumerate(texts), TEXTS), catalogue)
+    return [found for _, found in rows_of(scanned, "doc_id", "licenses")]
 
 
 def test_every_known_text_is_found_as_its_own_licence_alone(table):
@@ -31,7 +32,7 @@ def test_style_does_not_hide_a_licence(table, both_sizes):
 
 
 def test_a_changed_word_or_a_mere_mention_is_no_match(table):
-    changed = [MIT.replace("granted", "denied"), MIT + "Use it for good only.", "It was never released under the MIT License."]
+    changed = [MIT.replace("granted", "denied"), MIT + "Use it for good only.", "Never released under the MIT License."]
     assert licenses_of(table, changed) == [[]] * len(changed)
 
 

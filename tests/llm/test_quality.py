@@ -58,8 +58,8 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(odd_docs, model, both_size
 
 
 def test_junk_after_a_long_clean_opening_is_seen(table, model):
-    opening = prose(1, 3000)
-    docs = table([(1, opening, 0.0), (2, opening + prose(2, 30_000).replace(" ", " | "), 1.0)], "doc_id int, text string, score double")
+    opening, junk = prose(1, 3000), prose(2, 30_000).replace(" ", " | ")
+    docs = table([(1, opening, 0.0), (2, opening + junk, 1.0)], "doc_id int, text string, score double")
     assert rows_of(keep_quality(docs, model, 0.3), "doc_id", "score") == [(1, 0.0)]
 
 
