@@ -6,6 +6,7 @@ tasks of :mod:`fitwright.models.training` instead.
 
 import io
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 from typing import Literal
@@ -18,13 +19,13 @@ from fitwright import storage
 from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.functions.matrices import map_vectors
 
-# Every task holds a copy of the weights, so their number is bounded.
-MAX_WEIGHTS = 4_000_000
+# The weights are broadcast in single precision, and may take up to one gibibyte.
+MAX_WEIGHTS = 2**28
 VALUES_AT_ONCE = 200_000
 # Every row may bring indicators of its own, so the size of a batch of codes grows with its square.
 CODED_ROWS_AT_ONCE = 512
 
-# Some rows of a weight matrix.
+# Some rows of a weight matrix, or some places in the flat weights.
 Used = np.ndarray | slice
 
 
@@ -76,10 +77,9 @@ class Architecture:
             return rows[:, picks], slice(None)
         values, is_code, widths = rows[:, picks], np.array(self.code_counts)[picks] > 0, self.widths(places)
         slots = np.cumsum(widths) - widths + np.where(is_code, values, 0).astype(np.intp)
-        used = np.full(widths.sum(), not compact)
-        used[slots] = True
-        expanded = np.zeros((len(rows), used.sum()), rows.dtype)
-        np.put_along_axis(expanded, np.cumsum(used)[slots] - 1, np.where(is_code, 1, values), axis=1)
+        used, columns = np.unique(slots, return_inverse=True) if compact else (slice(None), slots)
+        expanded = np.zeros((len(rows), len(used) if compact else widths.sum()), rows.dtype)
+        np.put_along_axis(expanded, columns.reshape(slots.shape), np.where(is_code, 1, values), axis=1)
         return expanded, used
 
 
@@ -92,10 +92,16 @@ class Network:
 
     @classmethod
     def initial(cls, architecture: Architecture, seed: int = DEFAULT_SEED) -> "Network":
-        """Random weights scaled as by Glorot and Bengio (2010), and zero biases."""
-        random = np.random.default_rng(seed)
+        """Random weights scaled as by Glorot and Bengio (2010), and zero biases.
+
+        A row sets one indicator per input, so the scale of the first layer does not depend on the vocabularies.
+        """
+        random, widths = np.random.default_rng(seed), architecture.widths(architecture.deep)
+        fans = [sum(shape) for shape in architecture.shapes]
+        fans[0] -= widths.sum() - len(widths)
         layers = [
-            (random.normal(0, np.sqrt(2 / sum(shape)), shape), np.zeros(shape[1])) for shape in architecture.shapes
+            (random.normal(0, np.sqrt(2 / fan), shape), np.zeros(shape[1]))
+            for fan, shape in zip(fans, architecture.shapes)
         ]
         return cls.of_layers(architecture, layers)
 
@@ -151,32 +157,44 @@ class Network:
             return -np.log(np.maximum(outputs[np.arange(len(labels)), labels], 1e-15))
         return np.square(outputs - labels.reshape(outputs.shape)).mean(axis=1)
 
-    def gradient(self, rows: np.ndarray, labels: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
-        """The slope of the weighted sum of :meth:`losses`, laid out like ``weights``."""
+    def gradient(
+        self, rows: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, selection: float = 0.0
+    ) -> tuple[Used, np.ndarray]:
+        """The places in ``weights`` that these rows use, and the slope there of their weighted :meth:`losses`.
+
+        The first-layer rows of indicators that no row sets are left out, so a step costs the same for any vocabulary.
+        ``selection`` adds that much of a group lasso (Yuan and Lin, 2006), which switches off an input as a whole.
+        """
         (*signals, slope), used = self._trace(rows)
         if self.architecture.classifier:
             slope[np.arange(len(labels)), labels] -= 1
         else:
             slope = (slope - labels.reshape(slope.shape)) * (2 / slope.shape[1])
         slope *= row_weights[:, None]
-        result = Network(self.architecture, np.zeros_like(self.weights))
-        for depth, ((matrix, _), (of_matrix, of_bias)) in reversed(list(enumerate(zip(self.layers, result.layers)))):
-            of_matrix[slice(None) if depth else used] = signals[depth].T @ slope
-            of_bias[:] = slope.sum(axis=0)
+        parts = []
+        for depth, (matrix, _) in reversed(list(enumerate(self.layers))):
+            parts = [signals[depth].T @ slope, slope.sum(axis=0), *parts]
             if depth:
                 units = signals[depth][:, : self.architecture.hidden[depth - 1]]
                 passed = units > 0 if self.architecture.activation == "relu" else 1 - units**2
                 slope = slope @ matrix[: units.shape[1]].T * passed
-        return result.weights
-
-    def selection_gradient(self) -> np.ndarray:
-        """The slope of the summed norms of each input's first-layer weights, for the front of ``weights``.
-
-        This group lasso (Yuan and Lin, 2006) switches off an input as a whole, with all its indicators.
-        """
-        widths, (matrix, _) = self.architecture.widths(self.architecture.deep), self.layers[0]
-        norms = np.sqrt(np.add.reduceat(np.square(matrix).sum(axis=1), np.cumsum(widths) - widths))
-        return (matrix / np.repeat(norms + 1e-6, widths)[:, None]).ravel()
+        if selection:
+            parts[0] += selection * self._group_directions(used)
+        return self._places(used), np.concatenate([part.ravel() for part in parts])
+
+    def _group_directions(self, used: Used) -> np.ndarray:
+        """The used first-layer rows, scaled so that those of each input together have norm 1."""
+        matrix, ends = self.layers[0][0], np.cumsum(self.architecture.widths(self.architecture.deep))
+        inputs = np.searchsorted(ends, np.arange(len(matrix)) if isinstance(used, slice) else used, "right")
+        norms = np.sqrt(np.bincount(inputs, np.square(matrix[used]).sum(axis=1)))
+        return matrix[used] / (norms[inputs, None] + 1e-6).astype(matrix.dtype)
+
+    def _places(self, used: Used) -> Used:
+        """Where the used first-layer rows and all later weights lie in ``weights``."""
+        if isinstance(used, slice):
+            return used
+        rows, columns = self.architecture.shapes[0]
+        return np.append(used[:, None] * columns + np.arange(columns), np.arange(rows * columns, len(self.weights)))
 
     def apply(self, rows: np.ndarray, last: int = 1) -> np.ndarray:
         """The ``last`` results of :meth:`forward` side by side, computed on a few rows at a time."""
@@ -194,6 +212,10 @@ class Network:
         parts = {"embedding": F.slice("_both", 1, width), "output": F.slice("_both", width + 1, outputs)}
         return rows.withColumn("_both", both).withColumns(parts).drop("_both")
 
+    def embedder(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from examples to what feeds the output layer."""
+        return lambda rows: self.apply(rows, last=2)[:, : self.architecture.shapes[-1][0]]
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the architecture and the weights as ``network.npz``."""
         content = io.BytesIO()

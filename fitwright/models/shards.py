@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fitwright.functions.matrices import to_matrix
 from fitwright.storage import cached, checkpoint
 
+MIN_SHARDS_SETTING = "spark.fitwright.training.minShards"
 MIN_SHARDS = 4
 MAX_VALUES_PER_SHARD = 8_000_000
 # The most partial sums that one task, or the application itself, has to add up.
@@ -31,14 +32,15 @@ def pin(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Deal the rows to shards by their unique key and sort each shard. Also returns the number of shards.
 
     The layout depends on the training rows alone: not on files, on other rows or on the cluster. So a model
-    can be reproduced, and a lost shard is rebuilt as it was. The count grows with the root of the rows, which
-    keeps small jobs from drowning in tasks, until the memory bound per shard takes over. The rows are read
-    twice, so costly features should be checkpointed first.
+    can be reproduced, and a lost shard is rebuilt as it was. There are ``spark.fitwright.training.minShards``
+    shards, or as many more as keep each within ``MAX_VALUES_PER_SHARD``. The rows are read twice, so costly
+    features should be checkpointed first.
     """
     count, values = rows.agg(F.count("*"), F.sum(F.size("features"))).first()
     if count == 0:
         raise NoTrainingRowsError
-    shards = max(MIN_SHARDS, 2 ** (count.bit_length() // 2 - 5), math.ceil(values / MAX_VALUES_PER_SHARD))
+    least = int(rows.sparkSession.conf.get(MIN_SHARDS_SETTING, str(MIN_SHARDS)))
+    shards = max(least, math.ceil(values / MAX_VALUES_PER_SHARD))
     return rows.repartition(shards, key).sortWithinPartitions(key), shards
 
 
@@ -51,13 +53,11 @@ class Shards:
 
     def total(self, term: Callable[[dict[str, np.ndarray]], np.ndarray]) -> np.ndarray:
         """The sum over all shards of ``term``, which gets a shard's :func:`as_arrays` and its ``shard`` number."""
+        return tree_sum(self.packed, lambda batches: map(term, _unpacked(batches)), self.count)
 
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for batch in batches:
-                for content in batch["content"]:
-                    yield term(as_arrays(pa.ipc.open_stream(content.as_buffer()).read_next_batch()))
-
-        return tree_sum(self.packed, visit, self.count)
+    def rows(self, columns: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]], schema: str) -> DataFrame:
+        """A table of the ``columns`` that are computed from each shard."""
+        return self.packed.mapInArrow(lambda batches: map(pa.record_batch, map(columns, _unpacked(batches))), schema)
 
 
 @contextmanager
@@ -97,7 +97,8 @@ def tree_sum(
 ) -> np.ndarray:
     """The flat sum of the equally shaped arrays that ``terms`` yields for each partition.
 
-    Partial sums are added level by level and in a fixed order, at most ``FAN_IN`` of them in one place.
+    Partial sums are added level by level and in a fixed order, at most ``FAN_IN`` of them in one place. Their
+    zeros do not travel.
     """
     sums = _partition_sums(rows, terms)
     if partitions is None:
@@ -106,11 +107,11 @@ def tree_sum(
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         grouped = sums.repartitionById(partitions, F.col("part") % partitions).sortWithinPartitions("part")
-        sums = _partition_sums(grouped, _stored_sums)
+        sums = _partition_sums(grouped.drop("part"), _stored_sums)
     last = sorted(sums.collect())
     if not last:
         raise NoTrainingRowsError
-    return reduce(np.add, [np.frombuffer(row.total) for row in last])
+    return reduce(np.add, (_dense(*row[1:]) for row in last))
 
 
 def _partition_sums(rows: DataFrame, terms: Callable) -> DataFrame:
@@ -119,12 +120,24 @@ def _partition_sums(rows: DataFrame, terms: Callable) -> DataFrame:
         for term in terms(batches):
             total = term.astype(np.float64) if total is None else total + term
         if total is not None:
-            yield pa.record_batch({"total": [total.tobytes()]})
+            mask, values = np.packbits(total != 0).tobytes(), total[total != 0].tobytes()
+            yield pa.record_batch({"size": [total.size], "mask": [mask], "values": [values]})
 
-    return rows.mapInArrow(add_up, "total binary").select(F.spark_partition_id().alias("part"), "total")
+    sums = rows.mapInArrow(add_up, "size long, mask binary, values binary")
+    return sums.select(F.spark_partition_id().alias("part"), "*")
 
 
 def _stored_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (_dense(**total) for batch in batches for total in batch.to_pylist())
+
+
+def _dense(size: int, mask: bytes, values: bytes) -> np.ndarray:
+    total = np.zeros(size)
+    total[np.unpackbits(np.frombuffer(mask, np.uint8), count=size).view(bool)] = np.frombuffer(values)
+    return total
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
-        for total in batch["total"]:
-            yield np.frombuffer(total.as_buffer())
+        for content in batch["content"]:
+            yield as_arrays(pa.ipc.open_stream(content.as_buffer()).read_next_batch())

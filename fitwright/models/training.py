@@ -1,15 +1,18 @@
 """Data-parallel training of dense networks.
 
-In each epoch, every shard takes mini-batch Adam steps over its own rows from the same starting weights, and
-the results are averaged by row weight (Zinkevich et al., 2010; McMahan et al., 2017). An epoch is therefore
-one Spark job that moves only weights. The same job measures the weights that it was given, so validation
-needs no pass of its own, and it serves any number of networks at once, so neither does a search.
+Every shard takes mini-batch Adam steps over its own rows from the same starting weights, and the results are
+averaged by row weight (Zinkevich et al., 2010; McMahan et al., 2017). Each such stretch is one Spark job that moves
+only weights, and an epoch has as many as keep the shards from drifting apart. An epoch's first job also measures the
+weights that it was given, so losses need no pass of their own. A job serves any number of networks at once, so
+neither does a search.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import count
 from typing import Literal
 
 import numpy as np
@@ -18,30 +21,28 @@ from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.functions.draws import DEFAULT_SEED
-from fitwright.models.network import Network
+from fitwright.models.network import Architecture, Network
 from fitwright.models.shards import Shards, packed_shards, with_weight
+from fitwright.operators.metrics import binary_summary
+from fitwright.session import concurrently
 
 VALIDATION_FOLD = 1
-SCORE_BINS = 200
-# The batch size gives way so that a shard takes this many steps per epoch: enough to learn from few rows, and
-# few enough that large shards do not drift apart before they are averaged.
-MIN_STEPS, MAX_STEPS = 16, 64
-MIN_BATCH = 4
-# Averaging shortens the shards' steps, and momentum from epoch to epoch makes up for it (Hsu et al., 2019).
-EPOCH_MOMENTUM = 0.5
+# Averaging shortens the shards' steps, and momentum between averages makes up for it (Hsu et al., 2019).
+AVERAGE_MOMENTUM = 0.5
 ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-7
 
-# Where each sum stands among the measurements of a shard. The score histograms of both classes follow them.
-TRAIN_LOSS, TRAIN_WEIGHT, VALID_LOSS, VALID_WEIGHT, HISTOGRAMS = range(5)
+# Where each sum stands among the measurements of a shard.
+TRAIN_LOSS, TRAIN_WEIGHT, VALID_LOSS, VALID_WEIGHT, ROWS_LEFT, MEASUREMENTS = range(6)
 
 
 @dataclass(frozen=True)
 class Training:
     """How to train. With ``patience``, stop after that many epochs without a better ``monitor`` value.
 
-    ``monitor`` is the validation loss, or the area under the precision-recall curve of class 1. The learning
-    rate shrinks by the factor ``decay`` per epoch. ``weight_decay`` pulls all weights toward zero, and
-    ``selection`` pulls whole inputs to zero, which helps where few of many columns matter.
+    ``monitor`` is the validation loss, or the exact average precision of class 1. The learning rate shrinks by the
+    factor ``decay`` per epoch. ``weight_decay`` pulls the weights that a batch uses toward zero, and ``selection``
+    pulls whole inputs to zero, which helps where few of many columns matter. A step takes ``batch_size`` rows of one
+    shard, and the shards are averaged after every ``local_steps`` steps.
     """
 
     epochs: int = 10
@@ -50,6 +51,7 @@ class Training:
     weight_decay: float = 0.0
     selection: float = 0.0
     batch_size: int = 64
+    local_steps: int = 256
     patience: int | None = None
     monitor: Literal["valid_loss", "valid_pr_area"] = "valid_loss"
     seed: int = DEFAULT_SEED
@@ -64,14 +66,14 @@ class Run:
     """One network in training. It learns from all rows outside ``held_out`` and is validated on that fold.
 
     ``best`` is the network of the best epoch. Without validation rows, the training loss decides. With
-    ``first_epoch`` 0 the starting weights compete too.
+    ``first_epoch`` 0 the starting weights compete too. ``on_epoch`` is called whenever an epoch has been measured.
     """
 
     network: Network
     training: Training
     held_out: int = VALIDATION_FOLD
     first_epoch: int = 1
-    on_best: Callable[["Run"], None] | None = None
+    on_epoch: Callable[["Run"], None] | None = None
     history: list[dict] = field(default_factory=list)
     best: Network | None = None
     best_figures: dict | None = None
@@ -99,12 +101,12 @@ class Run:
         self.history.append({"epoch": epoch, **figures})
         if self._cost(figures) < (self._cost(self.best_figures) if self.best else math.inf):
             self.best, self.best_figures = self.network, self.history[-1]
-            if self.on_best:
-                self.on_best(self)
+        if self.on_epoch:
+            self.on_epoch(self)
 
     def advance(self, mean_change: np.ndarray) -> None:
         """Move the weights by the shards' mean change, and by a share of the last move."""
-        self.velocity = EPOCH_MOMENTUM * self.velocity + mean_change
+        self.velocity = AVERAGE_MOMENTUM * self.velocity + mean_change
         self.network = Network(self.network.architecture, self.network.weights + self.velocity)
 
     def _cost(self, figures: dict) -> float:
@@ -116,6 +118,36 @@ class Run:
         return figures["valid_loss"] if figures["valid_loss"] is not None else figures["train_loss"] or 0.0
 
 
+@dataclass(frozen=True)
+class Checkpoints:
+    """A folder with each network that was the best of its run so far. ``facts``, such as class names, go with each."""
+
+    spark: SparkSession
+    folder: str
+    facts: Mapping = field(default_factory=dict)
+
+    def keep_if_best(self, run: Run) -> None:
+        """Save a run's current network if it is its best. A stop at any moment leaves the earlier best readable."""
+        if run.best is run.network:
+            name = storage.unique_name(f"epoch-{run.best_epoch:04d}")
+            run.best.save(self.spark, storage.join(self.folder, name))
+            entry = {"network": name, "figures": run.best_figures, "facts": self.facts}
+            storage.publish_json(self.spark, self._entry(self._count()), entry)
+
+    def load_best(self, expected: Architecture | None = None) -> tuple[Network, dict]:
+        """The network that was saved last, with its epoch's figures. Other facts or layer sizes are refused."""
+        entry = storage.read_json(self.spark, self._entry(max(self._count() - 1, 0)))
+        if differing := [name for name, value in self.facts.items() if entry["facts"].get(name) != value]:
+            raise ValueError(f"The checkpoint in {self.folder} has other {', '.join(differing)}.")
+        return Network.load(self.spark, storage.join(self.folder, entry["network"]), expected), entry["figures"]
+
+    def _entry(self, number: int) -> str:
+        return storage.join(self.folder, f"best-{number:04d}.json")
+
+    def _count(self) -> int:
+        return next(number for number in count() if not storage.exists(self.spark, self._entry(number)))
+
+
 def resume(saved: Network, training: Training) -> Run:
     """A run that continues from saved weights, and whose ``best`` is never worse than they are."""
     return Run(saved, training, first_epoch=0)
@@ -128,20 +160,20 @@ def training_shards(rows: DataFrame, key: str) -> AbstractContextManager[Shards]
     return packed_shards(with_weight(rows).select(key, features, "label", "weight", fold), key)
 
 
-def fit_network(rows: DataFrame, key: str, start: Network, training: Training, checkpoints: str | None = None) -> Run:
+def fit_network(
+    rows: DataFrame,
+    key: str,
+    start: Network,
+    training: Training,
+    on_epoch: Callable[[Run], None] | None = None,
+    first_epoch: int = 1,
+) -> Run:
     """Train from ``start``, which may be fresh or loaded, on the rows whose ``split`` is ``train``.
 
-    Rows marked ``valid`` are only measured, and all others are ignored. With ``checkpoints``, each new best
-    network is saved in that folder for :func:`load_best`.
+    Rows marked ``valid`` are only measured, and all others are ignored.
     """
-    spark = rows.sparkSession
-
-    def save_best(run: Run) -> None:
-        run.best.save(spark, _epoch_folder(checkpoints, run.best_epoch))
-        storage.write_json(spark, storage.join(checkpoints, "best.json"), run.best_figures)
-
     fold = F.when(F.col("split") == "valid", VALIDATION_FOLD).otherwise(0)
-    run = Run(start, training, on_best=save_best if checkpoints else None)
+    run = Run(start, training, first_epoch=first_epoch, on_epoch=on_epoch)
     with training_shards(rows.where(F.col("split").isin("train", "valid")).withColumn("fold", fold), key) as shards:
         train(shards, [run])
     if run.best is None:
@@ -149,24 +181,26 @@ def fit_network(rows: DataFrame, key: str, start: Network, training: Training, c
     return run
 
 
-def load_best(spark: SparkSession, checkpoints: str) -> tuple[Network, dict]:
-    """The best network that :func:`fit_network` saved in a folder, with the figures of its epoch."""
-    figures = storage.read_json(spark, storage.join(checkpoints, "best.json"))
-    return Network.load(spark, _epoch_folder(checkpoints, figures["epoch"])), figures
-
-
 def train(shards: Shards, runs: Sequence[Run]) -> None:
-    """Advance all runs together, one pass over the shards per epoch, until each has finished."""
+    """Advance all runs together, epoch by epoch, until each has finished."""
     epoch = 0
     while active := [run for run in runs if not run.finished]:
-        for run, (sums, change) in zip(active, _one_pass(shards, active, epoch)):
-            run.record(epoch, _figures(sums))
-            if not run.finished:
+        measures = [partial(_average_precision, shards, run) for run in active]
+        opening = partial(_one_stretch, shards, active, epoch, 0)
+        results, *areas = concurrently(shards.packed.sparkSession, opening, *measures)
+        for run, (sums, _), area in zip(active, results, areas):
+            run.record(epoch, _mean_losses(sums) | {"valid_pr_area": area})
+        for stretch in count(1):
+            learning = [(run, *result) for run, result in zip(active, results) if not run.finished]
+            for run, sums, change in learning:
                 run.advance(change / (sums[TRAIN_WEIGHT] or 1.0))
+            if not (active := [run for run, sums, _ in learning if sums[ROWS_LEFT]]):
+                break
+            results = _one_stretch(shards, active, epoch, stretch)
         epoch += 1
 
 
-def _one_pass(shards: Shards, runs: Sequence[Run], epoch: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _one_stretch(shards: Shards, runs: Sequence[Run], epoch: int, stretch: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per run, the summed measurements of its current weights and the weighted sum of the shards' changes."""
     settings = [(run.network.architecture, run.training, run.held_out) for run in runs]
     weights = shards.packed.sparkSession.sparkContext.broadcast(
@@ -178,70 +212,78 @@ def _one_pass(shards: Shards, runs: Sequence[Run], epoch: int) -> list[tuple[np.
         with np.errstate(all="ignore"):
             for (architecture, training, held_out), start in zip(settings, weights.value):
                 network, learning = Network(architecture, start.copy()), arrays["fold"] != held_out
-                sums = _measure(network, arrays, learning)
+                sums = _measure(network, arrays, learning, with_losses=stretch == 0)
                 if epoch < training.epochs:
-                    _descend(network, arrays, learning, training, epoch)
+                    batches, sums[ROWS_LEFT] = stretch_batches(arrays, learning, training, epoch, stretch)
+                    _descend(network, arrays, batches, training, epoch)
                 results += [sums, (network.weights - start) * sums[TRAIN_WEIGHT]]
         return np.concatenate(results)
 
     try:
-        sizes = [size for run in runs for size in (HISTOGRAMS + 2 * SCORE_BINS, len(run.network.weights))]
+        sizes = [size for run in runs for size in (MEASUREMENTS, len(run.network.weights))]
         parts = np.split(shards.total(visit), np.cumsum(sizes)[:-1])
     finally:
         weights.destroy()
     return list(zip(parts[::2], parts[1::2]))
 
 
+def stretch_batches(
+    arrays: dict[str, np.ndarray], learning: np.ndarray, training: Training, epoch: int, stretch: int
+) -> tuple[list[np.ndarray], int]:
+    """The batches of one stretch of a shard's shuffled epoch, and how many rows are left after them."""
+    random = np.random.default_rng([training.seed, epoch, arrays["shard"][0]])
+    size, length = training.batch_size, training.batch_size * training.local_steps
+    ahead = random.permutation(np.flatnonzero(learning & (arrays["weight"] > 0)))[stretch * length :]
+    return [ahead[at : at + size] for at in range(0, min(length, len(ahead)), size)], len(ahead[length:])
+
+
 def _descend(
-    network: Network, arrays: dict[str, np.ndarray], learning: np.ndarray, training: Training, epoch: int
+    network: Network, arrays: dict[str, np.ndarray], batches: list[np.ndarray], training: Training, epoch: int
 ) -> None:
-    """One shuffled pass of Adam (Kingma and Ba, 2015) over a shard, changing the network in place."""
-    random = np.random.default_rng([training.seed, epoch, arrays["shard"][0]])
-    order = random.permutation(np.flatnonzero(learning & (arrays["weight"] > 0)))
-    if len(order) == 0:
+    """Adam steps (Kingma and Ba, 2015) that change, in place, only the weights that each batch uses."""
+    if not batches:
         return
-    wanted = max(len(order) // MAX_STEPS, min(training.batch_size, len(order) // MIN_STEPS))
-    size = max(MIN_BATCH, min(wanted, network.architecture.rows_at_once))
-    shares = (arrays["weight"] / (arrays["weight"][order].mean() * size)).astype(np.float32)
+    mean_weight = arrays["weight"][np.concatenate(batches)].mean()
     rate, weights = training.rate_at(epoch), network.weights
-    momentum, spread = np.zeros_like(weights), np.zeros_like(weights)
-    for step, batch in enumerate(np.array_split(order, math.ceil(len(order) / size)), start=1):
-        slope = network.gradient(arrays["features"][batch], arrays["label"][batch], shares[batch])
-        slope += training.weight_decay * weights
-        if training.selection:
-            pull = network.selection_gradient()
-            slope[: len(pull)] += training.selection * pull
-        momentum += (1 - ADAM_BETA_1) * (slope - momentum)
-        spread += (1 - ADAM_BETA_2) * (slope * slope - spread)
+    momenta, spreads = np.zeros((2, len(weights)), weights.dtype)
+    for step, batch in enumerate(batches, start=1):
+        shares = (arrays["weight"][batch] / (mean_weight * training.batch_size)).astype(np.float32)
+        used, slope = network.gradient(arrays["features"][batch], arrays["label"][batch], shares, training.selection)
+        slope += training.weight_decay * weights[used]
+        momentum = momenta[used] = ADAM_BETA_1 * momenta[used] + (1 - ADAM_BETA_1) * slope
+        spread = spreads[used] = ADAM_BETA_2 * spreads[used] + (1 - ADAM_BETA_2) * slope * slope
         unbiased_rate = rate * math.sqrt(1 - ADAM_BETA_2**step) / (1 - ADAM_BETA_1**step)
-        weights -= unbiased_rate * momentum / (np.sqrt(spread) + ADAM_EPSILON)
+        weights[used] -= unbiased_rate * momentum / (np.sqrt(spread) + ADAM_EPSILON)
 
 
-def _measure(network: Network, arrays: dict[str, np.ndarray], learning: np.ndarray) -> np.ndarray:
-    """Summed loss and weight of the training and the validation rows, then the latter's score histograms."""
-    labels, weight = arrays["label"], arrays["weight"]
-    outputs = network.apply(arrays["features"])
-    losses = network.losses(outputs, labels) * weight
-    sums = [total[part].sum() for part in (learning, ~learning) for total in (losses, weight)]
-    histograms = np.zeros((2, SCORE_BINS))
-    if network.architecture.classifier and network.architecture.outputs == 2:
-        for label in (0, 1):
-            histograms[label], _ = np.histogram(outputs[~learning & (labels == label), 1], SCORE_BINS, (0, 1))
-    return np.concatenate([sums, histograms.ravel()])
+def _measure(network: Network, arrays: dict[str, np.ndarray], learning: np.ndarray, with_losses: bool) -> np.ndarray:
+    """The summed loss and weight of the training and the validation rows."""
+    weight = arrays["weight"]
+    losses = weight * (network.losses(network.apply(arrays["features"]), arrays["label"]) if with_losses else 0)
+    return np.array([*(total[part].sum() for part in (learning, ~learning) for total in (losses, weight)), 0])
 
 
-def _figures(sums: np.ndarray) -> dict:
+def _mean_losses(sums: np.ndarray) -> dict:
     def mean(total: float, weight: float) -> float | None:
         return float(total / weight) if weight else None
 
-    negatives, positives = sums[HISTOGRAMS:].reshape(2, SCORE_BINS)[:, ::-1]
-    precision = positives.cumsum() / np.maximum((positives + negatives).cumsum(), 1)
     return {
         "train_loss": mean(sums[TRAIN_LOSS], sums[TRAIN_WEIGHT]),
         "valid_loss": mean(sums[VALID_LOSS], sums[VALID_WEIGHT]),
-        "valid_pr_area": mean(positives @ precision, positives.sum()),
     }
 
 
-def _epoch_folder(checkpoints: str, epoch: int) -> str:
-    return storage.join(checkpoints, f"epoch-{epoch:04d}")
+def _average_precision(shards: Shards, run: Run) -> float | None:
+    """The exact precision-recall area of the run's current weights on its validation rows, if it monitors that."""
+    if run.training.monitor != "valid_pr_area":
+        return None
+    network, held_out = run.network, run.held_out
+
+    def scores(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        valid = arrays["fold"] == held_out
+        outputs = network.apply(arrays["features"][valid]) if valid.any() else np.empty((0, 2))
+        return {"score": outputs[:, 1].astype(np.float64), "label": arrays["label"][valid].astype(np.int32)}
+
+    summary = binary_summary(shards.rows(scores, "score double, label int"))
+    # Equal rankings must give equal areas, in whatever order their terms were added.
+    return summary.select(F.round("average_precision", 12)).first()[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.functions.arrays import assemble
-from fitwright.functions.columns import constant, quoted
+from fitwright.functions.columns import constant, named, quoted
 from fitwright.operators.categories import CategoryIndex, category_vocab, frequency_index
 from fitwright.operators.prepare import MISSING_TEXT, match_names
 from fitwright.operators.roles import FeatureSpec
@@ -33,13 +33,17 @@ class TabularEncoder:
 
     The vector has one entry per feature, in the order of the spec. A categorical entry is the value's code;
     unseen values share the code after the last. Trees use the codes as they are, and networks expand them
-    to indicators inside their tasks, so the wide form is never shuffled or stored.
+    to indicators inside their tasks, so the wide form is never shuffled or stored. Each of the numeric columns
+    in ``logarithms`` has a second feature, ``log_<name>``, on a scale that tames a long tail. A missing number
+    counts as 0 or, without ``zero_fill``, as the center of the scaler.
     """
 
     spec: FeatureSpec
     categories: CategoryIndex | None = None
     scaler: Scaler | None = None
     missing: Missing = "null"
+    logarithms: Sequence[str] = ()
+    zero_fill: bool = True
 
     @classmethod
     def fit(
@@ -49,13 +53,15 @@ class TabularEncoder:
         standardize: bool = False,
         missing: Missing = "null",
         max_values: int | None = None,
+        logarithms: Sequence[str] = (),
     ) -> "TabularEncoder":
         """Learn all vocabularies in one pass over ``train``, and all means and deviations in another.
 
         Codes follow the sorted values. With ``max_values`` they follow frequency, and rarer values are unseen.
         """
         index = category_vocab if max_values is None else partial(frequency_index, max_values=max_values)
-        blank = cls(spec.only(spec.features), missing=missing)
+        spec = FeatureSpec({**spec.only(spec.features).roles, **{f"log_{name}": "numeric" for name in logarithms}})
+        blank = cls(spec, missing=missing, logarithms=tuple(logarithms))
         filled = blank._impute(train)
         categories, scaler = concurrently(
             train.sparkSession,
@@ -64,6 +70,12 @@ class TabularEncoder:
         )
         return replace(blank, categories=categories, scaler=scaler)
 
+    @property
+    def sources(self) -> list[str]:
+        """The columns that the features are made from."""
+        derived = {f"log_{name}": name for name in self.logarithms}
+        return list(dict.fromkeys(derived.get(name, name) for name in self.spec.features))
+
     @property
     def code_counts(self) -> tuple[int, ...]:
         """Per feature, how many codes it can have, the one for unseen values included; 0 if it is numeric."""
@@ -89,7 +101,8 @@ class TabularEncoder:
         spec = self.spec.only(features)
         categories = self.categories.only(spec.categorical) if spec.categorical else None
         scaler = self.scaler.only(spec.numeric) if self.scaler and spec.numeric else None
-        return TabularEncoder(spec, categories, scaler, self.missing)
+        logarithms = tuple(name for name in self.logarithms if f"log_{name}" in features)
+        return TabularEncoder(spec, categories, scaler, self.missing, logarithms, self.zero_fill)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the vocabularies under a new name, then the settings that point to them."""
@@ -101,6 +114,8 @@ class TabularEncoder:
             "vocabularies": vocabularies,
             "scaler": self.scaler and asdict(self.scaler),
             "missing": self.missing,
+            "logarithms": self.logarithms,
+            "zero_fill": self.zero_fill,
         }
         storage.write_json(spark, storage.join(folder, "encoder.json"), settings)
 
@@ -110,10 +125,13 @@ class TabularEncoder:
         settings = storage.read_json(spark, storage.join(folder, "encoder.json"))
         spec, vocabularies = FeatureSpec(settings["roles"]), storage.join(folder, settings["vocabularies"])
         categories = CategoryIndex.load(spark, vocabularies, spec.categorical) if spec.categorical else None
-        return cls(spec, categories, settings["scaler"] and Scaler(**settings["scaler"]), settings["missing"])
+        scaler = settings["scaler"] and Scaler(**settings["scaler"])
+        options = settings["missing"], tuple(settings.get("logarithms", ())), settings.get("zero_fill", True)
+        return cls(spec, categories, scaler, *options)
 
     def _impute(self, rows: DataFrame) -> DataFrame:
-        rules = dict.fromkeys(self.spec.numeric, NUMBER_RULE)
+        rules = dict.fromkeys(self.spec.numeric if self.zero_fill else (), NUMBER_RULE)
         rules |= dict.fromkeys(self.spec.categorical, TEXT_RULES[self.missing])
         filled = {name: F.expr(rule.format(column=quoted(name))) for name, rule in rules.items()}
-        return match_names(rows, self.spec.features).withColumns(filled)
+        derived = {f"log_{name}": F.asinh(named(name)) for name in self.logarithms}
+        return match_names(rows, self.sources).withColumns(derived).withColumns(filled)

@@ -1,7 +1,7 @@
 """Fault detection from engine sensor signals.
 
-A recording starts anywhere in the engine's cycle, so a reading's position says little. Both models therefore
-look at the signal through its amplitude spectrum.
+The trees take the readings as they are. A recording starts anywhere in the engine's cycle, which a dense network
+cannot allow for, so the network looks at the signal through its amplitude spectrum.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.signals import log_spectrum
 from fitwright.models.network import Architecture, Network
-from fitwright.models.training import Training, fit_network, load_best
+from fitwright.models.training import Checkpoints, Training, fit_network
 from fitwright.models.trees import Boosting, fit_boosted_classifier
 from fitwright.operators.prepare import binary_label
 from fitwright.plans.example_lines import ENGINE_LINE, KEY, read_examples, with_validation
@@ -29,7 +29,7 @@ def engine_fault_boosted_classifier(
 ) -> DataFrame:
     """Train boosted trees to detect faults on the training file, and score the test file."""
     output = JobOutput(spark, "engine_fault_boosted_classifier", output_dir)
-    signals = _spectra(read_examples(spark, data_dir, ENGINE_LINE, output))
+    signals = _signals(spark, data_dir, output)
     model = fit_boosted_classifier(in_split(signals, "train"), KEY, boosting=boosting)
     predictions = output.write(
         "predictions", binary_predictions(model.predict(in_split(signals, "test")), KEY, "label")
@@ -43,10 +43,12 @@ def engine_fault_best_checkpoint(
 ) -> DataFrame:
     """Train a network, save it at each new lowest validation loss, and score with the reloaded best one."""
     output = JobOutput(spark, "engine_fault_best_checkpoint", output_dir)
-    signals = _spectra(with_validation(read_examples(spark, data_dir, ENGINE_LINE, output), 0.8, "train", "valid"))
+    readings = with_validation(_signals(spark, data_dir, output), 0.8, "train", "valid")
+    signals = checkpoint(readings.withColumn("features", log_spectrum(F.col("features"))))
+    checkpoints = Checkpoints(spark, output.path("checkpoints"))
     start = Network.initial(Architecture(FREQUENCIES, (64,), 2))
-    run = fit_network(signals, KEY, start, training, checkpoints=output.path("checkpoints"))
-    best, figures = load_best(spark, output.path("checkpoints"))
+    run = fit_network(signals, KEY, start, training, checkpoints.keep_if_best)
+    best, figures = checkpoints.load_best()
     scored = binary_predictions(best.predict(in_split(signals, "valid", "test")), KEY, "split", "label")
     of_checkpoint = {"best_epoch": F.lit(figures["epoch"]), "best_loss": F.lit(figures["valid_loss"]).cast("double")}
     predictions = output.write("predictions", scored.drop("predicted").withColumns(of_checkpoint))
@@ -54,9 +56,8 @@ def engine_fault_best_checkpoint(
     return predictions
 
 
-def _spectra(signals: DataFrame) -> DataFrame:
-    label = binary_label(F.col("label"), SOUND)
-    return checkpoint(signals.withColumns({"label": label, "features": log_spectrum(F.col("features"))}))
+def _signals(spark: SparkSession, data_dir: str, output: JobOutput) -> DataFrame:
+    return read_examples(spark, data_dir, ENGINE_LINE, output).withColumn("label", binary_label(F.col("label"), SOUND))
 
 
 JOBS = [engine_fault_boosted_classifier, engine_fault_best_checkpoint]

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """The relative paths of the files in a small folder tree, sorted; none if the folder is absent."""
     system, location = _locate(spark, folder)
@@ -128,5 +135,11 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _path_class(spark)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@lru_cache(maxsize=1)
+def _path_class(spark: SparkSession) -> Any:
+    """Looking a class up in the JVM takes longer than most file operations."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

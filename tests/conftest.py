@@ -24,8 +24,10 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    if session := SparkSession.getActiveSession():
+        return session
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Thousands of tiny queries gain nothing from the JVM's optimizing compiler.
@@ -33,19 +35,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
-    session = build_session("fitwright-tests", "local[*]", settings)
+    session = build_session("fitwright-tests", "local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture
@@ -57,22 +59,28 @@ def table(spark: SparkSession):
 @pytest.fixture(params=["small", "as_if_large"])
 def both_sizes(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Run a test once as it is and once on the paths for large tables."""
-    with _settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
+    with settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
         yield request.param
 
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    with _settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    for name, value in settings.items():
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
+        for name in values:
             spark.conf.unset(name)
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

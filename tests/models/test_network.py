@@ -24,14 +24,22 @@ def test_the_gradient_equals_finite_differences(architecture, random):
         return moved.losses(moved.forward(rows)[-1], labels) @ row_weights
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.weights))]
-    np.testing.assert_allclose(network.gradient(rows, labels, row_weights), slopes, atol=1e-5)
+    (used, slope), gradient = network.gradient(rows, labels, row_weights), np.zeros(len(slopes))
+    gradient[used] = slope
+    np.testing.assert_allclose(gradient, slopes, atol=1e-5)
+
+
+def test_a_step_touches_only_the_indicators_of_its_rows():
+    network = Network.initial(Architecture(2, (4,), 2, code_counts=(200_000, 0)))
+    used, slope = network.gradient(np.array([[7.0, 1.0], [199_999.0, 2.0]]), np.array([0, 1]), np.ones(2), 0.01)
+    assert len(used) == len(slope) == 3 * 4 + 4 + 5 * 2 and set(used[:12] // 4) == {7, 199_999, 200_000}
 
 
 def test_codes_become_indicators():
     architecture, rows = Architecture(3, (), 1, code_counts=(2, 0, 3)), np.array([[1.0, -7.5, 0.0]])
     assert architecture.expand(rows, ())[0].tolist() == [[0, 1, -7.5, 1, 0, 0]]
     compact, used = architecture.expand(rows, (), compact=True)
-    assert compact.tolist() == [[1, -7.5, 1]] and np.flatnonzero(used).tolist() == [1, 2, 3]
+    assert compact.tolist() == [[1, -7.5, 1]] and used.tolist() == [1, 2, 3]
 
 
 def test_leaving_out_unused_indicators_changes_no_output(random):

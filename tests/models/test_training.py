@@ -1,15 +1,17 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from fitwright import storage
 from fitwright.models import search
 from fitwright.models.network import Architecture, Network
-from fitwright.models.training import Run, Training, fit_network, load_best, resume
+from fitwright.models.training import Checkpoints, Run, Training, fit_network, resume, stretch_batches
 from tests.support import outputs_of
 
 START = Network.initial(Architecture(2, (16,), 2))
-QUICK = Training(epochs=4, learning_rate=0.03)
+QUICK = Training(epochs=4, learning_rate=0.03, batch_size=6)
 
 
 @pytest.fixture
@@ -22,15 +24,53 @@ def quadrants(random) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def test_the_best_checkpoint_is_the_network_that_was_measured(spark, examples, quadrants, random, tmp_path):
     features, labels, splits = quadrants
     rows = examples(features, labels, split=splits)
-    run = fit_network(rows, "id", START, QUICK, checkpoints=str(tmp_path))
-    best, figures = load_best(spark, str(tmp_path))
+    run = fit_network(rows, "id", START, QUICK, Checkpoints(spark, str(tmp_path)).keep_if_best)
+    best, figures = Checkpoints(spark, str(tmp_path)).load_best()
     outputs = outputs_of(best, rows)
     fresh = random.normal(size=(20_000, 2))
     assert (best.forward(fresh)[-1].argmax(axis=1) == (fresh.prod(axis=1) > 0)).mean() > 0.9
     assert figures["valid_loss"] == pytest.approx(best.losses(outputs, labels)[splits == "valid"].mean(), abs=1e-5)
     losses = [epoch["valid_loss"] for epoch in run.history]
     lows = [f"epoch-{at + 1:04d}" for at, loss in enumerate(losses) if loss < min(losses[:at], default=math.inf)]
-    assert sorted(path.name for path in tmp_path.glob("epoch-*")) == lows
+    assert sorted(path.name.rpartition("-")[0] for path in tmp_path.glob("epoch-*")) == lows
+
+
+def test_a_stop_while_saving_leaves_the_earlier_best_and_other_facts_are_refused(spark, tmp_path, monkeypatch):
+    checkpoints = Checkpoints(spark, str(tmp_path), {"classes": ["a", "b"]})
+    run = replay(Run(START, QUICK, on_epoch=checkpoints.keep_if_best), "valid_loss", [9, 5])
+    write_bytes = storage.write_bytes
+
+    def stop_halfway(spark, path: str, content: bytes) -> None:
+        write_bytes(spark, path, content if path.endswith(".npz") else content[:5])
+        if not path.endswith(".npz"):
+            raise InterruptedError
+
+    monkeypatch.setattr(storage, "write_bytes", stop_halfway)
+    with pytest.raises(InterruptedError):
+        run.record(2, {"train_loss": 1.0, "valid_loss": 1.0})
+    assert checkpoints.load_best()[1]["valid_loss"] == 5
+    with pytest.raises(ValueError, match="other classes"):
+        replace(checkpoints, facts={"classes": ["a", "c"]}).load_best()
+    with pytest.raises(ValueError, match="layer sizes"):
+        checkpoints.load_best(Architecture(2, (8,), 2))
+
+
+@pytest.mark.parametrize("size", [40, 100_000])
+def test_a_shard_of_any_size_uses_each_row_once_in_batches_of_the_requested_size(size):
+    arrays, training = {"shard": np.zeros(size, int), "weight": np.ones(size)}, Training(batch_size=32)
+    stretches = [stretch_batches(arrays, np.ones(size, bool), training, 0, at) for at in range(-(-size // 8192))]
+    batches = [batch for own, _ in stretches for batch in own]
+    assert {len(batch) for batch in batches[:-1]} == {32} and sorted(np.concatenate(batches)) == list(range(size))
+    assert [left > 0 for _, left in stretches] == [True] * (len(stretches) - 1) + [False]
+
+
+def test_long_epochs_are_averaged_several_times(examples, quadrants, monkeypatch):
+    features, labels, splits = quadrants
+    changes, advance = [], Run.advance
+    monkeypatch.setattr(Run, "advance", lambda run, change: (changes.append(change), advance(run, change)))
+    training = replace(QUICK, epochs=2, batch_size=8, local_steps=5)
+    run = fit_network(examples(features, labels, split=splits), "id", START, training)
+    assert len(run.history) == 2 and len(changes) == 2 * 3 and all(change.any() for change in changes)
 
 
 def test_weightless_labels_test_rows_and_the_layout_have_no_effect(examples, quadrants):
