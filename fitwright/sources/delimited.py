@@ -1,8 +1,9 @@
 """Delimited text: CSV files, timestamped exports, and lines that hold a label and a vector."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from fitwright.operators.roles import FeatureSpec
 # RFC 4180 quoting, with no trimming. Readers and writers take the same options.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A file with quoted line breaks is read as one split, so written files are kept small enough for one task.
+MAX_ROWS_PER_FILE = 250_000
+
 # Day and month have one or two digits; the time of day is always HH:mm:ss.
 DATE_FORMAT = "d/M/yyyy"
 DATE_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
@@ -31,13 +35,18 @@ def read_delimited(
     keep: Sequence[str | int | slice] = (slice(None),),
     trim_leading: bool = False,
     multiline: bool = False,
+    text: Collection[str] = (),
 ) -> DataFrame:
     """Read CSV files with inferred types. Empty text and non-finite numbers are null.
 
     ``names`` replaces the header by position and must name every field. ``keep`` then picks columns by name,
-    position or slice. Set ``multiline`` only if quoted fields hold line breaks, as it makes a file one split.
+    position or slice. The columns named in ``text`` stay text even if they hold only digits, such as ``007``.
+    Set ``multiline`` only if quoted fields hold line breaks, as it makes a file one split.
     """
-    rows = spark.read.csv(path, sep=sep, header=header, inferSchema=True, multiLine=multiline, **CSV_DIALECT)
+    read = partial(spark.read.csv, path, sep=sep, header=header, multiLine=multiline, **CSV_DIALECT)
+    inferred = read(inferSchema=True).schema
+    as_text = {field.name for field, name in zip(inferred, names or inferred.names) if name in text}
+    rows = read(StructType([StructField(it.name, StringType()) if it.name in as_text else it for it in inferred]))
     rows = select_features(rows if names is None else rename_by_position(rows, names), *keep)
     tidied = {}
     for field in rows.schema:
@@ -72,7 +81,7 @@ def write_delimited(
 ) -> None:
     """Write CSV files that keep all spaces. Null and non-finite values become empty fields."""
     doubles = {field.name: finite(named(field.name)) for field in rows.schema if isinstance(field.dataType, DoubleType)}
-    writer = rows.withColumns(doubles).write.partitionBy(*partition_by)
+    writer = rows.withColumns(doubles).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by)
     writer.csv(path, mode=mode, sep=sep, header=header, **CSV_DIALECT)
 
 

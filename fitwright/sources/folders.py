@@ -3,6 +3,10 @@
 Spark's own file sources do not fit such trees: they skip empty files and names that start with ``_`` or ``.``,
 and they hold the whole listing in one process. Here the listing is a table, built level by level in tasks,
 and the files are then dealt evenly to other tasks to be read.
+
+A folder can only be listed from end to end, by one task. For folders too large for that, pass a ``manifest``: a
+table of relative ``file_path`` values, such as a storage inventory. Then nothing is listed, and any number of tasks
+share a folder.
 """
 
 import os
@@ -90,10 +94,15 @@ def class_index(rows: DataFrame) -> DataFrame:
 
 
 def read_text_folders(
-    spark: SparkSession, root: str, splits: Sequence[str], classes: Sequence[str], suffix: str = ".txt"
+    spark: SparkSession,
+    root: str,
+    splits: Sequence[str],
+    classes: Sequence[str],
+    suffix: str = ".txt",
+    manifest: DataFrame | None = None,
 ) -> DataFrame:
     """``file_path``, ``split``, ``label`` (the place of the class folder in ``classes``) and the UTF-8 ``body``."""
-    files = read_files(list_tree(spark, root, 2).where(is_class_path(splits, suffix, classes)), root)
+    files = read_files(_class_files(spark, root, manifest).where(is_class_path(splits, suffix, classes)), root)
     return files.select(
         "file_path",
         path_part(1).alias("split"),
@@ -103,10 +112,10 @@ def read_text_folders(
 
 
 def read_image_folders(
-    spark: SparkSession, root: str, splits: Sequence[str], suffix: str
+    spark: SparkSession, root: str, splits: Sequence[str], suffix: str, manifest: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The undecoded images with their labels, and the :func:`class_index`, which needs only the listing."""
-    listing = storage.checkpoint(list_tree(spark, root, 2).where(is_class_path(splits, suffix)))
+    listing = storage.checkpoint(_class_files(spark, root, manifest).where(is_class_path(splits, suffix)))
     folders = {"split": path_part(1), "class_name": path_part(2)}
     classes = class_index(listing.withColumns(folders))
     labelled = lookup_join(read_files(listing, root).withColumns(folders), classes, ["class_name"])
@@ -114,6 +123,14 @@ def read_image_folders(
     return labelled.select("file_path", "split", "class_name", "label", size, "content"), classes
 
 
+def _class_files(spark: SparkSession, root: str, manifest: DataFrame | None) -> DataFrame:
+    """Each file of the manifest once, or else those two folders below the root, dealt evenly to tasks."""
+    if manifest is None:
+        return list_tree(spark, root, 2)
+    inside_root = manifest.select("file_path").where(~F.col("file_path").rlike(r"(\A|/)\.\.?/"))
+    return inside_root.repartition(shuffle_partitions(spark), "file_path").distinct()
+
+
 def _entries(uri: str, folder: str) -> Iterator[tuple[str, bool]]:
     """The path of each entry of a folder, and whether it is a folder itself.
 
