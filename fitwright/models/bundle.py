@@ -2,21 +2,20 @@
 
 from dataclasses import dataclass, field, fields
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright import storage
-from fitwright.models.estimators import EstimatorModel
-from fitwright.models.linear import LinearModel
-from fitwright.models.network import Network
+from fitwright.models.kinds import MODEL_KINDS, Model, kind_of, require_same_outputs
+from fitwright.models.stacking import Stack
 from fitwright.operators.prepare import match_names
 from fitwright.operators.scoring import prior_correct
 from fitwright.operators.tabular import TabularEncoder
+from fitwright.session import concurrently
 
-Model = EstimatorModel | LinearModel | Network
-
-MODEL_KINDS = {"estimator": EstimatorModel, "linear": LinearModel, "network": Network}
+BUNDLED_KINDS = MODEL_KINDS | {"stack": Stack}
 MANIFEST = "manifest.json"
 
 
@@ -33,7 +32,7 @@ class ModelBundle:
     """
 
     name: str
-    model: Model
+    model: Model | Stack
     encoder: TabularEncoder
     keys: list[str]
     algorithm: str
@@ -50,7 +49,7 @@ class ModelBundle:
     @property
     def features(self) -> list[str]:
         """The source columns that a scoring job must fetch."""
-        return self.encoder.spec.features
+        return self.encoder.sources
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns, in any order and case, by the model's ``output``."""
@@ -65,15 +64,19 @@ class ModelBundle:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the parts to a new subfolder and the manifest last, so a failed save spoils no earlier one."""
         parts = storage.unique_name("parts")
-        self.model.save(spark, storage.join(folder, parts))
-        self.encoder.save(spark, storage.join(folder, parts))
-        kind = next(name for name, kind in MODEL_KINDS.items() if isinstance(self.model, kind))
+        writes = [partial(part.save, spark, storage.join(folder, parts)) for part in (self.model, self.encoder)]
+        concurrently(spark, *writes)
+        kind = kind_of(self.model, BUNDLED_KINDS)
         files = storage.list_files(spark, storage.join(folder, parts))
         layout = {"kind": kind, "features": self.features, "parts": parts, "files": files}
         storage.write_json(
             spark, storage.join(folder, MANIFEST), {name: getattr(self, name) for name in _FACTS} | layout
         )
 
+    def verify(self, folder: str, rows: DataFrame) -> None:
+        """Fail unless the bundle that is stored in ``folder`` scores ``rows``, unique in ``keys``, like this one."""
+        require_same_outputs(self.predict(rows), self.load(rows.sparkSession, folder).predict(rows), self.keys)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ModelBundle":
         """Read a bundle from its folder alone. An incomplete one is refused."""
@@ -85,7 +88,7 @@ class ModelBundle:
         parts = storage.join(folder, manifest["parts"])
         if absent := set(manifest["files"]) - set(storage.list_files(spark, parts)):
             raise IncompleteBundleError(f"{parts} lacks {', '.join(sorted(absent))}.")
-        model, encoder = MODEL_KINDS[manifest["kind"]].load(spark, parts), TabularEncoder.load(spark, parts)
+        model, encoder = BUNDLED_KINDS[manifest["kind"]].load(spark, parts), TabularEncoder.load(spark, parts)
         return cls(model=model, encoder=encoder, **{name: manifest[name] for name in _FACTS})
 
     @staticmethod

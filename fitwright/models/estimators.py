@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from fitwright.models.shards import pin
 
 # Log-odds whose probability is 1 in double precision.
 CERTAIN = 40.0
+# L-BFGS stops when the slope, or the gain over its last passes, is this small beside the loss.
+TOLERANCE = 1e-3
+MAX_PASSES = 1000
 
 
 @contextmanager
@@ -36,6 +39,14 @@ def vector_shards(rows: DataFrame, key: str, classes: int | None = None) -> Iter
         yield train
 
 
+def converged_logistic(train: DataFrame, tolerance: float = TOLERANCE, **settings) -> LogisticRegressionModel:
+    """MLlib's logistic regression, run until it meets ``tolerance``. A fit that never does is an error."""
+    fitted = LogisticRegression(tol=tolerance, maxIter=MAX_PASSES, **settings).fit(train)
+    if fitted.summary.totalIterations >= MAX_PASSES:
+        raise ArithmeticError(f"The fit did not converge in {MAX_PASSES} passes; raise the penalty or the tolerance.")
+    return fitted
+
+
 def finite_intercepts(fitted: LogisticRegressionModel) -> list[float]:
     """The intercepts of a logistic regression, which MLlib makes infinite if the rows hold a single class."""
     return np.nan_to_num(fitted.interceptVector.toArray(), posinf=CERTAIN, neginf=-CERTAIN).tolist()

@@ -12,7 +12,6 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from fitwright.functions.arrays import array_sum, softmax
 from fitwright.functions.columns import constant
 from fitwright.functions.matrices import map_vectors
 from fitwright.functions.numeric import sigmoid
-from fitwright.models.estimators import finite_intercepts, vector_shards
+from fitwright.models.estimators import TOLERANCE, converged_logistic, finite_intercepts, vector_shards
 from fitwright.models.shards import NoTrainingRowsError, as_arrays, packed_shards, tree_sum, with_weight
 from fitwright.operators.strided import StridedWindows
 
@@ -209,11 +208,12 @@ def fit_logistic(
     return LinearModel([terms[1:].tolist()], terms[:1].tolist(), "logistic")
 
 
-def fit_softmax(rows: DataFrame, key: str, classes: int, penalty: float = 0.0, max_passes: int = 20) -> LinearModel:
+def fit_softmax(
+    rows: DataFrame, key: str, classes: int, penalty: float = 0.0, tolerance: float = TOLERANCE
+) -> LinearModel:
     """Softmax regression with an optional ``weight``, by L-BFGS. The L2 ``penalty`` is on standardized features."""
-    estimator = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_passes, weightCol="weight")
     with vector_shards(with_weight(rows), key, classes) as train:
-        fitted = estimator.fit(train)
+        fitted = converged_logistic(train, tolerance, family="multinomial", regParam=penalty, weightCol="weight")
     return LinearModel(fitted.coefficientMatrix.toArray().tolist(), finite_intercepts(fitted), "softmax")
 
 

@@ -3,12 +3,12 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright import storage
 from fitwright.functions.arrays import argmax
-from fitwright.models.bundle import Model
-from fitwright.storage import checkpoint
+from fitwright.models.kinds import MODEL_KINDS, Model, kind_of
 
 
 @dataclass(frozen=True)
@@ -23,12 +23,25 @@ class Stack:
             rows = _apply_stage(rows, name, model)
         return rows
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write each stage to a folder of its name, then ``stack.json`` with their order and kinds."""
+        for name, model in self.stages.items():
+            model.save(spark, storage.join(folder, name))
+        kinds = {name: kind_of(model) for name, model in self.stages.items()}
+        storage.write_json(spark, storage.join(folder, "stack.json"), kinds)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Stack":
+        """Read what :meth:`save` wrote."""
+        kinds = storage.read_json(spark, storage.join(folder, "stack.json"))
+        return cls({name: MODEL_KINDS[kind].load(spark, storage.join(folder, name)) for name, kind in kinds.items()})
+
 
 def fit_stack(rows: DataFrame, trainers: Mapping[str, Callable[[DataFrame], Model]]) -> Stack:
     """Fit each stage on ``features`` extended by the class and probabilities of all earlier stages."""
     stages = {}
     for name, fit in trainers.items():
-        rows = checkpoint(rows) if stages else rows
+        rows = storage.checkpoint(rows) if stages else rows
         stages[name] = fit(rows)
         rows = _apply_stage(rows, name, stages[name])
     return Stack(stages)

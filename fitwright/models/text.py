@@ -1,17 +1,23 @@
-"""A binary classifier of word id sequences."""
+"""Binary text classifiers, on word ids or on frozen word vectors, with everything that scoring raw words needs."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Literal
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright import storage
+from fitwright.functions.arrays import keep_end
 from fitwright.functions.columns import constant
 from fitwright.functions.numeric import sigmoid
-from fitwright.models.estimators import finite_intercepts
+from fitwright.models.estimators import TOLERANCE, converged_logistic, finite_intercepts
+from fitwright.models.kinds import MODEL_KINDS, Model, kind_of
 from fitwright.models.shards import pin
-from fitwright.storage import cached
+from fitwright.operators.corpus import encode_sequences
+from fitwright.operators.embeddings import pool_embeddings
+
+MANIFEST = "text_classifier.json"
 
 
 @dataclass(frozen=True)
@@ -29,15 +35,80 @@ class BagOfWords:
         score = F.col("output")
         return rows.withColumn("output", sigmoid(margin)).withColumn("output", F.array(1 - score, score))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as ``bag_of_words.json``."""
+        storage.write_json(spark, storage.join(folder, "bag_of_words.json"), asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BagOfWords":
+        """Read what :meth:`save` wrote."""
+        return cls(**storage.read_json(spark, storage.join(folder, "bag_of_words.json")))
+
+
+TEXT_MODEL_KINDS = MODEL_KINDS | {"bag_of_words": BagOfWords}
+
+
+@dataclass(frozen=True)
+class TextEncoder:
+    """From ``words`` to the ``features`` of a model: at most ``length`` ids of a fitted vocabulary.
+
+    Other words get ``unknown_id``, or are dropped before the sequence is cut. With ``vector_width``, the vocabulary
+    has a ``vector`` column, null where there is none, and the features are the sum of the sequence's vectors.
+    """
+
+    vocabulary: DataFrame
+    length: int
+    truncating: Literal["pre", "post"]
+    unknown_id: int | None = None
+    vector_width: int | None = None
+
+    def transform(self, documents: DataFrame) -> DataFrame:
+        """Replace ``words`` by ``features``."""
+        encoded = encode_sequences(documents, "words", self.vocabulary, "features", self.unknown_id).drop("words")
+        sequences = encoded.withColumn("features", keep_end(F.col("features"), self.length, self.truncating))
+        if self.vector_width is None:
+            return sequences
+        vectors = self.vocabulary.dropna(subset="vector").select(F.col("word_id").cast("int"), "vector")
+        pooled = pool_embeddings(sequences, "features", vectors, self.vector_width)
+        return pooled.withColumn("features", F.col("sum_vector")).drop("matched", "sum_vector")
+
+
+@dataclass(frozen=True)
+class TextClassifier:
+    """A model with its encoder."""
+
+    encoder: TextEncoder
+    model: Model | BagOfWords
+
+    def predict(self, documents: DataFrame) -> DataFrame:
+        """Replace ``words`` by the model's ``output``."""
+        return self.model.predict(self.encoder.transform(documents)).drop("features")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the parts to a new subfolder and the manifest last, so a failed save spoils no earlier one."""
+        parts, settings = storage.unique_name("parts"), dict(vars(self.encoder))
+        settings.pop("vocabulary").write.parquet(storage.join(folder, parts, "vocabulary"))
+        self.model.save(spark, storage.join(folder, parts))
+        manifest = {"kind": kind_of(self.model, TEXT_MODEL_KINDS), "parts": parts, "settings": settings}
+        storage.write_json(spark, storage.join(folder, MANIFEST), manifest)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TextClassifier":
+        """Read a classifier from its folder alone."""
+        manifest = storage.read_json(spark, storage.join(folder, MANIFEST))
+        parts = storage.join(folder, manifest["parts"])
+        encoder = TextEncoder(spark.read.parquet(storage.join(parts, "vocabulary")), **manifest["settings"])
+        return cls(encoder, TEXT_MODEL_KINDS[manifest["kind"]].load(spark, parts))
+
 
 def fit_text_classifier(
-    rows: DataFrame, key: str, id_limit: int, penalty: float = 0.1, max_passes: int = 10
+    rows: DataFrame, key: str, id_limit: int, penalty: float = 0.1, tolerance: float = TOLERANCE
 ) -> BagOfWords:
     """Logistic regression on which ids below ``id_limit`` occur in ``features``. Rows stay sparse throughout."""
     pinned, _ = pin(rows.select(key, "features", "label"), key)
     sequences = pinned.select(F.col("features").cast("array<string>").alias("ids"), "label")
     ids = [str(word_id) for word_id in range(id_limit)]
     presence = CountVectorizerModel.from_vocabulary(ids, inputCol="ids", outputCol="features", binary=True)
-    with cached(presence.transform(sequences).drop("ids")) as train:
-        fitted = LogisticRegression(regParam=penalty, maxIter=max_passes).fit(train)
+    with storage.cached(presence.transform(sequences).drop("ids")) as train:
+        fitted = converged_logistic(train, tolerance, regParam=penalty)
     return BagOfWords(fitted.coefficients.toArray().tolist(), finite_intercepts(fitted)[0])

@@ -14,6 +14,11 @@ from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.models.estimators import EstimatorModel, vector_shards
 from fitwright.session import concurrently
 
+# MLlib's deepest tree. At this depth, only the leaf size and pure nodes stop the growth.
+MAX_DEPTH = 30
+# The memory that one task may use for the histograms of the nodes that a pass splits.
+HISTOGRAM_MB = 64
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -79,13 +84,19 @@ def fit_trees(
     feature_share: float = 1.0,
     bootstrap: bool = True,
     seed: int = DEFAULT_SEED,
+    min_leaf_share: float = 0.0,
 ) -> EstimatorModel:
-    """One classification tree, or a forest. ``feature_share`` and ``bootstrap`` apply to a forest only."""
+    """One classification tree, or a forest. ``feature_share`` and ``bootstrap`` apply to a forest only.
+
+    A leaf has at least ``min_leaf_rows`` rows and ``min_leaf_share`` of all. The share bounds the size of a deep tree.
+    """
     shape = {
         "impurity": impurity,
         "maxDepth": depth,
         "minInstancesPerNode": min_leaf_rows,
+        "minWeightFractionPerNode": min_leaf_share,
         "maxBins": bins,
+        "maxMemoryInMB": HISTOGRAM_MB,
         "seed": seed,
     }
     forest = {"numTrees": trees, "featureSubsetStrategy": str(float(feature_share)), "bootstrap": bootstrap}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import rescale_array, reshape_array
 from fitwright.functions.draws import DEFAULT_SEED
+from fitwright.models.estimators import TOLERANCE
 from fitwright.models.linear import fit_softmax
 from fitwright.models.network import Architecture, Network
 from fitwright.models.search import mean_error, search_estimators
@@ -27,7 +28,7 @@ PIXELS = SIDE * SIDE
 VALID_SHARE = Fraction(1, 12)
 
 BOOSTING = Boosting(trees=12, depth=3, min_leaf_rows=5, bins=16, feature_share=0.2)
-DENSE_TRAINING = Training(epochs=6, learning_rate=0.001, decay=0.85, batch_size=32)
+DENSE_TRAINING = Training(epochs=8, learning_rate=0.001, decay=0.85, batch_size=32)
 STRETCH_TRAINING = Training(epochs=4, learning_rate=0.002, decay=0.85, batch_size=32)
 
 
@@ -50,12 +51,12 @@ def garment_tensor_prep(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def garment_softmax_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 0.2, passes: int = 10
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = 0.02
 ) -> DataFrame:
     """Fit softmax regression on the pixels of the training file, and score the test file."""
     output = JobOutput(spark, "garment_softmax_classifier", output_dir)
     rows = unit_garments(spark, data_dir, output)
-    model = fit_softmax(in_split(rows, "train"), KEY, CLASSES, penalty, passes)
+    model = fit_softmax(in_split(rows, "train"), KEY, CLASSES, penalty)
     predictions = output.write("predictions", class_predictions(model.predict(in_split(rows, "test")), KEY, "label"))
     output.report(test=class_quality(predictions))
     return predictions
@@ -96,7 +97,7 @@ def garment_family_search(
     families = {
         "random_forest": RandomForestClassifier(numTrees=15, maxDepth=7, maxBins=8, seed=DEFAULT_SEED),
         "single_tree": DecisionTreeClassifier(maxDepth=10, maxBins=8, minInstancesPerNode=3, seed=DEFAULT_SEED),
-        "softmax": LogisticRegression(family="multinomial", regParam=0.2, maxIter=8),
+        "softmax": LogisticRegression(family="multinomial", regParam=0.2, tol=TOLERANCE),
     }
     result = search_estimators(kfold(in_split(rows, "train"), KEY, folds), KEY, families, folds, CLASSES)
     model_dir = output.path(unique_name("model"))

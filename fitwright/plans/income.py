@@ -1,18 +1,21 @@
 """Models that tell whether a census record has the high income level."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright import storage
 from fitwright.functions.numeric import usable_weight
 from fitwright.models.bundle import ModelBundle
 from fitwright.models.estimators import EstimatorModel
 from fitwright.models.linear import fit_logistic
 from fitwright.models.tabular import tabular_network
-from fitwright.models.training import Training, fit_network
+from fitwright.models.training import Run, Training, fit_network
 from fitwright.models.trees import Boosting, fit_boosted_classifier, top_features
 from fitwright.operators import metrics
 from fitwright.operators.prepare import fill_constant
-from fitwright.operators.roles import FeatureSpec
 from fitwright.operators.scaling import Scaler
 from fitwright.operators.splits import bernoulli_choice, holdout_complement
 from fitwright.operators.tabular import TabularEncoder
@@ -28,27 +31,36 @@ from fitwright.plans.census import (
     read_census,
 )
 from fitwright.plans.reports import binary_predictions, binary_quality, in_split
+from fitwright.session import concurrently
 from fitwright.sources.delimited import read_with_defaults, write_delimited
 from fitwright.sources.tables import JobOutput, small_table, spread
 
 MODEL_NAME = "income_propensity"
+BOOSTED, WEIGHTED, ONEHOT = "INCOME_BOOSTED", "INCOME_WEIGHTED", "INCOME_ONEHOT"
 
-BOOSTING = Boosting(trees=20, depth=2, min_leaf_rows=20)
-WEIGHTED_TRAINING = Training(epochs=15, learning_rate=0.005, decay=0.9, weight_decay=0.001, selection=0.01, patience=3)
+BOOSTING = Boosting(trees=20, depth=3, min_leaf_rows=20)
+WEIGHTED_TRAINING = Training(epochs=20, learning_rate=0.005, decay=0.9, weight_decay=0.001, selection=0.01, patience=5)
 ONEHOT_TRAINING = Training(epochs=8, learning_rate=0.005, decay=0.85, weight_decay=0.001, selection=0.005)
 
 
+class Fitted(NamedTuple):
+    """A trained model, all records as it sees them with their split and label, and a network's training run."""
+
+    bundle: ModelBundle
+    encoded: DataFrame
+    run: Run | None = None
+
+    def predictions(self, *keep: str) -> DataFrame:
+        return binary_predictions(self.bundle.model.predict(self.encoded), KEY, "split", "label", *keep)
+
+
 def income_boosted_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: Boosting = BOOSTING
 ) -> DataFrame:
-    """Train boosted trees on 85% of the training file, score every record and report on the other 15%."""
+    """Train boosted trees on 85% of the training file, store the ``bundle`` and score every record."""
     output = JobOutput(spark, "income_boosted_classifier", output_dir)
-    records = spread(read_census(spark, data_dir))
-    spec = census_spec(records, codes_as_numbers=True)
-    rows = records.withColumns({"split": _split(), "label": income_label()})
-    encoded = examples(TabularEncoder.fit(in_split(rows, "train"), spec), rows)
-    model = fit_boosted_classifier(in_split(encoded, "train"), KEY, boosting=boosting)
-    predictions = output.write("predictions", binary_predictions(model.predict(encoded), KEY, "split", "label"))
+    fitted = _fit_boosted(read_census(spark, data_dir), boosting)
+    predictions = _keep(output, fitted.bundle, fitted.predictions())
     output.report(valid=binary_quality(in_split(predictions, "valid")))
     return predictions
 
@@ -56,26 +68,14 @@ def income_boosted_classifier(
 def income_weighted_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, training: Training = WEIGHTED_TRAINING
 ) -> DataFrame:
-    """Train a network with row weights, stop on the validation loss and score all records with the best epoch.
+    """Train a network with row weights, stop on the validation loss, store the best ``bundle`` and score all records.
 
     The splits are handed over as header-less CSV files, and read back with the types and defaults of the roles.
     Amounts of money have long tails, so the network also sees each measure on a logarithmic scale.
     """
     output = JobOutput(spark, "income_weighted_network", output_dir)
-    records = spread(read_census(spark, data_dir))
-    spec = census_spec(records).without(*BOOKKEEPING)
-    splits = records.select(*spec.roles, _split().alias("split"))
-    write_delimited(splits, output.claim("splits"), header=False, partition_by=["split"], mode="overwrite")
-    rows = read_with_defaults(spark, output.path("splits"), spec, multiline=True).withColumns(
-        {"label": income_label(), "weight": usable_weight(F.col(WEIGHT))}
-    )
-    logarithms = {f"log_{name}": F.asinh(name) for name in MEASURES}
-    rows, spec = rows.withColumns(logarithms), FeatureSpec({**spec.roles, **dict.fromkeys(logarithms, "numeric")})
-    encoder, start = tabular_network(in_split(rows, "train"), spec, hidden=(32, 16), classes=2)
-    encoded = examples(encoder, rows)
-    run = fit_network(encoded, KEY, start, training)
-    scored = binary_predictions(run.best.predict(encoded), KEY, "split", "label", "weight")
-    predictions = output.write("predictions", scored.drop("predicted"))
+    fitted = _fit_weighted(read_census(spark, data_dir), output, training)
+    predictions, run = _keep(output, fitted.bundle, fitted.predictions("weight").drop("predicted")), fitted.run
     output.report(epochs=run.history, best_epoch=run.best_epoch, test=binary_quality(in_split(predictions, "test")))
     return predictions
 
@@ -83,21 +83,33 @@ def income_weighted_network(
 def income_onehot_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, training: Training = ONEHOT_TRAINING
 ) -> DataFrame:
-    """Hold out a fifth of the records, train a dense network on indicators of the rest and score them all.
+    """Hold out a fifth of the records, train a network on indicators of the rest, store the ``bundle`` and score all.
 
     Scores and labels stay in one keyed row throughout, so no shuffle can pair them wrongly.
     """
     output = JobOutput(spark, "income_onehot_network", output_dir)
-    records = read_census(spark, data_dir)
-    rows = spread(holdout_complement(records, KEY, 0.2)).withColumn("label", income_label())
-    encoder, start = tabular_network(in_split(rows, "train"), census_spec(records), (32,), classes=2, missing="none")
-    encoded = examples(encoder, rows)
-    run = fit_network(in_split(encoded, "train"), KEY, start, training)
-    predictions = output.write("predictions", binary_predictions(run.best.predict(encoded), KEY, "split", "label"))
-    output.report(epochs=run.history, valid=binary_quality(in_split(predictions, "valid")))
+    fitted = _fit_onehot(read_census(spark, data_dir), training)
+    predictions = _keep(output, fitted.bundle, fitted.predictions())
+    output.report(epochs=fitted.run.history, valid=binary_quality(in_split(predictions, "valid")))
     return predictions
 
 
+def train_income_models(spark: SparkSession, data_dir: str, models_dir: str) -> None:
+    """Train the boosted, the weighted and the one-hot income model, and store each as a bundle under its name.
+
+    Each stored bundle must score all records like the model that was trained.
+    """
+    records, scratch = read_census(spark, data_dir), JobOutput(spark, "train_income_models")
+
+    def train_and_store(fit) -> None:
+        bundle = fit(records).bundle
+        bundle.save(spark, storage.join(models_dir, bundle.name))
+        bundle.verify(storage.join(models_dir, bundle.name), spread(records))
+
+    fits = (_fit_boosted, partial(_fit_weighted, output=scratch), _fit_onehot)
+    concurrently(spark, *[partial(train_and_store, fit) for fit in fits])
+
+
 def weighted_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit weighted logistic regression on the standardized measures to convergence and list its terms."""
     records = from_file(read_census(spark, data_dir), "train").withColumn("weight", usable_weight(F.col(WEIGHT)))
@@ -143,6 +155,41 @@ def fit_income_bundle(train: DataFrame, feature_count: int = 10) -> ModelBundle:
     return ModelBundle(MODEL_NAME, refit, narrow, keys=["person_id", "snapshot_date"], algorithm="boosted_trees")
 
 
+def _fit_boosted(records: DataFrame, boosting: Boosting = BOOSTING) -> Fitted:
+    rows = spread(records).withColumns({"split": _split(), "label": income_label()})
+    encoder = TabularEncoder.fit(in_split(rows, "train"), census_spec(records, codes_as_numbers=True))
+    encoded = examples(encoder, rows)
+    model = fit_boosted_classifier(in_split(encoded, "train"), KEY, boosting=boosting)
+    return Fitted(ModelBundle(BOOSTED, model, encoder, [KEY], "boosted_trees"), encoded)
+
+
+def _fit_weighted(records: DataFrame, output: JobOutput, training: Training = WEIGHTED_TRAINING) -> Fitted:
+    spec = census_spec(records).without(*BOOKKEEPING)
+    splits = spread(records).select(*spec.roles, _split().alias("split"))
+    write_delimited(splits, output.claim("splits"), header=False, partition_by=["split"], mode="overwrite")
+    rows = read_with_defaults(output.spark, output.path("splits"), spec, multiline=True).withColumns(
+        {"label": income_label(), "weight": usable_weight(F.col(WEIGHT))}
+    )
+    encoder, start = tabular_network(in_split(rows, "train"), spec, (32, 16), 2, "null_or_empty", logarithms=MEASURES)
+    encoded = examples(encoder, rows)
+    run = fit_network(encoded, KEY, start, training)
+    return Fitted(ModelBundle(WEIGHTED, run.best, encoder, [KEY], "dense_network"), encoded, run)
+
+
+def _fit_onehot(records: DataFrame, training: Training = ONEHOT_TRAINING) -> Fitted:
+    rows = spread(holdout_complement(records, KEY, 0.2)).withColumn("label", income_label())
+    encoder, start = tabular_network(in_split(rows, "train"), census_spec(records), (32,), classes=2, missing="none")
+    encoded = examples(encoder, rows)
+    run = fit_network(in_split(encoded, "train"), KEY, start, training)
+    return Fitted(ModelBundle(ONEHOT, run.best, encoder, [KEY], "dense_network"), encoded, run)
+
+
+def _keep(output: JobOutput, bundle: ModelBundle, predictions: DataFrame) -> DataFrame:
+    """Store the bundle while the predictions are written."""
+    save = partial(bundle.save, output.spark, output.path("bundle"))
+    return concurrently(output.spark, partial(output.write, "predictions", predictions), save)[0]
+
+
 def _fit_on_all_features(train: DataFrame) -> tuple[TabularEncoder, EstimatorModel]:
     encoder = TabularEncoder.fit(train, census_spec(train, codes_as_numbers=True))
     encoded = examples(encoder, train.withColumn("label", income_label()))
@@ -157,6 +204,7 @@ JOBS = [
     income_boosted_classifier,
     income_weighted_network,
     income_onehot_network,
+    train_income_models,
     weighted_logistic_fit,
     top_feature_importance,
     model_bundle_round_trip,

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.numeric import parse_decimal, residual_measure
+from fitwright.models.forecaster import Forecaster
+from fitwright.models.kinds import require_same_outputs
 from fitwright.models.linear import moments
 from fitwright.operators.forecasts import SIMPLE_METHODS, by_method, simple_forecasts, walk_forward
 from fitwright.operators.joins import latest
@@ -24,6 +26,7 @@ from fitwright.operators.series import (
 )
 from fitwright.plans.reports import in_split
 from fitwright.sources.delimited import moment, parse_moments
+from fitwright.sources.keyed import write_keyed_table
 from fitwright.sources.tables import JobOutput, read_table, spread
 from fitwright.storage import checkpoint
 
@@ -99,25 +102,84 @@ def power_week_ahead_forecast(spark: SparkSession, data_dir: str, output_dir: st
     """Learn the next seven days from the last seven, and backtest on every test week without refitting.
 
     Meters are standardized by their own training days and share one linear model, which lets a meter with a
-    short history borrow from the others.
+    short history borrow from the others. It is stored as ``forecaster``.
     """
     output = JobOutput(spark, "power_week_ahead_forecast", output_dir)
     days = _whole_weeks(spark, data_dir)
-    rows = checkpoint(days.rows.where(F.col("training_days") >= 2 * WEEK))
-    scaler = GroupScaler.fit(in_split(rows, "train"), [METER], ["active_power"])
-    scaled = days.with_rows(scaler.attach(rows).withColumn("scaled", scaler.scaled("active_power")))
+    days = days.with_rows(checkpoint(days.rows.where(F.col("training_days") >= 2 * WEEK)))
+    forecaster = _fit_forecaster(days)
+    forecaster.save(spark, output.path("forecaster"))
+    windows = in_split(multi_horizon_windows(days, "active_power", WEEK, WEEK), "test")
+    origins = windows.where(F.dayofweek("reading_day") == 1).withColumnRenamed("reading_day", "week_start")
+    steps = walk_forward(forecaster.predict(origins), [METER, "week_start"], F.col("targets"), F.col("output"))
+    forecasts = output.write("forecasts", steps)
+    output.report(horizons=horizon_rmse(forecasts))
+    return forecasts
+
+
+def train_power_forecaster(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+    """Fit the week-ahead forecaster on all whole weeks of the meters that have two or more, and store it.
+
+    The stored forecaster must forecast each meter's coming week like the one that was trained.
+    """
+    _train_forecaster(_daily_power(spark, data_dir), model_dir)
+
+
+def issue_power_forecasts(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast the week after each meter's last whole week with a stored forecaster, and write the ``forecasts``.
+
+    A meter that the forecaster does not know is scaled by its own whole weeks. ``actual`` is null for future days.
+    """
+    return _issue_forecasts(checkpoint(_daily_power(spark, data_dir)), model_dir, output_dir)
+
+
+def power_forecast_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train and store the week-ahead forecaster, then issue every meter's coming week with the stored copy."""
+    output, daily = JobOutput(spark, "power_forecast_publish", output_dir), checkpoint(_daily_power(spark, data_dir))
+    _train_forecaster(daily, output.path("forecaster"))
+    return _issue_forecasts(daily, output.path("forecaster"), output.folder)
+
+
+def _fit_forecaster(days: Series) -> Forecaster:
+    """Least squares on the sliding windows within each meter's first ``training_days``."""
+    scaler = GroupScaler.fit(days.rows.where(F.col("position") < F.col("training_days")), [METER], ["active_power"])
+    scaled = days.with_rows(scaler.attach(days.rows).withColumn("scaled", scaler.scaled("active_power")))
     examples = _training_windows(scaled, "scaled").withColumnsRenamed({"inputs": "features", "targets": "label"})
-    model = moments(examples, WEEK, outputs=WEEK).solve(ridge=1e-6)
+    return Forecaster(moments(examples, WEEK, outputs=WEEK).solve(ridge=1e-6), scaler, "active_power", WEEK, WEEK)
+
+
+def _train_forecaster(daily: DataFrame, model_dir: str) -> None:
+    days = _trimmed(daily)
+    histories = days.rows.where(F.col("length") >= 2 * WEEK).withColumn("training_days", F.col("length"))
+    days = days.with_rows(checkpoint(histories))
+    if days.rows.isEmpty():
+        raise ValueError("There is no history to train on: no meter has two whole weeks.")
+    forecaster, windows = _fit_forecaster(days), _last_weeks(days)
+    forecaster.save(daily.sparkSession, model_dir)
+    reloaded = Forecaster.load(daily.sparkSession, model_dir)
+    require_same_outputs(forecaster.predict(windows), reloaded.predict(windows), [METER])
+
+
+def _issue_forecasts(daily: DataFrame, model_dir: str, output_dir: str | None) -> DataFrame:
+    output, days = JobOutput(daily.sparkSession, "issue_power_forecasts", output_dir), _trimmed(daily)
+    own_scaling = GroupScaler.fit(days.rows, [METER], ["active_power"])
+    weeks = Forecaster.load(output.spark, model_dir).with_new_series(own_scaling).predict(_last_weeks(days))
+    steps = weeks.select(METER, "last_day", F.posexplode("output").alias("ahead", "forecast"))
+    horizon = F.col("ahead") + 1
+    dated = steps.withColumns({"horizon": horizon, "forecast_day": F.date_add("last_day", horizon)})
+    actuals = daily.select(METER, F.col("reading_day").alias("forecast_day"), F.col("active_power").alias("actual"))
+    table = dated.join(actuals, [METER, "forecast_day"], "left")
+    columns = [METER, "horizon", "forecast_day", "forecast", "actual"]
+    return write_keyed_table(table.select(*columns), output.claim("forecasts"), [METER, "horizon"])
 
-    windows = multi_horizon_windows(scaled, "active_power", WEEK, WEEK)
-    sundays = in_split(windows, "test").where(F.dayofweek("reading_day") == 1)
-    origins = sundays.withColumnRenamed("reading_day", "week_start")
-    features = F.transform("inputs", lambda value: scaler.scaled("active_power", value))
-    forecasts = F.transform("output", lambda value: scaler.restored("active_power", value))
-    predicted = model.predict(origins.withColumn("features", features))
-    steps = output.write("forecasts", walk_forward(predicted, [METER, "week_start"], F.col("targets"), forecasts))
-    output.report(horizons=horizon_rmse(steps))
-    return steps
+
+def _last_weeks(days: Series) -> DataFrame:
+    """Each meter's last whole week as ``inputs``, with its ``last_day``."""
+    week = F.sort_array(F.collect_list(F.struct("position", "active_power")))["active_power"]
+    last = days.rows.where(F.col("position") >= F.col("length") - WEEK)
+    return last.groupBy(METER).agg(week.alias("inputs"), F.max("reading_day").alias("last_day"))
 
 
 def _repaired(raw: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -137,10 +199,17 @@ def _daily(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     return resample(readings.withColumnRenamed("day", "reading_day"), [METER], "reading_day", totals)
 
 
+def _daily_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _daily(_repaired(read_table(spark, data_dir, "power_readings"), ["active_power"]), ["active_power"])
+
+
+def _trimmed(daily: DataFrame) -> Series:
+    return trim_to_blocks(Series.of(daily, [METER], "reading_day"), WEEK, phase=F.dayofweek("reading_day") - 1)
+
+
 def _whole_weeks(spark: SparkSession, data_dir: str) -> Series:
     """Daily active power from each meter's first Sunday to its last Saturday, with ``split``."""
-    daily = _daily(_repaired(read_table(spark, data_dir, "power_readings"), ["active_power"]), ["active_power"])
-    days = trim_to_blocks(Series.of(daily, [METER], "reading_day"), WEEK, phase=F.dayofweek("reading_day") - 1)
+    days = _trimmed(_daily_power(spark, data_dir))
     sized = days.rows.withColumn("training_days", WEEK * head_size(F.col("length"), TRAIN_SHARE / WEEK))
     return days.with_rows(sized.withColumn("split", split_in_time(F.col("training_days"), rest="test")))
 
@@ -157,4 +226,7 @@ JOBS = [
     power_multi_horizon_windows,
     power_walk_forward_baselines,
     power_week_ahead_forecast,
+    train_power_forecaster,
+    issue_power_forecasts,
+    power_forecast_publish,
 ]

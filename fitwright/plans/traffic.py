@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.draws import random_bits
-from fitwright.models.bundle import Model
+from fitwright.models.forecaster import Forecaster
+from fitwright.models.kinds import Model
 from fitwright.models.linear import fit_huber, moments
 from fitwright.models.network import Architecture, Network
 from fitwright.models.training import Training, fit_network
@@ -100,7 +101,9 @@ def traffic_monthly_forecast(spark: SparkSession, data_dir: str, output_dir: str
     months, scaler = _scaled_months(spark, data_dir, min_training_months=2)
     pairs = lookback_windows(Series.of(months, [ROUTE, "split"], "month_start"), "scaled", 1)
     examples = pairs.withColumnsRenamed({"inputs": "features", "scaled": "label"})
-    predicted = moments(in_split(examples, "train"), 1).solve().predict(in_split(examples, "test"))
+    model = moments(in_split(examples, "train"), 1).solve()
+    Forecaster(model, scaler, VALUE, lookback=1).save(spark, output.path("forecaster"))
+    predicted = model.predict(in_split(examples, "test"))
     forecast = scaler.restored(VALUE, F.col("output")[0]).alias("forecast")
     forecasts = output.write(
         "forecasts", predicted.select(ROUTE, "month_start", F.col(VALUE).alias("actual"), forecast)
@@ -123,14 +126,16 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _autoregression(days: Series, width: int, output: JobOutput, fit: Callable[[DataFrame], Model]) -> DataFrame:
-    """Learn each standardized count from the ``width`` before it, and forecast the validation windows."""
+    """Learn each standardized count from the ``width`` before it, store the ``forecaster`` and validate it."""
     parts = split_series(days.with_rows(days.rows.where(F.col("length") > TRAINING_VALUES + width)), TRAINING_VALUES)
     rows = checkpoint(parts.rows)
     scaler = GroupScaler.fit(in_split(rows, "train"), [ROUTE], [VALUE])
     scaled = scaler.attach(rows).withColumns({"label": scaler.scaled(VALUE), "example": random_bits(ROUTE, DAY)})
     windows = lookback_windows(parts.with_rows(scaled), "label", width)
     examples = checkpoint(windows.withColumnRenamed("inputs", "features"))
-    predicted = fit(in_split(examples, "train")).predict(in_split(examples, "valid"))
+    model = fit(in_split(examples, "train"))
+    Forecaster(model, scaler, VALUE, lookback=width).save(output.spark, output.path("forecaster"))
+    predicted = model.predict(in_split(examples, "valid"))
     forecast = scaler.restored(VALUE, F.col("output")[0]).alias("forecast")
     forecasts = output.write("forecasts", predicted.select(ROUTE, DAY, F.col(VALUE).alias("actual"), forecast))
     output.report(valid=regression_metrics(forecasts, prediction="forecast"))

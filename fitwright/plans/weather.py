@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.matrices import map_vectors
 from fitwright.functions.numeric import all_finite
+from fitwright.models.forecaster import Forecaster
 from fitwright.models.linear import window_moments
 from fitwright.operators.forecasts import by_method
 from fitwright.operators.joins import latest
@@ -47,14 +48,15 @@ def weather_strided_windows(
 ) -> DataFrame:
     """Write every sampled lookback window with its delayed target, and describe each stored window.
 
-    A stored window is packed as little-endian doubles. Its description is the first and the last step and, per
-    column, the sum of each value times its step number.
+    A stored window is packed as little-endian doubles, ``steps`` rows of ``columns`` each. Its description is the
+    first and the last step and, per column, the sum of each value times its step number.
     """
     output = JobOutput(spark, "weather_strided_windows", output_dir)
     series, _ = _standardized(spark, data_dir)
     built = strided_windows(series, COLUMNS, lookback, step, delay, anchor_at=(TIME, 0), target=(TARGET, delay))
-    windows = output.write("windows", built.as_bytes(STATION, "anchor_at", "target"))
     width, parts = len(COLUMNS), ["first_step", "last_step", "weighted_sums"]
+    shape = {"steps": F.lit(built.size // width), "columns": F.lit(width)}
+    windows = output.write("windows", built.as_bytes(STATION, "anchor_at", "target").withColumns(shape))
 
     def describe(flat: np.ndarray) -> np.ndarray:
         steps = flat.reshape(len(flat), -1, width)
@@ -90,7 +92,8 @@ def weather_temperature_forecast(
 ) -> DataFrame:
     """Forecast the temperature twelve hours ahead from five days of history, and compare with the naive value.
 
-    All stations share one ridge regression on the whole window, which is fitted in a single pass.
+    All stations share one ridge regression on the whole window, which is fitted in a single pass and stored as
+    ``forecaster``.
     """
     output = JobOutput(spark, "weather_temperature_forecast", output_dir)
     series, scaler = _standardized(spark, data_dir)
@@ -99,6 +102,7 @@ def weather_temperature_forecast(
     windows = strided_windows(series, COLUMNS, lookback, step, delay, naive=("degrees", -step), **at_target)
     is_training = F.col("target_split") == "train"
     model = window_moments(windows.where(is_training)).solve(ridge)
+    Forecaster(model, scaler, TARGET, lookback, step=step, delay=delay).save(spark, output.path("forecaster"))
     kept = [STATION, "target_at", "actual", "naive"]
     predicted = windows.where(~is_training).map(
         [*kept, *scaler.figure_names(TARGET)],

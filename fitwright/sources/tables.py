@@ -25,6 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
 
 
+def supplied_file(spark: SparkSession, data_dir: str, name: str) -> bytes:
+    """The content of one file, such as a pretrained model, in the table ``model_files``."""
+    found = read_table(spark, data_dir, "model_files").where(named("file_name") == name).select("content").first()
+    if found is None:
+        raise FileNotFoundError(f"The table model_files in {data_dir} has no {name}.")
+    return bytes(found.content)
+
+
 def spread(rows: DataFrame, by: str = "_metadata.row_index") -> DataFrame:
     """Give every core a share of a scan that has too few splits for the heavy per-row work that follows.
 

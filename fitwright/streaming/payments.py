@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fitwright import storage
-from fitwright.models.bundle import Model
+from fitwright.models.kinds import Model
 from fitwright.operators.scaling import Scaler
 from fitwright.plans.payments import CLIP, KEY, labelled_payments, with_log_amount
 from fitwright.plans.reports import binary_predictions

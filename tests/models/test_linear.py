@@ -54,6 +54,6 @@ def test_softmax_regression_keeps_a_place_for_absent_classes(examples, random, t
     features = random.normal(size=(100, 2))
     labels = (features[:, 0] > threshold).astype(np.int32)
     rows = examples(features, labels)
-    outputs = outputs_of(linear.fit_softmax(rows, "id", 4, max_passes=5), rows)
+    outputs = outputs_of(linear.fit_softmax(rows, "id", 4), rows)
     assert outputs.shape == (100, 4) and np.allclose(outputs.sum(axis=1), 1)
     assert (outputs.argmax(axis=1) == labels).mean() > 0.9

@@ -25,6 +25,12 @@ def records(data_dir) -> pd.DataFrame:
     return table.assign(label=(table.income_level != census.LOW_INCOME).astype(int))
 
 
+def assert_the_bundle_scores_raw_records_alike(spark, data_dir: str, output_dir, scored: pd.DataFrame) -> None:
+    bundle, raw = ModelBundle.load(spark, str(output_dir / "bundle")), census.read_census(spark, data_dir)
+    scores = dict(rows_of(bundle.score(raw.select(census.KEY, *bundle.features))))
+    assert scores == pytest.approx(scored.score.to_dict(), abs=1e-6)
+
+
 def test_bernoulli_split_is_unrelated_to_the_label(spark, data_dir, records):
     split = census.bernoulli_split(spark, data_dir).toPandas().set_index("record_id").split
     for _, group in (split == "train").groupby(records.label):
@@ -52,6 +58,7 @@ def test_boosted_income_model(spark, data_dir, records, tmp_path):
     assert set(test.index) == set(records.index[records.source_file != "train"])
     assert roc_area(test.label, test.score) >= 0.78
     assert read_report(tmp_path)["valid"]["auc"] == pytest.approx(roc_area(valid.label, valid.score))
+    assert_the_bundle_scores_raw_records_alike(spark, data_dir, tmp_path, scored)
 
 
 def test_neither_test_rows_nor_row_order_change_the_boosted_model(spark, tiny_dir, tmp_path):
@@ -74,6 +81,7 @@ def test_weighted_income_network_restores_its_best_epoch(spark, data_dir, record
     assert roc_area(test.label, test.score) >= 0.75
     loss = np.average(-np.log(np.where(valid.label, valid.score, 1 - valid.score)), weights=valid.weight)
     assert loss == pytest.approx(min(epoch["valid_loss"] for epoch in read_report(tmp_path)["epochs"]), abs=1e-5)
+    assert_the_bundle_scores_raw_records_alike(spark, data_dir, tmp_path, scored)
 
 
 def test_one_hot_income_network(spark, data_dir, records):
@@ -134,3 +142,15 @@ def test_every_stage_of_the_stack_learns(spark, data_dir):
     test = predictions[predictions.split == "test"]
     assert len(test) == math.ceil(len(predictions) / 4)
     assert all((test[stage] == test.label).mean() >= 0.62 for stage in ("network_class", "tree_class", "predicted"))
+
+
+def test_stored_marital_models_classify_all_records_without_their_status(spark, data_dir, records, tmp_path):
+    predictions = marital.marital_unlabelled_scoring(spark, data_dir, str(tmp_path)).toPandas()
+    assert_class_probabilities(predictions, 7)
+    assert len(predictions) == 2 * len(records) and predictions.label.isna().any()
+    test = predictions[records.source_file[predictions.record_id].to_numpy() == "test"].dropna()
+    assert accuracy(test[test.model_name == "stack"]) >= 0.62 and accuracy(test[test.model_name == "boosted"]) >= 0.68
+    unlabelled = derive(data_dir, tmp_path, census_records="SELECT * EXCLUDE (marital_stat) FROM census_records")
+    later = marital.classify_marital_status(spark, unlabelled, str(tmp_path / "models")).toPandas()
+    both = predictions.merge(later, "left", ["model_name", "record_id"])
+    np.testing.assert_allclose(np.stack(both.probabilities_x), np.stack(both.probabilities_y), atol=1e-9)

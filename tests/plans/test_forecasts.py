@@ -4,8 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fitwright.models.forecaster import Forecaster
+from fitwright.models.kinds import ReloadMismatchError, require_same_outputs
+from fitwright.models.linear import LinearModel
+from fitwright.operators.scaling import GroupScaler
 from fitwright.plans import power, power_sql, traffic, traffic_sql, weather, weather_sql
-from tests.support import derive, load, read_report, run_sql
+from tests.support import derive, load, read_report, rows_of, run_sql
 
 
 def rmse(errors: pd.Series) -> float:
@@ -39,6 +43,48 @@ def test_week_ahead_forecasts_cover_the_test_weeks_and_beat_the_last_day(spark,
     assert len(reported) == 8 and reported[0] == pytest.approx(rmse(forecasts.forecast - forecasts.actual))
 
 
+def test_every_meter_with_a_whole_week_gets_its_coming_week(spark, data_dir):
+    forecasts = power.power_forecast_publish(spark, data_dir).toPandas()
+    weeks = run_sql(data_dir, power_sql.WEEKLY_BLOCKS_SQL).to_pandas().sort_values("week_no").groupby("meter_id").last()
+    saturdays = weeks.week_start + timedelta(6)
+    coming = [(meter, day, saturday + timedelta(day)) for meter, saturday in saturdays.items() for day in range(1, 8)]
+    assert sorted(zip(forecasts.meter_id, forecasts.horizon, forecasts.forecast_day)) == coming
+    totals = run_sql(data_dir, power_sql.DAILY_TOTALS_SQL).to_pandas().set_index(["meter_id", "reading_day"])
+    days = list(zip(forecasts.meter_id, forecasts.forecast_day))
+    np.testing.assert_allclose(forecasts.actual, totals.active_power.reindex(days), atol=1.1e-6)
+    last_days = [weeks.daily_power[meter][-1] for meter in forecasts.meter_id]
+    model, naive = ((guess - forecasts.actual).abs().mean() for guess in (forecasts.forecast, last_days))
+    assert np.isfinite(forecasts.forecast).all() and model <= 0.45 * naive
+
+
+def test_a_stored_forecaster_serves_a_new_meter_that_could_not_train_one(spark, tiny_dir, tmp_path):
+    def new_meter(name: str, after_the_week: int) -> str:
+        readings = f"""SELECT one.* REPLACE (i AS reading_id, -1::BIGINT AS meter_id, '12:00:00' AS reading_time,
+                                             strftime(DATE '2021-01-03' + i::INT, '%d/%m/%Y') AS reading_date,
+                                             if(i < 7, 1000 + i, {after_the_week})::VARCHAR AS active_power)
+                       FROM (FROM power_readings LIMIT 1) one, range(9) days(i)"""
+        return derive(tiny_dir, tmp_path / name, power_readings=readings)
+
+    low, high, model_dir = new_meter("low", 1), new_meter("high", 9999), str(tmp_path / "model")
+    with pytest.raises(ValueError, match="no history to train on"):
+        power.train_power_forecaster(spark, low, model_dir)
+    power.train_power_forecaster(spark, tiny_dir, model_dir)
+    first, second = (rows_of(power.issue_power_forecasts(spark, folder, model_dir)) for folder in (low, high))
+    assert [row[:4] for row in first] == [row[:4] for row in second] and all(995 < row[3] < 1011 for row in first)
+    assert [row[4] for row in first] == [1, 1, *[None] * 5]
+
+
+def test_a_reloaded_forecaster_scales_each_column_of_its_windows(spark, table, tmp_path):
+    scaler = GroupScaler.fit(table([(1, 0, 10), (1, 4, 30)], "series int, a int, b int"), ["series"], ["a", "b"])
+    Forecaster(LinearModel([[1, 2, 3, 4]], [0.5]), scaler, "b", lookback=12, step=6).save(spark, str(tmp_path))
+    reloaded = Forecaster.load(spark, str(tmp_path))
+    windows = table([(1, [4, 20, 0, 30])], "series int, inputs array<int>")
+    assert reloaded.step == 6 and rows_of(reloaded.predict(windows), "output") == [([20 + 10 * (1 - 3 + 4 + 0.5)],)]
+    nearly = table([(1, [45.001])], "series int, output array<double>")
+    with pytest.raises(ReloadMismatchError):
+        require_same_outputs(nearly, reloaded.predict(windows), ["series"])
+
+
 def test_temperature_forecasts_cover_the_validation_rows_and_beat_the_naive_one(spark, data_dir):
     forecasts = weather.weather_temperature_forecast(spark, data_dir).toPandas()
     series = run_sql(data_dir, weather_sql.STANDARDIZED_SERIES_SQL).to_pandas()
