@@ -1,16 +1,13 @@
 """Subword encoding of a corpus with a supplied vocabulary or model."""
 
+import heapq
 import math
 import random
 import re
-from array import array
-from bisect import bisect_left
-from collections.abc import Callable, Container, Iterator
+from collections.abc import Callable, Container, Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain
 from typing import TYPE_CHECKING
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -82,8 +79,8 @@ def sentencepiece_corpus(documents: DataFrame, text: str, model: bytes, draw: Co
     """Add ``pieces`` and ``piece_ids`` from a serialized SentencePiece model. Null text gives empty lists.
 
     A comma after a digit always becomes a piece of its own, so that numbers are cut alike wherever they stand.
-    With ``draw``, an integer per row, each word's segmentation is sampled from its best ones (Kudo, 2018).
-    Equal draws give equal samples, so a retried task repeats its output.
+    With ``draw``, an integer per row, a unigram model samples from the best segmentations of the whole text
+    (Kudo, 2018). Equal draws give equal samples, so a retried task repeats its output.
     """
     if len(model) > MAX_BROADCAST_BYTES:
         raise ValueError("The subword model is too large to be held by every task.")
@@ -109,48 +106,70 @@ def sentencepiece_corpus(documents: DataFrame, text: str, model: bytes, draw: Co
     return with_fields(documents, encode(F.coalesce(text, F.lit("")), F.lit(0) if draw is None else draw))
 
 
-def _word_model(model: bytes) -> bytes:
-    """A unigram model with the same pieces that cuts one normalized word at a time.
+def best_choices(losses: Sequence[Sequence[float]], count: int) -> list[tuple[float, dict[int, int]]]:
+    """The ``count`` cheapest ways to pick one option per word, each as its loss and the words that leave option 0.
 
-    A BPE model has no probabilities to rank segmentations by. Its pieces are listed roughly by frequency, so
-    Zipf's law supplies them.
+    Each word's ``losses`` rise from 0. With the words in the order of their first step, every choice follows from
+    exactly one that is no dearer: by its last word's next option, by one more word, or by moving on to the next word.
     """
+    open_words = (word for word, own in enumerate(losses) if len(own) > 1)
+    words = heapq.nsmallest(count, open_words, key=lambda word: losses[word][1])
+    steps, found = [losses[word] for word in words], [(0.0, {})]
+    frontier = [(steps[0][1], 0, 1, ())] if words else []
+    while frontier and len(found) < count:
+        loss, at, option, earlier = heapq.heappop(frontier)
+        picks = (*earlier, (words[at], option))
+        found.append((loss, dict(picks)))
+        if option + 1 < len(steps[at]):
+            heapq.heappush(frontier, (loss - steps[at][option] + steps[at][option + 1], at, option + 1, earlier))
+        if at + 1 < len(steps):
+            heapq.heappush(frontier, (loss + steps[at + 1][1], at + 1, 1, picks))
+            if option == 1:
+                heapq.heappush(frontier, (loss - steps[at][1] + steps[at + 1][1], at + 1, 1, earlier))
+    return found
+
+
+def _word_model(model: bytes) -> bytes:
+    """The same unigram model, set up to cut one normalized word at a time."""
     from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
     proto = ModelProto.FromString(model)
+    spans_words = any(WORD_START in piece.piece[1:] for piece in proto.pieces)
+    if proto.trainer_spec.model_type != TrainerSpec.UNIGRAM or spans_words:
+        raise ValueError("Sampling needs a unigram model whose pieces stay within words.")
     proto.normalizer_spec.add_dummy_prefix = proto.normalizer_spec.remove_extra_whitespaces = False
-    if proto.trainer_spec.model_type != TrainerSpec.UNIGRAM:
-        proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
-        for rank, piece in enumerate(proto.pieces, start=1):
-            piece.score = -math.log(rank * math.log(len(proto.pieces)))
     return proto.SerializeToString()
 
 
 def _sampler(by_word: "SentencePieceProcessor") -> Callable[[str, int], list[str]]:
-    """SentencePiece's own sampler is seeded anew in every process, so the draws are made here."""
-    all_ids = list(range(len(by_word)))
-    spellings, scores = by_word.id_to_piece(all_ids), np.array(by_word.get_score(all_ids))
+    """A function from a text and a seed to one of the whole text's best segmentations.
+
+    SentencePiece's own search gives up on long texts, and its sampler cannot be seeded per row. A text's score is the
+    sum of its words' scores, so its best segmentations follow exactly from theirs.
+    """
+    scores = by_word.get_score(list(range(len(by_word))))
 
     @lru_cache(CACHED_WORDS)
-    def candidates(word: str) -> tuple[array, array, array]:
-        """The ids of all segmentations in a row, where each one starts, and their cumulative chances."""
-        options = by_word.nbest_encode_as_ids(word, CANDIDATES)
-        ids, starts = array("i", chain(*options)), array("i", accumulate(map(len, options), initial=0))
-        totals = np.diff(np.append(0, scores[np.asarray(ids)].cumsum())[np.asarray(starts)])
-        weights = np.exp(SMOOTHING * (totals - totals.max())).cumsum()
-        return ids, starts, array("f", weights / weights[-1])
+    def candidates(word: str) -> tuple[list[float], list[str]]:
+        """How much less than the best each segmentation scores, rising, and its pieces between spaces."""
+        options = by_word.nbest_encode_as_pieces(word, CANDIDATES)
+        costs = [-sum(scores[piece_id] for piece_id in by_word.piece_to_id(pieces)) for pieces in options]
+        ranked = sorted(zip(costs, map(" ".join, options)))
+        return [cost - ranked[0][0] for cost, _ in ranked], [pieces for _, pieces in ranked]
 
     def sample(text: str, seed: int) -> list[str]:
-        draw, chosen = random.Random(seed).random, array("i")
-        for word in re.findall(f"(?s).[^{WORD_START}]*", by_word.normalize(text and f" {text}")):
-            ids, starts, chances = candidates(word)
-            option = bisect_left(chances, draw())
-            chosen += ids[starts[option] : starts[option + 1]]
-        return [spellings[piece_id] for piece_id in chosen]
+        words = list(map(candidates, re.findall(f"(?s).[^{WORD_START}]*", by_word.normalize(_spaced(text)))))
+        losses, choices = zip(*best_choices([own for own, _ in words], CANDIDATES))
+        [picks] = random.Random(seed).choices(choices, [math.exp(-SMOOTHING * loss) for loss in losses])
+        return [piece for at, (_, options) in enumerate(words) for piece in options[picks.get(at, 0)].split(" ")]
 
     return sample
 
 
+def _spaced(text: str) -> str:
+    return "".join(f" {word}" for word in text.split(" ") if word)
+
+
 def _encoding(pieces: pa.Array, ids: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pieces, ids], ["pieces", "piece_ids"])
 

@@ -1,7 +1,12 @@
 import io
+from collections import Counter
+from itertools import accumulate, product
 
+import numpy as np
 import pytest
 import sentencepiece
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -116,3 +121,24 @@ def test_sampling_varies_with_the_draw_and_not_with_the_partitioning(spark, unig
     first = sampled(documents)
     assert first == sampled(documents.repartition(1))
     assert len({tuple(pieces) for _, pieces in first}) > 5 and len({"".join(pieces) for _, pieces in first}) == 1
+
+
+@given(st.lists(st.lists(st.integers(0, 5), max_size=3), max_size=6), st.integers(1, 64))
+def test_the_best_choices_equal_those_of_all_combinations(steps, count):
+    losses = [list(accumulate(own, initial=0)) for own in steps]
+    found = subwords.best_choices(losses, count)
+    assert [loss for loss, _ in found] == sorted(map(sum, product(*losses)))[:count]
+    assert all(loss == sum(losses[word][option] for word, option in picks.items()) for loss, picks in found)
+    assert len({frozenset(picks.items()) for _, picks in found}) == len(found)
+
+
+def test_samples_follow_the_smoothed_scores_of_the_whole_text(spark, unigram_model):
+    processor, text = sentencepiece.SentencePieceProcessor(model_proto=unigram_model), "abab baba ababa ab"
+    documents = spark.range(4000).withColumn("text", F.lit(text))
+    drawn = rows_of(subwords.sentencepiece_corpus(documents, "text", unigram_model, F.col("id")), "piece_ids")
+    counts = Counter(round(sum(processor.get_score(ids)), 3) for (ids,) in drawn)
+    best = np.round([sum(processor.get_score(ids)) for ids in processor.nbest_encode_as_ids(text, 64)], 3)
+    assert len(best) == len({tuple(ids) for (ids,) in drawn}) == 64 and set(counts) == set(best)
+    for score, count in counts.items():
+        expected = 4000 * np.exp(0.1 * best[best == score]).sum() / np.exp(0.1 * best).sum()
+        assert abs(count - expected) < 5 * expected**0.5
