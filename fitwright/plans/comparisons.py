@@ -7,15 +7,17 @@ in their inputs, the table holds all of them and each variant picks its own.
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import rescale_array
 from fitwright.functions.columns import constant
+from fitwright.functions.numeric import floor_div
 from fitwright.models.network import Architecture, Network
 from fitwright.models.tabular import tabular_network
 from fitwright.models.training import Run, Training, train, training_shards
 from fitwright.operators.categories import frequency_index
+from fitwright.operators.embeddings import pool_embeddings
 from fitwright.operators.joins import union_splits
 from fitwright.operators.metrics import compare_models
 from fitwright.plans import census, garments, income, reviews
@@ -52,12 +54,32 @@ def income_encoding_comparison(spark: SparkSession, data_dir: str, max_tokens: i
     return _ranked(_test_outputs(encoded, census.KEY, runs))
 
 
-def sentiment_pooling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the mean, the maximum and the flattened word vectors as inputs of the same sentiment network."""
-    width, length = reviews.VECTOR_WIDTH, reviews.TAIL_LENGTH
-    features = F.concat(rescale_array(F.col("sum_vector"), length), "max_vector", "flat_vector")
-    rows = reviews.pooled_tails(spark, data_dir, "sum", "max", "flat").withColumn("features", features)
-    inputs = range((2 + length) * width)
+def whole_text_poolings(documents: DataFrame, key: str, vectors: DataFrame, width: int, stretches: int) -> DataFrame:
+    """Replace ``words`` by ``features``: their mean vector, their maximum, and the means of equal stretches in order.
+
+    The stretches keep the word order that a flattened sequence has, without cutting a text to a fixed length.
+    """
+    count = F.size("words").cast("long")
+    mean = rescale_array(F.col("sum_vector"), F.greatest(count, F.lit(1)))
+
+    def stretch(number: Column) -> Column:
+        start, end = (floor_div(count * (number + step), stretches).cast("int") for step in (0, 1))
+        return F.slice("words", start + 1, end - start)
+
+    parts = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(stretches - 1)), stretch)).alias("place", "words")
+    pooled = pool_embeddings(documents.select(key, parts), "words", vectors, width)
+    in_order = F.sort_array(F.collect_list(F.struct("place", mean.alias("mean"))))
+    flat = pooled.groupBy(key).agg(F.flatten(in_order["mean"]).alias("flat_vector"))
+    whole = pool_embeddings(documents, "words", vectors, width, ("sum", "max")).join(flat, key)
+    return whole.select(*documents.drop("words").columns, F.concat(mean, "max_vector", "flat_vector").alias("features"))
+
+
+def sentiment_pooling_comparison(spark: SparkSession, data_dir: str, stretches: int = 20) -> DataFrame:
+    """Rank the mean, the maximum and the flattened stretches of whole reviews as inputs of the same network."""
+    labelled, width = reviews.labelled_reviews(spark, data_dir), reviews.VECTOR_WIDTH
+    vectors = checkpoint(reviews.word_vectors(spark, data_dir))
+    rows = whole_text_poolings(labelled, reviews.KEY, vectors, width, stretches)
+    inputs = range((2 + stretches) * width)
     blocks = {"mean": inputs[:width], "max": inputs[width : 2 * width], "flatten": inputs[2 * width :]}
 
     def variant(block: range) -> Run:

@@ -1,6 +1,7 @@
 import pytest
 
 from fitwright.plans import comparisons
+from tests.support import rows_of
 
 
 @pytest.mark.parametrize(
@@ -20,3 +21,10 @@ def test_every_garment_network_learns(spark, data_dir):
     board = comparisons.garment_network_comparison(spark, data_dir).toPandas()
     assert set(board.variant) == {"shallow", "deep", "deep_l2"}
     assert board.accuracy.min() >= 0.78 and board.log_loss.is_unique
+
+
+def test_the_first_word_of_a_long_text_reaches_every_pooling(table, both_sizes):
+    documents = table([(1, ["rare"] + ["common"] * 499), (2, ["rare"]), (3, [])], "id int, words array<string>")
+    vectors = table([("rare", [501.0]), ("common", [1.0])], "word string, vector array<double>")
+    pooled = comparisons.whole_text_poolings(documents, "id", vectors, width=1, stretches=2)
+    assert rows_of(pooled) == [(1, [2, 501, 3, 1]), (2, [501, 501, 0, 501]), (3, [0, 0, 0, 0])]
