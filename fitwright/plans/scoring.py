@@ -1,13 +1,14 @@
 """Scoring a population: its feature table, scores, percentiles, decisions and the published tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright import storage
 from fitwright.models.bundle import ModelBundle
-from fitwright.operators.joins import join_features, latest
+from fitwright.operators.joins import join_features, latest, union_splits
 from fitwright.operators.prepare import match_names
 from fitwright.operators.scoring import (
     TOP_PERCENTILES,
@@ -19,20 +20,25 @@ from fitwright.operators.scoring import (
 )
 from fitwright.plans.census import KEY, from_file, read_census
 from fitwright.plans.evaluation import RUN, current_scores, has_score, is_finished_model, read_predictions
-from fitwright.plans.income import fit_income_bundle
+from fitwright.plans.income import BOOSTED, ONEHOT, WEIGHTED, fit_income_bundle, train_income_models
 from fitwright.sources.keyed import MergeTable, write_keyed_table
 from fitwright.sources.tables import JobOutput, read_table, spread
-from fitwright.storage import checkpoint
 
 PERSON, ACCOUNT, SNAPSHOT = "person_id", "account_id", "snapshot_date"
 PAIR = [PERSON, SNAPSHOT]
+PARTITIONS = [SNAPSHOT, "model_name"]
 TOP_FEATURES = ("education", "weeks_worked_in_year", "age", "capital_gains", "dividends_from_stocks")
 
 STORE_SCHEMA = (
     "model_name string, epoch_no int, record_id bigint, prediction_id bigint, score double, scored_at timestamp_ntz"
 )
-# Records are mostly scored in order of their ids, so the store keeps ranges of 2 ** 24 ids together.
-STORE_RANGE_BITS = 24
+
+# Each published income model with the arguments of its decision rule.
+INCOME_CUTOFFS = {
+    BOOSTED: {"percentile_cutoff": 10},
+    WEIGHTED: {"score_cutoff": 0.3, "percentile_cutoff": 20},
+    ONEHOT: {},
+}
 
 
 def scoring_feature_table(
@@ -53,7 +59,7 @@ def scoring_feature_table(
     key = [entity_column, date_column]
     wanted = match_names(read_table(spark, data_dir, feature_table), [*key, *features])
     per_key = wanted.groupBy(*key).agg(F.count("*").alias("records"), *[F.max(name).alias(name) for name in features])
-    matched = checkpoint(join_features(read_table(spark, data_dir, population_table), per_key, key))
+    matched = storage.checkpoint(join_features(read_table(spark, data_dir, population_table), per_key, key))
     output.write("refused", matched.where(F.col("records") > 1).select(*key, "records"))
     table = matched.where(F.col("records") == 1).drop("records")
     write_keyed_table(table, output.claim("features"), key, partition_by=[date_column])
@@ -71,14 +77,21 @@ def train_income_model(spark: SparkSession, data_dir: str, bundle_dir: str, feat
     fit_income_bundle(spread(from_file(read_census(spark, data_dir), "train")), feature_count).save(spark, bundle_dir)
 
 
-def publish_decisions(spark: SparkSession, data_dir: str, bundle_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the population with a stored bundle, and write who is in the top 20 percent of each snapshot."""
+def publish_decisions(
+    spark: SparkSession,
+    data_dir: str,
+    bundle_dir: str,
+    output_dir: str | None = None,
+    score_cutoff: float | None = None,
+    percentile_cutoff: int | None = TOP_PERCENTILES,
+) -> DataFrame:
+    """Score the population with a stored bundle and write its decisions, by default for the top 20 percent."""
     output = JobOutput(spark, "publish_decisions", output_dir)
     bundle = ModelBundle.load(spark, bundle_dir)
     scores = _score_population(spark, data_dir, bundle).select(
         SNAPSHOT, PERSON, KEY, F.lit(bundle.name).alias("model_name"), "score"
     )
-    decisions = quantile_bins(scores, [SNAPSHOT]).withColumn("decision", decide(percentile_cutoff=TOP_PERCENTILES))
+    decisions = quantile_bins(scores, [SNAPSHOT]).withColumn("decision", decide(score_cutoff, percentile_cutoff))
     return write_keyed_table(decisions, output.claim("decisions"), PAIR, partition_by=[SNAPSHOT])
 
 
@@ -93,6 +106,46 @@ def train_to_decisions(spark: SparkSession, data_dir: str, output_dir: str | Non
     return publish_decisions(spark, data_dir, output.path("bundle"), output.folder)
 
 
+def publish_model_scores(
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Mapping[str, Mapping[str, float]] = INCOME_CUTOFFS,
+    model_name: str | None = None,
+    snapshot_date: date | None = None,
+) -> DataFrame:
+    """Score the population with several stored bundles, and publish each one's decisions under its own cutoff.
+
+    ``cutoffs`` names the bundles in ``models_dir``, each with a ``score_cutoff``, a ``percentile_cutoff`` or neither.
+    A run for one model or snapshot replaces exactly its rows of the ``scores`` table.
+    """
+    output = JobOutput(spark, "publish_model_scores", output_dir)
+    names = cutoffs if model_name is None else [model_name]
+    bundles = {name: ModelBundle.load(spark, storage.join(models_dir, name)) for name in names}
+    features = dict.fromkeys(feature for bundle in bundles.values() for feature in bundle.features)
+    accounts = _accounts(spark, data_dir, snapshot_date)
+    records = storage.checkpoint(_latest_records(spark, data_dir, list(features)).join(accounts, PAIR))
+    scores = {name: bundle.score(records).select(*PAIR, ACCOUNT, KEY, "score") for name, bundle in bundles.items()}
+    decision = F.coalesce(*[F.when(F.col("model_name") == name, decide(**cutoffs[name])) for name in names])
+    ranked = quantile_bins(union_splits("model_name", **scores), PARTITIONS).withColumn("decision", decision)
+    table = ranked.select(SNAPSHOT, PERSON, ACCOUNT, KEY, "model_name", "score", "percentile", "decision")
+    scope = _scope(model_name, snapshot_date)
+    return write_keyed_table(table, output.claim("scores"), [*PARTITIONS, PERSON], PARTITIONS, scope)
+
+
+def income_models_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Mapping[str, Mapping[str, float]] = INCOME_CUTOFFS,
+) -> DataFrame:
+    """Train and store the three income models, then publish the decisions of the stored copies."""
+    output = JobOutput(spark, "income_models_publish", output_dir)
+    train_income_models(spark, data_dir, output.path("models"))
+    return publish_model_scores(spark, data_dir, output.path("models"), output.folder, cutoffs)
+
+
 def score_table_publish(
     spark: SparkSession,
     data_dir: str,
@@ -102,27 +155,25 @@ def score_table_publish(
     account_column: str = ACCOUNT,
     model_name: str | None = None,
     snapshot_date: date | None = None,
+    score_cutoff: float | None = None,
+    percentile_cutoff: int | None = TOP_PERCENTILES,
 ) -> DataFrame:
-    """Publish the population's latest logged scores as the standard score table, with top-20 decisions.
+    """Publish the population's latest logged scores as the standard score table, by default with top-20 decisions.
 
-    The id columns are published under the given names. A run for one model or snapshot replaces only its rows.
+    The id columns are published under the given names. A run for one model or snapshot replaces exactly its rows.
     """
     output = JobOutput(spark, "score_table_publish", output_dir)
     log = read_predictions(spark, data_dir).where(is_finished_model() & has_score())
-    population = read_table(spark, data_dir, "score_population")
-    if model_name:
+    if model_name is not None:
         log = log.where(F.col("model_name") == model_name)
-    if snapshot_date:
-        population = population.where(F.col(SNAPSHOT) == snapshot_date)
     # Each side is reduced to one row per key before it is joined, so no record or person can be a hot key.
     per_record = latest(log.select("model_name", KEY, "prediction_id", "score"), ["model_name", KEY], "prediction_id")
     owned = per_record.join(read_census(spark, data_dir).select(KEY, *PAIR), KEY).drop(KEY)
-    accounts = population.groupBy(*PAIR).agg(F.min(ACCOUNT).alias(ACCOUNT))
-    scores = latest(owned, ["model_name", *PAIR], "prediction_id").join(accounts, PAIR)
+    scores = latest(owned, ["model_name", *PAIR], "prediction_id").join(_accounts(spark, data_dir, snapshot_date), PAIR)
     renamed = scores.withColumnsRenamed({PERSON: entity_column, ACCOUNT: account_column})
-    table = score_table(renamed, processed_at, entity_column, account_column)
-    partitions = [SNAPSHOT, "model_name"]
-    return write_keyed_table(table, output.claim("scores"), [*partitions, entity_column], partitions)
+    table = score_table(renamed, processed_at, entity_column, account_column, score_cutoff, percentile_cutoff)
+    scope = _scope(model_name, snapshot_date)
+    return write_keyed_table(table, output.claim("scores"), [*PARTITIONS, entity_column], PARTITIONS, scope)
 
 
 def decision_rules(
@@ -145,7 +196,7 @@ def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_store(spark: SparkSession, path: str) -> MergeTable:
     """The stored table of each model's current score per record."""
-    return MergeTable(spark, path, STORE_SCHEMA, locality=F.shiftright(KEY, STORE_RANGE_BITS))
+    return MergeTable(spark, path, STORE_SCHEMA, [*RUN, KEY], lambda rows: latest(rows, [*RUN, KEY], "prediction_id"))
 
 
 def score_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,19 +210,33 @@ def score_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     batches = output.write("batches", log, partition_by=["day"])
     content = F.sum(F.xxhash64("prediction_id").cast("decimal(38,0)"))
     store = score_store(spark, output.path("store"))
-    one_row_per_day = batches.groupBy("day").agg(content, store.touched()).collect()
-    for day, fingerprint, touched in sorted(one_row_per_day):
-        changes = batches.where(F.col("day") == day).drop("day")
-        store.merge(f"{day}:{fingerprint}", changes, lambda rows: latest(rows, [*RUN, KEY], "prediction_id"), touched)
+    for day, fingerprint in sorted(batches.groupBy("day").agg(content).collect()):
+        store.merge(f"{day}:{fingerprint}", batches.where(F.col("day") == day).drop("day"))
     return store.read()
 
 
 def _score_population(spark: SparkSession, data_dir: str, bundle: ModelBundle) -> DataFrame:
-    """Score each person and snapshot of the population from its latest record. Only needed columns are read."""
-    needed = [*PAIR, KEY, *bundle.features]
-    records = match_names(read_table(spark, data_dir, "census_records"), needed).select(*needed)
+    """Score each person and snapshot of the population from its latest record."""
     population = match_names(read_table(spark, data_dir, "score_population"), PAIR)
-    return bundle.score(join_features(population, latest(records, PAIR, KEY), PAIR))
+    return bundle.score(join_features(population, _latest_records(spark, data_dir, bundle.features), PAIR))
+
+
+def _latest_records(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    """The latest record of each person and snapshot. Only the needed columns are read."""
+    needed = [*PAIR, KEY, *features]
+    return latest(match_names(read_table(spark, data_dir, "census_records"), needed).select(*needed), PAIR, KEY)
+
+
+def _accounts(spark: SparkSession, data_dir: str, snapshot_date: date | None) -> DataFrame:
+    """Each person and snapshot of the population once, with their least account."""
+    population = read_table(spark, data_dir, "score_population")
+    if snapshot_date is not None:
+        population = population.where(F.col(SNAPSHOT) == snapshot_date)
+    return population.groupBy(*PAIR).agg(F.min(ACCOUNT).alias(ACCOUNT))
+
+
+def _scope(model_name: str | None, snapshot_date: date | None) -> dict:
+    return {name: value for name, value in zip(PARTITIONS, (snapshot_date, model_name)) if value is not None}
 
 
 JOBS = [
@@ -180,6 +245,8 @@ JOBS = [
     train_income_model,
     publish_decisions,
     train_to_decisions,
+    publish_model_scores,
+    income_models_publish,
     score_table_publish,
     decision_rules,
     approx_score_cutoffs,

@@ -1,8 +1,11 @@
 """Parquet tables with a unique key: written in one go, or kept current by merging batches."""
 
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from hashlib import sha256
 from itertools import count
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +13,9 @@ from pyspark.sql import functions as F
 from fitwright import storage
 from fitwright.sources.tables import small_table
 
-PARTITIONS = 1024
-REMEMBERED_BATCHES = 1000
+BUCKETS = 4096
+# A segment is rewritten only when the segments after it hold this many times its bytes.
+COMPACTION_RATIO = 7
 
 
 class DuplicateKeyError(ValueError):
@@ -23,82 +27,99 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("records")).where(F.col("records") > 1)
 
 
-def write_keyed_table(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+def write_keyed_table(
+    rows: DataFrame,
+    path: str,
+    key: Sequence[str],
+    partition_by: Sequence[str] = (),
+    scope: Mapping[str, Any] | None = None,
+) -> DataFrame:
     """Write a table after checking its key, and return the rows that were written.
 
-    A repeated key fails before the target is touched. Only the partitions that receive rows are replaced.
+    A repeated key fails before the target is touched. The rows replace the whole table or, if ``scope`` gives values
+    for some partition columns, exactly the partitions with those values, even when there are no rows for them.
     """
     rows = storage.checkpoint(rows)
     if repeated := repeated_keys(rows, key).take(3):
         raise DuplicateKeyError(f"{path} was not written, as keys repeat: {[row.asDict() for row in repeated]}")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    if scope and storage.exists(rows.sparkSession, path):
+        for folder in _abandoned_partitions(rows, path, partition_by, scope):
+            rows.drop(*partition_by).limit(0).write.parquet(folder, "overwrite")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if scope else "static")
+    writer.partitionBy(*partition_by).parquet(path, "overwrite")
     return rows
 
 
+def clustered(rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """The rows in the order of a new ``bucket`` column, a hash of their key, ready to be written for lookups."""
+    order = [*partition_by, "bucket"]
+    return rows.withColumn("bucket", _bucket(key)).hint("rebalance", *order).sortWithinPartitions(*order)
+
+
+def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored :func:`clustered` table that have one of the ``keys``, whose columns are that table's key.
+
+    Parquet's statistics let the scan skip the row groups and pages of all other buckets.
+    """
+    wanted = storage.checkpoint(keys.to(stored.select(*keys.columns).schema).distinct())
+    buckets = wanted.agg(F.collect_set(_bucket(keys.columns))).first()[0]
+    nearby = stored.where(f"bucket IN ({', '.join(map(str, sorted(buckets) or [-1]))})")
+    return nearby.join(wanted, keys.columns, "left_semi").drop("bucket")
+
+
 class MergeTable:
     """A stored table into which one writer merges named batches, each exactly once.
 
-    ``locality`` is an integer expression of the key that puts rows which change together into one partition,
-    such as their week. A merge writes new copies of only the partitions that its batch touches, and then
-    publishes a small commit file that points to the current copy of each. Until then readers see the earlier
-    table, so a failed merge leaves no trace in it. Earlier copies are never deleted here.
+    ``combine`` reduces rows to one per ``key``, in any order and grouping. A merge writes only its own batch, as a
+    new segment, and readers combine the segments. Small segments are compacted as they pile up, so their number and
+    the times that a row is rewritten grow with the logarithm of the table. A small commit file makes a merge visible,
+    so a failed one leaves no trace in the table. Superseded segments are never deleted here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, locality: Column | None = None) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-        self._is_partitioned = locality is not None
-        self._partition = F.pmod(locality, F.lit(PARTITIONS)).cast("int") if self._is_partitioned else F.lit(0)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.spark, self.path, self.key, self.combine = spark, path, key, combine
+        self._empty = small_table(spark, [], f"{schema}, bucket int")
         self._commit = self._last_commit()
 
-    def read(self) -> DataFrame:
-        """The table as of its latest commit."""
-        return self._read(self._commit["partitions"])
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as of its latest commit, or just the rows whose keys occur in ``only``."""
+        stored = self._scan(self._commit["segments"])
+        return self._combined(stored if only is None else with_keys(stored, only.select(*self.key)))
 
     def has_merged(self, batch: str) -> bool:
-        """Whether this batch is among the last ``REMEMBERED_BATCHES`` that were merged."""
-        return batch in self._commit["batches"]
-
-    def touched(self) -> Column:
-        """An aggregate: the partitions to which some rows belong."""
-        return F.collect_set(self._partition)
-
-    def merge(
-        self,
-        batch: str,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        touched: Collection[int] | None = None,
-    ) -> None:
-        """Merge a batch unless it already was. ``combine`` reduces stored and new rows to one row per key.
-
-        A caller that already has the batch's :meth:`touched` partitions saves a pass by giving them.
-        """
+        """Whether this batch was merged, however long ago. Its note names a commit, which must name it in turn."""
+        if not storage.exists(self.spark, self._note_folder(batch)):
+            return False
+        paths = [self._commit_path(int(name)) for name in storage.list_files(self.spark, self._note_folder(batch))]
+        commits = (storage.read_json(self.spark, path) for path in paths if storage.exists(self.spark, path))
+        return any(commit["batch"] == batch for commit in commits)
+
+    def merge(self, batch: str, changes: DataFrame) -> None:
+        """Merge a batch unless it already was."""
         if self.has_merged(batch):
             return
-        if touched is None:
-            touched = changes.agg(self.touched()).first()[0] if self._is_partitioned else [0]
-        touched = [str(part) for part in touched]
-        number = self._commit["number"] + 1
-        copy = storage.unique_name(f"data/{number:08d}")
-        if touched:
-            stored = self._read(touched)
-            merged = combine(stored.unionByName(changes, allowMissingColumns=True)).to(stored.schema)
-            self._write(merged, storage.join(self.path, copy), touched)
-        commit = {
-            "number": number,
-            "batches": [*self._commit["batches"], batch][-REMEMBERED_BATCHES:],
-            "partitions": self._commit["partitions"] | {part: f"{copy}/part={part}" for part in touched},
-        }
+        number, segments = self._commit["number"] + 1, [*self._commit["segments"], self._write(changes)]
+        sizes = [segment["bytes"] for segment in segments]
+        outweighed = [at for at, size in enumerate(sizes[:-1]) if COMPACTION_RATIO * size <= sum(sizes[at + 1 :])]
+        if outweighed:
+            segments[outweighed[0] :] = [self._write(self._scan(segments[outweighed[0] :]))]
+        commit = {"number": number, "batch": batch, "segments": segments}
+        storage.write_bytes(self.spark, storage.join(self._note_folder(batch), str(number)), b"")
         storage.publish_json(self.spark, self._commit_path(number), commit)
         self._commit = commit
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current table. A retention policy may expire all others under ``data``."""
-        return [storage.join(self.path, folder) for folder in self._commit["partitions"].values()]
+        return [storage.join(self.path, segment["folder"]) for segment in self._commit["segments"]]
 
     def _commit_path(self, number: int) -> str:
         return storage.join(self.path, "commits", f"{number:08d}.json")
 
+    def _note_folder(self, batch: str) -> str:
+        return storage.join(self.path, "batches", sha256(batch.encode()).hexdigest())
+
     def _last_commit(self) -> dict:
         """Commits are numbered without gaps, so a binary search replaces a listing that grows with every batch."""
 
@@ -107,19 +128,33 @@ class MergeTable:
 
         beyond = next(2**power for power in count() if is_absent(2**power))
         last = bisect_left(range(1, beyond), True, key=is_absent)
-        if last == 0:
-            return {"number": 0, "batches": [], "partitions": {}}
-        return storage.read_json(self.spark, self._commit_path(last))
-
-    def _write(self, rows: DataFrame, folder: str, partitions: list[str]) -> None:
-        if len(partitions) == 1:
-            rows.write.parquet(storage.join(folder, f"part={partitions[0]}"))
-        else:
-            rows.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-
-    def _read(self, partitions: Collection[str]) -> DataFrame:
-        current = self._commit["partitions"]
-        folders = [storage.join(self.path, current[part]) for part in partitions if part in current]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return storage.read_json(self.spark, self._commit_path(last)) if last else {"number": 0, "segments": []}
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows.drop("bucket")).to(self._empty.drop("bucket").schema)
+
+    def _write(self, rows: DataFrame) -> dict:
+        folder = storage.unique_name("data/segment")
+        clustered(self._combined(rows), self.key).write.parquet(storage.join(self.path, folder))
+        return {"folder": folder, "bytes": storage.size(self.spark, storage.join(self.path, folder))}
+
+    def _scan(self, segments: Sequence[dict]) -> DataFrame:
+        folders = [storage.join(self.path, segment["folder"]) for segment in segments]
+        return self.spark.read.schema(self._empty.schema).parquet(*folders) if folders else self._empty
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
+
+
+def _abandoned_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], scope: Mapping[str, Any]
+) -> list[str]:
+    """The folders of the stored partitions that lie in the scope and receive no rows."""
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    for name, value in scope.items():
+        # An empty text comes back from a partition's name as null.
+        stored = stored.where(F.col(name).eqNullSafe(None if value == "" else value))
+    folders = stored.select(*partition_by, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_folder"))
+    abandoned = folders.distinct().join(rows.select(*partition_by).distinct(), list(partition_by), "left_anti")
+    return [unquote(row["_folder"]) for row in abandoned.collect()]

@@ -23,27 +23,32 @@ def start_model_monitor(
 ) -> StreamingQuery:
     """Add each new prediction to the ``counts`` of its model and of its own day, however late it is.
 
-    ``records`` are the census records that hold the labels. The table remembers which batches it has added,
-    so a batch that is replayed after a stop is not added again.
+    The labels of the census ``records`` are stored at the first start, and a batch reads only the buckets of its own
+    records; see :func:`add_labels` for later ones. The table remembers which batches it has added, so a batch that is
+    replayed after a stop is not added again.
     """
-    counts = _counts(predictions.sparkSession, output_dir)
-    labels = records.select(KEY, income_label().alias("label"))
+    spark = predictions.sparkSession
+    counts = _counts(spark, output_dir)
+    add_labels(records, output_dir, "initial")
     live = predictions.where(is_finished_model() & has_score()).withColumn("scored_day", F.to_date("scored_at"))
     fresh = first_deliveries(live.select("prediction_id", *DAY, KEY, "score"), "prediction_id", memory)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DAY).agg(*[F.sum(name).alias(name) for name in ["score_sum", *COUNTS]])
-
     def absorb(batch: DataFrame, batch_no: int) -> None:
         if counts.has_merged(str(batch_no)):
             # The state store commits a batch's keys only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            counts.merge(str(batch_no), _count_batch(batch, labels), add_up)
+            per_record = storage.checkpoint(_per_record(batch))
+            counts.merge(str(batch_no), _count(per_record, _labels(spark, output_dir).read(only=per_record)))
 
     return start(fresh.writeStream.foreachBatch(absorb), output_dir, interval)
 
 
+def add_labels(records: DataFrame, output_dir: str, delivery: str) -> None:
+    """Store the labels of new records, once per named delivery. They apply to the predictions that arrive later."""
+    _labels(records.sparkSession, output_dir).merge(delivery, records.select(KEY, income_label().alias("label")))
+
+
 def read_model_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per model and day: all predictions, the unlabelled ones, the confusion counts and the mean score."""
     mean = F.col("score_sum") / F.col("predictions")
@@ -51,14 +56,27 @@ def read_model_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, output_dir: str) -> MergeTable:
-    return MergeTable(spark, storage.join(output_dir, "counts"), COUNTS_SCHEMA)
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DAY).agg(*[F.sum(name).alias(name) for name in ["score_sum", *COUNTS]])
 
+    return MergeTable(spark, storage.join(output_dir, "counts"), COUNTS_SCHEMA, DAY, add_up)
 
-def _count_batch(batch: DataFrame, labels: DataFrame) -> DataFrame:
+
+def _labels(spark: SparkSession, output_dir: str) -> MergeTable:
+    def once_each(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(KEY).agg(F.max("label").alias("label"))
+
+    return MergeTable(spark, storage.join(output_dir, "labels"), "record_id bigint, label int", [KEY], once_each)
+
+
+def _per_record(batch: DataFrame) -> DataFrame:
     """A record that is scored again and again is reduced to a count before its label is looked up."""
-    per_record = batch.groupBy(*DAY, KEY, predicted_class(F.col("score")).alias("predicted")).agg(
+    return batch.groupBy(*DAY, KEY, predicted_class(F.col("score")).alias("predicted")).agg(
         F.count("*").alias("times"), F.sum("score").alias("score_sum")
     )
+
+
+def _count(per_record: DataFrame, labels: DataFrame) -> DataFrame:
     times, label = F.col("times"), F.col("label")
     return per_record.join(labels, KEY, "left").groupBy(*DAY).agg(
         F.sum("score_sum").alias("score_sum"),

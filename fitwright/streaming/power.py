@@ -14,12 +14,12 @@ from fitwright.functions.numeric import parse_decimal
 from fitwright.operators.joins import latest
 from fitwright.plans.power import METER, PLACES, with_moments
 from fitwright.session import concurrently
-from fitwright.sources.keyed import MergeTable
+from fitwright.sources.keyed import MergeTable, clustered, with_keys
 from fitwright.sources.tables import spread
 from fitwright.streaming.queries import start
 
 KEY = [METER, "reading_day"]
-HISTORY_SCHEMA = "meter_id bigint, reading_day date, second int, reading_id bigint, active_power double"
+HISTORY_SCHEMA = "meter_id bigint, reading_day date, second int, reading_id bigint, active_power double, bucket int"
 TOTALS_SCHEMA = (
     "meter_id bigint, reading_day date, readings bigint, missing bigint, active_power double, batch_no bigint"
 )
@@ -30,8 +30,8 @@ def start_daily_totals(
 ) -> StreamingQuery:
     """Keep ``totals`` current, and put rows without a real date or time into ``quarantine``.
 
-    The history is partitioned into periods, and a batch reads only those that it touches. ``days_per_period``
-    must stay the same for one output folder.
+    The history is partitioned into periods and clustered by meter and day. A batch reads only the buckets of its own
+    meters and days, and writes only their totals. ``days_per_period`` must stay the same for one output folder.
     """
     spark = readings.sparkSession
     totals = _totals(spark, output_dir)
@@ -43,17 +43,17 @@ def start_daily_totals(
         with storage.cached(_typed(spread(batch, by="reading_id"))) as rows:
             bad = rows.where(F.col("raw").isNotNull()).select("raw.*")
             good = rows.where(F.col("raw").isNull()).drop("raw").withColumn("period", period)
-            (periods, touched), *_ = concurrently(
+            (periods,), *_ = concurrently(
                 spark,
-                good.agg(F.collect_set("period"), totals.touched()).first,
-                lambda: good.hint("rebalance", "period").write.parquet(history, "append", partitionBy="period"),
+                good.agg(F.collect_set("period")).first,
+                lambda: clustered(good, KEY, ["period"]).write.parquet(history, "append", partitionBy="period"),
                 lambda: bad.write.parquet(quarantine, "overwrite"),
             )
             if periods:
                 folders = [storage.join(history, f"period={number}") for number in periods]
                 nearby = spark.read.schema(HISTORY_SCHEMA).parquet(*folders)
-                changed = _total_days(nearby).join(good.select(*KEY).distinct(), KEY, "left_semi")
-                totals.merge(str(batch_no), changed.withColumn("batch_no", F.lit(batch_no)), _newest, touched)
+                changed = _total_days(with_keys(nearby, good.select(*KEY)))
+                totals.merge(str(batch_no), changed.withColumn("batch_no", F.lit(batch_no)))
 
     return start(readings.writeStream.foreachBatch(absorb), output_dir, interval)
 
@@ -64,8 +64,7 @@ def read_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, output_dir: str) -> MergeTable:
-    quarter = F.year("reading_day") * 4 + F.quarter("reading_day")
-    return MergeTable(spark, storage.join(output_dir, "totals"), TOTALS_SCHEMA, locality=quarter)
+    return MergeTable(spark, storage.join(output_dir, "totals"), TOTALS_SCHEMA, KEY, _newest)
 
 
 def _typed(batch: DataFrame) -> DataFrame:
@@ -76,7 +75,6 @@ def _typed(batch: DataFrame) -> DataFrame:
 
 
 def _total_days(history: DataFrame) -> DataFrame:
-    """Days are totalled before they are joined to the batch, so a day full of copies is never a hot join key."""
     counted = latest(history, [*KEY, "second"], "reading_id")
     return counted.groupBy(*KEY).agg(
         F.count("*").alias("readings"),

@@ -1,7 +1,8 @@
 """Each route's next-step forecasts from a stream of daily counts.
 
 The forecasts look at most ``REACH`` values back, and a late count can only push older ones out
-of that reach. So the stored row of a route carries just those values, however long the stream runs.
+of that reach. So the stored row of a route carries just those values, however long the stream runs. A batch reads and
+writes only the rows of its own routes.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fitwright import storage
 from fitwright.functions.arrays import array_sum, keep_end
+from fitwright.operators.joins import latest
 from fitwright.plans.traffic import DAY, PERIOD, ROUTE, TREND_WIDTH, VALUE, WIDTH
 from fitwright.sources.keyed import MergeTable
 from fitwright.streaming.queries import start
@@ -17,7 +19,7 @@ from fitwright.streaming.queries import start
 REACH = PERIOD + TREND_WIDTH
 FORECASTS_SCHEMA = (
     "route_id bigint, last_date date, naive double, moving_average double, seasonal_average double, "
-    "recent array<struct<travel_date date, passengers int>>"
+    "recent array<struct<travel_date date, passengers int>>, batch_no bigint"
 )
 
 
@@ -26,18 +28,21 @@ def start_traffic_forecasts(counts: DataFrame, output_dir: str, interval: str |
     forecasts = _forecasts(counts.sparkSession, output_dir)
 
     def absorb(batch: DataFrame, batch_no: int) -> None:
-        forecasts.merge(str(batch_no), _recent_counts(batch), _forecast_routes)
+        with storage.cached(_recent_counts(batch)) as arrived:
+            both = forecasts.read(only=arrived).select(*arrived.columns).unionByName(arrived)
+            forecasts.merge(str(batch_no), _forecast_routes(both).withColumn("batch_no", F.lit(batch_no)))
 
     return start(counts.where(F.col(VALUE).isNotNull()).writeStream.foreachBatch(absorb), output_dir, interval)
 
 
 def read_traffic_forecasts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per route: its ``last_date`` and three forecasts of the next count, null until it has their history."""
-    return _forecasts(spark, output_dir).read().drop("recent")
+    return _forecasts(spark, output_dir).read().drop("recent", "batch_no")
 
 
 def _forecasts(spark: SparkSession, output_dir: str) -> MergeTable:
-    return MergeTable(spark, storage.join(output_dir, "forecasts"), FORECASTS_SCHEMA)
+    path = storage.join(output_dir, "forecasts")
+    return MergeTable(spark, path, FORECASTS_SCHEMA, [ROUTE], lambda rows: latest(rows, [ROUTE], "batch_no"))
 
 
 def _recent_counts(batch: DataFrame) -> DataFrame:

@@ -61,6 +61,47 @@ def test_a_rerun_for_one_model_and_snapshot_replaces_only_those_rows(spark, tiny
     assert rerun.any() and rerun.equals(stored.processed_at == "2024-02-01 00:00:00")
 
 
+def test_a_snapshot_that_leaves_the_population_leaves_the_feature_table(spark, tiny_dir, tmp_path):
+    before = rows_of(scoring.scoring_feature_table(spark, tiny_dir, str(tmp_path / "out")))
+    population = f"FROM score_population WHERE snapshot_date = '{before[0][1]}'"
+    fewer = derive(tiny_dir, tmp_path / "fewer", score_population=population, census_records="FROM census_records")
+    after = rows_of(scoring.scoring_feature_table(spark, fewer, str(tmp_path / "out")))
+    assert after == [row for row in before if row[1] == before[0][1]] != before
+
+
+def test_a_rerun_without_scores_withdraws_that_models_rows(spark, tiny_dir, tmp_path):
+    first = scoring.score_table_publish(spark, tiny_dir, str(tmp_path / "out"), score_cutoff=0.3).toPandas()
+    assert (first.decision == (first.score >= 0.3)).all()
+    tables = {name: f"FROM {name}" for name in ("census_records", "score_population")}
+    tables["prediction_log"] = "SELECT * REPLACE (-1e0 AS score) FROM prediction_log"
+    invalid = derive(tiny_dir, tmp_path, **tables)
+    assert scoring.score_table_publish(spark, invalid, str(tmp_path / "out"), model_name=first.model_name[0]).isEmpty()
+    stored = spark.read.parquet(str(tmp_path / "out" / "scores")).toPandas()
+    assert sorted(stored.model_name) == sorted(first.model_name[first.model_name != first.model_name[0]])
+
+
+def test_several_stored_models_publish_under_their_own_cutoffs(spark, data_dir, tmp_path):
+    published = scoring.income_models_publish(spark, data_dir, str(tmp_path))
+    pairs = """SELECT snapshot_date, person_id, min(account_id) AS account_id, max(record_id) AS record_id
+               FROM census_records JOIN score_population USING (person_id, snapshot_date) GROUP BY ALL"""
+    assert_matches_sql(published.where("model_name = 'INCOME_ONEHOT'").select(published.columns[:4]), data_dir, pairs)
+    rules = {"INCOME_BOOSTED": "percentile <= 10", "INCOME_WEIGHTED": "score >= 0.3", "INCOME_ONEHOT": "score > 0.5"}
+    models = dict(list(published.toPandas().merge(load(data_dir, "census_records")).groupby("model_name")))
+    for name, rule in rules.items():
+        test = models[name][models[name].source_file == "test"]
+        assert (models[name].decision == models[name].eval(rule)).all()
+        assert roc_area(test.income_level != census.LOW_INCOME, test.score) >= 0.7
+
+    snapshot, unlabelled = test.snapshot_date.iloc[0], "SELECT * EXCLUDE (income_level) FROM census_records"
+    halved = "FROM score_population WHERE person_id % 2 = 0"
+    later = derive(data_dir, tmp_path / "later", census_records=unlabelled, score_population=halved)
+    only = {"model_name": "INCOME_WEIGHTED", "snapshot_date": snapshot}
+    scoring.publish_model_scores(spark, later, str(tmp_path / "models"), str(tmp_path), **only)
+    staying = published.where(f"model_name != 'INCOME_WEIGHTED' OR snapshot_date != '{snapshot}' OR person_id % 2 = 0")
+    columns = "model_name", "record_id", "score"
+    assert rows_of(spark.read.parquet(str(tmp_path / "scores")), *columns) == rows_of(staying, *columns)
+
+
 def test_the_store_goes_on_with_the_first_unfinished_day_and_notices_late_rows(spark, tiny_dir, tmp_path, monkeypatch):
     early = "FROM prediction_log WHERE scored_at < '2024-01-04'"
     data_dir, merge = derive(tiny_dir, tmp_path / "first", prediction_log=early), MergeTable.merge

@@ -1,8 +1,12 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from fitwright import storage
 from fitwright.sources.keyed import DuplicateKeyError, MergeTable, write_keyed_table
-from tests.support import rows_of
+from tests.conftest import settings
+from tests.support import rows_of, rows_scanned
 
 SCHEMA = "key int, amount bigint"
 
@@ -11,51 +15,91 @@ def add_up(rows):
     return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
 
+def write_directly(_, path: str, content: bytes) -> None:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes(content)
+
+
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda: MergeTable(spark, str(tmp_path), SCHEMA, locality=F.floor(F.col("key") / 10))
+    return lambda: MergeTable(spark, str(tmp_path), SCHEMA, ["key"], add_up)
+
 
+def test_a_write_replaces_exactly_its_scope_and_a_repeated_key_nothing(spark, table, tmp_path):
+    schema, path = "key int, day int, model string", str(tmp_path / "a table")
 
-def test_a_write_replaces_only_its_partitions_and_a_repeated_key_nothing(spark, table, tmp_path):
-    def write(*rows: tuple) -> None:
-        write_keyed_table(table(rows, "key int, day int"), str(tmp_path), ["key", "day"], ["day"])
+    def write(*rows: tuple, **scope) -> list[tuple]:
+        write_keyed_table(table(rows, schema), path, ["key"], ["day", "model"], scope)
+        return [key for (key,) in rows_of(spark.read.schema(schema).parquet(path), "key")]
 
-    write((1, 1), (2, 2))
-    write((3, 2))
-    with pytest.raises(DuplicateKeyError, match="'key': 4"):
-        write((4, 1), (4, 1))
-    assert rows_of(spark.read.parquet(str(tmp_path))) == [(1, 1), (3, 2)]
+    assert write((1, 1, "a/b %"), (2, 2, "a/b %"), (3, 1, ""), (4, 2, ""), (5, 3, "c")) == [1, 2, 3, 4, 5]
+    with pytest.raises(DuplicateKeyError, match="'key': 9"):
+        write((9, 1, "c"), (9, 1, "c"))
+    assert write((6, 2, "a/b %"), model="a/b %") == [3, 4, 5, 6]
+    assert write(day=1, model="") == [4, 5, 6]
+    assert write((7, 2, ""), day=2) == [5, 7]
+    assert write((8, 1, "c")) == [8]
+    assert write() == []
 
 
 def test_a_batch_is_merged_once_even_after_a_restart(table, reopen):
     assert rows_of(reopen().read()) == []
     for batch in ["first", "second", "first"]:
-        reopen().merge(batch, table([(1, 5), (11, 1)], SCHEMA), add_up)
-    reopen().merge("empty", table([], SCHEMA), add_up)
+        reopen().merge(batch, table([(1, 5), (11, 1)], SCHEMA))
+    reopen().merge("empty", table([], SCHEMA))
     assert rows_of(reopen().read()) == [(1, 10), (11, 2)]
 
 
-def test_untouched_partitions_are_not_rewritten(table, reopen):
+def test_small_batches_are_compacted_without_rewriting_the_large_one(spark, table, reopen):
     store = reopen()
-    store.merge("first", table([(1, 5), (11, 1)], SCHEMA), add_up)
-    before = set(store.live_folders())
-    store.merge("second", table([(12, 1)], SCHEMA), add_up)
-    assert len(before & set(store.live_folders())) == 1
+    store.merge("large", spark.range(50_000).selectExpr("int(id) AS key", "1L AS amount"))
+    [large] = store.live_folders()
+    for number in range(12):
+        store.merge(str(number), table([(7, 1)], SCHEMA))
+    first, *later = store.live_folders()
+    assert first == large and len(later) < 8 and spark.read.parquet(*later).count() == len(later)
+    assert store.read().count() == 50_000 and rows_of(store.read().where("amount > 1")) == [(7, 13)]
+
+
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, table, reopen):
+    with settings(spark, {"parquet.page.row.count.limit": "500"}):
+        reopen().merge("large", spark.range(100_000).selectExpr("int(id) AS key", "id AS amount"))
+    found = reopen().read(only=table([(7,), (7,), (-1,)], "key long"))
+    assert rows_of(found) == [(7, 7)] and 0 < rows_scanned(found) <= 3000
+
+
+def test_a_batch_is_remembered_after_more_than_a_thousand_others(reopen, monkeypatch):
+    monkeypatch.setattr(MergeTable, "_write", lambda *_: {"folder": "unwritten", "bytes": 1})
+    monkeypatch.setattr(MergeTable, "_scan", lambda *_: None)
+    monkeypatch.setattr(storage, "write_bytes", write_directly)
+    store = reopen()
+    for number in range(1010):
+        store.merge(f"day {number}", None)
+    assert reopen().has_merged("day 0") and not reopen().has_merged("day 1010")
+
+
+def test_a_batch_that_stopped_before_its_commit_is_merged_again(table, reopen, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "publish_json", lambda *_: None)
+        reopen().merge("stopped", table([(1, 5)], SCHEMA))
+    for batch in ("other", "stopped", "stopped"):
+        reopen().merge(batch, table([(1, 5)], SCHEMA))
+    assert rows_of(reopen().read()) == [(1, 10)]
 
 
 def test_a_failed_merge_leaves_the_earlier_table_and_can_be_retried(table, reopen):
     changes = table([(1, 5), (11, 1)], SCHEMA)
-    reopen().merge("first", changes, add_up)
+    reopen().merge("first", changes)
     with pytest.raises(Exception, match="disk full"):
-        reopen().merge("second", changes, lambda rows: add_up(rows).withColumn("amount", F.raise_error("disk full")))
+        reopen().merge("second", changes.withColumn("amount", F.raise_error("disk full").cast("long")))
     assert rows_of(reopen().read()) == [(1, 5), (11, 1)] and not reopen().has_merged("second")
-    reopen().merge("second", changes, add_up)
+    reopen().merge("second", changes)
     assert rows_of(reopen().read()) == [(1, 10), (11, 2)]
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(table, reopen):
     first, second = reopen(), reopen()
-    first.merge("a", table([(1, 5)], SCHEMA), add_up)
+    first.merge("a", table([(1, 5)], SCHEMA))
     with pytest.raises(FileExistsError):
-        second.merge("b", table([(2, 5)], SCHEMA), add_up)
+        second.merge("b", table([(2, 5)], SCHEMA))
     assert rows_of(reopen().read()) == [(1, 5)]

@@ -74,6 +74,22 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the Parquet scans delivered when this result was collected."""
+    pending, total = [collected._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        if name.startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        pending += [children.apply(at) for at in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+    return total
+
+
 def roc_area(labels, scores) -> float:
     """The share of positive-negative pairs in which the positive scores higher, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
