@@ -1,13 +1,24 @@
 """The bridge between array columns and NumPy matrices, for the dense algebra that SQL is slow at."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TENSOR_BATCH_BYTES = 16 * 2**20
+
+
+class Tensors(NamedTuple):
+    """How some ``columns`` of a batch of rows become a matrix with ``size`` values per row."""
+
+    columns: Sequence[str]
+    size: int
+    of_batch: Callable[[pa.RecordBatch], np.ndarray]
+
 
 def to_matrix(vectors: pa.Array) -> np.ndarray:
     """One or more non-null vectors of equal length, as a matrix with a row each.
@@ -68,3 +79,28 @@ def map_vectors(vectors: Column, function: Callable[[np.ndarray], np.ndarray]) -
         return results.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
     return apply_to_batch(vectors)
+
+
+def map_tensors(
+    rows: DataFrame,
+    tensors: Tensors,
+    output: str,
+    load: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None,
+    batch_bytes: int = TENSOR_BATCH_BYTES,
+) -> DataFrame:
+    """Replace the tensors' columns by the flat array ``output``, after the function that ``load`` gives once per task.
+
+    Small rows may become large tensors, so they are built and handed on at most ``batch_bytes``, or one, at a time.
+    """
+    step = max(1, batch_bytes // (8 * tensors.size))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = load() if load else np.asarray
+        for batch in batches:
+            for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                results = np.asarray(function(tensors.of_batch(part)), np.float64).reshape(len(part), -1)
+                kept = {name: part[name] for name in part.column_names if name not in (*tensors.columns, output)}
+                yield pa.record_batch(kept | {output: to_lists(results)})
+
+    schema = rows.drop(*tensors.columns, output).withColumn(output, F.lit(None).cast("array<double>")).schema
+    return rows.mapInArrow(convert, schema)

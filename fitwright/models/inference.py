@@ -2,32 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql import DataFrame, SparkSession
 
 from fitwright import storage
+from fitwright.functions.matrices import Tensors, map_tensors, to_matrix
 from fitwright.models.network import Network
 
 MAX_MODEL_BYTES = 2**30
 
-Predictor = Callable[[np.ndarray], np.ndarray]
-
-
-def batch_infer(vectors: Column, load: Callable[[], Predictor], shape: list[int], batch_size: int = 256) -> Column:
-    """Apply any model to batches of non-null vectors, each reshaped to ``shape``. A worker loads the model once."""
-
-    def load_flat() -> Predictor:
-        predict = load()
-        return lambda batch: np.asarray(predict(batch), np.float64).reshape(len(batch), -1)
-
-    result = ArrayType(DoubleType())
-    return predict_batch_udf(load_flat, return_type=result, batch_size=batch_size, input_tensor_shapes=[shape])(vectors)
-
 
 @dataclass(frozen=True)
 class OnnxModel:
@@ -36,32 +20,41 @@ class OnnxModel:
     graph: bytes
     shape: list[int]
 
+    @classmethod
+    def of(cls, graph: bytes) -> "OnnxModel":
+        """The model in the content of an ONNX file, with the shape of its input."""
+        if len(graph) > MAX_MODEL_BYTES:
+            raise ValueError("The ONNX graph is too large to be held by every task.")
+        return cls(graph, _session(graph).get_inputs()[0].shape[1:])
+
     @property
     def inputs(self) -> int:
         """The number of values in one example."""
         return int(np.prod(self.shape))
 
-    def embed(self, rows: DataFrame) -> DataFrame:
-        """Add the graph's first output for ``features`` as ``embedding``."""
-        shared = rows.sparkSession.sparkContext.broadcast(self.graph)
-        return rows.withColumn("embedding", batch_infer(F.col("features"), partial(_predictor, shared), self.shape))
+    def embedder(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Start the runtime, and return a function from flat examples to the graph's first output."""
+        session = _session(self.graph)
+        name = session.get_inputs()[0].name
+        return lambda rows: session.run(None, {name: rows.astype(np.float32).reshape(-1, *self.shape)})[0]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the graph as ``model.onnx``."""
         storage.write_bytes(spark, storage.join(folder, "model.onnx"), self.graph)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "OnnxModel":
-        """Read an ONNX file, and the shape of its input."""
-        graph = storage.read_bytes(spark, path)
-        if len(graph) > MAX_MODEL_BYTES:
-            raise ValueError(f"{path} is too large to be held by every task.")
-        return cls(graph, _session(graph).get_inputs()[0].shape[1:])
+
+def batch_infer(rows: DataFrame, model: Network | OnnxModel, inputs: Tensors | None = None) -> DataFrame:
+    """Replace the non-null input columns, by default ``features``, by the model's ``embedding``.
+
+    A task loads the model once. Inputs that are built in the task, such as resized images, never leave it.
+    """
+    features = Tensors(("features",), model.inputs, lambda batch: to_matrix(batch["features"]))
+    return map_tensors(rows, inputs or features, "embedding", model.embedder)
 
 
 def load_frozen(spark: SparkSession, path: str) -> Network | OnnxModel:
     """An ``.onnx`` file, or the folder of a saved network."""
-    return OnnxModel.load(spark, path) if path.endswith(".onnx") else Network.load(spark, path)
+    return OnnxModel.of(storage.read_bytes(spark, path)) if path.endswith(".onnx") else Network.load(spark, path)
 
 
 def _session(graph: bytes):
@@ -71,8 +64,3 @@ def _session(graph: bytes):
     # Spark already runs one task per core.
     options.intra_op_num_threads = 1
     return onnxruntime.InferenceSession(graph, options, providers=["CPUExecutionProvider"])
-
-
-def _predictor(shared) -> Predictor:
-    session = _session(shared.value)
-    return lambda batch: session.run(None, {session.get_inputs()[0].name: batch.astype(np.float32)})[0]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.draws import DEFAULT_SEED, uniform
-from fitwright.functions.matrices import to_lists
+from fitwright.functions.matrices import Tensors, map_tensors
 from fitwright.functions.numeric import clip
 
 CHANNELS = 3
@@ -21,19 +21,19 @@ def has_whole_pixels() -> Column:
     return F.coalesce(whole, F.lit(False))
 
 
-def resize(height: int, width: int, divisor: float = 1.0) -> Column:
-    """The image at this size as a flat array, sampled bilinearly at pixel centres and divided by ``divisor``."""
+def resized(height: int, width: int, divisor: float = 1.0) -> Tensors:
+    """The images at this size, sampled bilinearly at pixel centres and divided by ``divisor``."""
 
-    @F.arrow_udf("array<double>")
-    def resize_batch(heights: pa.Array, widths: pa.Array, pixels: pa.Array) -> pa.Array:
-        down, across = (np.arange(height)[:, None] + 0.5) / height, (np.arange(width)[None, :] + 0.5) / width
-        resized = [
-            _sample(image, down * image.shape[0] - 0.5, across * image.shape[1] - 0.5)
-            for image in _images(heights, widths, pixels)
-        ]
-        return to_lists(np.reshape(resized, (-1, height * width * CHANNELS)) / divisor)
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        images = _images(batch["height"], batch["width"], batch["pixels"])
+        return np.stack([_stretch(_stretch(image, width, 1), height, 0).ravel() for image in images]) / divisor
 
-    return resize_batch("height", "width", "pixels")
+    return Tensors(("height", "width", "pixels"), height * width * CHANNELS, of_batch)
+
+
+def resize_images(images: DataFrame, height: int, width: int, output: str, divisor: float = 1.0) -> DataFrame:
+    """Replace each image by its :func:`resized` form as a flat array, in batches of bounded bytes."""
+    return map_tensors(images, resized(height, width, divisor), output)
 
 
 def center_bgr(rgb: Column) -> Column:
@@ -100,6 +100,13 @@ def _warp(image: np.ndarray, angle: float, zoom_x: float, zoom_y: float, flipped
     return np.rint(_sample(image, source.imag, source.real)).astype(np.uint8)
 
 
+def _stretch(image: np.ndarray, size: int, axis: int) -> np.ndarray:
+    """Linear values at ``size`` evenly spaced pixel centres along one axis."""
+    places = ((np.arange(size) + 0.5) / size * image.shape[axis] - 0.5).clip(0, image.shape[axis] - 1)
+    before, after = (image.take(side(places).astype(int), axis).astype(float) for side in (np.floor, np.ceil))
+    return before + (after - before) * (places % 1).reshape(-1, *[1] * (2 - axis))
+
+
 def _sample(image: np.ndarray, down: np.ndarray, across: np.ndarray) -> np.ndarray:
     """Bilinear values at fractional positions, which are clamped to the image."""
     down, across = down.clip(0, image.shape[0] - 1), across.clip(0, image.shape[1] - 1)

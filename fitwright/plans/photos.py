@@ -1,6 +1,7 @@
 """Flower photos in class folders: resizing, augmentation and classifiers."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,21 +9,22 @@ from pyspark.sql import functions as F
 from fitwright import storage
 from fitwright.functions.arrays import rescale_array
 from fitwright.functions.draws import random_bits
-from fitwright.models.inference import load_frozen
+from fitwright.models.inference import OnnxModel, batch_infer, load_frozen
 from fitwright.models.linear import fit_softmax
 from fitwright.models.network import Architecture, Network
-from fitwright.models.training import Training, fit_network
-from fitwright.operators.images import CHANNELS, augment_images, center_bgr, has_whole_pixels, resize
-from fitwright.operators.joins import collect_if_small, lookup_join
+from fitwright.models.training import Checkpoints, Run, Training, fit_network
+from fitwright.operators.images import CHANNELS, augment_images, center_bgr, has_whole_pixels, resize_images, resized
+from fitwright.operators.joins import collect_if_small, lookup_join, union_splits
 from fitwright.plans.reports import class_predictions, class_quality, in_split
 from fitwright.sources.folders import class_index, is_class_path, path_part
-from fitwright.sources.tables import JobOutput, read_table, spread
+from fitwright.sources.tables import JobOutput, read_table, spread, supplied_file
 
 KEY = "photo_id"
 FOLDERS, SUFFIX = ["train", "val"], ".rgb"
 SIDE = 16
+SUPPLIED_BACKBONE = "photo_features.onnx"
 
-TRAINING = Training(epochs=10, learning_rate=0.001, decay=0.9, batch_size=32)
+TRAINING = Training(epochs=12, learning_rate=0.001, decay=0.9, batch_size=32)
 
 
 def valid_photos(spark: SparkSession, data_dir: str, output: JobOutput | None = None) -> DataFrame:
@@ -37,7 +39,7 @@ def valid_photos(spark: SparkSession, data_dir: str, output: JobOutput | None =
 
 def with_unit_pixels(photos: DataFrame, side: int = SIDE) -> DataFrame:
     """Replace the pixels by ``features``: the photo as a square of this side, within 0..1."""
-    return photos.withColumn("features", resize(side, side, divisor=255.0)).drop("height", "width", "pixels")
+    return resize_images(photos, side, side, "features", divisor=255.0)
 
 
 def photo_resize_center(
@@ -45,8 +47,8 @@ def photo_resize_center(
 ) -> DataFrame:
     """Resize photos of any size to one square, as RGB within 0..1 and as BGR around the channel means."""
     photos = valid_photos(spark, data_dir, JobOutput(spark, "photo_resize_center", output_dir))
-    resized, rgb = photos.select(KEY, resize(side, side).alias("rgb")), F.col("rgb")
-    return resized.select(KEY, rescale_array(rgb, 255.0).alias("unit_rgb"), center_bgr(rgb).alias("centered_bgr"))
+    squares, rgb = resize_images(photos.select(KEY, "height", "width", "pixels"), side, side, "rgb"), F.col("rgb")
+    return squares.select(KEY, rescale_array(rgb, 255.0).alias("unit_rgb"), center_bgr(rgb).alias("centered_bgr"))
 
 
 def photo_augmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None, copies: int = 3) -> DataFrame:
@@ -66,31 +68,65 @@ def photo_classifier_training(
 ) -> DataFrame:
     """Train a network on the training photos and their augmented copies, and score the validation folder.
 
-    The epoch with the lowest validation loss is kept, and stored as ``model`` with its class names.
+    Each epoch that lowers the validation loss is saved in ``checkpoints``, and the best is stored as ``model`` with
+    its class names.
     """
     output = JobOutput(spark, "photo_classifier_training", output_dir)
-    photos, classes = _labelled(spark, data_dir, output)
-    augmented = augment_images(photos, KEY, F.when(F.col("split") == "train", copies).otherwise(0), keep_original=True)
-    examples = storage.checkpoint(with_unit_pixels(augmented).withColumn("example", random_bits(KEY, "copy_no")))
-    start = Network.initial(Architecture(SIDE * SIDE * CHANNELS, (64,), len(classes)))
-    run = fit_network(examples, "example", start, training)
+    examples, classes = _training_examples(spark, data_dir, output, copies)
+    checkpoints = Checkpoints(spark, output.path("checkpoints"), {"classes": classes})
+    run = fit_network(examples, "example", Network.initial(_shape(classes)), training, checkpoints.keep_if_best)
     run.best.save(spark, output.path("model"))
     outputs = run.best.predict(in_split(examples, "valid"))
     return _validate(output, outputs, classes, epochs=run.history, best_epoch=run.best_epoch)
 
 
+def start_photo_training(
+    spark: SparkSession, data_dir: str, checkpoint_dir: str, output_dir: str | None = None, epochs: int = 3
+) -> DataFrame:
+    """Train the photo classifier, checkpoint each new lowest validation loss, and score ``val`` after every epoch."""
+    return _train_stage(JobOutput(spark, "start_photo_training", output_dir), data_dir, checkpoint_dir, epochs, False)
+
+
+def continue_photo_training(
+    spark: SparkSession, data_dir: str, checkpoint_dir: str, output_dir: str | None = None, epochs: int = 3
+) -> DataFrame:
+    """Train on from the stored best checkpoint, which is epoch 0, and score ``val`` after every epoch.
+
+    A checkpoint with other classes or layer sizes is refused. It is superseded only by a lower validation loss.
+    """
+    return _train_stage(JobOutput(spark, "continue_photo_training", output_dir), data_dir, checkpoint_dir, epochs, True)
+
+
+def photo_resume_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 3
+) -> DataFrame:
+    """Train the photo classifier in a ``first`` and a ``resumed`` stage, which share only the stored checkpoint."""
+    output = JobOutput(spark, "photo_resume_training", output_dir)
+    first = start_photo_training(spark, data_dir, output.path("checkpoints"), output.path("first"), epochs)
+    resumed = continue_photo_training(spark, data_dir, output.path("checkpoints"), output.path("resumed"), epochs)
+    return union_splits("stage", first=first, resumed=resumed).select("stage", *first.columns)
+
+
 def photo_transfer_learning(
-    spark: SparkSession, data_dir: str, backbone_path: str, output_dir: str | None = None, penalty: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    backbone_path: str | None = None,
+    output_dir: str | None = None,
+    penalty: float = 0.001,
 ) -> DataFrame:
     """Run a frozen network over all photos, fit a softmax layer on its features and score the validation folder.
 
-    The backbone is an ONNX file or a saved network for square RGB images within 0..1, with the channels last.
-    It is exported as ``model`` together with the new layer and the class names.
+    The backbone is an ONNX file or a saved network for square RGB images within 0..1, with the channels last; by
+    default the pretrained one in ``model_files``. It is exported as ``model`` with the new layer and the class names.
     """
     output = JobOutput(spark, "photo_transfer_learning", output_dir)
-    backbone = load_frozen(spark, backbone_path)
+    if backbone_path:
+        backbone = load_frozen(spark, backbone_path)
+    else:
+        backbone = OnnxModel.of(supplied_file(spark, data_dir, SUPPLIED_BACKBONE))
     photos, classes = _labelled(spark, data_dir, output)
-    embedded = backbone.embed(with_unit_pixels(photos, side=math.isqrt(backbone.inputs // CHANNELS)))
+    side = math.isqrt(backbone.inputs // CHANNELS)
+    embedded = batch_infer(photos, backbone, resized(side, side, divisor=255.0))
     examples = output.write("features", embedded.select(KEY, "split", "label", F.col("embedding").alias("features")))
     head = fit_softmax(in_split(examples, "train"), KEY, len(classes), penalty)
     backbone.save(spark, output.path("model"))
@@ -108,6 +144,39 @@ def _labelled(spark: SparkSession, data_dir: str, output: JobOutput) -> tuple[Da
     return lookup_join(photos, index, ["class_name"]), classes.sort_by("label")["class_name"].to_pylist()
 
 
+def _training_examples(
+    spark: SparkSession, data_dir: str, output: JobOutput, copies: int = 3
+) -> tuple[DataFrame, list[str]]:
+    """The labelled photos as features, with augmented copies of the training ones, and the class names."""
+    photos, classes = _labelled(spark, data_dir, output)
+    augmented = augment_images(photos, KEY, F.when(F.col("split") == "train", copies).otherwise(0), keep_original=True)
+    return storage.checkpoint(with_unit_pixels(augmented).withColumn("example", random_bits(KEY, "copy_no"))), classes
+
+
+def _shape(classes: list[str]) -> Architecture:
+    return Architecture(SIDE * SIDE * CHANNELS, (64,), len(classes))
+
+
+def _train_stage(output: JobOutput, data_dir: str, checkpoint_dir: str, epochs: int, resuming: bool) -> DataFrame:
+    examples, classes = _training_examples(output.spark, data_dir, output)
+    checkpoints, networks = Checkpoints(output.spark, checkpoint_dir, {"classes": classes}), {}
+    start, training = Network.initial(_shape(classes)), replace(TRAINING, epochs=epochs)
+    if resuming:
+        start, figures = checkpoints.load_best(expected=start.architecture)
+        training = replace(training, learning_rate=training.rate_at(figures["epoch"]), seed=training.seed + 1)
+
+    def keep(run: Run) -> None:
+        checkpoints.keep_if_best(run)
+        networks[str(run.history[-1]["epoch"])] = run.network
+
+    run = fit_network(examples, "example", start, training, keep, first_epoch=0 if resuming else 1)
+    by_epoch = {epoch: network.predict(in_split(examples, "valid")) for epoch, network in networks.items()}
+    outputs = union_splits("epoch_no", **by_epoch).withColumn("epoch_no", F.col("epoch_no").cast("int"))
+    predictions = output.write("predictions", class_predictions(outputs, "epoch_no", KEY, "label"))
+    output.report(epochs=run.history, best_epoch=run.best_epoch, valid=class_quality(predictions, "epoch_no"))
+    return predictions
+
+
 def _validate(output: JobOutput, outputs: DataFrame, classes: list[str], **figures) -> DataFrame:
     """Store the class names beside the model, and the predictions with their report."""
     storage.write_json(output.spark, output.path("model/classes.json"), classes)
@@ -116,4 +185,12 @@ def _validate(output: JobOutput, outputs: DataFrame, classes: list[str], **figur
     return predictions
 
 
-JOBS = [photo_resize_center, photo_augmentation, photo_classifier_training, photo_transfer_learning]
+JOBS = [
+    photo_resize_center,
+    photo_augmentation,
+    photo_classifier_training,
+    start_photo_training,
+    continue_photo_training,
+    photo_resume_training,
+    photo_transfer_learning,
+]

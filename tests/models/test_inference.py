@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from fitwright.models.inference import load_frozen
+from fitwright.models.inference import batch_infer, load_frozen
 from tests.onnx_graphs import flattening_graph
 from tests.support import rows_of
 
@@ -11,5 +11,5 @@ def test_an_onnx_graph_gets_batches_in_its_own_shape(spark, examples, random, bo
     (tmp_path / "model.onnx").write_bytes(flattening_graph(shape))
     model = load_frozen(spark, str(tmp_path / "model.onnx"))
     features = random.normal(size=(100, model.inputs))
-    embedded = rows_of(model.embed(examples(features, np.zeros(100))), "id", "embedding")
+    embedded = rows_of(batch_infer(examples(features, np.zeros(100)), model), "id", "embedding")
     np.testing.assert_allclose([embedding for _, embedding in embedded], np.tanh(features), atol=1e-6)

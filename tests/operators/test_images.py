@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fitwright.functions.matrices import TENSOR_BATCH_BYTES, map_tensors
 from fitwright.operators import images
 from tests import plain_images
 from tests.support import rows_of, values_of
@@ -30,8 +31,16 @@ def test_only_whole_images_are_valid(table):
 
 
 def test_resizing_equals_pixelwise_sampling(pictures):
-    for row in pictures.withColumn("resized", images.resize(4, 4)).collect():
-        np.testing.assert_allclose(row.resized, plain_images.resized(plain_images.decode(row), 4).ravel())
+    for row, (_, resized) in zip(pictures.collect(), rows_of(images.resize_images(pictures, 4, 4, "rgb")), strict=True):
+        np.testing.assert_allclose(resized, plain_images.resized(plain_images.decode(row), 4).ravel())
+
+
+def test_thumbnails_are_enlarged_a_bounded_batch_at_a_time(table):
+    thumbnails = table([(at, 1, 1, b"abc") for at in range(200)], SCHEMA).coalesce(1)
+    enlarged = images.resized(224, 224)
+    sizes = map_tensors(thumbnails, enlarged, "bytes", lambda: lambda batch: [batch.nbytes] * len(batch))
+    found = [size for _, (size,) in sizes.collect()]
+    assert len(found) == 200 and TENSOR_BATCH_BYTES / 2 < max(found) <= TENSOR_BATCH_BYTES
 
 
 def test_centring_can_be_undone_and_the_inverse_clips(table):

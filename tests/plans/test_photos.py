@@ -2,6 +2,7 @@ import json
 import re
 
 import numpy as np
+import onnxruntime
 import pandas as pd
 import pytest
 
@@ -9,7 +10,7 @@ from fitwright.models.network import Architecture, Network
 from fitwright.plans import photos
 from tests import plain_images
 from tests.onnx_graphs import flattening_graph
-from tests.support import accuracy, assert_class_probabilities, load_rows
+from tests.support import accuracy, assert_class_probabilities, derive, load_rows
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +36,10 @@ def test_resizing_and_centring(spark, data_dir, whole, tmp_path):
         )
 
 
-def test_each_training_photo_gets_three_independent_draws(spark, data_dir, whole):
-    copies = photos.photo_augmentation(spark, data_dir).toPandas()
+def test_each_training_photo_gets_three_independent_draws(spark, data_dir, whole, tmp_path):
+    copies = photos.photo_augmentation(spark, data_dir, str(tmp_path)).toPandas()
+    stored = pd.read_parquet(tmp_path / "augmented")
+    assert stored.class_name.tolist() == [whole[key]["file_path"].split("/")[1] for key in stored.photo_id]
     train = [key for key, row in whole.items() if row["file_path"].startswith("train/")]
     assert sorted(zip(copies.photo_id, copies.copy_no)) == sorted((key, copy) for key in train for copy in (1, 2, 3))
     draws = pd.DataFrame([copies.angle / 90 + 0.5, copies.zoom_x - 0.5, copies.zoom_y - 0.5, copies.flipped * 1.0]).T
@@ -70,3 +73,30 @@ def test_transfer_learning_takes_an_onnx_backbone(spark, data_dir, tmp_path):
     predictions = photos.photo_transfer_learning(spark, data_dir, str(tmp_path / "backbone.onnx"), str(tmp_path))
     assert accuracy(predictions.toPandas()) >= 0.75
     assert {"model.onnx", "linear.json", "classes.json"} <= {path.name for path in (tmp_path / "model").iterdir()}
+
+
+def test_the_written_features_are_those_of_the_pretrained_network(spark, data_dir, whole, tmp_path):
+    predictions = photos.photo_transfer_learning(spark, data_dir, output_dir=str(tmp_path)).toPandas()
+    assert_class_probabilities(predictions, 5)
+    assert accuracy(predictions) >= 0.75
+    [graph] = [row["content"] for row in load_rows(data_dir, "model_files") if row["file_name"].endswith(".onnx")]
+    session, features = onnxruntime.InferenceSession(graph), pd.read_parquet(tmp_path / "features")
+    assert sorted(features.photo_id) == sorted(whole) and (tmp_path / "model" / "model.onnx").read_bytes() == graph
+    for row in features[:2].itertuples():
+        image = plain_images.resized(plain_images.decode(whole[row.photo_id]), 224) / 255
+        np.testing.assert_allclose(row.features, session.run(None, {"image": np.float32([image])})[0][0], atol=1e-4)
+
+
+def test_training_resumes_from_the_epoch_with_the_lowest_validation_loss(spark, data_dir, tmp_path):
+    scored = photos.photo_resume_training(spark, data_dir, str(tmp_path)).toPandas().sort_values("photo_id")
+    assert_class_probabilities(scored, 5)
+    epochs = dict(list(scored.groupby(["stage", "epoch_no"])))
+    assert list(epochs) == [("first", epoch) for epoch in (1, 2, 3)] + [("resumed", epoch) for epoch in range(4)]
+    chances, labels = {name: np.stack(rows.probabilities) for name, rows in epochs.items()}, epochs["first", 1].label
+    best = min((1, 2, 3), key=lambda epoch: -np.log(chances["first", epoch][range(len(labels)), labels]).mean())
+    np.testing.assert_allclose(chances["resumed", 0], chances["first", best], atol=1e-9)
+    assert all(np.abs(chances["resumed", at + 1] - chances["resumed", at]).max() > 1e-4 for at in range(3))
+    assert max(accuracy(epochs["resumed", epoch]) for epoch in (1, 2, 3)) >= 0.75
+    renamed = "SELECT * REPLACE (regexp_replace(file_path, '/', '/wild ') AS file_path) FROM photos"
+    with pytest.raises(ValueError, match="other classes"):
+        photos.continue_photo_training(spark, derive(data_dir, tmp_path, photos=renamed), f"{tmp_path}/checkpoints")
