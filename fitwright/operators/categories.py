@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import assemble
-from fitwright.functions.columns import constant, named
+from fitwright.functions.columns import constant, named, quoted
 from fitwright.operators.corpus import require_all_mapped
 from fitwright.operators.joins import lookup_join
 from fitwright.operators.ranking import row_numbers
@@ -43,8 +43,10 @@ class CategoryIndex:
             inline[entry.column_name][entry.category] = entry.code
         # Spark searches a constant map from the front, so frequent values come first.
         maps = constant(list(inline.values()), "array<map<string,int>>")
-        codes = F.zip_with(maps, assemble(self.columns, "string"), lambda known, value: F.try_element_at(known, value))
-        encoded = rows.withColumn(output, codes)
+        # One lookup per column is compiled, where a lambda over all columns would be interpreted.
+        lookups = [f"try_element_at(_maps[{at}], string({quoted(name)}))" for at, name in enumerate(self.columns)]
+        codes = F.expr(f"array({', '.join(lookups)})").cast("array<int>")
+        encoded = rows.withColumn("_maps", maps).withColumn(output, codes).drop("_maps")
         for place, size in enumerate(self.sizes):
             if size > MAX_INLINE_VALUES:
                 encoded = self._join_codes(encoded, place, output)
