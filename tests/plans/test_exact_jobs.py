@@ -22,6 +22,7 @@ from fitwright.plans import (
     weather,
     weather_sql,
 )
+from fitwright.storage import checkpoint
 from tests.support import assert_matches_sql, derive, physical_plan
 
 SQL = {
@@ -75,10 +76,28 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that gets written or checkpointed, which a result's own plan no longer shows."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(method):
+        return lambda rows: (plans.append(physical_plan(rows)), method(rows))[1]
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
+
+
+def test_a_bad_plan_behind_a_checkpoint_is_seen(spark, stored_plans):
+    result = checkpoint(spark.range(5).selectExpr("row_number() OVER (ORDER BY id)"))
+    assert "SinglePartition" in stored_plans[0] and "SinglePartition" not in physical_plan(result)
+
+
 @pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
-def test_the_job_matches_its_sql_with_a_plan_that_scales(spark, data_dir, job):
+def test_the_job_matches_its_sql_with_a_plan_that_scales(spark, data_dir, job, stored_plans):
     result = job(spark, data_dir)
-    plan = physical_plan(result)
+    plan = "\n".join([*stored_plans, physical_plan(result)])
     assert not [step for step in ("SinglePartition", "Cartesian", "NestedLoop", "BatchEvalPython") if step in plan]
     assert_matches_sql(result, data_dir, SQL[job])
 
