@@ -21,12 +21,16 @@ from fitwright.llm.simhash import drop_near_duplicates
 from fitwright.session import build_session
 from fitwright.sources.tables import JobOutput, read_table
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "4m"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the folder's labels, scores below the threshold.
 
     Null and empty texts get the classifier's score without features. Repeated rows stay or go together.
     """
+    _limit_text_batches(spark)
     return keep_quality(docs, queries.fit_quality(docs, sf_dir), queries.QUALITY_THRESHOLD)
 
 
@@ -35,11 +39,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are one group, and so are all null and empty texts. A null id is kept only if its group has no other.
     """
+    _limit_text_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and recount ``n_chars``. Every row stays, and null texts stay null."""
+    _limit_text_batches(spark)
     redacted = redact_pii(docs, fit_pii_tagger(docs))
     if "n_chars" not in docs.columns:
         return redacted
@@ -59,6 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every copy of a repeated row is packed, a null or empty text is just the end id, and a null id stays null.
     """
+    _limit_text_batches(spark)
     return pack(queries.checked_pieces(docs), queries.SEQUENCE_TOKENS).select(*queries.PLACEMENT_COLUMNS, "ids")
 
 
@@ -79,5 +86,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _limit_text_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python in small batches, of which each side holds copies."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 if __name__ == "__main__":
     run(build_session("corpus_pipeline"), *sys.argv[1:])

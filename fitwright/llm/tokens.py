@@ -9,22 +9,25 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fitwright import storage
 from fitwright.functions.columns import named
 from fitwright.llm.rows import text_or_empty
-from fitwright.llm.strips import is_blank, ranges, slices
+from fitwright.llm.strips import SpanHasher, is_blank, ranges, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECE_COLUMNS = "start long, length long, doc_tokens long, ids binary"
 ID_BYTES = 4
 
-TEXT_SLICE_BYTES = 4 * 2**20
-WORDS_PER_CALL = 4096
-CACHE_BYTES = 40 * 2**20
+TEXT_SLICE_BYTES = 2**20
+WORDS_PER_CALL = 128
+CACHE_BYTES = 32 * 2**20
+SLOT_BITS = 22
 
 # The last byte but one of every white-space character beyond ASCII.
 WIDE_SPACE_BYTES = sorted({chr(code).encode()[-2] for code in range(0x80, 0x3001) if chr(code).isspace()})
@@ -42,7 +45,7 @@ def token_pieces(
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and ``ids``
     (little-endian unsigned 32-bit). The tokenizer is a ``tokenizers`` file, by default ``byte_bpe_50k.json`` in the
-    folder ``TOKENIZER_DIR``. It adds no special tokens and never truncates.
+    folder ``TOKENIZER_DIR``. It adds no special tokens and never truncates, but one that a text spells out gets its id.
 
     A null or empty text gives the piece ``[end_id]``. Null keys and repeated rows are tokenized like any other row,
     and other columns are ignored.
@@ -75,49 +78,70 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        self.by_word = _keeps_words_apart(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = _keeps_words_apart(json.loads(definition))
-        self.known_words, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        # A byte-level token is spelt with one character per byte.
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.token_bytes = np.array([len(token or "") for token in tokens])
+        self.known_words, self.known_ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self.slots = np.zeros(2**SLOT_BITS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and where each text's ids start, followed by their number."""
+        if not self.by_word:
+            return self._tokenize(texts)
         content, bounds = _buffers(texts)
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[bounds] = True
-        if self.by_word:
-            is_cut[_word_ends(content)] = True
+        is_cut[bounds] = is_cut[_word_ends(content)] = True
         cuts = np.flatnonzero(is_cut)
-        ids, word_bounds = _buffers(self._ids_of(_from_buffers(pa.large_string(), content, cuts)))
+        words = _from_buffers(pa.large_string(), content, cuts).dictionary_encode()
+        ids, word_bounds = _buffers(self._ids_of(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        known = len(self.known_words)
+        """The ids of distinct words. A word's hash picks a slot, which points to a known word that may be the same."""
         if self.known_words.nbytes + self.known_ids.nbytes > CACHE_BYTES:
             # The words that came first are mostly the frequent ones.
-            known = known * 3 // 4
-        numbered = pa.concat_arrays([self.known_words[:known], words]).dictionary_encode()
-        self.known_words = numbered.dictionary
-        calls = range(known, len(self.known_words), WORDS_PER_CALL)
-        new_ids = [self._tokenize(self.known_words[first : first + WORDS_PER_CALL]) for first in calls]
-        self.known_ids = pa.concat_arrays([self.known_ids[:known], *new_ids])
-        return self.known_ids.take(numbered.indices[known:])
-
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.large_binary())
+            kept = max(len(self.known_words) * 3 // 4, 1)
+            self.known_words, self.known_ids = self.known_words[:kept], self.known_ids[:kept]
+        content, bounds = _buffers(words)
+        slots = SpanHasher(content)(bounds[:-1], bounds[1:]) >> (64 - SLOT_BITS)
+        entries = np.minimum(self.slots[slots], len(self.known_words) - 1)
+        unseen = np.flatnonzero(pc.not_equal(self.known_words.take(entries), words).to_numpy(zero_copy_only=False))
+        entries[unseen] = self.slots[slots[unseen]] = len(self.known_words) + np.arange(len(unseen))
+        self.known_ids = pa.concat_arrays([self.known_ids, self._tokenize_words(words.take(unseen))])
+        self.known_words = pa.concat_arrays([self.known_words, words.take(unseen)])
+        return self.known_ids.take(entries)
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """Each call of the tokenizer has its price, so words go through it joined, wherever they stay apart."""
+        content, bounds = _buffers(words)
+        cuts = np.union1d(bounds[~np.isin(bounds, _word_ends(content))], bounds[::WORDS_PER_CALL])
+        ids, _ = self._tokenize(_from_buffers(pa.large_string(), content, cuts))
+        firsts = np.searchsorted(np.cumsum(self.token_bytes[ids]), bounds, "right")
+        return _from_buffers(pa.large_binary(), ids, firsts * ID_BYTES)
+
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = array("I"), [0]
+        for text in texts.to_pylist():
+            ids.extend(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
+        return np.asarray(ids, "<u4"), np.array(bounds)
 
 
 def _keeps_words_apart(config: dict) -> bool:
-    splitter = config.get("pre_tokenizer") or {}
+    """Whether this is a plain byte-level tokenizer: it splits by the usual pattern, and its tokens spell the text."""
+    splitter, model = config.get("pre_tokenizer") or {}, config["model"]
+    marks = splitter.get("add_prefix_space"), model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")
     added = config.get("added_tokens", [])
-    spans_a_cut = any(token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in added)
+    spans_a_cut = any(it["lstrip"] or it["rstrip"] or re.search("[^!-~]|[.,]", it["content"]) for it in added)
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or config.get("normalizer") or spans_a_cut)
+        and not (config.get("normalizer") or any(marks) or spans_a_cut)
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
     )
 
 
