@@ -117,21 +117,31 @@ def seasonal_fill(
 
 
 def resample(
-    rows: DataFrame, by: Sequence[str], bucket: str, totals: Mapping[str, Column], step: str = "1 day"
+    rows: DataFrame,
+    by: Sequence[str],
+    bucket: str,
+    totals: Mapping[str, Column],
+    step: str = "1 day",
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Aggregate per series and ``bucket``, a date or truncated time, with 0 for the empty buckets in between.
 
     Rows are reduced to buckets first. Each bucket then emits the empty ones that follow it, so no calendar
-    table is joined.
+    table is joined. With ``chunk_rows``, a long gap is cut into stretches of that many, which any task may fill.
     """
     interval = F.expr(f"INTERVAL '{step}'")
     buckets = rows.groupBy(*by, bucket).agg(*[total.alias(name) for name, total in totals.items()])
     following = F.lead(bucket).over(Window.partitionBy(*by).orderBy(bucket))
     last = F.coalesce((following - interval).cast(rows.schema[bucket].dataType), F.col(bucket))
-    steps = F.posexplode(F.sequence(bucket, "_last", interval)).alias("_step", bucket)
-    calendar = buckets.withColumn("_last", last).select(*by, steps, *totals)
-    own = {name: F.zeroifnull(F.when(F.col("_step") == 0, F.col(name))) for name in totals}
-    return calendar.withColumns(own).drop("_step")
+    stretches = buckets.withColumns({"_own": F.col(bucket), "_last": last})
+    if chunk_rows:
+        starts = stretches.withColumn(bucket, F.explode(F.sequence(bucket, "_last", interval * chunk_rows)))
+        end = (F.col(bucket) + interval * (chunk_rows - 1)).cast(rows.schema[bucket].dataType)
+        tasks = shuffle_partitions(rows.sparkSession)
+        stretches = starts.withColumn("_last", F.least("_last", end)).repartition(tasks, *by, bucket)
+    calendar = stretches.withColumn(bucket, F.explode(F.sequence(bucket, "_last", interval)))
+    own = [F.zeroifnull(F.when(F.col(bucket) == F.col("_own"), F.col(name))).alias(name) for name in totals]
+    return calendar.select(*by, bucket, *own)
 
 
 def trim_to_blocks(series: Series, size: int, phase: Column) -> Series:

@@ -16,6 +16,7 @@ from fitwright.operators.metrics import horizon_rmse
 from fitwright.operators.scaling import GroupScaler
 from fitwright.operators.series import (
     Series,
+    chunk_rows_for,
     fixed_blocks,
     head_size,
     multi_horizon_windows,
@@ -69,7 +70,7 @@ def power_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     output = JobOutput(spark, "power_daily_totals", output_dir)
     raw = read_table(spark, data_dir, "power_readings")
-    daily = _daily(_with_unmetered(_repaired(raw, MEASURES)), [*MEASURES, UNMETERED])
+    daily = _daily(_with_unmetered(_repaired(raw, MEASURES)), [*MEASURES, UNMETERED], _chunk_rows(raw))
     return output.write_all(daily=daily, quarantine=unreadable(raw))["daily"]
 
 
@@ -132,12 +133,12 @@ def issue_power_forecasts(
 
     A meter that the forecaster does not know is scaled by its own whole weeks. ``actual`` is null for future days.
     """
-    return _issue_forecasts(checkpoint(_daily_power(spark, data_dir)), model_dir, output_dir)
+    return _issue_forecasts(_daily_power(spark, data_dir, stored=True), model_dir, output_dir)
 
 
 def power_forecast_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and store the week-ahead forecaster, then issue every meter's coming week with the stored copy."""
-    output, daily = JobOutput(spark, "power_forecast_publish", output_dir), checkpoint(_daily_power(spark, data_dir))
+    output, daily = JobOutput(spark, "power_forecast_publish", output_dir), _daily_power(spark, data_dir, stored=True)
     _train_forecaster(daily, output.path("forecaster"))
     return _issue_forecasts(daily, output.path("forecaster"), output.folder)
 
@@ -150,26 +151,26 @@ def _fit_forecaster(days: Series) -> Forecaster:
     return Forecaster(moments(examples, WEEK, outputs=WEEK).solve(ridge=1e-6), scaler, "active_power", WEEK, WEEK)
 
 
-def _train_forecaster(daily: DataFrame, model_dir: str) -> None:
+def _train_forecaster(daily: Series, model_dir: str) -> None:
     days = _trimmed(daily)
     histories = days.rows.where(F.col("length") >= 2 * WEEK).withColumn("training_days", F.col("length"))
     days = days.with_rows(checkpoint(histories))
     if days.rows.isEmpty():
         raise ValueError("There is no history to train on: no meter has two whole weeks.")
     forecaster, windows = _fit_forecaster(days), _last_weeks(days)
-    forecaster.save(daily.sparkSession, model_dir)
-    reloaded = Forecaster.load(daily.sparkSession, model_dir)
+    forecaster.save(daily.rows.sparkSession, model_dir)
+    reloaded = Forecaster.load(daily.rows.sparkSession, model_dir)
     require_same_outputs(forecaster.predict(windows), reloaded.predict(windows), [METER])
 
 
-def _issue_forecasts(daily: DataFrame, model_dir: str, output_dir: str | None) -> DataFrame:
-    output, days = JobOutput(daily.sparkSession, "issue_power_forecasts", output_dir), _trimmed(daily)
+def _issue_forecasts(daily: Series, model_dir: str, output_dir: str | None) -> DataFrame:
+    output, days = JobOutput(daily.rows.sparkSession, "issue_power_forecasts", output_dir), _trimmed(daily)
     own_scaling = GroupScaler.fit(days.rows, [METER], ["active_power"])
     weeks = Forecaster.load(output.spark, model_dir).with_new_series(own_scaling).predict(_last_weeks(days))
     steps = weeks.select(METER, "last_day", F.posexplode("output").alias("ahead", "forecast"))
     horizon = F.col("ahead") + 1
     dated = steps.withColumns({"horizon": horizon, "forecast_day": F.date_add("last_day", horizon)})
-    actuals = daily.select(METER, F.col("reading_day").alias("forecast_day"), F.col("active_power").alias("actual"))
+    actuals = daily.rows.select(METER, "reading_day", "active_power").toDF(METER, "forecast_day", "actual")
     table = dated.join(actuals, [METER, "forecast_day"], "left")
     columns = [METER, "horizon", "forecast_day", "forecast", "actual"]
     return write_keyed_table(table.select(*columns), output.claim("forecasts"), [METER, "horizon"])
@@ -194,17 +195,27 @@ def _with_unmetered(readings: DataFrame) -> DataFrame:
     return readings.withColumn(UNMETERED, residual_measure(F.col("active_power"), [*map(F.col, SUB_METERS)]))
 
 
-def _daily(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _chunk_rows(raw: DataFrame) -> int | None:
+    """One stray date can stretch a meter's calendar over millennia, which then has to be cut into chunks."""
+    dates = raw.select("reading_date").distinct().withColumn("reading_time", F.lit("00:00:00"))
+    return chunk_rows_for(with_moments(dates), "day")
+
+
+def _daily(readings: DataFrame, measures: Sequence[str], chunk_rows: int | None) -> DataFrame:
     totals = {"readings": F.count("*")} | {name: F.round(F.sum(name), PLACES) for name in measures}
-    return resample(readings.withColumnRenamed("day", "reading_day"), [METER], "reading_day", totals)
+    days = readings.withColumnRenamed("day", "reading_day")
+    return resample(days, [METER], "reading_day", totals, chunk_rows=chunk_rows)
 
 
-def _daily_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _daily(_repaired(read_table(spark, data_dir, "power_readings"), ["active_power"]), ["active_power"])
+def _daily_power(spark: SparkSession, data_dir: str, stored: bool = False) -> Series:
+    raw = read_table(spark, data_dir, "power_readings")
+    chunk_rows = _chunk_rows(raw)
+    daily = _daily(_repaired(raw, ["active_power"]), ["active_power"], chunk_rows)
+    return Series.of(checkpoint(daily) if stored else daily, [METER], "reading_day", chunk_rows)
 
 
-def _trimmed(daily: DataFrame) -> Series:
-    return trim_to_blocks(Series.of(daily, [METER], "reading_day"), WEEK, phase=F.dayofweek("reading_day") - 1)
+def _trimmed(daily: Series) -> Series:
+    return trim_to_blocks(daily, WEEK, phase=F.dayofweek("reading_day") - 1)
 
 
 def _whole_weeks(spark: SparkSession, data_dir: str) -> Series:

@@ -92,3 +92,4 @@ def test_empty_buckets_appear_with_zero(table):
     )
     totals = operators.resample(rows, ["id"], "at", {"y": F.sum("y")}, step="1 hour")
     assert rows_of(totals, "at", "y") == list(zip(hours, [5.0, 0.0, 2.0, 0.0]))
+    assert rows_of(operators.resample(rows, ["id"], "at", {"y": F.sum("y")}, "1 hour", chunk_rows=1)) == rows_of(totals)

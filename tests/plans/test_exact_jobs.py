@@ -114,3 +114,13 @@ def test_a_route_that_spans_centuries_is_cut_into_chunks(spark, tiny_dir, tmp_pa
     result = job(spark, data_dir)
     assert "_chunk" in physical_plan(result)
     assert_matches_sql(result, data_dir, SQL[job])
+
+
+@pytest.mark.parametrize("job", [power.power_daily_totals, power.power_walk_forward_baselines])
+def test_a_stray_date_does_not_put_centuries_of_a_meter_into_one_task(spark, tiny_dir, tmp_path, job):
+    stray = "SELECT * REPLACE (-1 AS reading_id, '1/1/2200' AS reading_date, '00:00:00' AS reading_time)"
+    readings = f"FROM power_readings UNION ALL ({stray} FROM power_readings LIMIT 1)"
+    data_dir = derive(tiny_dir, tmp_path, power_readings=readings)
+    result = job(spark, data_dir)
+    assert "_chunk" in physical_plan(result) or len(result.inputFiles()) == 8
+    assert_matches_sql(result, data_dir, SQL[job])
