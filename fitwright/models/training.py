@@ -23,7 +23,7 @@ from fitwright import storage
 from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.models.network import Architecture, Network
 from fitwright.models.shards import Shards, packed_shards, with_weight
-from fitwright.operators.metrics import binary_summary
+from fitwright.operators.metrics import average_precision
 from fitwright.session import concurrently
 
 VALIDATION_FOLD = 1
@@ -284,6 +284,6 @@ def _average_precision(shards: Shards, run: Run) -> float | None:
         outputs = network.apply(arrays["features"][valid]) if valid.any() else np.empty((0, 2))
         return {"score": outputs[:, 1].astype(np.float64), "label": arrays["label"][valid].astype(np.int32)}
 
-    summary = binary_summary(shards.rows(scores, "score double, label int"))
+    area = average_precision(shards.rows(scores, "score double, label int"))
     # Equal rankings must give equal areas, in whatever order their terms were added.
-    return summary.select(F.round("average_precision", 12)).first()[0]
+    return area and round(area, 12)

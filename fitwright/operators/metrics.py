@@ -109,7 +109,6 @@ def binary_summary(rows: DataFrame, by: Sequence[str] = (), threshold: float = 0
     Tied scores count half toward the ROC area. An area that needs a class which is absent is null.
     """
     score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    precision = F.col("running_positives") / (F.col("running_positives") + F.col("running_negatives"))
     loss = positives * probability_loss(score) + negatives * probability_loss(1 - score)
     figures = _thresholds(rows, by).groupBy(*by).agg(
         F.sum(positives + negatives).alias("examples"),
@@ -117,11 +116,16 @@ def binary_summary(rows: DataFrame, by: Sequence[str] = (), threshold: float = 0
         F.try_divide(F.sum(loss), F.sum(positives + negatives)).alias("log_loss"),
         _roc_area().alias("auc"),
         (2 * _roc_area() - 1).alias("gini"),
-        F.try_divide(F.sum(positives * precision), F.sum(positives)).alias("average_precision"),
+        _precision_recall_area().alias("average_precision"),
     )
     return _with_rates(figures)
 
 
+def average_precision(rows: DataFrame) -> float | None:
+    """The exact area under the precision-recall curve of all rows; None without a positive."""
+    return _thresholds(rows, ()).agg(_precision_recall_area()).collect()[0][0]
+
+
 def binned_roc_area(rows: DataFrame, by: Sequence[str] = (), thresholds: int = 200) -> DataFrame:
     """``positives``, ``negatives`` and an ``auc`` estimated from evenly spaced thresholds within 0..1.
 
@@ -228,6 +232,11 @@ def _thresholds(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_totals(_class_counts(rows.dropna(subset="score"), by), "score", ["positives", "negatives"], by)
 
 
+def _precision_recall_area() -> Column:
+    precision = F.col("running_positives") / (F.col("running_positives") + F.col("running_negatives"))
+    return F.try_divide(F.sum(F.col("positives") * precision), F.sum("positives"))
+
+
 def _roc_area() -> Column:
     """Each negative is beaten by the positives above it and by half of those that tie with it."""
     beaten = F.col("negatives") * (F.col("running_positives") - F.col("positives") / 2)
