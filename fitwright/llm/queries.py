@@ -128,7 +128,7 @@ def checked_pieces(docs: DataFrame) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return spread(read_table(spark, data_dir, "documents"), by="doc_id")
 
 
 def _is_held_out() -> Column:
