@@ -24,10 +24,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECE_COLUMNS = "start long, length long, doc_tokens long, ids binary"
 ID_BYTES = 4
 
-TEXT_SLICE_BYTES = 2**20
+TEXT_SLICE_BYTES = 2**19
 WORDS_PER_CALL = 128
-CACHE_BYTES = 32 * 2**20
-SLOT_BITS = 22
+CACHE_BYTES = 24 * 2**20
+SLOT_BITS = 21
 
 # The last byte but one of every white-space character beyond ASCII.
 WIDE_SPACE_BYTES = sorted({chr(code).encode()[-2] for code in range(0x80, 0x3001) if chr(code).isspace()})
@@ -85,7 +85,7 @@ class Encoder:
         # A byte-level token is spelt with one character per byte.
         tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.token_bytes = np.array([len(token or "") for token in tokens])
-        self.known_words, self.known_ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self.known_words, self.known_ids = _Values(), _Values()
         self.slots = np.zeros(2**SLOT_BITS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +96,7 @@ class Encoder:
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[bounds] = is_cut[_word_ends(content)] = True
         cuts = np.flatnonzero(is_cut)
-        words = _from_buffers(pa.large_string(), content, cuts).dictionary_encode()
+        words = _from_buffers(pa.large_binary(), content, cuts).dictionary_encode()
         ids, word_bounds = _buffers(self._ids_of(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
 
@@ -105,14 +105,15 @@ class Encoder:
         if self.known_words.nbytes + self.known_ids.nbytes > CACHE_BYTES:
             # The words that came first are mostly the frequent ones.
             kept = max(len(self.known_words) * 3 // 4, 1)
-            self.known_words, self.known_ids = self.known_words[:kept], self.known_ids[:kept]
+            self.known_words.truncate(kept)
+            self.known_ids.truncate(kept)
         content, bounds = _buffers(words)
         slots = SpanHasher(content)(bounds[:-1], bounds[1:]) >> (64 - SLOT_BITS)
         entries = np.minimum(self.slots[slots], len(self.known_words) - 1)
         unseen = np.flatnonzero(pc.not_equal(self.known_words.take(entries), words).to_numpy(zero_copy_only=False))
         entries[unseen] = self.slots[slots[unseen]] = len(self.known_words) + np.arange(len(unseen))
-        self.known_ids = pa.concat_arrays([self.known_ids, self._tokenize_words(words.take(unseen))])
-        self.known_words = pa.concat_arrays([self.known_words, words.take(unseen)])
+        self.known_ids.extend(self._tokenize_words(words.take(unseen)))
+        self.known_words.extend(words.take(unseen))
         return self.known_ids.take(entries)
 
     def _tokenize_words(self, words: pa.Array) -> pa.Array:
@@ -131,6 +132,31 @@ class Encoder:
         return np.asarray(ids, "<u4"), np.array(bounds)
 
 
+class _Values:
+    """A list of binary values, at first just the empty one, that grows in place."""
+
+    def __init__(self) -> None:
+        self.content, self.bounds = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self.content) + self.bounds.itemsize * len(self.bounds)
+
+    def extend(self, values: pa.Array) -> None:
+        content, bounds = _buffers(values)
+        self.bounds.frombytes((bounds[1:] + len(self.content)).tobytes())
+        self.content.extend(content.tobytes())
+
+    def truncate(self, count: int) -> None:
+        del self.content[self.bounds[count] :], self.bounds[count + 1 :]
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return _from_buffers(pa.large_binary(), np.asarray(self.content), np.asarray(self.bounds)).take(entries)
+
+
 def _keeps_words_apart(config: dict) -> bool:
     """Whether this is a plain byte-level tokenizer: it splits by the usual pattern, and its tokens spell the text."""
     splitter, model = config.get("pre_tokenizer") or {}, config["model"]
