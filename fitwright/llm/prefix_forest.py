@@ -21,7 +21,11 @@ from fitwright.llm.tiles import TILE_BYTES, Vectors, is_finite_vector, search_in
 
 HASH_BITS = 48
 ENTRY_BYTES = 12
-ROUNDING_SLACK = 1e-12
+# Visited vectors are screened in single precision, a few at a time so that they stay in the processor's cache.
+SLACK_PER_DIMENSION = 4 * np.finfo(np.float32).eps
+ROWS_AT_ONCE = 400
+# The search ascends without scoring until this many new matches per wanted neighbour are waiting.
+MATCHES_PER_RESULT = 16
 
 
 @dataclass(frozen=True)
@@ -74,11 +78,12 @@ class Forest:
     """
 
     def __init__(self, candidates: Vectors, settings: ForestSettings) -> None:
-        self.settings, self.ids, self.matrix = settings, candidates.ids, candidates.matrix.astype(np.float64)
-        norms = np.linalg.norm(self.matrix, axis=1)
-        self.radius = norms.max()
-        lifted = np.column_stack([self.matrix, np.sqrt((self.radius - norms) * (self.radius + norms))])
-        self.planes = np.random.default_rng(settings.seed).standard_normal((settings.trees, HASH_BITS, lifted.shape[1]))
+        self.settings, self.ids, self.matrix = settings, candidates.ids, candidates.matrix
+        norms = np.linalg.norm(self.matrix.astype(np.float64), axis=1)
+        height = np.sqrt(1 - (norms / norms.max()) ** 2)
+        self.lifted = lifted = np.column_stack([self.matrix / norms.max(), height]).astype(np.float32)
+        shape = (settings.trees, HASH_BITS, lifted.shape[1])
+        self.planes = np.random.default_rng(settings.seed).standard_normal(shape).astype(np.float32)
         self.roots = np.arange(settings.trees) << HASH_BITS
         strings = np.empty((settings.trees, len(lifted)), np.int64)
         members = np.empty(strings.shape, np.int32)
@@ -90,35 +95,36 @@ class Forest:
 
     def nearest(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` among the vectors that the search visits."""
-        rows, scores = self.visit(own_id, query, k)
+        rows, cosines = self.visit(own_id, query, k)
         if len(rows) > k:
-            rows = rows[scores >= _kth(scores, k) - ROUNDING_SLACK * self.radius * np.linalg.norm(query)]
-        # A matrix product may round equal rows differently, so the finalists are summed in one fixed order.
+            rows = rows[cosines >= _kth(cosines, k) - SLACK_PER_DIMENSION * len(query)]
+        # All that could be among the best are scored again in double precision, and summed in one fixed order.
         exact = np.cumsum(self.matrix[rows] * query, axis=1)[:, -1]
         best = np.lexsort((rows, -exact))[:k]
         return self.ids[rows[best]], exact[best]
 
     def visit(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of all vectors that share a prefix of the final length with the query in some tree."""
-        targets = self.roots | _bit_strings(self.planes @ np.append(query, 0))
-        seen, highest = self.ids == own_id, self.radius * np.linalg.norm(query)
-        rows, scores, bar = np.empty(0, np.int64), np.empty(0), -math.inf
-        starts = ends = np.searchsorted(self.strings, targets)
+        """The rows and cosines of the vectors that share a prefix of the final length with the query in some tree."""
+        direction = np.append(query / np.linalg.norm(query), 0).astype(np.float32)
+        targets, seen = self.roots | _bit_strings(self.planes @ direction), self.ids == own_id
+        rows, cosines, bar = np.empty(0, np.int64), np.empty(0, np.float32), -1.0
+        starts = ends = self.strings.searchsorted(targets)
         for depth in range(self._longest_match(targets, starts), -1, -1):
             width = 1 << (HASH_BITS - depth)
-            lows, highs = np.searchsorted(self.strings, [targets & -width, (targets & -width) + width])
+            lows, highs = self.strings.searchsorted([targets & -width, (targets & -width) + width])
             counts = np.concatenate([starts - lows, highs - ends])
-            if depth and counts.sum() < k and not self._is_deep_enough(depth, bar / highest):
+            if depth and counts.sum() < MATCHES_PER_RESULT * k and not self._is_deep_enough(depth, bar):
                 continue
             reached = np.zeros(len(seen), bool)
-            reached[self.members[ranges(np.concatenate([lows, ends]), counts)]] = True
+            reached.put(self.members.take(ranges(np.concatenate([lows, ends]), counts)), True)
             fresh = np.flatnonzero(reached & ~seen)
-            seen, starts, ends = seen | reached, lows, highs
-            rows, scores = np.append(rows, fresh), np.append(scores, self.matrix.take(fresh, axis=0) @ query)
-            bar = _kth(scores, k) if len(scores) >= k else bar
-            if self._is_deep_enough(depth, bar / highest):
+            seen, starts, ends, rows = seen | reached, lows, highs, np.append(rows, fresh)
+            parts = (fresh[at : at + ROWS_AT_ONCE] for at in range(0, len(fresh), ROWS_AT_ONCE))
+            cosines = np.concatenate([cosines, *(self.lifted.take(part, axis=0) @ direction for part in parts)])
+            bar = _kth(cosines, k) if len(cosines) >= k else bar
+            if self._is_deep_enough(depth, bar):
                 break
-        return rows, scores
+        return rows, cosines
 
     def _longest_match(self, targets: np.ndarray, positions: np.ndarray) -> int:
         """The longest prefix that the query shares with a vector in any tree, where it is a neighbour in the array."""
