@@ -11,6 +11,7 @@ from fitwright.functions.columns import named
 from fitwright.llm.rows import boxed, unboxed
 
 SPANS = "array<struct<start: long, end: long>>"
+PAGE_LENGTH = 1024
 
 INSTRUCTION_MARKERS = {
     "system": ("[SYSTEM]", "[/SYSTEM]"),
@@ -79,8 +80,18 @@ class ChatTemplate:
         return F.transform(F.filter(F.split(formatted, f"(?={openers})"), lambda _, place: place > 0), turn)
 
     def masked_texts(self, formatted: Column, spans: Column) -> Column:
-        """The unescaped text under each span of a loss mask."""
-        return F.transform(spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.end - span.start)))
+        """The unescaped text under each span of a loss mask.
+
+        A code point is found by counting from the start, so the text is first cut into pages of equal length.
+        """
+
+        def under(pages: Column, span: Column) -> Column:
+            first, last = (F.floor(end / PAGE_LENGTH).cast("int") for end in (span.start, span.end))
+            nearby = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return self.unescape(nearby.substr(span.start % PAGE_LENGTH + 1, span.end - span.start))
+
+        cut_once = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PAGE_LENGTH}}}"), 0))
+        return F.transform(cut_once, lambda pages: F.transform(spans, lambda span: under(pages, span)))[0]
 
     def _control_start(self, consumed: str) -> str:
         """A pattern for the first character of a control string that may be escaped, and ``consumed`` after it."""

@@ -1,6 +1,7 @@
 """All chat turns here are made up for the tests."""
 
 import json
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -115,6 +116,13 @@ def test_hostile_turns_survive_a_round_trip(table, template):
         assert text.count(template.begin) == 1 and text.count(template.markers["assistant"][0]) == len(masked)
 
 
+def test_one_conversation_may_hold_most_rows(spark):
+    turns = spark.range(30_000).selectExpr("1 AS conv_id", "id AS turn", "if(id % 2 = 1, 'assistant', 'user') AS role")
+    [found] = chat_digests(gather_turns(turns.withColumn("text", F.expr("repeat('né 🙂', 100) || turn")))).collect()
+    trained = "".join("né 🙂" * 100 + str(turn) for turn in range(1, 30_000, 2))
+    assert (found.n_turns, found.loss_sha256) == (30_000, sha256(trained.encode()).hexdigest())
+
+
 def test_control_strings_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="first character"):
         ChatTemplate(begin="<<s>>")
