@@ -28,6 +28,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 MAX_BUCKET = 4096
 HASH_SEED = 42
+BITS_OF_BYTES = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
 def fingerprint(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -111,12 +112,13 @@ def fingerprints(texts: Sequence[bytes], shingle_words: int) -> np.ndarray:
     lengths = np.minimum(words.counts, shingle_words)
     counts = np.where(words.counts > 0, words.counts - lengths + 1, 0)
     firsts = ranges(np.cumsum(words.counts) - words.counts, counts)
-    spans = map(slice, words.starts[firsts].tolist(), words.ends[firsts + np.repeat(lengths, counts) - 1].tolist())
+    spans = map(slice, words.starts[firsts].data, words.ends[firsts + np.repeat(lengths, counts) - 1].data)
     shingles = map(words.units.tobytes().__getitem__, spans)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(firsts))
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    votes = np.zeros((len(texts), 64), np.int32)
-    votes[counts > 0] = np.add.reduceat(bits, (np.cumsum(counts) - counts)[counts > 0], dtype=np.int32)
+    # Counting each text's byte values takes eight passes over the hashes, where counting bits would take 64.
+    cells, size = np.repeat(256 * np.arange(len(texts)), counts), 256 * len(texts)
+    tallies = (np.bincount(cells + values, minlength=size) for values in hashes.view(np.uint8).reshape(-1, 8).T)
+    votes = np.hstack([tally.reshape(-1, 256) @ BITS_OF_BYTES for tally in tallies])
     return np.packbits(votes > counts[:, None] // 2, bitorder="little").view("<i8")
 
 
