@@ -21,6 +21,7 @@ from fitwright.functions.matrices import map_vectors
 
 # The weights are broadcast in single precision, and may take up to one gibibyte.
 MAX_WEIGHTS = 2**28
+INDICATOR_SCALE = 0.03
 VALUES_AT_ONCE = 200_000
 # Every row may bring indicators of its own, so the size of a batch of codes grows with its square.
 CODED_ROWS_AT_ONCE = 512
@@ -94,7 +95,7 @@ class Network:
     def initial(cls, architecture: Architecture, seed: int = DEFAULT_SEED) -> "Network":
         """Random weights scaled as by Glorot and Bengio (2010), and zero biases.
 
-        A row sets one indicator per input, so the scale of the first layer does not depend on the vocabularies.
+        No scale depends on the vocabularies. Indicators start small, so that a rarely updated one adds little noise.
         """
         random, widths = np.random.default_rng(seed), architecture.widths(architecture.deep)
         fans = [sum(shape) for shape in architecture.shapes]
@@ -103,6 +104,7 @@ class Network:
             (random.normal(0, np.sqrt(2 / fan), shape), np.zeros(shape[1]))
             for fan, shape in zip(fans, architecture.shapes)
         ]
+        layers[0][0][np.flatnonzero(np.repeat(widths > 1, widths))] *= INDICATOR_SCALE / np.sqrt(2 / fans[0])
         return cls.of_layers(architecture, layers)
 
     @classmethod
