@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.columns import constant, named
 from fitwright.functions.draws import DEFAULT_SEED, random_bits, uniform
+from fitwright.llm.hot_keys import salt_hot_keys
 from fitwright.llm.rows import boxed, text_or_empty, tie_breaker, unboxed
 from fitwright.operators.joins import lookup_join
 from fitwright.operators.ranking import row_numbers
@@ -49,20 +50,25 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     without words, gets no copies. The result does not depend on row order or partitioning.
 
     Null is a source like any other. A null or empty text has size 0 and is sampled at its source's rate. Rows with
-    null or repeated keys are each sampled on their own. Other columns are ignored; an empty table gives no rows.
+    null or repeated keys are each sampled on their own, in many tasks if the key is hot. Other columns are ignored;
+    an empty table gives no rows.
     """
-    plan = _plan(docs, weights, mix)
+    docs, salt = salt_hot_keys(docs, [mix.key])
+    plan = _plan(docs, _identity(mix, salt), weights, mix)
     return plan.select(F.col("identity.key").alias("doc_id"), "source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as :func:`plan_mix` says. Texts are shuffled once."""
-    shares = _plan(docs, weights, mix).groupBy("identity").agg(F.count("*").alias("rows"), F.sum("copies").alias("all"))
-    rows = boxed(docs, identity=_identity(mix), others=tie_breaker(docs, mix.text)).join(shares, "identity")
-    # Rows that agree in key, source and text deal their copies out among themselves.
+    docs, salt = salt_hot_keys(docs, [mix.key])
+    identity = _identity(mix, salt)
+    plan = _plan(docs, identity, weights, mix)
+    shares = plan.groupBy("identity").agg(F.count("*").alias("rows"), F.sum("copies").alias("all"))
+    rows = boxed(docs, identity=identity, others=tie_breaker(docs, mix.text)).join(shares, "identity")
+    # Rows that agree in key, source, text and salt deal their copies out among themselves.
     numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy("identity").orderBy("others")))
     copies = F.expr("(`all` + place - 1) div `rows`").cast("int")
-    return unboxed(numbered.select("row", F.explode(F.array_repeat(F.lit(True), copies))))
+    return unboxed(numbered.select("row", F.explode(F.array_repeat(F.lit(True), copies)))).drop(salt)
 
 
 def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -83,9 +89,9 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> Data
         level = raised
 
 
-def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+def _plan(docs: DataFrame, identity: Column, weights: DataFrame, mix: Mix) -> DataFrame:
     size = F.regexp_count(text_or_empty(mix.text), F.lit(WORD)).cast("long")
-    sized = checkpoint(docs.select(_identity(mix), named(mix.source), size).toDF("identity", "source", "size"))
+    sized = checkpoint(docs.select(identity, named(mix.source), size).toDF("identity", "source", "size"))
     amounts = sized.select("source", "size").unionByName(weights.select("source", "weight"), allowMissingColumns=True)
     weight = F.greatest(F.max(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))), F.lit(0.0))
     sources = amounts.groupBy("source").agg(F.sum("size").alias("source_size"), weight.alias("weight"))
@@ -101,6 +107,6 @@ def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     return lined_up.withColumn("copies", whole + F.least(F.floor(after) - F.floor(before), F.lit(1)))
 
 
-def _identity(mix: Mix) -> Column:
-    digest = F.xxhash64(named(mix.source), text_or_empty(mix.text))
+def _identity(mix: Mix, salt: str) -> Column:
+    digest = F.xxhash64(named(mix.source), text_or_empty(mix.text), salt)
     return F.struct(named(mix.key).alias("key"), digest.alias("digest"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.columns import named
 from fitwright.functions.draws import DEFAULT_SEED, random_bits
+from fitwright.llm.hot_keys import salt_hot_keys
 from fitwright.llm.rows import boxed, text_or_empty, tie_breaker, unboxed
 from fitwright.operators.ranking import running_totals
 from fitwright.storage import checkpoint
@@ -38,13 +39,14 @@ def shuffle_into_shards(
     """Add ``shard`` and ``slot``, the row's place in its shard, gapless from 0. The records are shuffled once.
 
     The result depends on the rows and the arguments, not on row order or the cluster. The hash covers key and text,
-    so equal texts are scattered, and so are null or repeated keys. Rows that agree in both stay in one bucket, which
-    spills to disk if it must, and get different slots. A null text counts as empty. Other columns are kept, except
-    that the two new ones replace their namesakes. With fewer rows than shards, some shards are empty.
+    so equal texts are scattered, and so are null or repeated keys. Repeated rows get different slots; a few share a
+    bucket, and a flood of them is salted and scattered too. A null text counts as empty. Other columns are kept,
+    except that the two new ones replace their namesakes. With fewer rows than shards, some shards are empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    bits = random_bits(named(key), text_or_empty(text), seed=seed)
+    docs, salt = salt_hot_keys(docs, [key])
+    bits = random_bits(named(key), text_or_empty(text), salt, seed=seed)
     draws = checkpoint(docs.select(bits.alias("bits"), record_size(text).alias("size")))
     total_rows, total_bytes = draws.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     bucket = F.pmod("bits", F.lit(max(shards, -(-total_bytes // bucket_bytes)))).alias("bucket")
@@ -57,7 +59,7 @@ def shuffle_into_shards(
     placed = numbered.select("row", (F.col("start") + _shuffled_index(seed)).alias("position"))
     sharded = placed.withColumn("shard", F.expr(f"position * {shards} div {max(total_rows, 1)}"))
     slot = F.col("position") - F.expr(f"(shard * {total_rows} + {shards - 1}) div {shards}")
-    return unboxed(sharded, shard=F.col("shard").cast("int"), slot=slot)
+    return unboxed(sharded, shard=F.col("shard").cast("int"), slot=slot).drop(salt)
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:

@@ -20,8 +20,10 @@ from fitwright.functions.columns import constant, named
 from fitwright.functions.matrices import list_bounds
 from fitwright.llm.bit_slices import linked_roots
 from fitwright.llm.components import connected_components
+from fitwright.llm.hot_keys import salt_hot_keys
 from fitwright.llm.rows import boxed, text_or_empty, tie_breaker, unboxed
 from fitwright.llm.strips import Strip, ranges, slices
+from fitwright.operators.joins import salted_join
 from fitwright.storage import checkpoint
 
 SHINGLE_WORDS = 3
@@ -60,9 +62,9 @@ def near_duplicate_groups(
     fingerprint 0 and are linked like any other. A null key names no component, so a group of only such rows has a
     null id. Repeated rows repeat in the result, other columns are ignored, and an empty table gives no rows.
     """
-    members, leaders, roots = _group(docs, shingle_words, max_distance, key, text, max_bucket)
+    members, leaders, roots = _group(docs, _node(key, text), fingerprint(text, shingle_words), max_distance, max_bucket)
     components = leaders.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
-    grouped = members.join(checkpoint(components), "fingerprint")
+    grouped = salted_join(members, components, ["fingerprint"], "inner")
     return grouped.select(F.col("node.key").alias("doc_id"), "fingerprint", F.col("root.key").alias("component_id"))
 
 
@@ -76,13 +78,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the :func:`near_duplicate_groups`: that with the least key, null last.
 
-    Among rows that tie in their key, hashes of their text and other columns decide.
+    Among rows that tie in their key, hashes of their text and other columns decide. A flood of one row is salted.
     """
-    _, leaders, roots = _group(docs, shingle_words, max_distance, key, text, max_bucket)
+    docs, salt = salt_hot_keys(docs, [key])
+    node = _node(key, text, salt)
+    _, leaders, roots = _group(docs, node, fingerprint(text, shingle_words), max_distance, max_bucket)
     staying = leaders.join(roots, "node", "left_anti")
-    rows = boxed(docs, node=_node(key, text), others=tie_breaker(docs, text)).join(staying, "node", "left_semi")
+    rows = boxed(docs, node=node, others=tie_breaker(docs, text)).join(staying, "node", "left_semi")
     numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("node").orderBy("others")))
-    return unboxed(numbered.where(F.col("copy") == 1))
+    return unboxed(numbered.where(F.col("copy") == 1)).drop(salt)
 
 
 def hamming_links(nodes: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
@@ -123,17 +127,17 @@ def fingerprints(texts: Sequence[bytes], shingle_words: int) -> np.ndarray:
 
 
 def _group(
-    docs: DataFrame, shingle_words: int, max_distance: int, key: str, text: str, max_bucket: int
+    docs: DataFrame, node: Column, simhash: Column, max_distance: int, max_bucket: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's node and fingerprint, the least node of each fingerprint, and the roots of those that are linked."""
-    members = checkpoint(docs.select(_node(key, text), fingerprint(text, shingle_words)).toDF("node", "fingerprint"))
+    members = checkpoint(docs.select(node, simhash).toDF("node", "fingerprint"))
     leaders = checkpoint(members.groupBy("fingerprint").agg(F.min("node").alias("node")))
     return members, leaders, connected_components(hamming_links(leaders, max_distance, max_bucket))
 
 
-def _node(key: str, text: str) -> Column:
+def _node(key: str, text: str, *salt: str) -> Column:
     """A row's name in the graph. It sorts by key, null last, and tells different texts under one key apart."""
-    digest = F.xxhash64(text_or_empty(text))
+    digest = F.xxhash64(text_or_empty(text), *salt)
     return F.struct(named(key).isNull().alias("unnamed"), named(key).alias("key"), digest.alias("digest"))
 
 
