@@ -12,6 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright import storage
 from fitwright.llm import queries
 from fitwright.llm.mixing import cyclic_weights, mix_sources
 from fitwright.llm.packing import pack
@@ -23,6 +24,7 @@ from fitwright.sources.tables import JobOutput, read_table
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "4m"
+ROW_GROUP_BYTES = 32 * 2**20
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +68,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Every copy of a repeated row is packed, a null or empty text is just the end id, and a null id stays null.
     """
     _limit_text_batches(spark)
-    return pack(queries.checked_pieces(docs), queries.SEQUENCE_TOKENS).select(*queries.PLACEMENT_COLUMNS, "ids")
+    # Packing reads the pieces' keys before it moves their ids. From a stored table, that costs no second tokenizing.
+    pieces, folder = queries.checked_pieces(docs), storage.new_folder(spark, "token_pieces")
+    pieces.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, compression="zstd")
+    stored = spark.read.schema(pieces.schema).parquet(folder)
+    return pack(stored, queries.SEQUENCE_TOKENS).select(*queries.PLACEMENT_COLUMNS, "ids")
 
 
 STAGES = [
