@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.columns import constant, named
 from fitwright.functions.draws import DEFAULT_SEED, random_bits
+from fitwright.llm.hot_keys import salt_hot_keys
 from fitwright.llm.rows import boxed, tie_breaker, unboxed
 from fitwright.operators.joins import MAX_BROADCAST_ROWS
 from fitwright.session import shuffle_partitions
@@ -63,13 +64,14 @@ def pack(
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``, as ``token_pieces`` gives.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length are ranked by a seeded hash of
-    ``keys``, in many ranges, so a length that most pieces share loads no single task. The input is read twice and
-    shuffled once; checkpoint it first if it is narrow and costly to compute.
+    ``keys``, salted where they are hot, in many ranges, so neither a length nor a key that most pieces share loads a
+    single task. The input is shuffled once, after two passes over its keys; store it first if it is costly to compute.
 
     Repeated rows and rows with null keys each get a place of their own. Other columns are kept, except that the two
     new ones replace their namesakes. No pieces give no rows; a null or impossible length is a ``ValueError``.
     """
-    spark, bits = pieces.sparkSession, random_bits(*map(named, keys), seed=seed)
+    pieces, salt = salt_hot_keys(pieces, keys)
+    spark, bits = pieces.sparkSession, random_bits(*map(named, keys), salt, seed=seed)
     range_bits = (2 * shuffle_partitions(spark)).bit_length()
     length, draw_range = named("length").cast("long"), F.shiftright(bits, 64 - range_bits)
     content = F.xxhash64(tie_breaker(pieces, "ids"), *{"ids"}.intersection(pieces.columns))
@@ -91,7 +93,7 @@ def pack(
     in_cell = F.expr(f"slot div {cell_size}") == F.col("cell")
     placed = slots.join(plan, in_cell & F.col("slot").between(F.col("first_slot"), F.col("last_slot")))
     sequence = F.col("first_sequence") + F.col("slot") - F.col("first_slot")
-    return unboxed(placed, sequence_id=sequence, offset=F.col("offset"))
+    return unboxed(placed, sequence_id=sequence, offset=F.col("offset")).drop(salt)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
