@@ -1,11 +1,15 @@
 """Brute-force versions of the corpus operators, in plain Python."""
 
+import math
 import os
 import re
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 from functools import cache
+from hashlib import sha256
 from itertools import accumulate, combinations
 
+import numpy as np
 import xxhash
 from tokenizers import Tokenizer
 
@@ -93,6 +97,60 @@ def inner_product(left, right):
     return total
 
 
+def terms(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def ngram_buckets(text: str | None) -> list[int]:
+    found = terms(text)
+    runs = [found[at : at + size] for size in (1, 2, 3) for at in range(len(found) - size + 1)]
+    return [zlib.crc32(" ".join(run).encode()) % 10_000 for run in runs]
+
+
+def resampled(docs: list[tuple], target: list[str], percent: int = 5) -> list[tuple]:
+    """Rows of key, features, weight, score and rank."""
+    features = [ngram_buckets(text) for _, text in docs]
+    raw, wanted = (Counter(b for own in texts for b in own) for texts in (features, map(ngram_buckets, target)))
+    raw_all, wanted_all = raw.total() + 10_000, wanted.total() + 10_000
+    gains = {b: math.floor(1000 * math.log((wanted[b] + 1) * raw_all / ((raw[b] + 1) * wanted_all))) for b in raw}
+    rows = []
+    for (key, _), own in zip(docs, features):
+        draw = int(sha256(f"42:{'' if key is None else key}".encode()).hexdigest()[:8], 16)
+        weight, noise = sum(map(gains.get, own)), math.floor(-1000 * math.log(-math.log((draw + 0.5) / 2**32)))
+        rows.append([key, len(own), weight, weight + noise, None])
+    eligible = [row for row, (_, text) in zip(rows, docs) if len(terms(text)) >= 20]
+    eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], start=1):
+        row[4] = rank
+    return list(map(tuple, rows))
+
+
+def bm25_ranking(docs: list[tuple], queries: list[tuple], k: int = 10) -> list[tuple]:
+    """Rows of query, rank, document and score."""
+    counted = [(key, own) for key, text in docs if (own := Counter(terms(text))) and key is not None]
+    count, length = len(counted), sum(own.total() for _, own in counted)
+    holding = Counter(term for _, own in counted for term in own)
+    weights = {term: math.floor(1000 * math.log((2 * count + 2) / (2 * df + 1))) for term, df in holding.items()}
+    rows = []
+    for query, text in queries:
+        asked, scores = set(terms(text)), []
+        for key, own in counted:
+            m = 100 - 90 + 90 * own.total() * count // length
+            scores.append((-sum(weights[t] * (10**9 * own[t] // (1000 * own[t] + 8 * m)) for t in asked if own[t]), key))
+        rows += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], start=1) if score]
+    return rows
+
+
+def cosine_groups(keys: list[int], matrix: np.ndarray, labels: np.ndarray, min_cosine: float = 0.98) -> list[tuple]:
+    """Rows of key, links, least key of the component, and whether that is the row's own, from all pairs."""
+    norms = np.sqrt(np.square(matrix := matrix.astype(float)).sum(axis=1))
+    linked = (matrix @ matrix.T / np.outer(norms, norms) >= min_cosine) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    roots = components(keys, [(keys[left], keys[right]) for left, right in np.argwhere(np.triu(linked))])
+    return sorted((key, links, roots[key], roots[key] == key) for key, links in zip(keys, linked.sum(axis=1).tolist()))
+
+
 def _is_valid(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "card":
