@@ -7,6 +7,7 @@ same vertical form by carry-save adders, and a block is abandoned when all its c
 
 import numpy as np
 
+from fitwright.llm.components import merged_roots
 from fitwright.llm.strips import portions, ranges
 
 LANES = 64
@@ -64,20 +65,10 @@ def linked_roots(fingerprints: np.ndarray, bounds: np.ndarray, radius: int) -> n
         probes, blocks = np.repeat(positions[part], block_counts[part]), ranges(first_blocks[part], block_counts[part])
         skipped = _lanes_below(probes + 1 - blocks * LANES) | ~_lanes_below(ends[probes] - blocks * LANES)
         found, lanes = within_radius(planes, fingerprints[probes], blocks, skipped, radius)
-        roots = _merged(roots, probes[found], blocks[found] * LANES + lanes)
+        roots = merged_roots(roots, probes[found], blocks[found] * LANES + lanes)
     return roots
 
 
 def _lanes_below(counts: np.ndarray) -> np.ndarray:
     some = (np.uint64(1) << np.clip(counts, 0, LANES - 1).astype(np.uint64)) - 1
     return np.where(counts >= LANES, ALL_LANES, some)
-
-
-def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A flat forest in which each pair has one root: the larger root is hung under the smaller until none differ."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right, roots = roots[left[apart]], roots[right[apart]], roots.copy()
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while ((higher := roots[roots]) != roots).any():
-            roots = higher
-    return roots

@@ -4,6 +4,7 @@ Each step is an aggregate and a join, never a list of a node's neighbours. The a
 the shuffle, and both sides of each join are checkpoints, which lets adaptive execution split a hub's partition.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = merged.select(moved.alias("high"), F.col("parent").alias("low"))
 
 
+def merged_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A flat forest in which each pair has one root: the larger root is hung under the smaller until none differ."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right, roots = roots[left[apart]], roots[right[apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+    return roots
+
+
 def _parents(edges: DataFrame) -> DataFrame:
     """Each node's least neighbour below itself, and how many there are."""
     return checkpoint(edges.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("choices")))
