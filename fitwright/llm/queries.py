@@ -10,6 +10,9 @@ from fitwright import storage
 from fitwright.llm.chat_layouts import canonical_turns
 from fitwright.llm.chat_template import ChatTemplate, format_chats
 from fitwright.llm.exact_search import exact_top_k, quantize
+from fitwright.llm.importance import fit_importance, resample
+from fitwright.llm.inverted_index import build_index
+from fitwright.llm.lexical_search import ranked_search
 from fitwright.llm.licenses import scan_licenses
 from fitwright.llm.mixing import cyclic_weights, plan_mix
 from fitwright.llm.packing import pack
@@ -21,6 +24,7 @@ from fitwright.llm.rows import text_or_empty
 from fitwright.llm.sharding import record_size, shuffle_into_shards, write_shards
 from fitwright.llm.simhash import near_duplicate_groups
 from fitwright.llm.tokens import token_pieces
+from fitwright.llm.vector_dedup import near_duplicate_vectors
 from fitwright.sources.tables import read_table, spread
 
 SEQUENCE_TOKENS = 2048
@@ -116,6 +120,24 @@ def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to others of its label at a cosine of 0.98 or more, and the one of its group to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), within="label")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is in the 5% that are drawn by it."""
+    docs = _documents(spark, data_dir)
+    return resample(docs, fit_importance(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents with the highest BM25 score."""
+    index = storage.checkpoint(build_index(_documents(spark, data_dir)))
+    found = ranked_search(index, read_table(spark, data_dir, "benchmark"), key="item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
 def fit_quality(docs: DataFrame, data_dir: str) -> SubwordClassifier:
     """Fit the quality classifier on ``docs`` and the folder's labels, a fixed fifth of which is held out."""
     labels = read_table(docs.sparkSession, data_dir, "labels")

@@ -11,7 +11,7 @@ from fitwright.llm import queries, queries_sql
 from fitwright.llm.chat_layouts import gather_turns
 from fitwright.sources.tables import read_table
 from tests.llm import plain
-from tests.support import assert_matches_sql, load, load_rows, roc_area, rows_of
+from tests.support import assert_matches_sql, derive, load, load_rows, roc_area, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +116,25 @@ def test_shuffled_shards(spark, data_dir, texts):
     expected = [(key, len(text.encode()) + 16, zlib.crc32(text.encode()), "rows", None) for key, text in texts.items()]
     assert rows_of(listed, "doc_id", "size", "text_crc32", "law", "grown_shard") == sorted(expected)
     assert rows_of(listed, "shard", "slot") == [divmod(place, len(texts) // 40) for place in range(len(texts))]
+
+
+def test_embedding_components(spark, data_dir, tmp_path):
+    # The sample has no close vectors, so each gets three copies, made up for the test, that drift away from it.
+    drifting = """SELECT vec_id + step * 1000000 AS vec_id, if(vec_id % 9 = step, -1, label) AS label,
+        list_transform(embedding, lambda x, i: (x + step * 0.008 * (vec_id % 6) * sin(i * vec_id))::FLOAT) AS embedding
+        FROM embeddings, range(4) AS steps(step)"""
+    folder = derive(data_dir, tmp_path, embeddings=drifting)
+    rows = load(folder, "embeddings")
+    expected = plain.cosine_groups(rows.vec_id.tolist(), np.stack(rows.embedding), rows.label.to_numpy())
+    assert rows_of(queries.embedding_components(spark, folder)) == expected
+    assert {links for _, links, _, _ in expected} == {0, 1, 2, 3}
+
+
+def test_benchmark_like_sample(spark, data_dir, texts):
+    expected = plain.resampled(list(texts.items()), load(data_dir, "benchmark").text)
+    assert rows_of(queries.benchmark_like_sample(spark, data_dir)) == sorted(expected)
+
+
+def test_benchmark_matches(spark, data_dir, texts):
+    items = [(row["item_id"], row["text"]) for row in load_rows(data_dir, "benchmark")]
+    assert rows_of(queries.benchmark_matches(spark, data_dir)) == sorted(plain.bm25_ranking(list(texts.items()), items))
