@@ -19,7 +19,7 @@ from fitwright import storage
 from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.functions.matrices import map_vectors
 
-# The weights are broadcast in single precision, and may take up to one gibibyte.
+# The weights are broadcast in single precision and may take one gibibyte, as may each of their two moments in training.
 MAX_WEIGHTS = 2**28
 INDICATOR_SCALE = 0.03
 VALUES_AT_ONCE = 200_000

@@ -1,10 +1,12 @@
 """Training rows in fixed shards, and sums of NumPy arrays over them."""
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,14 @@ from fitwright.storage import cached, checkpoint
 
 MIN_SHARDS_SETTING = "spark.fitwright.training.minShards"
 MIN_SHARDS = 4
+MAX_VALUES_SETTING = "spark.fitwright.training.maxShardValues"
 MAX_VALUES_PER_SHARD = 8_000_000
 # The most partial sums that one task, or the application itself, has to add up.
 FAN_IN = 32
+# The block of a shard whose rows are only measured. Blocks that are learned from count from 0.
+WATCHED = -1
+
+Arrays = dict[str, np.ndarray]
 
 
 class NoTrainingRowsError(ValueError):
@@ -33,47 +40,80 @@ def pin(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
 
     The layout depends on the training rows alone: not on files, on other rows or on the cluster. So a model
     can be reproduced, and a lost shard is rebuilt as it was. There are ``spark.fitwright.training.minShards``
-    shards, or as many more as keep each within ``MAX_VALUES_PER_SHARD``. The rows are read twice, so costly
-    features should be checkpointed first.
+    shards, or as many more as keep each within ``spark.fitwright.training.maxShardValues`` feature values. The rows
+    are read twice, so costly features should be checkpointed first.
     """
     count, values = rows.agg(F.count("*"), F.sum(F.size("features"))).first()
     if count == 0:
         raise NoTrainingRowsError
     least = int(rows.sparkSession.conf.get(MIN_SHARDS_SETTING, str(MIN_SHARDS)))
-    shards = max(least, math.ceil(values / MAX_VALUES_PER_SHARD))
+    most_values = int(rows.sparkSession.conf.get(MAX_VALUES_SETTING, str(MAX_VALUES_PER_SHARD)))
+    shards = max(least, math.ceil(values / most_values))
     return rows.repartition(shards, key).sortWithinPartitions(key), shards
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Cached training rows with each shard packed into one row, so that a pass converts nothing per value."""
+    """Cached training rows with each block of a shard packed into one row, so a pass converts nothing per value."""
 
     packed: DataFrame
     count: int
 
-    def total(self, term: Callable[[dict[str, np.ndarray]], np.ndarray]) -> np.ndarray:
-        """The sum over all shards of ``term``, which gets a shard's :func:`as_arrays` and its ``shard`` number."""
-        return tree_sum(self.packed, lambda batches: map(term, _unpacked(batches)), self.count)
+    def total(self, term: Callable[[Arrays], np.ndarray]) -> np.ndarray:
+        """The sum of ``term`` over the arrays of all blocks."""
+        return tree_sum(self.packed, lambda batches: (term(own) for _, own in _unpacked(batches)), self.count)
+
+    def total_given(self, state: Any, term: Callable[[Any, Arrays], np.ndarray]) -> np.ndarray:
+        """Like :meth:`total` for a term that first takes a large ``state``, which is broadcast for this pass alone."""
+        shared = self.packed.sparkSession.sparkContext.broadcast(state)
+        try:
+            return self.total(lambda arrays: term(shared.value, arrays))
+        finally:
+            shared.destroy()
+
+    def rows(self, parts: Callable[[Arrays], Iterable[dict]], schema: str) -> DataFrame:
+        """A table of the ``parts``, each some columns by name, that are computed from every block."""
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch(part) for _, arrays in _unpacked(batches) for part in parts(arrays))
+
+        return self.packed.mapInArrow(convert, schema)
+
+    def block(self, number: int) -> "Shards":
+        """One block of every shard. The cache skips the others by their statistics, and Python never sees them."""
+        return Shards(self.packed.where(F.col("block") == number), self.count)
+
+    def learning_blocks(self) -> int:
+        """The most blocks to learn from that any shard has, and at least one."""
+        return max(self.packed.agg(F.max("block")).first()[0], 0) + 1
 
-    def rows(self, columns: Callable[[dict[str, np.ndarray]], dict[str, np.ndarray]], schema: str) -> DataFrame:
-        """A table of the ``columns`` that are computed from each shard."""
-        return self.packed.mapInArrow(lambda batches: map(pa.record_batch, map(columns, _unpacked(batches))), schema)
+    def mapped(self, change: Callable[[Arrays], Arrays]) -> "Shards":
+        """The same blocks after a change of their arrays, not yet cached."""
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_packed(number, change(arrays)) for number, arrays in _unpacked(batches))
+
+        return Shards(self.packed.mapInArrow(convert, self.packed.schema), self.count)
 
 
 @contextmanager
-def packed_shards(rows: DataFrame, key: str) -> Iterator[Shards]:
-    """:func:`pin` the rows and keep them packed for many passes."""
+def packed_shards(
+    rows: DataFrame, key: str, cut: Callable[[pa.RecordBatch], Iterable[tuple[int, Arrays]]] | None = None
+) -> Iterator[Shards]:
+    """:func:`pin` the rows and keep them packed for many passes.
+
+    ``cut`` turns the rows of a shard, with its ``shard`` number, into numbered blocks of arrays. By default a shard is
+    block 0, with its :func:`as_arrays`.
+    """
     pinned, count = pin(rows, key)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, parts[0].schema) as writer:
-                writer.write_table(pa.Table.from_batches(parts).combine_chunks())
-            yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
+            shard = pa.concat_batches(parts)
+            yield from (_packed(*block) for block in (cut(shard) if cut else [(0, as_arrays(shard))]))
 
     numbered = pinned.drop(key).withColumn("shard", F.spark_partition_id())
-    with cached(numbered.mapInArrow(pack, "content binary")) as packed:
+    with cached(numbered.mapInArrow(pack, "block long, content binary")) as packed:
         yield Shards(packed, count)
 
 
@@ -82,7 +122,7 @@ def with_weight(rows: DataFrame) -> DataFrame:
     return rows.withColumn("weight", F.col("weight").cast("double") if "weight" in rows.columns else F.lit(1.0))
 
 
-def as_arrays(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+def as_arrays(batch: pa.RecordBatch) -> Arrays:
     """Array columns as matrices and the other columns as vectors."""
     return {
         name: to_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
@@ -94,31 +134,32 @@ def tree_sum(
     rows: DataFrame,
     terms: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
     partitions: int | None = None,
+    add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
     """The flat sum of the equally shaped arrays that ``terms`` yields for each partition.
 
     Partial sums are added level by level and in a fixed order, at most ``FAN_IN`` of them in one place. Their
-    zeros do not travel.
+    zeros do not travel. ``add`` may be any other way to merge two arrays into one of their size.
     """
-    sums = _partition_sums(rows, terms)
+    sums = _partition_sums(rows, terms, add)
     if partitions is None:
         sums = checkpoint(sums)
         partitions = sums.rdd.getNumPartitions()
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         grouped = sums.repartitionById(partitions, F.col("part") % partitions).sortWithinPartitions("part")
-        sums = _partition_sums(grouped.drop("part"), _stored_sums)
+        sums = _partition_sums(grouped.drop("part"), _stored_sums, add)
     last = sorted(sums.collect())
     if not last:
         raise NoTrainingRowsError
-    return reduce(np.add, (_dense(*row[1:]) for row in last))
+    return reduce(add, (_dense(*row[1:]) for row in last)).ravel()
 
 
-def _partition_sums(rows: DataFrame, terms: Callable) -> DataFrame:
+def _partition_sums(rows: DataFrame, terms: Callable, add: Callable) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for term in terms(batches):
-            total = term.astype(np.float64) if total is None else total + term
+            total = term.astype(np.float64) if total is None else add(total, term)
         if total is not None:
             mask, values = np.packbits(total != 0).tobytes(), total[total != 0].tobytes()
             yield pa.record_batch({"size": [total.size], "mask": [mask], "values": [values]})
@@ -137,7 +178,11 @@ def _dense(size: int, mask: bytes, values: bytes) -> np.ndarray:
     return total
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+def _packed(number: int, arrays: Arrays) -> pa.RecordBatch:
+    return pa.record_batch({"block": [number], "content": [pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
     for batch in batches:
-        for content in batch["content"]:
-            yield as_arrays(pa.ipc.open_stream(content.as_buffer()).read_next_batch())
+        for number, content in zip(batch["block"].to_pylist(), batch["content"]):
+            yield number, pickle.loads(content.as_buffer())

@@ -1,14 +1,14 @@
 """Data-parallel training of dense networks.
 
-Every shard takes mini-batch Adam steps over its own rows from the same starting weights, and the results are
-averaged by row weight (Zinkevich et al., 2010; McMahan et al., 2017). Each such stretch is one Spark job that moves
-only weights, and an epoch has as many as keep the shards from drifting apart. An epoch's first job also measures the
-weights that it was given, so losses need no pass of their own. A job serves any number of networks at once, so
-neither does a search.
+Each shard is shuffled and cut into blocks once. In a stretch, every shard takes mini-batch Adam steps over one block
+from the same state, and the weights and Adam's moments are then averaged by row weight (Zinkevich et al., 2010;
+McMahan et al., 2017). A stretch is one Spark job that moves only that state, and an epoch visits the blocks in a new
+order. An epoch's first job also measures all rows, so an epoch hands each row to Python a fixed number of times,
+whatever the size of a shard. A job serves any number of networks at once, so a search needs no passes of its own.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial
@@ -16,13 +16,14 @@ from itertools import count
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.models.network import Architecture, Network
-from fitwright.models.shards import Shards, packed_shards, with_weight
+from fitwright.models.shards import WATCHED, Arrays, Shards, as_arrays, packed_shards, with_weight
 from fitwright.operators.metrics import average_precision
 from fitwright.session import concurrently
 
@@ -31,8 +32,8 @@ VALIDATION_FOLD = 1
 AVERAGE_MOMENTUM = 0.5
 ADAM_BETA_1, ADAM_BETA_2, ADAM_EPSILON = 0.9, 0.999, 1e-7
 
-# Where each sum stands among the measurements of a shard.
-TRAIN_LOSS, TRAIN_WEIGHT, VALID_LOSS, VALID_WEIGHT, ROWS_LEFT, MEASUREMENTS = range(6)
+# Where each sum stands among the measurements of a block.
+TRAIN_LOSS, TRAIN_WEIGHT, VALID_LOSS, VALID_WEIGHT, LEARNED_WEIGHT, MEASUREMENTS = range(6)
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ class Run:
 
     ``best`` is the network of the best epoch. Without validation rows, the training loss decides. With
     ``first_epoch`` 0 the starting weights compete too. ``on_epoch`` is called whenever an epoch has been measured.
+    ``optimizer`` holds Adam's first and second moment for each weight, and then its number of steps.
     """
 
     network: Network
@@ -78,6 +80,15 @@ class Run:
     best: Network | None = None
     best_figures: dict | None = None
     velocity: np.ndarray | float = 0.0
+    optimizer: np.ndarray = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.optimizer = np.zeros(2 * len(self.network.weights) + 1, np.float32)
+
+    @property
+    def state(self) -> np.ndarray:
+        """What every shard starts a stretch from: the weights, followed by ``optimizer``."""
+        return np.concatenate([self.network.weights, self.optimizer], dtype=np.float32)
 
     @property
     def best_epoch(self) -> int:
@@ -105,8 +116,10 @@ class Run:
             self.on_epoch(self)
 
     def advance(self, mean_change: np.ndarray) -> None:
-        """Move the weights by the shards' mean change, and by a share of the last move."""
-        self.velocity = AVERAGE_MOMENTUM * self.velocity + mean_change
+        """Move the state by the shards' mean change of it, and the weights also by a share of their last move."""
+        of_weights, of_optimizer = np.split(mean_change, [len(self.network.weights)])
+        self.optimizer += of_optimizer
+        self.velocity = AVERAGE_MOMENTUM * self.velocity + of_weights
         self.network = Network(self.network.architecture, self.network.weights + self.velocity)
 
     def _cost(self, figures: dict) -> float:
@@ -153,11 +166,16 @@ def resume(saved: Network, training: Training) -> Run:
     return Run(saved, training, first_epoch=0)
 
 
-def training_shards(rows: DataFrame, key: str) -> AbstractContextManager[Shards]:
-    """Pack ``features``, ``label`` and, if present, ``weight`` and ``fold`` for :func:`train`."""
+def training_shards(
+    rows: DataFrame, key: str, training: Training, watched_fold: int | None = None
+) -> AbstractContextManager[Shards]:
+    """Pack ``features``, ``label`` and, if present, ``weight`` and ``fold`` for :func:`train`.
+
+    A block holds the rows of one stretch of ``training``. No run will learn from the ``watched_fold``.
+    """
     fold = F.col("fold") if "fold" in rows.columns else F.lit(0).alias("fold")
-    features = F.col("features").cast("array<float>")
-    return packed_shards(with_weight(rows).select(key, features, "label", "weight", fold), key)
+    examples = with_weight(rows).select(key, F.col("features").cast("array<float>"), "label", "weight", fold)
+    return packed_shards(examples, key, partial(stretch_blocks, training, watched_fold))
 
 
 def fit_network(
@@ -174,7 +192,8 @@ def fit_network(
     """
     fold = F.when(F.col("split") == "valid", VALIDATION_FOLD).otherwise(0)
     run = Run(start, training, first_epoch=first_epoch, on_epoch=on_epoch)
-    with training_shards(rows.where(F.col("split").isin("train", "valid")).withColumn("fold", fold), key) as shards:
+    used = rows.where(F.col("split").isin("train", "valid")).withColumn("fold", fold)
+    with training_shards(used, key, training, watched_fold=VALIDATION_FOLD) as shards:
         train(shards, [run])
     if run.best is None:
         raise ArithmeticError("Training diverged in its first epoch; scale the inputs or lower the learning rate.")
@@ -183,70 +202,75 @@ def fit_network(
 
 def train(shards: Shards, runs: Sequence[Run]) -> None:
     """Advance all runs together, epoch by epoch, until each has finished."""
-    epoch = 0
+    blocks, epoch = shards.learning_blocks(), 0
     while active := [run for run in runs if not run.finished]:
+        first, *later = np.random.default_rng([runs[0].training.seed, epoch]).permutation(blocks).tolist()
         measures = [partial(_average_precision, shards, run) for run in active]
-        opening = partial(_one_stretch, shards, active, epoch, 0)
+        opening = partial(_one_stretch, shards, active, epoch, first, with_losses=True)
         results, *areas = concurrently(shards.packed.sparkSession, opening, *measures)
-        for run, (sums, _), area in zip(active, results, areas):
+        for run, (sums, change), area in zip(active, results, areas):
             run.record(epoch, _mean_losses(sums) | {"valid_pr_area": area})
-        for stretch in count(1):
-            learning = [(run, *result) for run, result in zip(active, results) if not run.finished]
-            for run, sums, change in learning:
-                run.advance(change / (sums[TRAIN_WEIGHT] or 1.0))
-            if not (active := [run for run, sums, _ in learning if sums[ROWS_LEFT]]):
-                break
-            results = _one_stretch(shards, active, epoch, stretch)
+            if not run.finished:
+                run.advance(change)
+        if learning := [run for run in active if not run.finished]:
+            for block in later:
+                for run, (_, change) in zip(learning, _one_stretch(shards.block(block), learning, epoch, block)):
+                    run.advance(change)
         epoch += 1
 
 
-def _one_stretch(shards: Shards, runs: Sequence[Run], epoch: int, stretch: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per run, the summed measurements of its current weights and the weighted sum of the shards' changes."""
+def stretch_blocks(training: Training, watched_fold: int | None, shard: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
+    """A shard's rows in random blocks of one stretch each. Watched and weightless rows form a block of their own."""
+    arrays, length = as_arrays(shard), training.batch_size * training.local_steps
+    is_learned = (arrays["fold"] != watched_fold) & (arrays["weight"] > 0)
+    shuffled = np.random.default_rng([training.seed, arrays["shard"][0]]).permutation(np.flatnonzero(is_learned))
+    blocks = enumerate(np.split(shuffled, range(length, len(shuffled), length)))
+    for number, members in [(WATCHED, np.flatnonzero(~is_learned)), *blocks]:
+        if len(members := np.sort(members)):
+            yield number, {name: values[members] for name, values in arrays.items()} | {"block": np.int64(number)}
+
+
+def block_batches(arrays: Arrays, learning: np.ndarray, training: Training, epoch: int) -> list[np.ndarray]:
+    """The learning rows of a block in batches, shuffled anew for every epoch."""
+    random = np.random.default_rng([training.seed, epoch, arrays["shard"][0], arrays["block"]])
+    shuffled = random.permutation(np.flatnonzero(learning))
+    return [shuffled[at : at + training.batch_size] for at in range(0, len(shuffled), training.batch_size)]
+
+
+def _one_stretch(
+    shards: Shards, runs: Sequence[Run], epoch: int, block: int, with_losses: bool = False
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per run, the summed measurements of all given blocks, and the mean change of its state from the named one."""
     settings = [(run.network.architecture, run.training, run.held_out) for run in runs]
-    weights = shards.packed.sparkSession.sparkContext.broadcast(
-        [run.network.weights.astype(np.float32) for run in runs]
-    )
 
-    def visit(arrays: dict[str, np.ndarray]) -> np.ndarray:
+    def visit(states: Sequence[np.ndarray], arrays: Arrays) -> np.ndarray:
         results = []
         with np.errstate(all="ignore"):
-            for (architecture, training, held_out), start in zip(settings, weights.value):
-                network, learning = Network(architecture, start.copy()), arrays["fold"] != held_out
-                sums = _measure(network, arrays, learning, with_losses=stretch == 0)
-                if epoch < training.epochs:
-                    batches, sums[ROWS_LEFT] = stretch_batches(arrays, learning, training, epoch, stretch)
-                    _descend(network, arrays, batches, training, epoch)
-                results += [sums, (network.weights - start) * sums[TRAIN_WEIGHT]]
+            for (architecture, training, held_out), start in zip(settings, states):
+                state, learning = start.copy(), arrays["fold"] != held_out
+                weights, optimizer = np.split(state, [len(state) // 3])
+                network = Network(architecture, weights)
+                sums = _measure(network, arrays, learning) if with_losses else np.zeros(MEASUREMENTS)
+                if arrays["block"] == block and epoch < training.epochs and learning.any():
+                    _descend(network, optimizer, arrays, learning, training, epoch)
+                    sums[LEARNED_WEIGHT] = arrays["weight"][learning].sum()
+                results += [sums, (state - start) * sums[LEARNED_WEIGHT]]
         return np.concatenate(results)
 
-    try:
-        sizes = [size for run in runs for size in (MEASUREMENTS, len(run.network.weights))]
-        parts = np.split(shards.total(visit), np.cumsum(sizes)[:-1])
-    finally:
-        weights.destroy()
-    return list(zip(parts[::2], parts[1::2]))
-
-
-def stretch_batches(
-    arrays: dict[str, np.ndarray], learning: np.ndarray, training: Training, epoch: int, stretch: int
-) -> tuple[list[np.ndarray], int]:
-    """The batches of one stretch of a shard's shuffled epoch, and how many rows are left after them."""
-    random = np.random.default_rng([training.seed, epoch, arrays["shard"][0]])
-    size, length = training.batch_size, training.batch_size * training.local_steps
-    ahead = random.permutation(np.flatnonzero(learning & (arrays["weight"] > 0)))[stretch * length :]
-    return [ahead[at : at + size] for at in range(0, min(length, len(ahead)), size)], len(ahead[length:])
+    states = [run.state for run in runs]
+    sizes = [size for state in states for size in (MEASUREMENTS, len(state))]
+    parts = np.split(shards.total_given(states, visit), np.cumsum(sizes)[:-1])
+    return [(sums, change / (sums[LEARNED_WEIGHT] or 1.0)) for sums, change in zip(parts[::2], parts[1::2])]
 
 
 def _descend(
-    network: Network, arrays: dict[str, np.ndarray], batches: list[np.ndarray], training: Training, epoch: int
+    network: Network, optimizer: np.ndarray, arrays: Arrays, learning: np.ndarray, training: Training, epoch: int
 ) -> None:
-    """Adam steps (Kingma and Ba, 2015) that change, in place, only the weights that each batch uses."""
-    if not batches:
-        return
-    mean_weight = arrays["weight"][np.concatenate(batches)].mean()
-    rate, weights = training.rate_at(epoch), network.weights
-    momenta, spreads = np.zeros((2, len(weights)), weights.dtype)
-    for step, batch in enumerate(batches, start=1):
+    """Adam steps (Kingma and Ba, 2015) that change, in place, only the weights and moments that each batch uses."""
+    mean_weight = arrays["weight"][learning].mean()
+    rate, weights, (momenta, spreads) = training.rate_at(epoch), network.weights, optimizer[:-1].reshape(2, -1)
+    for batch in block_batches(arrays, learning, training, epoch):
+        optimizer[-1] = step = float(optimizer[-1]) + 1
         shares = (arrays["weight"][batch] / (mean_weight * training.batch_size)).astype(np.float32)
         used, slope = network.gradient(arrays["features"][batch], arrays["label"][batch], shares, training.selection)
         slope += training.weight_decay * weights[used]
@@ -256,10 +280,10 @@ def _descend(
         weights[used] -= unbiased_rate * momentum / (np.sqrt(spread) + ADAM_EPSILON)
 
 
-def _measure(network: Network, arrays: dict[str, np.ndarray], learning: np.ndarray, with_losses: bool) -> np.ndarray:
+def _measure(network: Network, arrays: Arrays, learning: np.ndarray) -> np.ndarray:
     """The summed loss and weight of the training and the validation rows."""
     weight = arrays["weight"]
-    losses = weight * (network.losses(network.apply(arrays["features"]), arrays["label"]) if with_losses else 0)
+    losses = weight * network.losses(network.apply(arrays["features"]), arrays["label"])
     return np.array([*(total[part].sum() for part in (learning, ~learning) for total in (losses, weight)), 0])
 
 
@@ -279,10 +303,10 @@ def _average_precision(shards: Shards, run: Run) -> float | None:
         return None
     network, held_out = run.network, run.held_out
 
-    def scores(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        valid = arrays["fold"] == held_out
-        outputs = network.apply(arrays["features"][valid]) if valid.any() else np.empty((0, 2))
-        return {"score": outputs[:, 1].astype(np.float64), "label": arrays["label"][valid].astype(np.int32)}
+    def scores(arrays: Arrays) -> Iterator[dict]:
+        if (valid := arrays["fold"] == held_out).any():
+            outputs = network.apply(arrays["features"][valid])
+            yield {"score": outputs[:, 1].astype(np.float64), "label": arrays["label"][valid].astype(np.int32)}
 
     area = average_precision(shards.rows(scores, "score double, label int"))
     # Equal rankings must give equal areas, in whatever order their terms were added.

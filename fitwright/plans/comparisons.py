@@ -105,8 +105,9 @@ def garment_network_comparison(spark: SparkSession, data_dir: str, output_dir: s
 def _test_outputs(rows: DataFrame, key: str, runs: Mapping[str, Run]) -> DataFrame:
     """Train every ``variant`` on the training rows, and apply each to the test rows."""
     examples = checkpoint(rows.select(key, "split", "label", "features"))
-    with training_shards(in_split(examples, "train"), key) as shards:
-        train(shards, list(runs.values()))
+    variants = list(runs.values())
+    with training_shards(in_split(examples, "train"), key, variants[0].training) as shards:
+        train(shards, variants)
     return union_splits("variant", **{name: run.best.predict(in_split(examples, "test")) for name, run in runs.items()})
 
 

@@ -121,7 +121,7 @@ def garment_resume_training(
     output = JobOutput(spark, "garment_resume_training", output_dir)
     rows = unit_garments(spark, data_dir, output)
     shape = Architecture(PIXELS, (64, 32), CLASSES)
-    with training_shards(in_split(rows, "train"), KEY) as shards:
+    with training_shards(in_split(rows, "train"), KEY, training) as shards:
         first = Run(Network.initial(shape), training)
         train(shards, [first])
         first.best.save(spark, output.path("model"))

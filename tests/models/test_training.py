@@ -2,12 +2,15 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fitwright import storage
 from fitwright.models import search
 from fitwright.models.network import Architecture, Network
-from fitwright.models.training import Checkpoints, Run, Training, fit_network, resume, stretch_batches
+from fitwright.models.shards import MIN_SHARDS_SETTING, Shards
+from fitwright.models.training import Checkpoints, Run, Training, block_batches, fit_network, resume, stretch_blocks
+from tests.conftest import settings
 from tests.support import outputs_of
 
 START = Network.initial(Architecture(2, (16,), 2))
@@ -57,11 +60,35 @@ def test_a_stop_while_saving_leaves_the_earlier_best_and_other_facts_are_refused
 
 @pytest.mark.parametrize("size", [40, 100_000])
 def test_a_shard_of_any_size_uses_each_row_once_in_batches_of_the_requested_size(size):
-    arrays, training = {"shard": np.zeros(size, int), "weight": np.ones(size)}, Training(batch_size=32)
-    stretches = [stretch_batches(arrays, np.ones(size, bool), training, 0, at) for at in range(-(-size // 8192))]
-    batches = [batch for own, _ in stretches for batch in own]
+    training, zeros = Training(batch_size=32), np.zeros(size, int)
+    shard = pa.record_batch({"id": np.arange(size), "shard": zeros, "fold": zeros, "weight": zeros + 1})
+    numbers, blocks = zip(*stretch_blocks(training, None, shard))
+    batches = [own["id"][batch] for own in blocks for batch in block_batches(own, own["fold"] == 0, training, 0)]
     assert {len(batch) for batch in batches[:-1]} == {32} and sorted(np.concatenate(batches)) == list(range(size))
-    assert [left > 0 for _, left in stretches] == [True] * (len(stretches) - 1) + [False]
+    assert numbers == tuple(range(-(-size // 8192))) and np.ptp(blocks[0]["id"]) > 0.9 * size
+
+
+@pytest.mark.parametrize("rows", [100, 800])
+def test_an_epoch_hands_each_row_to_python_at_most_twice_at_any_shard_size(spark, examples, random, monkeypatch, rows):
+    handed, total = spark.sparkContext.accumulator(0), Shards.total
+
+    def counting_total(shards: Shards, term) -> np.ndarray:
+        return total(shards, lambda arrays: handed.add(len(arrays["label"])) or term(arrays))
+
+    monkeypatch.setattr(Shards, "total", counting_total)
+    table = examples(random.normal(size=(rows, 2)), np.arange(rows) % 2, split=np.full(rows, "train"))
+    fit_network(table, "id", START, Training(epochs=1, batch_size=4, local_steps=5))
+    last_measurement = rows
+    assert rows < handed.value - last_measurement < 2 * rows
+
+
+def test_the_moments_of_adam_carry_over_from_stretch_to_stretch(spark, examples):
+    features, labels = np.tile([0.5, -1.0], (24, 1)), np.ones(24, int)
+    frozen = Training(epochs=2, learning_rate=0.0, batch_size=4, local_steps=2)
+    with settings(spark, {MIN_SHARDS_SETTING: "1"}):
+        run = fit_network(examples(features, labels, split=np.full(24, "train")), "id", START, frozen)
+    _, slope = START.gradient(features[:1], labels[:1], np.ones(1))
+    np.testing.assert_allclose(run.optimizer, [*(1 - 0.9**12) * slope, *(1 - 0.999**12) * slope**2, 12], rtol=1e-4)
 
 
 def test_long_epochs_are_averaged_several_times(examples, quadrants, monkeypatch):
