@@ -22,6 +22,13 @@ TOLERANCE = 1e-3
 MAX_PASSES = 1000
 
 
+class NotConvergedError(ArithmeticError):
+    """An iterative fit used up its passes before it met its tolerance."""
+
+    def __init__(self, passes: int) -> None:
+        super().__init__(f"The fit did not converge in {passes} passes; raise the penalty or the tolerance.")
+
+
 @contextmanager
 def vector_shards(rows: DataFrame, key: str, classes: int | None = None) -> Iterator[DataFrame]:
     """Pinned and cached training rows in MLlib's form.
@@ -43,7 +50,7 @@ def converged_logistic(train: DataFrame, tolerance: float = TOLERANCE, **setting
     """MLlib's logistic regression, run until it meets ``tolerance``. A fit that never does is an error."""
     fitted = LogisticRegression(tol=tolerance, maxIter=MAX_PASSES, **settings).fit(train)
     if fitted.summary.totalIterations >= MAX_PASSES:
-        raise ArithmeticError(f"The fit did not converge in {MAX_PASSES} passes; raise the penalty or the tolerance.")
+        raise NotConvergedError(MAX_PASSES)
     return fitted
 
 

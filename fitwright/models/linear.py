@@ -1,7 +1,8 @@
 """Linear models. Least squares, Huber and logistic regression are solved from sums that each task computes.
 
-The sums grow with the square of the features and not with the rows, and they need only a few passes. A
-regression on no rows gives the zero model, so a job whose series are all too short is empty instead of failing.
+The sums grow with the square of the features and not with the rows, and they need only a few passes. Moments and a
+Huber regression of no rows give the zero model, so a job whose series are all too short is empty instead of failing.
+An iterative fit that does not converge within its passes is an error.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -20,7 +21,13 @@ from fitwright.functions.arrays import array_sum, softmax
 from fitwright.functions.columns import constant
 from fitwright.functions.matrices import map_vectors
 from fitwright.functions.numeric import sigmoid
-from fitwright.models.estimators import TOLERANCE, converged_logistic, finite_intercepts, vector_shards
+from fitwright.models.estimators import (
+    TOLERANCE,
+    NotConvergedError,
+    converged_logistic,
+    finite_intercepts,
+    vector_shards,
+)
 from fitwright.models.shards import NoTrainingRowsError, as_arrays, packed_shards, tree_sum, with_weight
 from fitwright.operators.strided import StridedWindows
 
@@ -165,8 +172,28 @@ def predict_by_fold(rows: DataFrame, models: Mapping[int, LinearModel]) -> DataF
     return rows.withColumn("output", F.coalesce(*own))
 
 
+def fit_least_squares(rows: DataFrame, width: int) -> LinearModel:
+    """Least squares in one pass, for features that are badly scaled or nearly dependent, such as their own products.
+
+    Tasks merge triangular factors (Demmel et al., 2012), which keep twice as many digits as :class:`Moments` do.
+    """
+    size = width + 2
+
+    def merged(*parts: np.ndarray) -> np.ndarray:
+        return np.linalg.qr(np.vstack([part.reshape(-1, size) for part in parts]), mode="r")
+
+    def factors(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (merged(_design(as_arrays(batch)), np.zeros((size, size))) for batch in batches)
+
+    factor = _square(tree_sum(rows.select("features", "label"), factors, add=merged))
+    norms = np.linalg.norm(factor[:, :-1], axis=0)
+    norms[norms == 0] = 1.0
+    terms = np.linalg.lstsq(factor[:, :-1] / norms, factor[:, -1], rcond=1e-12)[0] / norms
+    return LinearModel([terms[1:].tolist()], terms[:1].tolist())
+
+
 def fit_huber(
-    rows: DataFrame, key: str, width: int, delta: float = 1.0, max_passes: int = 20, tolerance: float = 1e-3
+    rows: DataFrame, key: str, width: int, delta: float = 1.0, max_passes: int = 200, tolerance: float = 1e-3
 ) -> LinearModel:
     """Regression with Huber loss at a fixed ``delta``, by iteratively reweighted least squares.
 
@@ -179,6 +206,8 @@ def fit_huber(
             previous, terms = terms, np.array(model.intercepts + model.coefficients[0])
             if np.abs(terms - previous).max() < tolerance:
                 break
+        else:
+            raise NotConvergedError(max_passes)
     return LinearModel([terms[1:].tolist()], terms[:1].tolist())
 
 
@@ -205,6 +234,8 @@ def fit_logistic(
             step = np.linalg.pinv(_square(curvature) + np.diag(shrinkage), rcond=1e-14, hermitian=True) @ slope
             if slope @ step < tolerance:
                 break
+        else:
+            raise NotConvergedError(max_passes)
     return LinearModel([terms[1:].tolist()], terms[:1].tolist(), "logistic")
 
 

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from fitwright.models import linear
+from fitwright.models import linear, shards
+from fitwright.models.estimators import NotConvergedError
 from tests.support import outputs_of
 
 
@@ -14,6 +15,21 @@ def test_least_squares_recovers_several_outputs_and_ignores_a_constant(examples,
     assert model.intercepts == pytest.approx([4, -4]) and sums.r_squared() == pytest.approx(1) and sums.count == 80
 
 
+def test_merged_factors_resolve_nearly_dependent_features(examples, random, monkeypatch):
+    monkeypatch.setattr(shards, "FAN_IN", 2)
+    common, faint = random.normal(size=(2, 200))
+    features = np.column_stack([1e6 * common, common + 1e-8 * faint, np.zeros(200), np.full(200, 3.0)])
+    model = linear.fit_least_squares(examples(features, faint + 2).repartition(5), 4)
+    np.testing.assert_allclose(model.apply(features)[:, 0], faint + 2, atol=1e-5)
+
+
+@pytest.mark.parametrize("fit", [linear.fit_huber, linear.fit_logistic])
+def test_a_fit_that_runs_out_of_passes_is_an_error(examples, random, fit):
+    features = random.normal(size=(40, 1))
+    with pytest.raises(NotConvergedError, match="in 1 passes"):
+        fit(examples(features, (features[:, 0] > 0) * 1), "id", 1, max_passes=1)
+
+
 def test_a_constant_label_has_no_r_squared(examples, random):
     assert linear.moments(examples(random.normal(size=(30, 1)), np.full(30, 0.7)), 1).r_squared() is None
 
