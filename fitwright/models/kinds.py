@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.models.estimators import EstimatorModel
+from fitwright.models.histogram.boosting import BoostedTrees
+from fitwright.models.histogram.forest import Forest
 from fitwright.models.linear import LinearModel
 from fitwright.models.network import Network
 
-Model = EstimatorModel | LinearModel | Network
+Model = BoostedTrees | EstimatorModel | Forest | LinearModel | Network
 
-MODEL_KINDS = {"estimator": EstimatorModel, "linear": LinearModel, "network": Network}
+MODEL_KINDS = {
+    "boosted": BoostedTrees,
+    "estimator": EstimatorModel,
+    "forest": Forest,
+    "linear": LinearModel,
+    "network": Network,
+}
 RELOAD_TOLERANCE = 1e-9
 
 
