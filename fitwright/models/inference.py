@@ -25,7 +25,7 @@ class OnnxModel:
         """The model in the content of an ONNX file, with the shape of its input."""
         if len(graph) > MAX_MODEL_BYTES:
             raise ValueError("The ONNX graph is too large to be held by every task.")
-        return cls(graph, _session(graph).get_inputs()[0].shape[1:])
+        return cls(graph, onnx_session(graph).get_inputs()[0].shape[1:])
 
     @property
     def inputs(self) -> int:
@@ -34,7 +34,7 @@ class OnnxModel:
 
     def embedder(self) -> Callable[[np.ndarray], np.ndarray]:
         """Start the runtime, and return a function from flat examples to the graph's first output."""
-        session = _session(self.graph)
+        session = onnx_session(self.graph)
         name = session.get_inputs()[0].name
         return lambda rows: session.run(None, {name: rows.astype(np.float32).reshape(-1, *self.shape)})[0]
 
@@ -57,7 +57,8 @@ def load_frozen(spark: SparkSession, path: str) -> Network | OnnxModel:
     return OnnxModel.of(storage.read_bytes(spark, path)) if path.endswith(".onnx") else Network.load(spark, path)
 
 
-def _session(graph: bytes):
+def onnx_session(graph: bytes):
+    """A started ONNX graph. The runtime is imported here, because only jobs with such a graph need it."""
     import onnxruntime
 
     options = onnxruntime.SessionOptions()

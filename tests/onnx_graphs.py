@@ -1,29 +1,12 @@
-"""A tiny ONNX file for the tests, written field by field because only the runtime is installed."""
+"""A tiny ONNX file for the tests."""
 
-import numpy as np
+import math
+
+from fitwright.models.onnx_writer import GraphWriter
 
 
 def flattening_graph(shape: tuple[int, ...]) -> bytes:
     """A graph that maps a float batch of this shape to the ``tanh`` of its flattened values."""
-
-    def tensor(name: str, sizes: tuple) -> bytes:
-        axes = [_field(1, _field(2, "batch")), *[_field(1, _field(1, size)) for size in sizes]]
-        return _field(1, name) + _field(2, _field(1, _field(1, 1) + _field(2, b"".join(axes))))
-
-    def node(source: str, target: str, operation: str) -> bytes:
-        return _field(1, _field(1, source) + _field(2, target) + _field(4, operation))
-
-    steps = node("x", "flat", "Flatten") + node("flat", "y", "Tanh")
-    graph = steps + _field(2, "test") + _field(11, tensor("x", shape)) + _field(12, tensor("y", (int(np.prod(shape)),)))
-    return _field(1, 8) + _field(7, graph) + _field(8, _field(2, 13))
-
-
-def _field(number: int, value: int | str | bytes) -> bytes:
-    if isinstance(value, int):
-        return _varint(number << 3) + _varint(value)
-    content = value.encode() if isinstance(value, str) else value
-    return _varint(number << 3 | 2) + _varint(len(content)) + content
-
-
-def _varint(value: int) -> bytes:
-    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + _varint(value >> 7)
+    graph = GraphWriter()
+    flat = graph.apply("Flatten", graph.input("x", "float32", ["batch", *shape]))
+    return graph.finish(graph.apply("Tanh", flat), "float32", ["batch", math.prod(shape)])

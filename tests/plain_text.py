@@ -4,6 +4,8 @@ import string
 import unicodedata
 from itertools import groupby
 
+import numpy as np
+
 IDEOGRAPH_BLOCKS = [
     (0x3400, 0x4DBF),
     (0x4E00, 0x9FFF),
@@ -60,3 +62,13 @@ def word_pieces(word: str, vocabulary: dict[str, int]) -> list[str]:
 
     pieces = cut(word, "") if len(word) <= 400 else [None]
     return ["[UNK]"] if None in pieces else pieces
+
+
+def attended_mean(vectors: np.ndarray) -> np.ndarray:
+    """The mean of a text's word vectors after each has attended to those in its stretch of 128."""
+    attended = []
+    for stretch in np.split(vectors, range(128, len(vectors), 128)):
+        for place, own in enumerate(stretch):
+            weights = np.exp(stretch @ own / len(own) ** 0.5 - np.abs(place - np.arange(len(stretch))) / 8)
+            attended.append(np.tanh(own + weights @ stretch / weights.sum()))
+    return np.mean(attended, axis=0)

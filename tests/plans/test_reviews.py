@@ -2,9 +2,11 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 
+from fitwright.models.sentences import attention_encoder
 from fitwright.plans import reviews, reviews_sql, sentiment
 from tests import plain_text
 from tests.support import accuracy, assert_binary_scores, assert_settled_clusters, derive, load_rows, rows_of, run_sql
@@ -118,3 +120,26 @@ def test_topic_clusters_are_tight_and_their_members_numbered(spark, data_dir, co
     clusters = clustered.groupby("cluster_id").review_id
     assert (clusters.rank() == clustered.member_no).all()
     assert (clusters.transform("size") == clustered.cluster_size).all()
+
+
+@pytest.mark.parametrize("sample", ["tiny_dir", "data_dir"])
+def test_whole_reviews_are_embedded_in_context_and_clustered(spark, request, tmp_path, sample):
+    folder = request.getfixturevalue(sample)
+    result = sentiment.review_encoder_clusters(spark, folder, str(tmp_path)).toPandas().sort_values("review_id")
+    table = run_sql(folder, f"WITH {reviews_sql.WORD_VECTORS} SELECT word, vector FROM vectors").to_pydict()
+    vectors, bodies = dict(zip(*table.values())), {row["review_id"]: row["body"] for row in load_rows(folder, "reviews")}
+    found = [[vectors[word] for word in plain_text.words(bodies[key]) if word in vectors] for key in sorted(bodies)]
+    assert result.matched_words.tolist() == list(map(len, found))
+    assert result.embedding.isna().tolist() == result.cluster_id.isna().tolist() == [not own for own in found]
+    clustered, points = result.dropna(), np.array([plain_text.attended_mean(np.array(own)) for own in found if own])
+    np.testing.assert_allclose(np.stack(clustered.embedding), points, atol=1e-12)
+    distances = assert_settled_clusters(points, clustered.cluster_id.to_numpy(int), 5)
+    assert distances.sum() < 0.75 * ((points - points.mean(axis=0)) ** 2).sum()
+    members = clustered.merge(pd.read_parquet(tmp_path / "members"), "left")
+    assert (members.groupby("cluster_id").review_id.rank() == members.member_no).all()
+
+
+def test_a_supplied_encoder_that_knows_no_word_leaves_all_reviews_unclustered(spark, tiny_dir, table, tmp_path):
+    attention_encoder(table([("no such word", [1.0])], "word string, vector array<double>"), 1).save(spark, str(tmp_path))
+    result = sentiment.review_encoder_clusters(spark, tiny_dir, encoder_dir=str(tmp_path))
+    assert rows_of(result.drop("review_id")) == [(0, None, None)] * len(load_rows(tiny_dir, "reviews"))
