@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.models.kinds import MODEL_KINDS, Model, kind_of, require_same_outputs
+from fitwright.models.preparation import PreparedModel
 from fitwright.models.stacking import Stack
 from fitwright.operators.prepare import match_names
 from fitwright.operators.scoring import prior_correct
 from fitwright.operators.tabular import TabularEncoder
 from fitwright.session import concurrently
 
-BUNDLED_KINDS = MODEL_KINDS | {"stack": Stack}
+BUNDLED_KINDS = MODEL_KINDS | {"prepared": PreparedModel, "stack": Stack}
 MANIFEST = "manifest.json"
 
 
@@ -32,7 +33,7 @@ class ModelBundle:
     """
 
     name: str
-    model: Model | Stack
+    model: Model | PreparedModel | Stack
     encoder: TabularEncoder
     keys: list[str]
     algorithm: str

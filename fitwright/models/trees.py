@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +14,6 @@ from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.models.estimators import EstimatorModel, vector_shards
 from fitwright.session import concurrently
 
-# MLlib's deepest tree. At this depth, only the leaf size and pure nodes stop the growth.
-MAX_DEPTH = 30
 # The memory that one task may use for the histograms of the nodes that a pass splits.
 HISTOGRAM_MB = 64
 
@@ -84,17 +82,15 @@ def fit_trees(
     feature_share: float = 1.0,
     bootstrap: bool = True,
     seed: int = DEFAULT_SEED,
-    min_leaf_share: float = 0.0,
 ) -> EstimatorModel:
     """One classification tree, or a forest. ``feature_share`` and ``bootstrap`` apply to a forest only.
 
-    A leaf has at least ``min_leaf_rows`` rows and ``min_leaf_share`` of all. The share bounds the size of a deep tree.
+    Every level costs a pass, so deep trees are better grown by :func:`fitwright.models.histogram.forest.fit_forest`.
     """
     shape = {
         "impurity": impurity,
         "maxDepth": depth,
         "minInstancesPerNode": min_leaf_rows,
-        "minWeightFractionPerNode": min_leaf_share,
         "maxBins": bins,
         "maxMemoryInMB": HISTOGRAM_MB,
         "seed": seed,
@@ -105,6 +101,13 @@ def fit_trees(
         return EstimatorModel([estimator.fit(train)])
 
 
+def fit_regression_tree(rows: DataFrame, key: str, depth: int = 5, min_leaf_rows: int = 1) -> EstimatorModel:
+    """One tree with squared error."""
+    estimator = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=min_leaf_rows, seed=DEFAULT_SEED)
+    with vector_shards(rows, key) as train:
+        return EstimatorModel([estimator.fit(train)])
+
+
 def top_features(model: EstimatorModel, names: Sequence[str], count: int) -> list[tuple[str, float]]:
     """The most important features with their shares of the split gain, ties by name."""
     return sorted(zip(names, model.importances(), strict=True), key=lambda pair: (-pair[1], pair[0]))[:count]
