@@ -1,10 +1,13 @@
-"""Card payments: splits, batches, features and the fraud detector."""
+"""Card payments: splits, batches, features and the fraud detectors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.draws import DEFAULT_SEED, random_bits
 from fitwright.functions.numeric import log_offset
+from fitwright.models.histogram.boosting import boost
+from fitwright.models.histogram.growth import HistogramBoosting
+from fitwright.models.histogram.objectives import LogLoss
 from fitwright.models.network import Architecture, Network
 from fitwright.models.training import Training, fit_network
 from fitwright.operators import splits
@@ -22,6 +25,7 @@ SCHEMA = f"payment_id bigint, elapsed_s int, {' double, '.join(ANONYMOUS)} doubl
 CLIP = 5.0
 
 TRAINING = Training(epochs=100, learning_rate=0.01, weight_decay=0.001, patience=10, monitor="valid_pr_area")
+BOOSTING = HistogramBoosting(rounds=100, learning_rate=0.2, depth=2, leaves=None, penalty=5.0, bins=64, patience=10)
 
 
 def with_log_amount(payments: DataFrame) -> DataFrame:
@@ -73,6 +77,31 @@ def fraud_detector_training(
     return predictions
 
 
+def fraud_boosted_early_stopping(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, boosting: HistogramBoosting = BOOSTING
+) -> DataFrame:
+    """Boost trees until the validation loss stops falling, store those up to the best round and score every split.
+
+    A validation payment also gets its score after each round, from which the whole history can be recomputed.
+    """
+    output = JobOutput(spark, "fraud_boosted_early_stopping", output_dir)
+    rows = _features(spark, data_dir, output).withColumn("label", F.col("is_fraud"))
+    run = boost(rows, KEY, len(INPUTS), LogLoss(), boosting)
+    run.best.save(spark, output.path("model"))
+    scored = binary_predictions(run.best.predict(rows), KEY, "split", "is_fraud", "features").withColumns(
+        {
+            "round_scores": run.model.staged(F.when(F.col("split") == "valid", F.col("features"))),
+            "last_round": F.lit(len(run.history)),
+            "best_round": F.lit(run.best_round),
+            "best_loss": F.lit(run.history[run.best_round - 1]["watched_loss"]).cast("double"),
+        }
+    )
+    predictions = output.write("predictions", scored.drop("features"))
+    test = in_split(predictions, "test").withColumnRenamed("is_fraud", "label")
+    output.report(rounds=run.history, best_round=run.best_round, test=binary_quality(test))
+    return predictions
+
+
 def _payment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(read_table(spark, data_dir, "card_payments").select(KEY).distinct())
 
@@ -85,4 +114,10 @@ def _features(spark: SparkSession, data_dir: str, output: JobOutput) -> DataFram
     return rows.select(KEY, "split", "is_fraud", scaler.vector(CLIP).alias("features"))
 
 
-JOBS = [exact_size_splits, epoch_shuffle_batches, fraud_feature_prep, fraud_detector_training]
+JOBS = [
+    exact_size_splits,
+    epoch_shuffle_batches,
+    fraud_feature_prep,
+    fraud_detector_training,
+    fraud_boosted_early_stopping,
+]
