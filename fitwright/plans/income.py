@@ -1,5 +1,6 @@
 """Models that tell whether a census record has the high income level."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from fitwright.functions.numeric import usable_weight
 from fitwright.models.bundle import ModelBundle
 from fitwright.models.estimators import EstimatorModel
 from fitwright.models.linear import fit_logistic
+from fitwright.models.sparse import IndicatorEncoder, fit_sparse_logistic
 from fitwright.models.tabular import tabular_network
 from fitwright.models.training import Run, Training, fit_network
 from fitwright.models.trees import Boosting, fit_boosted_classifier, top_features
@@ -42,6 +44,14 @@ BOOSTING = Boosting(trees=20, depth=3, min_leaf_rows=20)
 WEIGHTED_TRAINING = Training(epochs=20, learning_rate=0.005, decay=0.9, weight_decay=0.001, selection=0.01, patience=5)
 ONEHOT_TRAINING = Training(epochs=8, learning_rate=0.005, decay=0.85, weight_decay=0.001, selection=0.005)
 
+# Columns whose combinations get indicators of their own.
+CROSSES = (
+    ("education", "major_occupation_code"),
+    ("marital_stat", "sex"),
+    ("detailed_industry_recode", "detailed_occupation_recode"),
+    ("country_of_birth_self", "education", "major_occupation_code"),
+)
+
 
 class Fitted(NamedTuple):
     """A trained model, all records as it sees them with their split and label, and a network's training run."""
@@ -126,6 +136,31 @@ def weighted_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [(*term, fit.weighted_loss, fit.examples) for term in terms], schema)
 
 
+def income_crossed_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    crosses: Sequence[Sequence[str]] = CROSSES,
+    penalty: float = 0.003,
+) -> DataFrame:
+    """Fit a weighted logistic ``model`` on an indicator for every category and every crossed value, and score all.
+
+    Rows stay sparse from the encoding to the scores, so no vocabulary is cut.
+    """
+    output, records = JobOutput(spark, "income_crossed_logistic", output_dir), read_census(spark, data_dir)
+    terms = [*[(name,) for name in census_spec(records).categorical], *crosses]
+    roles = {"split": _split(), "label": income_label(), "weight": usable_weight(F.col(WEIGHT))}
+    rows = spread(records).withColumns(roles)
+    encoder = IndicatorEncoder.fit(in_split(rows, "train"), terms, MEASURES)
+    encoded = storage.checkpoint(encoder.transform(rows).select(KEY, *roles, "slots", "entries"))
+    model = fit_sparse_logistic(in_split(encoded, "train"), KEY, encoder.width, penalty)
+    for part in (encoder, model):
+        part.save(spark, output.path("model"))
+    predictions = output.write("predictions", binary_predictions(model.predict(encoded), KEY, *roles))
+    output.report(slots=encoder.width, valid=binary_quality(in_split(predictions, "valid")))
+    return predictions
+
+
 def top_feature_importance(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the features by their share of the split gain of boosted trees, and keep the top ones."""
     encoder, model = _fit_on_all_features(spread(from_file(read_census(spark, data_dir), "train")))
@@ -206,6 +241,7 @@ JOBS = [
     income_onehot_network,
     train_income_models,
     weighted_logistic_fit,
+    income_crossed_logistic,
     top_feature_importance,
     model_bundle_round_trip,
 ]

@@ -1,10 +1,12 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from fitwright.models.bundle import ModelBundle
+from fitwright.models.sparse import IndicatorEncoder, SparseLogistic
 from fitwright.models.trees import Boosting
 from fitwright.plans import census, income, marital
 from tests.support import (
@@ -108,6 +110,20 @@ def test_weighted_logistic_fit_has_converged(spark, data_dir, records):
     assert set(terms.records) == {len(used)}
 
 
+def test_the_crossed_logistic_model_is_at_its_optimum_and_scores_raw_records(spark, data_dir, records, tmp_path):
+    scored = income.income_crossed_logistic(spark, data_dir, str(tmp_path)).toPandas().set_index("record_id")
+    assert_binary_scores(scored)
+    train, test, folder = scored[scored.split == "train"], scored[scored.split == "test"], str(tmp_path / "model")
+    assert len(scored) == len(records) and roc_area(test.label, test.score) >= 0.75
+    encoder, model = IndicatorEncoder.load(spark, folder), SparseLogistic.load(spark, folder)
+    residuals = train.weight * (train.label - train.score) / train.weight.sum()
+    values = records.loc[train.index].astype("string").fillna("NA")
+    pulls = [residuals.groupby([values[name] for name in term]).sum() / 0.003 for term in encoder.terms]
+    np.testing.assert_allclose(np.sort(model.coefficients[: -len(census.MEASURES)]), np.sort(np.hstack(pulls)), atol=0.01)
+    again = model.predict(encoder.transform(census.read_census(spark, data_dir))).selectExpr("record_id", "output[1]")
+    assert dict(rows_of(again)) == pytest.approx(scored.score.to_dict())
+
+
 def test_the_planted_features_are_among_the_most_important(spark, data_dir):
     top = income.top_feature_importance(spark, data_dir).toPandas().sort_values("rank")
     assert top["rank"].tolist() == list(range(1, 11)) and top.importance.is_monotonic_decreasing
@@ -144,6 +160,13 @@ def test_every_stage_of_the_stack_learns(spark, data_dir):
     assert all((test[stage] == test.label).mean() >= 0.62 for stage in ("network_class", "tree_class", "predicted"))
 
 
+def test_the_least_share_of_a_forest_leaf_is_a_parameter_that_is_off_by_default(spark, tiny_dir):
+    one_leaf = replace(marital.FOREST, trees=2, min_leaf_share=0.6)
+    predictions = marital.marital_stacked_classifier(spark, tiny_dir, forest=one_leaf).toPandas()
+    assert predictions.predicted.nunique() == 1 < predictions.tree_class.nunique()
+    assert (marital.FOREST.min_leaf_rows, marital.FOREST.min_leaf_share) == (3, 0)
+
+
 def test_stored_marital_models_classify_all_records_without_their_status(spark, data_dir, records, tmp_path):
     predictions = marital.marital_unlabelled_scoring(spark, data_dir, str(tmp_path)).toPandas()
     assert_class_probabilities(predictions, 7)
