@@ -27,6 +27,12 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("records")).where(F.col("records") > 1)
 
 
+def require_unique(rows: DataFrame, key: Sequence[str], path: str) -> None:
+    """Fail if a key repeats in the rows that are meant for ``path``."""
+    if repeated := repeated_keys(rows, key).take(3):
+        raise DuplicateKeyError(f"{path} was not written, as keys repeat: {[row.asDict() for row in repeated]}")
+
+
 def write_keyed_table(
     rows: DataFrame,
     path: str,
@@ -40,8 +46,7 @@ def write_keyed_table(
     for some partition columns, exactly the partitions with those values, even when there are no rows for them.
     """
     rows = storage.checkpoint(rows)
-    if repeated := repeated_keys(rows, key).take(3):
-        raise DuplicateKeyError(f"{path} was not written, as keys repeat: {[row.asDict() for row in repeated]}")
+    require_unique(rows, key, path)
     if scope and storage.exists(rows.sparkSession, path):
         for folder in _abandoned_partitions(rows, path, partition_by, scope):
             rows.drop(*partition_by).limit(0).write.parquet(folder, "overwrite")
