@@ -6,7 +6,6 @@ so a candidate that cannot reach a query's k-th best even then is dropped, and t
 (de Vries et al., 2002; Kuffo et al., 2025).
 """
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fitwright.llm.tiles import TILE_BYTES, Vectors, is_finite_vector, search_in_tiles, usable_vectors
+from fitwright.llm.query_blocks import BLOCK_BYTES
+from fitwright.llm.vector_search import SHARD_BYTES, Matches, SearchMethod, Vectors, search_shards, usable_vectors
+from fitwright.llm.vectors import is_finite_vector
 
 DIMENSION_BLOCKS = 8
 QUERIES_PER_PASS = 128
@@ -23,6 +24,7 @@ FIRST_STRIPE, MAX_STRIPE = 32, 1024
 COMPACT_BELOW = 0.05
 ROUNDING_SLACK = 1e-9
 NO_SCORE = np.iinfo(np.int64).min
+NO_BAR = NO_SCORE + 1
 
 
 class Columns(NamedTuple):
@@ -44,6 +46,23 @@ class Columns(NamedTuple):
         return Columns(self.values[:, :, vectors], self.rest[:, vectors])
 
 
+class ColumnShard(NamedTuple):
+    """Stored candidates: the ``order`` of their dimensions, their :class:`Columns`, and their ``largest`` norm."""
+
+    ids: np.ndarray
+    order: np.ndarray
+    values: np.ndarray
+    rest: np.ndarray
+    largest: float
+
+    @classmethod
+    def of(cls, candidates: Vectors) -> "ColumnShard":
+        """Lay out a shard, in the narrowest integers that hold its values."""
+        matrix, mass = candidates.matrix, np.square(candidates.matrix, dtype=np.float64)
+        order, narrowest = np.argsort(-mass.sum(axis=0)), np.min_scalar_type(min(matrix.min(), ~matrix.max(), -1))
+        return cls(candidates.ids, order, *Columns.of(matrix, order, narrowest), np.sqrt(mass.sum(axis=1).max()))
+
+
 def quantize(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component; null if the vector is null, empty or has a null or non-finite one."""
     return F.when(is_finite_vector(vector), F.transform(vector, lambda value: F.floor(value.cast("double") * scale)))
@@ -55,7 +74,8 @@ def exact_top_k(
     k: int,
     key: str = "vec_id",
     vector: str = "embedding",
-    tile_bytes: int = TILE_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -69,19 +89,27 @@ def exact_top_k(
     asked, offered = (usable_vectors(rows, key, vector, is_finite_vector) for rows in (queries, candidates))
     if not all(isinstance(rows.schema["vector"].dataType.elementType, IntegralType) for rows in (asked, offered)):
         raise TypeError("An exact search needs integer vectors; quantize them first.")
-    return search_in_tiles(asked, offered, partial(search_shard, k=k), k, "long", tile_bytes)
+
+    def search(block: Vectors, stored: list[np.ndarray], least: np.ndarray) -> Matches:
+        return search_shard(block, ColumnShard(*stored), k, least)
+
+    method = SearchMethod(ColumnShard.of, search, "long", NO_BAR, 8 * DIMENSION_BLOCKS)
+    return search_shards(asked, offered, method, k, shard_bytes, block_bytes)
 
 
-def search_shard(queries: Vectors, candidates: Vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best ``k`` candidates of each query. They are visited in growing stripes, each of which raises the bar."""
-    query_mass, candidate_mass = (np.square(side.matrix, dtype=np.float64) for side in (queries, candidates))
-    largest = np.sqrt(query_mass.sum(axis=1).max() * candidate_mass.sum(axis=1).max())
+def search_shard(queries: Vectors, candidates: ColumnShard, k: int, least: np.ndarray | int = NO_BAR) -> Matches:
+    """Each query's best ``k`` candidates with at ``least`` its given score.
+
+    They are visited in growing stripes, each of which raises the bar.
+    """
+    largest = np.linalg.norm(queries.matrix.astype(np.float64), axis=1).max() * candidates.largest
     if largest >= 2**63 * (1 - ROUNDING_SLACK):
         raise OverflowError("These vectors' inner products may not fit in 64 bits; quantize them more coarsely.")
     # Doubles multiply faster, and hold every partial sum exactly up to this size.
     number_type = np.float64 if largest < 2**52 else np.int64
-    order = np.argsort(-query_mass.sum(axis=0) * candidate_mass.sum(axis=0))
-    asked, offered = (Columns.of(side.matrix, order, number_type) for side in (queries, candidates))
+    asked = Columns.of(queries.matrix, candidates.order, number_type)
+    offered = Columns(candidates.values.astype(number_type), candidates.rest)
+    too_low = np.broadcast_to(least, len(queries.ids)) - 1
 
     scores = np.full((len(queries.ids), min(k, len(candidates.ids))), NO_SCORE)
     best = np.zeros_like(scores)
@@ -89,7 +117,7 @@ def search_shard(queries: Vectors, candidates: Vectors, k: int) -> tuple[np.ndar
         some, start = slice(first, first + QUERIES_PER_PASS), 0
         while start < len(candidates.ids):
             stripe = slice(start, start + min(max(start, FIRST_STRIPE), MAX_STRIPE))
-            bars = scores[some, -1]
+            bars = np.maximum(scores[some, -1], too_low[some])
             rows, columns, sums = survivors(asked.part(some), offered.part(stripe), bars - ROUNDING_SLACK * largest)
             ids, sums = candidates.ids[stripe][columns], sums.astype(np.int64)
             # Later stripes have larger ids, so they lose ties.

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from fitwright.functions.columns import named
 from fitwright.llm.inverted_index import Segment, corpus_size, document_frequencies
 from fitwright.llm.posting_lists import PostingList, TopDocuments
-from fitwright.llm.query_blocks import ask, gathered, in_blocks
+from fitwright.llm.query_blocks import BLOCK_BYTES, ask, gathered, in_blocks
 from fitwright.llm.strips import ranges
 from fitwright.llm.terms import numbered_terms, terms_of, utf8
 from fitwright.storage import checkpoint
 
-BLOCK_BYTES = 32 * 2**20
 # What a task keeps per query besides its terms: its arrays, and an id and a score per result.
 QUERY_BYTES, RESULT_BYTES = 512, 16
 

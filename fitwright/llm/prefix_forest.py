@@ -10,14 +10,16 @@ with close neighbours scores a few vectors, and one among evenly scattered vecto
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fitwright.functions.draws import DEFAULT_SEED
+from fitwright.llm.query_blocks import BLOCK_BYTES
 from fitwright.llm.strips import ranges
-from fitwright.llm.tiles import TILE_BYTES, Vectors, is_finite_vector, search_in_tiles, usable_vectors
+from fitwright.llm.vector_search import SHARD_BYTES, Matches, SearchMethod, Vectors, search_shards, usable_vectors
+from fitwright.llm.vectors import has_direction
 
 HASH_BITS = 48
 ENTRY_BYTES = 12
@@ -37,6 +39,30 @@ class ForestSettings:
     seed: int = DEFAULT_SEED
 
 
+class ForestShard(NamedTuple):
+    """Stored candidates with their trees: all sorted hash ``strings``, and the row that each belongs to.
+
+    Each string begins with its tree's number, so one sorted array holds all trees.
+    """
+
+    ids: np.ndarray
+    matrix: np.ndarray
+    strings: np.ndarray
+    members: np.ndarray
+
+    @classmethod
+    def of(cls, candidates: Vectors, settings: ForestSettings) -> "ForestShard":
+        """Index every candidate of a shard in every tree."""
+        lifted, _ = _lifted(candidates.matrix)
+        strings = np.empty((settings.trees, len(lifted)), np.int64)
+        members = np.empty(strings.shape, np.min_scalar_type(len(lifted)))
+        for tree, planes in enumerate(_planes(settings, lifted.shape[1])):
+            unsorted = tree << HASH_BITS | _bit_strings(lifted @ planes.T)
+            members[tree] = np.argsort(unsorted)
+            strings[tree] = unsorted[members[tree]]
+        return cls(*candidates, strings.ravel(), members.ravel())
+
+
 def nearest_neighbours(
     queries: DataFrame,
     candidates: DataFrame,
@@ -44,7 +70,8 @@ def nearest_neighbours(
     settings: ForestSettings = ForestSettings(),
     key: str = "vec_id",
     vector: str = "embedding",
-    tile_bytes: int = 2 * TILE_BYTES,
+    shard_bytes: int = 2 * SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The ``k`` largest inner products found per query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -56,58 +83,48 @@ def nearest_neighbours(
     A repeated key counts once, with its least vector. Vectors of different lengths are never compared, other columns
     are ignored, and an empty table gives no rows.
     """
-    asked, offered = (usable_vectors(rows, key, vector, _has_direction) for rows in (queries, candidates))
-    kernel = partial(search_shard, k=k, settings=settings)
-    return search_in_tiles(asked, offered, kernel, k, "double", tile_bytes, ENTRY_BYTES * settings.trees)
 
+    def search(block: Vectors, stored: list[np.ndarray], least: np.ndarray) -> Matches:
+        return Forest(ForestShard(*stored), settings).search(block, k, least)
 
-def search_shard(
-    queries: Vectors, candidates: Vectors, k: int, settings: ForestSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index one shard of candidates and look up every query in it."""
-    forest = Forest(candidates, settings)
-    ids, scores = zip(*(forest.nearest(own, query.astype(np.float64), k) for own, query in zip(*queries)))
-    return np.repeat(queries.ids, [len(found) for found in ids]), np.concatenate(ids), np.concatenate(scores)
+    asked, offered = (usable_vectors(rows, key, vector, has_direction) for rows in (queries, candidates))
+    index = partial(ForestShard.of, settings=settings)
+    method = SearchMethod(index, search, "double", -math.inf, ENTRY_BYTES * settings.trees)
+    return search_shards(asked, offered, method, k, shard_bytes, block_bytes)
 
 
 class Forest:
-    """The trees of one shard. Each string begins with its tree's number, so one sorted array holds all trees.
-
-    One more coordinate lifts all candidates onto a sphere, on which the angle to a query falls as the inner product
-    rises (Neyshabur and Srebro, 2015).
-    """
-
-    def __init__(self, candidates: Vectors, settings: ForestSettings) -> None:
-        self.settings, self.ids, self.matrix = settings, candidates.ids, candidates.matrix
-        norms = np.linalg.norm(self.matrix.astype(np.float64), axis=1)
-        height = np.sqrt(1 - (norms / norms.max()) ** 2)
-        self.lifted = lifted = np.column_stack([self.matrix / norms.max(), height]).astype(np.float32)
-        shape = (settings.trees, HASH_BITS, lifted.shape[1])
-        self.planes = np.random.default_rng(settings.seed).standard_normal(shape).astype(np.float32)
-        self.roots = np.arange(settings.trees) << HASH_BITS
-        strings = np.empty((settings.trees, len(lifted)), np.int64)
-        members = np.empty(strings.shape, np.int32)
-        for tree, planes in enumerate(self.planes):
-            unsorted = self.roots[tree] | _bit_strings(lifted @ planes.T)
-            members[tree] = np.argsort(unsorted)
-            strings[tree] = unsorted[members[tree]]
-        self.strings, self.members = strings.ravel(), members.ravel()
-
-    def nearest(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` among the vectors that the search visits."""
-        rows, cosines = self.visit(own_id, query, k)
+    """The stored trees of one shard, ready to be searched."""
+
+    def __init__(self, shard: ForestShard, settings: ForestSettings) -> None:
+        self.settings, (self.ids, self.matrix, self.strings, self.members) = settings, shard
+        self.lifted, self.scale = _lifted(self.matrix)
+        self.planes, self.roots = _planes(settings, self.lifted.shape[1]), np.arange(settings.trees) << HASH_BITS
+
+    def search(self, queries: Vectors, k: int, least: np.ndarray | float = -math.inf) -> Matches:
+        """The :meth:`nearest` of every query."""
+        asked = zip(queries.ids, queries.matrix.astype(np.float64), np.broadcast_to(least, len(queries.ids)))
+        ids, scores = zip(*(self.nearest(own_id, query, k, bar) for own_id, query, bar in asked))
+        return np.repeat(queries.ids, [len(found) for found in ids]), np.concatenate(ids), np.concatenate(scores)
+
+    def nearest(self, own_id: int, query: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k`` with at ``least`` a score, among the vectors that the search visits."""
+        rows, cosines = self.visit(own_id, query, k, max(-1.0, least / self.scale / np.linalg.norm(query)))
         if len(rows) > k:
             rows = rows[cosines >= _kth(cosines, k) - SLACK_PER_DIMENSION * len(query)]
         # All that could be among the best are scored again in double precision, and summed in one fixed order.
         exact = np.cumsum(self.matrix[rows] * query, axis=1)[:, -1]
-        best = np.lexsort((rows, -exact))[:k]
+        best = np.lexsort((rows, -exact))[: min(k, np.count_nonzero(exact >= least))]
         return self.ids[rows[best]], exact[best]
 
-    def visit(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and cosines of the vectors that share a prefix of the final length with the query in some tree."""
+    def visit(self, own_id: int, query: np.ndarray, k: int, bar: float = -1.0) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and cosines of the vectors that share a prefix of the final length with the query in some tree.
+
+        ``bar`` is a cosine that ``k`` vectors elsewhere are known to reach.
+        """
         direction = np.append(query / np.linalg.norm(query), 0).astype(np.float32)
         targets, seen = self.roots | _bit_strings(self.planes @ direction), self.ids == own_id
-        rows, cosines, bar = np.empty(0, np.int64), np.empty(0, np.float32), -1.0
+        rows, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
         starts = ends = self.strings.searchsorted(targets)
         for depth in range(self._longest_match(targets, starts), -1, -1):
             width = 1 << (HASH_BITS - depth)
@@ -121,7 +138,7 @@ class Forest:
             seen, starts, ends, rows = seen | reached, lows, highs, np.append(rows, fresh)
             parts = (fresh[at : at + ROWS_AT_ONCE] for at in range(0, len(fresh), ROWS_AT_ONCE))
             cosines = np.concatenate([cosines, *(self.lifted.take(part, axis=0) @ direction for part in parts)])
-            bar = _kth(cosines, k) if len(cosines) >= k else bar
+            bar = max(bar, _kth(cosines, k)) if len(cosines) >= k else bar
             if self._is_deep_enough(depth, bar):
                 break
         return rows, cosines
@@ -137,8 +154,18 @@ class Forest:
         return (1 - same_bit**depth) ** self.settings.trees <= 1 - self.settings.recall
 
 
-def _has_direction(vector: Column) -> Column:
-    return is_finite_vector(vector) & F.exists(vector, lambda value: value != 0)
+def _lifted(matrix: np.ndarray) -> tuple[np.ndarray, float]:
+    """The rows on the unit sphere of one more dimension, and the norm by which they were divided.
+
+    There the angle to a query falls as the inner product rises (Neyshabur and Srebro, 2015).
+    """
+    norms = np.linalg.norm(matrix.astype(np.float64), axis=1)
+    height = np.sqrt(1 - (norms / norms.max()) ** 2)
+    return np.column_stack([matrix / norms.max(), height]).astype(np.float32), norms.max()
+
+
+def _planes(settings: ForestSettings, width: int) -> np.ndarray:
+    return np.random.default_rng(settings.seed).standard_normal((settings.trees, HASH_BITS, width)).astype(np.float32)
 
 
 def _bit_strings(projections: np.ndarray) -> np.ndarray:

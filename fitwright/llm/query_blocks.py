@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fitwright.llm.strips import portions
 from fitwright.storage import checkpoint
 
+BLOCK_BYTES = 32 * 2**20
 CELLS_PER_BLOCK = 16
 
 
@@ -38,15 +39,19 @@ def ask(
     search: Callable[[Any, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     k: int,
     score_type: str,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """The ``k`` best of what ``search`` finds for a block in each partition: ``query``, ``rank``, ``found``, ``score``.
 
-    Ties go to the smaller ``found``. The result is checkpointed, which lets the cluster forget the block.
+    An ``earlier`` result competes too, and ties go to the smaller ``found``. The result is checkpointed, which lets the
+    cluster forget the block.
     """
     shared = index.sparkSession.sparkContext.broadcast(block)
     try:
         schema = f"query long, found long, score {score_type}"
         matches = index.mapInArrow(lambda batches: search(shared.value, batches), schema)
+        if earlier is not None:
+            matches = matches.union(earlier.drop("rank"))
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "found"))
         return checkpoint(matches.select("query", rank.alias("rank"), "found", "score").where(F.col("rank") <= k))
     finally:

@@ -6,10 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fitwright.llm import exact_search, prefix_forest
-from fitwright.llm.exact_search import Columns, exact_top_k, quantize, survivors
-from fitwright.llm.prefix_forest import Forest, ForestSettings, nearest_neighbours
-from fitwright.llm.tiles import Vectors
+from fitwright.llm import exact_search
+from fitwright.llm.exact_search import Columns, ColumnShard, exact_top_k, quantize, survivors
+from fitwright.llm.prefix_forest import Forest, ForestSettings, ForestShard, nearest_neighbours
+from fitwright.llm.vector_search import Vectors
 from tests.llm import plain
 from tests.support import rows_of, values_of
 
@@ -42,7 +42,11 @@ def every(vectors: Vectors, step: int) -> Vectors:
 def test_branch_and_bound_equals_brute_force(count, width, largest, k):
     matrix = np.random.default_rng(count).integers(-largest, largest + 1, (count, width))
     vectors = Vectors(np.arange(count) * 3 - 10, matrix)
-    assert list(zip(*exact_search.search_shard(every(vectors, 7), vectors, k))) == best_pairs(vectors, 7, k)
+    shard, expected = ColumnShard.of(vectors), best_pairs(vectors, 7, k)
+    assert list(zip(*exact_search.search_shard(every(vectors, 7), shard, k))) == expected
+    bar = expected[len(expected) // 2][2] if expected else 0
+    above = exact_search.search_shard(every(vectors, 7), shard, k, least=bar)
+    assert list(zip(*above)) == [pair for pair in expected if pair[2] >= bar]
 
 
 def test_pruned_candidates_are_never_read_again():
@@ -57,7 +61,7 @@ def test_pruned_candidates_are_never_read_again():
 def test_scores_beyond_64_bits_are_refused():
     vectors = Vectors(np.arange(2), np.full((2, 2), 2**40))
     with pytest.raises(OverflowError):
-        exact_search.search_shard(vectors, vectors, 1)
+        exact_search.search_shard(vectors, ColumnShard.of(vectors), 1)
 
 
 def test_quantizing_rounds_down(table):
@@ -68,7 +72,7 @@ def test_quantizing_rounds_down(table):
 def test_the_exact_search_of_odd_vectors(odd_vectors, both_sizes):
     steps = odd_vectors.withColumn("embedding", quantize(F.col("embedding"), 4))
     expected = {key: [math.floor(4 * value) for value in vector] for key, vector in (USABLE | {0: [0, 0]}).items()}
-    assert rows_of(exact_top_k(steps, steps, 3, tile_bytes=64)) == plain.top_k(expected, expected, 3)
+    assert rows_of(exact_top_k(steps, steps, 3, shard_bytes=64, block_bytes=500)) == plain.top_k(expected, expected, 3)
 
 
 def test_the_exact_search_refuses_fractions(odd_vectors):
@@ -86,6 +90,10 @@ def test_no_queries_or_no_candidates_give_no_rows(table, search):
     assert rows_of(search(some, none, 3)) == rows_of(search(none, some, 3)) == []
 
 
+def forest_of(vectors: Vectors) -> Forest:
+    return Forest(ForestShard.of(vectors, ForestSettings()), ForestSettings())
+
+
 def scattered(random: np.random.Generator) -> np.ndarray:
     return random.standard_normal((4000, 48))
 
@@ -108,12 +116,31 @@ def a_third_copies(random: np.random.Generator) -> np.ndarray:
 @pytest.mark.parametrize("points", [scattered, of_unequal_length, clustered, a_third_copies])
 def test_the_forest_reaches_its_recall(points):
     vectors = Vectors(np.arange(4000), points(np.random.default_rng(1)))
-    owners, found, _ = prefix_forest.search_shard(every(vectors, 40), vectors, 10, ForestSettings())
+    owners, found, _ = forest_of(vectors).search(every(vectors, 40), 10)
     true = {(own, other) for own, other, _ in best_pairs(vectors, 40, 10)}
     assert len(found) == len(true) and len(true & set(zip(owners, found))) >= 0.95 * len(true)
 
 
 def test_the_forest_scores_few_of_clustered_vectors():
     vectors = Vectors(np.arange(4000), clustered(np.random.default_rng(2)))
-    forest = Forest(vectors, ForestSettings())
+    forest = forest_of(vectors)
     assert np.mean([len(forest.visit(own, query, 10)[0]) for own, query in zip(*every(vectors, 40))]) < 80
+
+
+def test_a_bar_from_other_shards_shortens_the_search():
+    vectors = Vectors(np.arange(4000), scattered(np.random.default_rng(3)))
+    alone, with_bar = (len(forest_of(vectors).visit(0, vectors.matrix[0], 10, bar)[0]) for bar in (-1.0, 0.7))
+    assert with_bar < alone / 5
+
+
+@pytest.mark.parametrize(("search", "stored"), [(exact_top_k, ColumnShard), (nearest_neighbours, ForestShard)])
+def test_each_candidate_is_indexed_once_for_all_blocks_and_waves(spark, table, monkeypatch, search, stored):
+    vectors = dict(enumerate(np.rint(9 * a_third_copies(np.random.default_rng(4))[:600, :8]).astype(int).tolist()))
+    indexed, index = spark.sparkContext.accumulator(0), stored.of
+    monkeypatch.setattr(stored, "of", lambda own, **more: indexed.add(len(own.ids)) or index(own, **more))
+    rows = table(vectors.items(), "vec_id long, embedding array<int>")
+    shard_bytes = 10_000 if search is exact_top_k else 60_000
+    found = rows_of(search(rows.where("vec_id % 20 = 0"), rows, 5, shard_bytes=shard_bytes, block_bytes=3000))
+    true = plain.top_k({key: vector for key, vector in vectors.items() if key % 20 == 0}, vectors, 5)
+    recall = len({row[::2] for row in found} & {row[::2] for row in true}) / len(true)
+    assert indexed.value == 600 and len(found) == len(true) and recall >= (1 if search is exact_top_k else 0.95)
