@@ -17,6 +17,9 @@ from pyspark.sql.types import DataType, StringType, VariantType
 from fitwright.functions.columns import constant, named
 from fitwright.llm.rows import boxed, unboxed
 
+# Spark's quick JSON parser gives up on a longer string, as if the record were malformed.
+MAX_QUICK_STRING = 20_000_000
+
 
 @dataclass(frozen=True)
 class Say:
@@ -156,6 +159,8 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: Sequenc
     A text may be a list of parts with a ``text`` each. The first layout that fits is used. A record that is null,
     malformed or of no known layout stays, with null ``layout`` and ``turns``, so that it can be set aside. Repeated
     rows and other columns are kept, except that the new columns replace their namesakes.
+
+    A very long text is kept whole. A record beyond the 128 MiB that a variant holds fails the job, and is never lost.
     """
     known = sorted(set().union(*[layout.paths for layout in layouts]))
     depth = 1 + max(path.count(".") for path in known)
@@ -191,7 +196,11 @@ def field_paths(value: Column, depth: int) -> Column:
 def _as_variant(record: Column, data_type: DataType) -> Column:
     if isinstance(data_type, VariantType):
         return record
-    return F.try_parse_json(record) if isinstance(data_type, StringType) else F.to_variant_object(record)
+    if not isinstance(data_type, StringType):
+        return F.to_variant_object(record)
+    fields = F.from_json(record, "map<string, variant>", {"maxStringLen": str(2**31 - 1)})
+    is_long = F.octet_length(record) > MAX_QUICK_STRING
+    return F.when(is_long, F.to_variant_object(fields)).otherwise(F.try_parse_json(record))
 
 
 def _items(record: Column, path: str) -> Column:

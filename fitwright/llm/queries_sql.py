@@ -1,4 +1,4 @@
-"""The exact search of :mod:`fitwright.llm.queries`, restated by brute force in DuckDB's SQL."""
+"""The exact search and the chat digests of :mod:`fitwright.llm.queries`, restated by brute force in DuckDB's SQL."""
 
 EXACT_NEIGHBOURS_SQL = """
 WITH vectors AS (
@@ -14,3 +14,24 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), measured AS (
+    SELECT *,
+        if(role = 'assistant', text, '') AS trained,
+        CASE role WHEN 'system' THEN 17 WHEN 'user' THEN 13 WHEN 'assistant' THEN 12
+            ELSE 20 + length(role) END AS marks,
+        len(regexp_extract_all(role || ' ' || text, '<\\*/?s>|\[\\*(/?(INST|SYSTEM|ROLE)|ANSWER|/TURN)\]')) AS escapes
+    FROM turns
+)
+SELECT conv_id,
+    count(*) AS n_turns,
+    sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text)) AS turns_sha256,
+    sum(length(trained))::BIGINT AS loss_chars,
+    sha256(string_agg(trained, '' ORDER BY turn, role, text)) AS loss_sha256,
+    3 + sum(length(text) + marks + escapes)::BIGINT AS formatted_chars
+FROM measured
+GROUP BY conv_id
+"""

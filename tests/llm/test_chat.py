@@ -123,6 +123,13 @@ def test_one_conversation_may_hold_most_rows(spark):
     assert (found.n_turns, found.loss_sha256) == (30_000, sha256(trained.encode()).hexdigest())
 
 
+def test_a_json_record_keeps_a_text_of_25_million_characters(spark):
+    text = F.repeat(F.lit("aé[b "), (F.col("id") + 5_000_000).cast("int"))
+    record = F.to_json(F.struct(F.lit("q").alias("prompt"), text.alias("completion")))
+    [found] = chat_digests(spark.range(1).select(F.col("id").alias("conv_id"), record.alias("record"))).collect()
+    assert (found.n_turns, found.loss_sha256) == (2, sha256("aé[b ".encode() * 5_000_000).hexdigest())
+
+
 def test_control_strings_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="first character"):
         ChatTemplate(begin="<<s>>")
