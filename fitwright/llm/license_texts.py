@@ -1,9 +1,11 @@
 """The licence texts and notices that a scan knows unless it is given a catalogue of its own.
 
-The texts are the public wordings of the licences, and the identifiers are those of SPDX.
+The texts are the public wordings of the licences, and the identifiers are those of SPDX. The long ones lie in
+``license_files``, without the titles and appendices that copies vary in.
 """
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -87,6 +89,9 @@ LICENSES = {
     "GPL-3.0-only": ("copyleft", f"{GPL}, version 3", []),
     "GPL-2.0-or-later": ("copyleft", f"{GPL}, version 2 or later", [GNU_HEADER.format(name=GPL, version=2)]),
     "GPL-3.0-or-later": ("copyleft", f"{GPL}, version 3 or later", [GNU_HEADER.format(name=GPL, version=3)]),
+    "LGPL-2.1-only": ("copyleft", f"{LGPL}, version 2.1", []),
+    "LGPL-3.0-only": ("copyleft", f"{LGPL}, version 3", []),
+    "LGPL-2.1-or-later": ("copyleft", f"{LGPL}, version 2.1 or later", [GNU_HEADER.format(name=LGPL, version=2.1)]),
     "LGPL-3.0-or-later": ("copyleft", f"{LGPL}, version 3 or later", [GNU_HEADER.format(name=LGPL, version=3)]),
     "AGPL-3.0-or-later": ("copyleft", f"{AGPL}, version 3 or later", [GNU_HEADER.format(name=AGPL, version=3)]),
     "CC-BY-NC-4.0": ("noncommercial", "Creative Commons Attribution-NonCommercial 4.0 International License", []),
@@ -101,7 +106,7 @@ ARTICLES = ("", "the", "a")
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
-    """The licence, category and text of each entry: whole texts with and without a title, tags, and notices."""
+    """The licence, category and text of each entry: whole texts, tags, and notices."""
     yield RESERVED
     for identifier, (category, name, texts) in LICENSES.items():
         notices = (
@@ -111,6 +116,7 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
             for article in ARTICLES
             for called in (name, identifier)
         )
-        titled = (f"{name}\n{text}" for text in texts)
-        for text in (*texts, *titled, f"SPDX-License-Identifier: {identifier}", *notices):
+        path = files(__package__) / "license_files" / f"{identifier}.txt"
+        stored = [path.read_text("utf-8")] if path.is_file() else []
+        for text in (*texts, *stored, f"SPDX-License-Identifier: {identifier}", *notices):
             yield identifier, category, text

@@ -1,10 +1,12 @@
 """Finding licences by the digests of canonical texts, after the SPDX matching guidelines.
 
 Documents and known licence texts pass through the same normalization and are then joined on their digests. A match
-is always an entire known text. It may make up the whole document, one of its paragraphs or one of its lines, so
-prose that merely mentions a licence is left alone.
+is always an entire known text. It may make up the whole document, a passage that ends with a paragraph, one paragraph
+or one line, so prose that merely mentions a licence is left alone.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,31 @@ SPELLINGS = {
 # it often precedes a grant.
 CATEGORIES = ("noncommercial", "copyleft", "permissive", "reserved")
 
-# A copyright line names a sign or a year. A wrapped sentence that happens to start with the word does not.
-COPYRIGHT_LINE = r"(?:©|\(c\) *[0-9]{4}|copyright[ :]*(?:©|\(c\)|[0-9]{4}|[<\[{]y))[^\n]*"
+# The phrases in which a licence names its holder, and the one that stands for each.
+HOLDER = ".{1,160}?"
+HOLDER_PHRASES = {
+    f"(?:neither the names? of {HOLDER} may|the names? of {HOLDER} may not) be used to endorse": "no name may endorse",
+    f"provided by {HOLDER} as is": "provided by the holder as is",
+    f"as is and {HOLDER} disclaims": "as is and the holder disclaims",
+    f"in no event shall {HOLDER} be liable": "in no event shall the holder be liable",
+}
+HOLDER_CUES = ("to endorse", "as is", "be liable")
+
+# A known text of this many characters is also looked for as a passage, by its opening characters and its length.
+MIN_PASSAGE, OPENING = 150, 32
+MAX_PASSAGE_SHAPES = 10_000
+
+TAG, TAG_OPERATOR = "spdx license identifier ", " (?:or(?! later)|and|with) "
+
+# A copyright statement names a sign or a year. A wrapped sentence that happens to start with the word does not. Names
+# hold full stops, so the statement runs to the end of its line unless a sentence follows that may be a grant.
+COPYRIGHT_MARK = r"(?:©|\(c\) *[0-9]{4}|copyright[ :]*(?:©|\(c\)|[0-9]{4}|[<\[{]y))"
+GRANT_WORD = r"(?:licen[sc]ed|released|distributed|this|spdx|permission|redistribution)\b"
+COPYRIGHT = rf"{COPYRIGHT_MARK}[^\n]*?(?:[.;] +(?={GRANT_WORD})|$)"
+# Right before a grant, a reservation of rights is part of the copyright statement.
+IDLE_RESERVATION = r"all rights reserved(?=\n++(?:redistribution and use|permission is hereby|permission to use))"
 LIST_MARK = r"\(?(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
-LINE_OPENING = rf"(?md)^[^\p{{L}}\p{{N}}©(\n]*+(?:{COPYRIGHT_LINE}|{LIST_MARK})"
+LINE_OPENING = rf"(?md)^[^\p{{L}}\p{{N}}©(\n]*+(?:{COPYRIGHT}|{LIST_MARK})"
 NOT_A_WORD = r"[^\p{L}\p{N}\n]++"
 
 
@@ -69,26 +92,27 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``digest``, sorted ``licenses``, their strictest ``category``, and ``matches``.
 
-    A match names its ``license``, its ``extent`` (``document``, ``paragraph`` or ``line``) and that part's ``number``
-    from 0. Only digests are joined, and only a row per document and the matches are shuffled.
+    A match names its ``license`` and its ``extent``: the ``document``, a ``paragraph`` or ``line`` with its ``number``
+    from 0, a ``passage``, or one ``operand`` of an SPDX expression. Only digests are joined, and only a row per
+    document and the matches are shuffled.
 
     A document without a licence, as is any null or empty text, has empty lists and a null category. Rows that agree
     in key, null included, and canonical text give one row. Other columns are ignored; an empty table gives no rows.
+    A very long text is scanned whole, and a task needs 20 to 55 times its size as memory.
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    entries = catalogue.select("license", "category", canonical_lines(text_or_empty("text")).alias("lines"))
-    known = entries.select("license", "category", _digest(F.col("lines")).alias("part_digest"))
-    known = known.where(F.col("part_digest") != _digest(F.lit(""))).distinct()
+    entries = _with_wordings(catalogue, "text", "license", "category").where(F.col("wording") != "")
+    known = entries.select("license", "category", F.sha2("wording", 256).alias("part_digest")).distinct()
 
-    texts = docs.select(named(key).alias("doc_id"), canonical_lines(text_or_empty(text)).alias("lines"))
-    digested = texts.select("doc_id", "lines", _digest(F.col("lines")).alias("digest"))
-    paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", r"\n{2,}")).otherwise(F.array())
+    texts = _with_wordings(docs, text, named(key).alias("doc_id")).withColumn("digest", F.sha2("wording", 256))
     parts = F.concat(
-        _numbered("document", F.array("digest")),
-        _numbered("paragraph", F.transform(paragraphs, _digest)),
-        _numbered("line", F.transform(F.split("lines", r"\n"), _digest)),
+        F.array(_part("document", F.lit(0), F.col("digest"))),
+        _digested("paragraph", F.when(F.size("paragraphs") > 1, F.col("paragraphs")).otherwise(F.array())),
+        _digested("line", F.transform(F.split("lines", r"\n"), _wording)),
+        _digested("passage", _passages(entries), numbered=False),
+        _digested("operand", _operands(F.col("lines")), numbered=False),
     )
-    looked_up = lookup_join(digested.select("doc_id", "digest", F.inline(parts)), known, ["part_digest"])
+    looked_up = lookup_join(texts.select("doc_id", "digest", F.inline(parts)), known, ["part_digest"])
 
     is_match = F.col("license").isNotNull()
     strictness = F.array_position(constant(CATEGORIES, "array<string>"), F.col("category"))
@@ -104,23 +128,62 @@ def scan_licenses(
 
 
 def canonical_lines(text: Column) -> Column:
-    """A text's lines as lower-case words between single spaces, without copyright lines, list marks or punctuation."""
+    """A text's lines as lower-case words between single spaces, without copyrights, list marks or punctuation."""
     lines = F.replace(F.lower(text), F.lit("&"), F.lit(" and "))
     words = F.regexp_replace(F.regexp_replace(lines, LINE_OPENING, ""), NOT_A_WORD, " ")
-    return F.replace(F.replace(F.trim(words), F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
+    trimmed = F.replace(F.replace(F.trim(words), F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
+    return F.regexp_replace(trimmed, IDLE_RESERVATION, "")
 
 
-def _digest(lines: Column) -> Column:
-    """The SHA-256 of canonical lines, however they are wrapped and whichever of the spellings they use."""
-    words = F.concat(F.lit(" "), F.array_join(F.array_remove(F.split(lines, "\n"), ""), " "), F.lit(" "))
-    pairs = constant([[f" {variant} ", f" {usual} "] for variant, usual in SPELLINGS.items()], "array<array<string>>")
-    # Most texts have none of the variants, and one search is cheaper than trying each.
-    needed = F.when(words.rlike(f" (?:{'|'.join(SPELLINGS)}) "), pairs).otherwise(F.array())
-    return F.sha2(F.aggregate(needed, words, lambda text, pair: F.replace(text, pair[0], pair[1])), 256)
+def _with_wordings(rows: DataFrame, text: str, *kept: Column | str) -> DataFrame:
+    """The canonical ``lines`` of a text, the wordings of its ``paragraphs``, and the ``wording`` of it all."""
 
+    def unwrapped(paragraph: Column) -> Column:
+        return _wording(F.replace(paragraph, F.lit("\n"), F.lit(" ")))
 
-def _numbered(extent: str, digests: Column) -> Column:
-    def part(digest: Column, number: Column) -> Column:
-        return F.struct(F.lit(extent).alias("extent"), number.alias("number"), digest.alias("part_digest"))
+    lines = rows.select(*kept, canonical_lines(text_or_empty(text)).alias("lines"))
+    parted = lines.withColumn("paragraphs", F.transform(F.split("lines", r"\n{2,}"), unwrapped))
+    return parted.withColumn("wording", F.array_join(F.array_remove("paragraphs", ""), " "))
 
-    return F.transform(digests, part)
+
+def _wording(words: Column) -> Column:
+    """Canonical words with the usual spellings and without the name of a holder."""
+    padded = F.concat(F.lit(" "), words, F.lit(" "))
+    pairs = constant([[f" {variant} ", f" {usual} "] for variant, usual in SPELLINGS.items()], "array<array<string>>")
+    respelt = F.aggregate(pairs, padded, lambda text, pair: F.replace(text, pair[0], pair[1]))
+    nameless = reduce(lambda text, phrase: F.regexp_replace(text, *phrase), HOLDER_PHRASES.items(), respelt)
+    # Most texts need none of this, and one search is cheaper than trying each.
+    needs_work = padded.rlike(f" (?:{'|'.join([*SPELLINGS, *HOLDER_CUES])}) ")
+    return F.trim(F.when(needs_work, nameless).otherwise(words))
+
+
+def _passages(entries: DataFrame) -> Column:
+    """The wordings that open like a long known text, are as long and end a paragraph, without being a whole part."""
+    long_texts = entries.where(F.length("wording") >= MIN_PASSAGE)
+    shapes = long_texts.select(F.left("wording", F.lit(OPENING)), F.length("wording")).distinct()
+    if len(shapes := shapes.take(MAX_PASSAGE_SHAPES + 1)) > MAX_PASSAGE_SHAPES:
+        raise ValueError(f"A catalogue can have at most {MAX_PASSAGE_SHAPES} long texts.")
+    patterns = {opening: [] for opening, _ in shapes}
+    for opening, length in shapes:
+        patterns[opening].append("(?s)" + opening.replace(" ", r"\s") + rf".{{{length - OPENING}}}(?![^\n])")
+    present = F.filter(constant(list(patterns), "array<string>"), lambda opening: F.col("wording").contains(opening))
+    wanted = F.flatten(F.transform(present, lambda opening: constant(patterns, "map<string, array<string>>")[opening]))
+    with_breaks = F.array_join(F.array_remove("paragraphs", ""), "\n")
+    found = F.flatten(F.transform(wanted, lambda pattern: F.regexp_extract_all(with_breaks, pattern, 0)))
+    wordings = F.transform(found, lambda passage: F.replace(passage, F.lit("\n"), F.lit(" ")))
+    return F.filter(wordings, lambda own: (own != F.col("wording")) & ~F.array_contains("paragraphs", own))
+
+
+def _operands(lines: Column) -> Column:
+    """A tag of its own for each licence in an SPDX expression that names several."""
+    expressions = F.regexp_extract_all(lines, F.lit(f"{TAG}(.*{TAG_OPERATOR}.*)"), 1)
+    names = F.flatten(F.transform(expressions, lambda expression: F.split(expression, TAG_OPERATOR)))
+    return F.transform(names, lambda name: F.concat(F.lit(TAG), name))
+
+
+def _digested(extent: str, wordings: Column, numbered: bool = True) -> Column:
+    return F.transform(wordings, lambda own, at: _part(extent, F.when(F.lit(numbered), at), F.sha2(own, 256)))
+
+
+def _part(extent: str, number: Column, digest: Column) -> Column:
+    return F.struct(F.lit(extent).alias("extent"), number.alias("number"), digest.alias("part_digest"))

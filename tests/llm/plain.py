@@ -7,12 +7,16 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, dropwhile, pairwise
 
 import numpy as np
 import xxhash
 from tokenizers import Tokenizer
 
+from fitwright.llm.licenses import SPELLINGS
+from fitwright.llm.quality import GRAM_BASE
+from fitwright.llm.strips import HASH_BASE
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -151,6 +155,65 @@ def cosine_groups(keys: list[int], matrix: np.ndarray, labels: np.ndarray, min_c
     return sorted((key, links, roots[key], roots[key] == key) for key, links in zip(keys, linked.sum(axis=1).tolist()))
 
 
+def chat_digests(rows: list[tuple]) -> list[tuple]:
+    """Per conversation: its id, turns, the digest of those, and the length and digest of the assistant's texts."""
+    conversations, digests = defaultdict(list), []
+    for key, _, role, text in sorted(rows):
+        conversations[key].append((role, text))
+    for key, turns in conversations.items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
+        trained = "".join(text for role, text in turns if role == "assistant")
+        digests.append((key, len(turns), sha256(lines).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()))
+    return digests
+
+
+def license_wording(text: str) -> str:
+    """A text without copyright statements, list marks, punctuation, other spellings and the names of holders."""
+    kept = []
+    for line in text.lower().replace("&", " and ").split("\n"):
+        line = "".join(dropwhile(lambda character: not character.isalnum() and character not in "©(", line))
+        mark, space, rest = line.partition(" ")
+        if re.match(r"(copyright )?(©|\(c\) \d{4})|copyright \d{4}", line):
+            grants = ("licensed", "released", "this", "permission")
+            line = " ".join(dropwhile(lambda sentence: not sentence.startswith(grants), line.split(". ")))
+        elif space and re.fullmatch(r"\(?(\d\d?|[a-z]|[ivx]{2,4})[.)]", mark):
+            line = rest
+        kept += "".join(character if character.isalnum() else " " for character in line).split()
+    wording = f" {' '.join(kept)} "
+    for variant, usual in SPELLINGS.items():
+        wording = wording.replace(f" {variant} ", f" {usual} ")
+    for opening, closing, instead in [
+        ("neither the name of", "may be used to endorse", "no name may endorse"),
+        ("provided by", "as is", "provided by the holder as is"),
+        ("as is and", "disclaims", "as is and the holder disclaims"),
+        ("in no event shall", "be liable", "in no event shall the holder be liable"),
+    ]:
+        before, _, rest = wording.partition(f" {opening} ")
+        name, found, after = rest.partition(f" {closing} ")
+        wording = f"{before} {instead} {after}" if found and len(name) <= 160 else wording
+    return wording.strip()
+
+
+def subword_buckets(text: str, bits: int) -> list[int]:
+    """The bucket of every word, of every pair of neighbours and of every character 3- to 5-gram of a word."""
+    found = [list(map(ord, word)) for word in words(text)]
+    hashes = [sum(code * HASH_BASE ** (place + 2) for place, code in enumerate(word)) % 2**64 for word in found]
+    pairs = [(second - first) * HASH_BASE % 2**64 for first, second in pairwise(hashes)]
+    spaced = [[ord(" "), *word, ord(" ")] for word in found]
+    grams = [word[at : at + size] for word in spaced for size in (3, 4, 5) for at in range(len(word) - size + 1)]
+    short = [sum(code * int(GRAM_BASE) ** (len(gram) - at) for at, code in enumerate(gram)) % 2**32 for gram in grams]
+    return [value >> (64 - bits) for value in hashes + pairs] + [value >> (32 - bits) for value in short]
+
+
+def spark_hash(*values: int | str) -> int:
+    """Spark's ``xxhash64`` of 64-bit integers and texts: each is hashed with the hash so far as its seed."""
+    digest = 42
+    for value in values:
+        content = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        digest = xxhash.xxh64_intdigest(content, digest)
+    return digest - (digest >> 63 << 64)
+
+
 def _is_valid(kind: str, found: str) -> bool:
     digits = re.sub("[^0-9]", "", found)
     if kind == "card":

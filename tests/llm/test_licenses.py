@@ -1,11 +1,13 @@
 """The copyright holders here are made up, and the licence texts are deliberately restyled."""
 
 import textwrap
+from hashlib import sha256
 
 from fitwright.llm.license_texts import APACHE_HEADER, BSD, BSD_THIRD_CLAUSE, MIT, known_texts
 from fitwright.llm.licenses import scan_licenses
+from tests.llm import plain
 from tests.llm.conftest import prose
-from tests.support import rows_of
+from tests.support import load, rows_of
 
 TEXTS = "doc_id long, text string"
 
@@ -52,6 +54,30 @@ def test_notices_are_found_anywhere_and_the_strictest_decides(table):
     ]
 
 
+def test_licences_are_found_as_real_files_hold_them(table):
+    named = BSD.format(clause=BSD_THIRD_CLAUSE).replace("the copyright holder nor", "Example Works, Inc. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS AND", "E. X. AMPLE AND").replace("COPYRIGHT HOLDER OR", "AUTHOR OR")
+    whole = {name: text for name, _, text in known_texts() if len(text) > 5000}
+    cases = {
+        f"The MIT License (MIT)\nCopyright (c) 2020 Example Works{MIT}": ["MIT"],
+        f"{textwrap.indent(MIT, '# ', bool)}\nimport os\n\nprint(os.name)": ["MIT"],
+        "Copyright (c) 2020 Example Works, Inc. All rights reserved. Licensed under the MIT License.": ["MIT"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: (GPL-3.0-or-later WITH Some-exception) AND ISC": ["GPL-3.0-or-later", "ISC"],
+        f"Copyright (c) 2020, Example Works\nAll rights reserved.\n{named}\nBundled:\n{MIT}": ["BSD-3-Clause", "MIT"],
+        f"All rights reserved.\n{BSD.format(clause='3. Send a postcard.')}": [],
+        **{f"A title\nVersion 9\n\n{text}\nHow to apply these terms": [name] for name, text in whole.items()},
+    }
+    assert len(whole) == 7 and licenses_of(table, list(cases)) == list(cases.values())
+
+
+def test_digests_equal_those_of_a_plain_normalizer(table, data_dir):
+    styled = [f"(c) 2020 A. N. Other. This licence & more\n b) {MIT.upper()}", " * © Example\n iv. Centre-PER cent"]
+    texts = [*styled, *[text for *_, text in known_texts() if len(text) > 150], *load(data_dir, "documents").text]
+    digests = [digest for _, digest in rows_of(scan_licenses(table(enumerate(texts), TEXTS)), "doc_id", "digest")]
+    assert digests == [sha256(plain.license_wording(text).encode()).hexdigest() for text in texts]
+
+
 def test_a_catalogue_of_ones_own_replaces_the_default(table):
     entries = [("Own-1", "permissive", "Share & enjoy."), ("Blank", "permissive", "..."), ("Null", None, None)]
     catalogue = table(entries, "license string, category string, text string")
