@@ -30,6 +30,14 @@ CUES = {
 }
 NO_CUE, CHECKSUM_CUE = 0, len(CUES) + 1
 
+# Words that often follow a cue with a capital, and name nobody.
+IMPERSONAL = {
+    "address": ("sir", "sirs", "madam", "reader", "user", "friend", "member", "colleague", "editor"),
+    "audience": ("world", "all", "everyone", "everybody", "there", "team", "friends", "colleagues", "readers", "users"),
+    "audience_abroad": ("welt", "zusammen", "leute", "tous", "mundo", "todos"),
+    "office": ("service", "support", "care", "unknown", "anonymous"),
+}
+
 # What may stand between two tokens. Anything else, and the start of a text, is a break.
 GAPS = {
     "space": (" ",),
@@ -93,8 +101,9 @@ def mentions(texts: Sequence[str], matches: Sequence[Sequence[Span]]) -> Mention
     personal = [[_mailbox(text, span) for span in spans] for text, spans in zip(texts, matches)]
     fixed = _covering_labels(tokens.starts, tokens.ends, tokens.bounds, personal)
     candidates = np.flatnonzero((tokens.shapes != PLAIN) | (fixed != OTHER))
-    is_cue = (tokens.cues_ending_at(candidates) != NO_CUE) & (fixed[candidates] == OTHER)
-    chosen, tokens.shapes[candidates[is_cue]] = candidates[~is_cue], PLAIN
+    is_impersonal = _look_up(tokens.hash(tokens.starts[candidates], tokens.ends[candidates]), IMPERSONAL) != 0
+    is_context = ((tokens.cues_ending_at(candidates) != NO_CUE) | is_impersonal) & (fixed[candidates] == OTHER)
+    chosen, tokens.shapes[candidates[is_context]] = candidates[~is_context], PLAIN
     starts, ends, fixed = tokens.starts[chosen], tokens.ends[chosen], fixed[chosen]
 
     is_number, is_open = tokens.shapes[chosen] >= DIGITS, fixed == OTHER

@@ -85,6 +85,12 @@ def test_a_text_without_evidence_is_left_alone(tagger, text):
     assert tagger.tag(["we met Dr. Quill and Dr.", text, "tel: 555-0142"])[1] == []
 
 
+def test_greetings_that_name_nobody_are_left_alone(tagger):
+    harmless = ["Hello World is a program. World peace matters.", "Dear Sir or Madam,", "Hi Team, ask Customer Support."]
+    assert [redacted(tagger, text) for text in harmless] == harmless
+    assert redacted(tagger, "Hello World, and dear Quillon Marsh, welcome") == "Hello World, and dear [NAME], welcome"
+
+
 def test_held_out_passages_are_tagged_accurately(tagger):
     texts, truth = zip(*planted_examples([prose(2, 5000)], 600, seed=2))
     covered = [
