@@ -51,7 +51,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     Null is a source like any other. A null or empty text has size 0 and is sampled at its source's rate. Rows with
     null or repeated keys are each sampled on their own, in many tasks if the key is hot. Other columns are ignored;
-    an empty table gives no rows.
+    an empty table gives no rows. A very long text is counted whole, and its source may miss the target by its size.
     """
     docs, salt = salt_hot_keys(docs, [mix.key])
     plan = _plan(docs, _identity(mix, salt), weights, mix)

@@ -112,6 +112,7 @@ def find_pii(docs: DataFrame, tagger: PiiTagger, text: str = "text") -> DataFram
     Positions are code points from 0, with the end excluded. The kinds are ``email``, ``ip``, ``card`` and ``phone``
     from the patterns, then ``name`` and ``number`` from the field; within a kind, spans are in text order. A null or
     empty text has none. Spans depend on the text alone, and all rows and other columns stay.
+    A very long text is searched whole, and a task needs 20 to 55 times its size as memory.
     """
     return docs.withColumn("spans", _per_text(tagger, text, SPANS, lambda _, spans: spans))
 

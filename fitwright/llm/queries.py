@@ -15,7 +15,7 @@ from fitwright.llm.inverted_index import build_index
 from fitwright.llm.lexical_search import ranked_search
 from fitwright.llm.licenses import scan_licenses
 from fitwright.llm.mixing import cyclic_weights, plan_mix
-from fitwright.llm.packing import pack
+from fitwright.llm.packing import assemble_sequences, pack
 from fitwright.llm.pii import find_pii, fit_pii_tagger
 from fitwright.llm.pii_patterns import PATTERN_KINDS
 from fitwright.llm.prefix_forest import nearest_neighbours
@@ -25,7 +25,7 @@ from fitwright.llm.sharding import record_size, shuffle_into_shards, write_shard
 from fitwright.llm.simhash import near_duplicate_groups
 from fitwright.llm.tokens import token_pieces
 from fitwright.llm.vector_dedup import near_duplicate_vectors
-from fitwright.sources.tables import read_table, spread
+from fitwright.sources.tables import JobOutput, read_table, spread
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -43,6 +43,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces, SEQUENCE_TOKENS).select(*PLACEMENT_COLUMNS)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Pack all documents, and write the padded ``sequences`` of token ids that a trainer reads."""
+    pieces = storage.checkpoint(token_pieces(_documents(spark, data_dir), SEQUENCE_TOKENS, END_ID))
+    sequences = assemble_sequences(pack(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return JobOutput(spark, "training_sequences", output_dir).write("sequences", sequences)
+
+
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five highest integer inner products among all, at 256 steps per unit."""
     vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantize(F.col("embedding"), 256))

@@ -42,6 +42,7 @@ def shuffle_into_shards(
     so equal texts are scattered, and so are null or repeated keys. Repeated rows get different slots; a few share a
     bucket, and a flood of them is salted and scattered too. A null text counts as empty. Other columns are kept,
     except that the two new ones replace their namesakes. With fewer rows than shards, some shards are empty.
+    A very long text stays one record, which makes its bucket and its shard that much larger.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -61,6 +61,7 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most ``max_distance`` bits. Null, empty and blank texts have
     fingerprint 0 and are linked like any other. A null key names no component, so a group of only such rows has a
     null id. Repeated rows repeat in the result, other columns are ignored, and an empty table gives no rows.
+    A very long text is hashed whole, and a task needs 20 to 55 times its size as memory.
     """
     members, leaders, roots = _group(docs, _node(key, text), fingerprint(text, shingle_words), max_distance, max_bucket)
     components = leaders.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))

@@ -9,7 +9,19 @@ from tests.test_lost_executors import lose_shuffles_and_caches
 
 @pytest.mark.parametrize(
     "query",
-    [queries.packed_documents, queries.simhash_components, queries.source_mix, queries.shuffled_shards],
+    [
+        queries.packed_documents,
+        queries.exact_neighbours,
+        queries.quality_scores,
+        queries.simhash_components,
+        queries.approximate_neighbours,
+        queries.personal_data,
+        queries.source_mix,
+        queries.shuffled_shards,
+        queries.embedding_components,
+        queries.benchmark_like_sample,
+        queries.benchmark_matches,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_a_query_survives_losses(spark, tiny_dir, as_if_large, monkeypatch, query):

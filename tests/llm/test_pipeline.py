@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from fitwright.llm import queries
 from tests.llm import plain
+from tests.llm.conftest import ODD_ROWS
 from tests.support import load
 
 
@@ -53,8 +55,49 @@ def test_every_token_of_every_copy_is_packed(stages):
     assert np.mean(plain.sequence_lengths(stages[5].itertuples(), 2048)) > 0.99 * 2048
 
 
+def odd_rows_after(stage, odd_docs, folder: str) -> Counter:
+    """How often a stage returns each odd row, after checking that all other columns are untouched."""
+    result = stage(odd_docs.sparkSession, odd_docs, folder)
+    rows = result.collect()
+    assert result.columns == odd_docs.columns and {row[3:] for row in rows} == {odd_docs.first()[3:]}
+    return Counter(row[:3] for row in rows)
+
+
+def test_odd_documents_stay_or_go_by_their_score(odd_docs, tiny_dir):
+    model = queries.fit_quality(odd_docs, tiny_dir)
+
+    def score(text: str | None) -> float:
+        buckets = plain.subword_buckets(text, 18)
+        odds = np.exp(model.embeddings[buckets].sum(axis=0, dtype=float) / max(len(buckets), 1) @ model.weights + model.bias)
+        return odds[1] / odds.sum()
+
+    expected = Counter(row for row in ODD_ROWS if score(row[1]) >= queries.QUALITY_THRESHOLD)
+    assert odd_rows_after(corpus_pipeline.filter_quality, odd_docs, tiny_dir) == expected
+
+
+def test_one_of_the_odd_copies_and_one_of_the_blank_texts_stay(odd_docs, tiny_dir):
+    expected = Counter(ODD_ROWS[at] for at in (0, 3, 4, 5, 7, 10, 11))
+    assert odd_rows_after(corpus_pipeline.remove_near_duplicates, odd_docs, tiny_dir) == expected
+
+
+def test_odd_documents_without_personal_data_are_unchanged(odd_docs, tiny_dir):
+    assert odd_rows_after(corpus_pipeline.redact_personal_data, odd_docs, tiny_dir) == Counter(ODD_ROWS)
+
+
+def test_small_odd_sources_are_taken_twice_and_one_without_words_never(odd_docs, tiny_dir):
+    copies = odd_rows_after(corpus_pipeline.mix_to_weights, odd_docs, tiny_dir)
+    for row, count in Counter(ODD_ROWS).items():
+        assert copies[row] / count in {"books": (1, 2), "Web": (0,)}.get(row[2], (2,))
+
+
+def test_every_token_of_the_odd_documents_is_packed(spark, odd_docs, tiny_dir):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, tiny_dir).collect()
+    whole = [(key, np.array([*plain.token_ids(text), 1], "<u4")) for key, text, _ in ODD_ROWS]
+    expected = [(key, at, ids[at : at + 2048].tobytes()) for key, ids in whole for at in range(0, len(ids), 2048)]
+    assert Counter((piece.doc_id, piece.start, bytes(piece.ids)) for piece in pieces) == Counter(expected)
+    plain.sequence_lengths(pieces, 2048)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_documents_and_none(spark, tiny_dir, odd_docs, no_docs, name, stage):
-    result = stage(spark, odd_docs, tiny_dir)
-    assert result.count() > 0 and (name == "packing" or result.columns == odd_docs.columns)
+def test_a_stage_takes_an_empty_table(spark, tiny_dir, no_docs, name, stage):
     assert stage(spark, no_docs, tiny_dir).collect() == []

@@ -87,3 +87,24 @@ def test_a_sample_keeps_both_of_its_bounds_with_whole_texts(table):
     texts = table([(key, "é" * (1000 if key % 10 == 0 else 10)) for key in range(200)], "key long, text string")
     assert len(bounded_sample(texts, texts.select("key"), 25, 10**6, seed=1)) == 25
     assert [row.text for row in bounded_sample(texts, texts.select("key"), 100, 410, seed=1)] == ["é" * 10] * 20
+
+
+def test_training_and_scores_equal_plain_gradient_descent(table):
+    texts, labels = ["a née\tword  word", "x | y | x", ""], [1, 0, 1]
+    training, random = SubwordTraining(bucket_bits=8, dimensions=4, steps=9), np.random.default_rng(42)
+    vectors, weights, bias = np.zeros((256, 4)), random.standard_normal((4, 2), np.float32) * 1.0, np.log([2.0, 3.0])
+
+    def forward(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
+        buckets = plain.subword_buckets(text, 8)
+        mean = sum((vectors[bucket] / len(buckets) for bucket in buckets), np.zeros(4))
+        return buckets, mean, np.exp(mean @ weights + bias) / np.exp(mean @ weights + bias).sum()
+
+    for step, number in enumerate(np.concatenate([random.permutation(3) for _ in range(3)])):
+        buckets, mean, probabilities = forward(texts[number])
+        change = training.learning_rate * (1 - step / 9) * (np.eye(2)[labels[number]] - probabilities)
+        for bucket in buckets:
+            vectors[bucket] += weights @ change / len(buckets)
+        weights, bias = weights + np.outer(mean, change), bias + change / 4
+    unseen = [*texts, prose(1, 30), "🙂"]
+    scored = score_quality(table(enumerate(unseen), "id int, text string"), descend(texts, labels, 2, training))
+    assert [row[2] for row in rows_of(scored)] == pytest.approx([forward(text)[2][1] for text in unseen], abs=1e-5)

@@ -1,8 +1,10 @@
 """Each query on the sample tables, against brute force."""
 
+import math
 import zlib
 from collections import defaultdict
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -33,8 +35,21 @@ def test_packed_documents(spark, data_dir, texts):
     assert np.mean(plain.sequence_lengths(placed, 2048)) > 0.99 * 2048
 
 
+def test_training_sequences_hold_every_token_of_every_document(spark, tiny_dir, tmp_path):
+    found = defaultdict(list)
+    for _, ids, pieces in queries.training_sequences(spark, tiny_dir, str(tmp_path)).collect():
+        assert len(ids).bit_count() == 1 and not any(ids[sum(piece.length for piece in pieces) :])
+        for piece in pieces:
+            found[piece.doc_id].append((piece.start, ids[piece.offset : piece.offset + piece.length]))
+    expected = {row["doc_id"]: [*plain.token_ids(row["text"]), 1] for row in load_rows(tiny_dir, "documents")}
+    assert {key: [each for _, ids in sorted(own) for each in ids] for key, own in found.items()} == expected
+
+
 def test_exact_neighbours(spark, data_dir):
-    assert_matches_sql(queries.exact_neighbours(spark, data_dir), data_dir, queries_sql.EXACT_NEIGHBOURS_SQL)
+    rows, found = load_rows(data_dir, "embeddings"), queries.exact_neighbours(spark, data_dir)
+    steps = {row["vec_id"]: [math.floor(256 * value) for value in row["embedding"]] for row in rows}
+    assert rows_of(found) == plain.top_k({key: vector for key, vector in steps.items() if key % 50 == 0}, steps, 5)
+    assert_matches_sql(found, data_dir, queries_sql.EXACT_NEIGHBOURS_SQL)
 
 
 def test_quality_scores(spark, data_dir, texts):
@@ -62,15 +77,10 @@ def test_approximate_neighbours(spark, data_dir):
 
 
 def test_chat_digests(spark, data_dir):
-    conversations, expected = defaultdict(list), []
-    for row in sorted(load_rows(data_dir, "conversations"), key=lambda row: row["turn"]):
-        conversations[row["conv_id"]].append((row["role"], row["text"]))
-    for key, turns in sorted(conversations.items()):
-        trained = "".join(text for role, text in turns if role == "assistant")
-        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
-        expected.append((key, len(turns), digest(lines), len(trained), digest(trained)))
+    rows = [(row["conv_id"], row["turn"], row["role"], row["text"]) for row in load_rows(data_dir, "conversations")]
     digests = queries.chat_digests(gather_turns(read_table(spark, data_dir, "conversations")))
-    assert [row[:5] for row in rows_of(digests)] == expected
+    assert [row[:5] for row in rows_of(digests)] == plain.chat_digests(rows)
+    assert_matches_sql(digests, data_dir, queries_sql.CONVERSATION_DIGESTS_SQL)
 
 
 def test_personal_data(spark, data_dir, texts):
@@ -110,6 +120,11 @@ def test_source_mix(spark, data_dir, texts):
     np.testing.assert_allclose(sources.target.first(), targets)
     assert (abs(sources.taken.sum() - targets) < sources["size"].max()).all() and (mix.taken <= 2 * mix["size"]).all()
 
+    mix["draw"] = [plain.spark_hash("42", row.doc_id, plain.spark_hash(row.source, row.text)) for row in mix.itertuples()]
+    for (source, own), expected in zip(mix.sort_values(["size", "draw"]).groupby("source"), targets / sizes):
+        offset = plain.spark_hash("42", source) % 2**64 / 2**64
+        assert own.copies.tolist() == np.diff(np.floor(list(accumulate([expected] * len(own), initial=offset)))).tolist()
+
 
 def test_shuffled_shards(spark, data_dir, texts):
     listed = queries.shuffled_shards(spark, data_dir)
@@ -117,6 +132,17 @@ def test_shuffled_shards(spark, data_dir, texts):
     assert rows_of(listed, "doc_id", "size", "text_crc32", "law", "grown_shard") == sorted(expected)
     assert rows_of(listed, "shard", "slot") == [divmod(place, len(texts) // 40) for place in range(len(texts))]
 
+    buckets, order = defaultdict(list), []
+    for draw, key in sorted((plain.spark_hash("42", key, text), key) for key, text in texts.items()):
+        buckets[draw % 40].append(key)
+    for bucket, keys in sorted(buckets.items(), reverse=True):
+        random, places = np.random.default_rng([42, bucket]), list(range(len(keys)))
+        for last in range(len(keys) - 1, 0, -1):
+            other = random.integers(last + 1)
+            places[last], places[other] = places[other], places[last]
+        order += [key for _, key in sorted(zip(places, keys))]
+    assert [key for _, _, key in rows_of(listed, "shard", "slot", "doc_id")] == order
+
 
 def test_embedding_components(spark, data_dir, tmp_path):
     # The sample has no close vectors, so each gets three copies, made up for the test, that drift away from it.
