@@ -2,7 +2,8 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data folder. Its result
 is written as Parquet and read again, so a lost executor costs at most part of one stage. All stages but the last
-return the columns that they were given, whatever their names, and an empty table passes through them all.
+return the columns that they were given, whatever their names, and an empty table passes through them all. Every
+stage takes a very long text whole, for which a task needs 20 to 55 times its size as memory.
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
@@ -31,6 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop the documents that a classifier, fitted on the folder's labels, scores below the threshold.
 
     Null and empty texts get the classifier's score without features. Repeated rows stay or go together.
+    A very long text is scored by all its features.
     """
     _limit_text_batches(spark)
     return keep_quality(docs, queries.fit_quality(docs, sf_dir), queries.QUALITY_THRESHOLD)
@@ -40,13 +42,17 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one row, with the least id, of each group linked by SimHashes of 3-word shingles within two bits.
 
     Repeated rows are one group, and so are all null and empty texts. A null id is kept only if its group has no other.
+    A very long text is hashed by all its shingles.
     """
     _limit_text_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount ``n_chars``. Every row stays, and null texts stay null."""
+    """Replace personal data by placeholders and recount ``n_chars``. Every row stays, and null texts stay null.
+
+    A very long text is searched from end to end.
+    """
     _limit_text_batches(spark)
     redacted = redact_pii(docs, fit_pii_tagger(docs))
     if "n_chars" not in docs.columns:
@@ -57,7 +63,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop rows so that each source comes near its weight. A row's copies keep its ``doc_id``.
 
-    Null is a source of its own, a null text has no words, and repeated rows are each sampled.
+    Null is a source of its own, a null text has no words, and repeated rows are each sampled. A very long text is
+    taken whole or not at all.
     """
     return mix_sources(docs, cyclic_weights(docs, queries.WEIGHT_CYCLE))
 
@@ -66,6 +73,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece of a document, with its token ``ids`` and its place in a sequence.
 
     Every copy of a repeated row is packed, a null or empty text is just the end id, and a null id stays null.
+    A very long text fills many sequences.
     """
     _limit_text_batches(spark)
     # Packing reads the pieces' keys before it moves their ids. From a stored table, that costs no second tokenizing.
