@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from hashlib import sha256
 from itertools import count
 from typing import Any
@@ -13,7 +14,11 @@ from pyspark.sql import functions as F
 from fitwright import storage
 from fitwright.sources.tables import small_table
 
-BUCKETS = 4096
+# Nearly every key has a bucket of its own, and a lookup reads about one page of this many rows for it.
+BUCKETS, PAGE_ROWS = 2**31 - 1, 128
+CLUSTERED_OPTIONS = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.enable.dictionary#bucket": False}
+# Each scan of a lookup names few enough buckets to be compiled. More keys than these in all get one whole scan.
+BUCKETS_PER_SCAN, MAX_LOOKUP_KEYS = 256, 2**15
 # A segment is rewritten only when the segments after it hold this many times its bytes.
 COMPACTION_RATIO = 7
 
@@ -44,32 +49,41 @@ def write_keyed_table(
 
     A repeated key fails before the target is touched. The rows replace the whole table or, if ``scope`` gives values
     for some partition columns, exactly the partitions with those values, even when there are no rows for them.
+    They are written beside the target first, so a failed write leaves it as it was. A table that is replaced whole
+    stays beside the new one, as ``_replaced-...``.
     """
     rows = storage.checkpoint(rows)
     require_unique(rows, key, path)
-    if scope and storage.exists(rows.sparkSession, path):
-        for folder in _abandoned_partitions(rows, path, partition_by, scope):
+    spark, writer = rows.sparkSession, rows.write.partitionBy(*partition_by)
+    if scope and storage.exists(spark, path):
+        abandoned = _abandoned_partitions(rows, path, partition_by, scope)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+        for folder in abandoned:
             rows.drop(*partition_by).limit(0).write.parquet(folder, "overwrite")
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if scope else "static")
-    writer.partitionBy(*partition_by).parquet(path, "overwrite")
+    else:
+        storage.publish_folder(spark, path, writer.parquet)
     return rows
 
 
-def clustered(rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    """The rows in the order of a new ``bucket`` column, a hash of their key, ready to be written for lookups."""
+def append_clustered(rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Write rows for :func:`with_keys`: in small pages, and in the order of ``bucket``, a hash of their key."""
     order = [*partition_by, "bucket"]
-    return rows.withColumn("bucket", _bucket(key)).hint("rebalance", *order).sortWithinPartitions(*order)
+    ordered = rows.withColumn("bucket", _bucket(key)).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.write.options(**CLUSTERED_OPTIONS).partitionBy(*partition_by).parquet(path, "append")
 
 
 def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a stored :func:`clustered` table that have one of the ``keys``, whose columns are that table's key.
+    """The rows of a table from :func:`append_clustered` that have one of the ``keys``, whose columns are its key.
 
-    Parquet's statistics let the scan skip the row groups and pages of all other buckets.
+    Parquet's statistics let the scan skip the files and pages of all other buckets, so the rows read follow the keys
+    and not the table. So many keys that they would touch most pages are served by one whole scan instead.
     """
     wanted = storage.checkpoint(keys.to(stored.select(*keys.columns).schema).distinct())
-    buckets = wanted.agg(F.collect_set(_bucket(keys.columns))).first()[0]
-    nearby = stored.where(f"bucket IN ({', '.join(map(str, sorted(buckets) or [-1]))})")
-    return nearby.join(wanted, keys.columns, "left_semi").drop("bucket")
+    buckets = sorted({bucket for (bucket,) in wanted.select(_bucket(keys.columns)).take(MAX_LOOKUP_KEYS)})
+    if 0 < wanted.count() <= min(MAX_LOOKUP_KEYS, stored.count() // PAGE_ROWS):
+        ranges = (buckets[at : at + BUCKETS_PER_SCAN] for at in range(0, len(buckets), BUCKETS_PER_SCAN))
+        stored = reduce(DataFrame.union, (stored.where(_is_any_of(own)) for own in ranges))
+    return stored.join(wanted, keys.columns, "left_semi").drop("bucket")
 
 
 class MergeTable:
@@ -140,7 +154,8 @@ class MergeTable:
 
     def _write(self, rows: DataFrame) -> dict:
         folder = storage.unique_name("data/segment")
-        clustered(self._combined(rows), self.key).write.parquet(storage.join(self.path, folder))
+        with storage.cached(self._combined(rows)) as combined:
+            append_clustered(combined, storage.join(self.path, folder), self.key)
         return {"folder": folder, "bytes": storage.size(self.spark, storage.join(self.path, folder))}
 
     def _scan(self, segments: Sequence[dict]) -> DataFrame:
@@ -152,6 +167,12 @@ def _bucket(key: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int")
 
 
+def _is_any_of(buckets: Sequence[int]) -> str:
+    """A balanced tree of comparisons. Of a long ``IN`` list, Parquet would use only the least and greatest value."""
+    half = len(buckets) // 2
+    return f"({_is_any_of(buckets[:half])} OR {_is_any_of(buckets[half:])})" if half else f"bucket = {buckets[0]}"
+
+
 def _abandoned_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], scope: Mapping[str, Any]
 ) -> list[str]:
@@ -160,6 +181,7 @@ def _abandoned_partitions(
     for name, value in scope.items():
         # An empty text comes back from a partition's name as null.
         stored = stored.where(F.col(name).eqNullSafe(None if value == "" else value))
-    folders = stored.select(*partition_by, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_folder"))
-    abandoned = folders.distinct().join(rows.select(*partition_by).distinct(), list(partition_by), "left_anti")
-    return [unquote(row["_folder"]) for row in abandoned.collect()]
+    values = F.array(*[F.coalesce(F.col(name).cast("string"), F.lit("")) for name in partition_by]).alias("values")
+    folders = stored.select(values, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
+    abandoned = folders.distinct().join(rows.select(values).distinct(), "values", "left_anti")
+    return [unquote(row.folder) for row in abandoned.collect()]

@@ -8,7 +8,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -128,8 +128,22 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a JSON file that readers see whole or not at all. The name must be free."""
     draft = unique_name(f"{path}.draft")
     write_json(spark, draft, value)
+    _rename(spark, draft, path)
+
+
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder, which then takes the name ``path``. A folder of that name is kept beside it."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    draft = join(parent, unique_name(f"_draft-{name}"))
+    write(draft)
+    if exists(spark, path):
+        _rename(spark, path, join(parent, unique_name(f"_replaced-{name}")))
+    _rename(spark, draft, path)
+
+
+def _rename(spark: SparkSession, source: str, path: str) -> None:
     system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
         raise FileExistsError(path)
 
 

@@ -14,7 +14,7 @@ from fitwright.functions.numeric import parse_decimal
 from fitwright.operators.joins import latest
 from fitwright.plans.power import METER, PLACES, with_moments
 from fitwright.session import concurrently
-from fitwright.sources.keyed import MergeTable, clustered, with_keys
+from fitwright.sources.keyed import MergeTable, append_clustered, with_keys
 from fitwright.sources.tables import spread
 from fitwright.streaming.queries import start
 
@@ -46,7 +46,7 @@ def start_daily_totals(
             (periods,), *_ = concurrently(
                 spark,
                 good.agg(F.collect_set("period")).first,
-                lambda: clustered(good, KEY, ["period"]).write.parquet(history, "append", partitionBy="period"),
+                lambda: append_clustered(good, history, KEY, ["period"]),
                 lambda: bad.write.parquet(quarantine, "overwrite"),
             )
             if periods:

@@ -1,11 +1,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.sources.keyed import DuplicateKeyError, MergeTable, write_keyed_table
-from tests.conftest import settings
 from tests.support import rows_of, rows_scanned
 
 SCHEMA = "key int, amount bigint"
@@ -42,6 +42,18 @@ def test_a_write_replaces_exactly_its_scope_and_a_repeated_key_nothing(spark, ta
     assert write() == []
 
 
+def test_a_write_that_fails_halfway_leaves_the_published_table(spark, table, tmp_path, monkeypatch):
+    def fail_in_a_task(writer, target: str, *mode: str) -> None:
+        spark.range(1).select(F.raise_error("disk full").cast("long").alias("key")).write.save(target, None, *mode)
+
+    path = str(tmp_path / "scores")
+    write_keyed_table(table([(1, 5)], SCHEMA), path, ["key"])
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail_in_a_task)
+    with pytest.raises(Exception, match="disk full"):
+        write_keyed_table(table([(2, 6)], SCHEMA), path, ["key"])
+    assert rows_of(spark.read.parquet(path)) == [(1, 5)]
+
+
 def test_a_batch_is_merged_once_even_after_a_restart(table, reopen):
     assert rows_of(reopen().read()) == []
     for batch in ["first", "second", "first"]:
@@ -62,10 +74,10 @@ def test_small_batches_are_compacted_without_rewriting_the_large_one(spark, tabl
 
 
 def test_a_lookup_reads_only_the_pages_of_its_keys(spark, table, reopen):
-    with settings(spark, {"parquet.page.row.count.limit": "500"}):
-        reopen().merge("large", spark.range(100_000).selectExpr("int(id) AS key", "id AS amount"))
-    found = reopen().read(only=table([(7,), (7,), (-1,)], "key long"))
-    assert rows_of(found) == [(7, 7)] and 0 < rows_scanned(found) <= 3000
+    reopen().merge("large", spark.range(1_500_000).selectExpr("int(id) AS key", "id AS amount"))
+    for keys in (range(7, 8), range(0, 1_500_000, 50_000), range(0, 1_500_000, 1500)):
+        found = reopen().read(only=table([(key,) for key in (*keys, *keys, -1)], "key long"))
+        assert rows_of(found) == list(zip(keys, keys)) and 0 < rows_scanned(found) <= 130 * (len(keys) + 1)
 
 
 def test_a_batch_is_remembered_after_more_than_a_thousand_others(reopen, monkeypatch):
