@@ -63,12 +63,14 @@ def odd_rows_after(stage, odd_docs, folder: str) -> Counter:
     return Counter(row[:3] for row in rows)
 
 
-def test_odd_documents_stay_or_go_by_their_score(odd_docs, tiny_dir):
+def test_odd_documents_stay_or_go_by_their_score(odd_docs, tiny_dir, monkeypatch):
     model = queries.fit_quality(odd_docs, tiny_dir)
+    monkeypatch.setattr(queries, "fit_quality", lambda *_: model)
 
     def score(text: str | None) -> float:
         buckets = plain.subword_buckets(text, 18)
-        odds = np.exp(model.embeddings[buckets].sum(axis=0, dtype=float) / max(len(buckets), 1) @ model.weights + model.bias)
+        mean = model.embeddings[buckets].sum(axis=0, dtype=float) / max(len(buckets), 1)
+        odds = np.exp(mean @ model.weights + model.bias)
         return odds[1] / odds.sum()
 
     expected = Counter(row for row in ODD_ROWS if score(row[1]) >= queries.QUALITY_THRESHOLD)
