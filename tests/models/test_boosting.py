@@ -38,7 +38,8 @@ def grown_in_memory(features: np.ndarray, residuals: np.ndarray, shape: Histogra
         growing.absorb(histograms)
         summed.append(len(rows))
     tree = growing.tree()
-    return replace(tree, thresholds=[bins.thresholds[at][last] for at, last in zip(tree.features, tree.thresholds)]), summed
+    thresholds = [bins.thresholds[feature][last] for feature, last in zip(tree.features, tree.thresholds)]
+    return replace(tree, thresholds=thresholds), summed
 
 
 @pytest.fixture

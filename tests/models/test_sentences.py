@@ -74,7 +74,8 @@ def test_an_encoder_from_elsewhere_needs_only_its_graph_and_vocabulary_file(spar
     (tmp_path / "model.onnx").write_bytes(lookup_graph(["batch", "length"], {"ids": "int64", "mask": "int64"}))
     (tmp_path / "vocab.txt").write_text("[PAD]\n[UNK]\n[CLS]\nplay\n##ing\n!\n")
     (tmp_path / "encoder.json").write_text(json.dumps({"tokenizer": "wordpiece", "opening_ids": [2]}))
-    found = SentenceEncoder.load(spark, str(tmp_path)).embed(table([("Playing chess!",)], "text string"), "text").first()
+    texts = table([("Playing chess!",)], "text string")
+    found = SentenceEncoder.load(spark, str(tmp_path)).embed(texts, "text").first()
     assert found.tokens == 4 and found.embedding == pytest.approx(TABLE[[2, 3, 4, 1, 5]].mean(axis=0), abs=1e-6)
 
 

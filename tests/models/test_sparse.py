@@ -16,8 +16,8 @@ def test_crosses_get_their_own_indicators_and_unseen_values_none(spark, table, t
     IndicatorEncoder.fit(train, [("b",), ("a", "b")], ["x"]).save(spark, str(tmp_path))
     encoder = IndicatorEncoder.load(spark, str(tmp_path))
     encoded = encoder.transform(train.union(table([(3, "p", "r", float("inf"))], schema)).toDF("id", "A", "B", "X"))
-    assert encoder.width == 6
-    assert rows_of(encoded) == [(0, [1, 4, 5], [1, 1, -1]), (1, [0, 3, 5], [1, 1, 1]), (2, [1, 2], [1, 1]), (3, [1], [1])]
+    expected = [(0, [1, 4, 5], [1, 1, -1]), (1, [0, 3, 5], [1, 1, 1]), (2, [1, 2], [1, 1]), (3, [1], [1])]
+    assert encoder.width == 6 and rows_of(encoded) == expected
 
 
 def test_the_sparse_fit_equals_the_dense_fit_on_a_narrow_table(spark, table, examples, random, tmp_path):

@@ -30,7 +30,8 @@ def test_fraud_boosting_stops_ten_rounds_after_its_best_and_scores_with_that_pre
     losses = -np.log(np.where(valid.is_fraud.to_numpy()[:, None], staged, 1 - staged).clip(1e-7, 1 - 1e-7)).mean(axis=0)
     waits = [at - losses[: at + 1].argmin() for at in range(len(losses))]
     assert (best, loss, last) == (losses.argmin() + 1, pytest.approx(losses.min()), len(losses))
-    assert last == waits.index(10) + 1 and [entry["watched_loss"] for entry in report["rounds"]] == pytest.approx(losses)
+    assert last == waits.index(10) + 1
+    assert [entry["watched_loss"] for entry in report["rounds"]] == pytest.approx(losses)
     assert scored.round_scores.notna().equals(scored.split == "valid")
     np.testing.assert_allclose(valid.score, staged[:, best - 1])
 

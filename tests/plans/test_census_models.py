@@ -119,7 +119,8 @@ def test_the_crossed_logistic_model_is_at_its_optimum_and_scores_raw_records(spa
     residuals = train.weight * (train.label - train.score) / train.weight.sum()
     values = records.loc[train.index].astype("string").fillna("NA")
     pulls = [residuals.groupby([values[name] for name in term]).sum() / 0.003 for term in encoder.terms]
-    np.testing.assert_allclose(np.sort(model.coefficients[: -len(census.MEASURES)]), np.sort(np.hstack(pulls)), atol=0.01)
+    of_indicators = model.coefficients[: -len(census.MEASURES)]
+    np.testing.assert_allclose(np.sort(of_indicators), np.sort(np.hstack(pulls)), atol=0.01)
     again = model.predict(encoder.transform(census.read_census(spark, data_dir))).selectExpr("record_id", "output[1]")
     assert dict(rows_of(again)) == pytest.approx(scored.score.to_dict())
 

@@ -127,7 +127,8 @@ def test_whole_reviews_are_embedded_in_context_and_clustered(spark, request, tmp
     folder = request.getfixturevalue(sample)
     result = sentiment.review_encoder_clusters(spark, folder, str(tmp_path)).toPandas().sort_values("review_id")
     table = run_sql(folder, f"WITH {reviews_sql.WORD_VECTORS} SELECT word, vector FROM vectors").to_pydict()
-    vectors, bodies = dict(zip(*table.values())), {row["review_id"]: row["body"] for row in load_rows(folder, "reviews")}
+    vectors = dict(zip(*table.values()))
+    bodies = {row["review_id"]: row["body"] for row in load_rows(folder, "reviews")}
     found = [[vectors[word] for word in plain_text.words(bodies[key]) if word in vectors] for key in sorted(bodies)]
     assert result.matched_words.tolist() == list(map(len, found))
     assert result.embedding.isna().tolist() == result.cluster_id.isna().tolist() == [not own for own in found]
@@ -140,6 +141,7 @@ def test_whole_reviews_are_embedded_in_context_and_clustered(spark, request, tmp
 
 
 def test_a_supplied_encoder_that_knows_no_word_leaves_all_reviews_unclustered(spark, tiny_dir, table, tmp_path):
-    attention_encoder(table([("no such word", [1.0])], "word string, vector array<double>"), 1).save(spark, str(tmp_path))
+    vectors = table([("no such word", [1.0])], "word string, vector array<double>")
+    attention_encoder(vectors, 1).save(spark, str(tmp_path))
     result = sentiment.review_encoder_clusters(spark, tiny_dir, encoder_dir=str(tmp_path))
     assert rows_of(result.drop("review_id")) == [(0, None, None)] * len(load_rows(tiny_dir, "reviews"))
