@@ -125,7 +125,8 @@ def resample(
     figures = docs.select(named(key).alias("doc_id"), model.weigh(text).alias("own")).select("doc_id", "own.*")
     # A number of its own lets the ranking spread a flood of one row over many tasks.
     added = {"score": F.col("weight") + gumbel_noise(F.col("doc_id"), seed), "row": F.monotonically_increasing_id()}
-    scored, is_eligible, fraction = checkpoint(figures.withColumns(added)), F.col("n_words") >= min_words, exactly(share)
+    scored = checkpoint(figures.withColumns(added))
+    is_eligible, fraction = F.col("n_words") >= min_words, exactly(share)
     ordered = row_numbers(scored.where(is_eligible), [F.desc("score"), F.asc_nulls_last("doc_id"), "n_features", "row"])
     is_drawn = F.col("position") < floor_div(F.col("size") * fraction.numerator, fraction.denominator)
     ranked = ordered.withColumn("rank", F.when(is_drawn, F.col("position") + 1))

@@ -48,7 +48,8 @@ def token_pieces(
     folder ``TOKENIZER_DIR``. It adds no special tokens and never truncates, but one that a text spells out gets its id.
 
     A null or empty text gives the piece ``[end_id]``. Null keys and repeated rows are tokenized like any other row,
-    and other columns are ignored. A very long text is tokenized whole, and a task needs 20 to 55 times its size as memory.
+    and other columns are ignored.
+    A very long text is tokenized whole, and a task needs 20 to 55 times its size as memory.
     """
     spark = docs.sparkSession
     path = tokenizer_path or f"file://{Path(os.environ['TOKENIZER_DIR'], DEFAULT_TOKENIZER).resolve()}"

@@ -103,7 +103,8 @@ def _stored_index(candidates: DataFrame, index: Callable[[Vectors], Sequence[np.
             yield pa.record_batch({"length": [length], "content": [content.getvalue()]})
 
     dealt = candidates.repartitionById(shards, F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    return checkpoint(dealt.mapInArrow(build, "length long, content binary").withColumn("shard", F.spark_partition_id()))
+    built = dealt.mapInArrow(build, "length long, content binary")
+    return checkpoint(built.withColumn("shard", F.spark_partition_id()))
 
 
 def _vector_bytes() -> Column:

@@ -141,7 +141,8 @@ def bm25_ranking(docs: list[tuple], queries: list[tuple], k: int = 10) -> list[t
         asked, scores = set(terms(text)), []
         for key, own in counted:
             m = 100 - 90 + 90 * own.total() * count // length
-            scores.append((-sum(weights[t] * (10**9 * own[t] // (1000 * own[t] + 8 * m)) for t in asked if own[t]), key))
+            score = sum(weights[t] * (10**9 * own[t] // (1000 * own[t] + 8 * m)) for t in asked if own[t])
+            scores.append((-score, key))
         rows += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], start=1) if score]
     return rows
 

@@ -86,7 +86,7 @@ def test_a_text_without_evidence_is_left_alone(tagger, text):
 
 
 def test_greetings_that_name_nobody_are_left_alone(tagger):
-    harmless = ["Hello World is a program. World peace matters.", "Dear Sir or Madam,", "Hi Team, ask Customer Support."]
+    harmless = ["Hello World is a program. World peace matters.", "Dear Sir or Madam,", "Hi Team, ask Customer Care."]
     assert [redacted(tagger, text) for text in harmless] == harmless
     assert redacted(tagger, "Hello World, and dear Quillon Marsh, welcome") == "Hello World, and dear [NAME], welcome"
 

@@ -120,10 +120,12 @@ def test_source_mix(spark, data_dir, texts):
     np.testing.assert_allclose(sources.target.first(), targets)
     assert (abs(sources.taken.sum() - targets) < sources["size"].max()).all() and (mix.taken <= 2 * mix["size"]).all()
 
-    mix["draw"] = [plain.spark_hash("42", row.doc_id, plain.spark_hash(row.source, row.text)) for row in mix.itertuples()]
+    contents = map(plain.spark_hash, mix.source, mix.text)
+    mix["draw"] = [plain.spark_hash("42", key, content) for key, content in zip(mix.doc_id, contents)]
     for (source, own), expected in zip(mix.sort_values(["size", "draw"]).groupby("source"), targets / sizes):
         offset = plain.spark_hash("42", source) % 2**64 / 2**64
-        assert own.copies.tolist() == np.diff(np.floor(list(accumulate([expected] * len(own), initial=offset)))).tolist()
+        prefix_sums = list(accumulate([expected] * len(own), initial=offset))
+        assert own.copies.tolist() == np.diff(np.floor(prefix_sums)).tolist()
 
 
 def test_shuffled_shards(spark, data_dir, texts):
