@@ -28,6 +28,8 @@ SLACK_PER_DIMENSION = 4 * np.finfo(np.float32).eps
 ROWS_AT_ONCE = 400
 # The search ascends without scoring until this many new matches per wanted neighbour are waiting.
 MATCHES_PER_RESULT = 16
+# The descent looks at this many strings on either side of the query's place in each tree.
+NEIGHBOURS = 16
 
 
 @dataclass(frozen=True)
@@ -126,7 +128,7 @@ class Forest:
         targets, seen = self.roots | _bit_strings(self.planes @ direction), self.ids == own_id
         rows, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
         starts = ends = self.strings.searchsorted(targets)
-        for depth in range(self._longest_match(targets, starts), -1, -1):
+        for depth in range(self._descend(targets, starts, k, bar), -1, -1):
             width = 1 << (HASH_BITS - depth)
             lows, highs = self.strings.searchsorted([targets & -width, (targets & -width) + width])
             counts = np.concatenate([starts - lows, highs - ends])
@@ -143,10 +145,15 @@ class Forest:
                 break
         return rows, cosines
 
-    def _longest_match(self, targets: np.ndarray, positions: np.ndarray) -> int:
-        """The longest prefix that the query shares with a vector in any tree, where it is a neighbour in the array."""
-        differences = self.strings.take([positions - 1, positions], mode="clip") ^ targets
-        return HASH_BITS - int(differences.min()).bit_length()
+    def _descend(self, targets: np.ndarray, positions: np.ndarray, k: int, bar: float) -> int:
+        """The longest matched prefix at which enough vectors wait to be scored, or at which ``bar`` ends the search.
+
+        The longest matches are the query's neighbours in the sorted arrays, so no longer prefix needs a lookup.
+        """
+        nearby = self.strings.take(positions[:, None] + np.arange(-NEIGHBOURS, NEIGHBOURS), mode="clip")
+        differences = np.sort(nearby ^ targets[:, None], axis=None).take([0, MATCHES_PER_RESULT * k - 1], mode="clip")
+        longest, full = (max(0, HASH_BITS - difference.bit_length()) for difference in differences.tolist())
+        return next((depth for depth in range(longest, full, -1) if self._is_deep_enough(depth, bar)), full)
 
     def _is_deep_enough(self, depth: int, cosine: float) -> bool:
         """Whether a vector at this angle shares a prefix of this length in some tree with the wanted probability."""
