@@ -4,6 +4,9 @@ Equal vectors are reduced to one before any search. The others enter one bucket
 a vector is fetched only for buckets that it shares. A crowded bucket is cut into blocks, and each pair of blocks is a
 tile of bounded size, so nothing is capped. A tile reports a count and one link per vector, never its pairs. A pair
 counts only in the first table that brings it together, so the counts add up without removing repeated pairs.
+
+A large group of near copies would meet again in every table. So the vectors that share large buckets with one leader
+form a crowd, which is checked once, as a bucket before all tables. Its members then only meet outsiders.
 """
 
 from collections.abc import Iterator
@@ -25,6 +28,9 @@ from fitwright.operators.joins import lookup_join, salted_join
 from fitwright.storage import checkpoint
 
 PAIRS_AT_ONCE = 2**20
+# The first vector of a bucket with this many leads a crowd.
+MIN_CROWD = 32
+CROWD_TABLE = -1
 # Equal vectors of one scope are known by two independent 64-bit hashes.
 IDENTITY = ["identity_1", "identity_2"]
 
@@ -67,7 +73,7 @@ def near_duplicate_vectors(
     distinct = _distinct_vectors(members.where(can_link))
 
     hashes = StableHashes.tuned(linking.min_cosine, linking.miss_chance, distinct.count(), linking.seed)
-    tiles = _tiles(distinct, _shared_blocks(distinct, hashes, linking.block_size))
+    tiles = _tiles(distinct, _blocks(_shared_entries(distinct, hashes), linking.block_size))
     schema = distinct.select("node", F.col("node").alias("other"), F.col("copies").alias("links")).schema
     found = checkpoint(tiles.mapInArrow(partial(_link_tiles, hashes, linking.min_cosine), schema))
 
@@ -96,7 +102,7 @@ def close_pairs(
     Tiles of one shape are stacked and multiplied together.
     """
     starts = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1]))
-    shapes = np.column_stack([np.add.reduceat(part.astype(int), starts) for part in (sides <= 0, sides >= 0, sides < 0)])
+    shapes = np.add.reduceat(np.column_stack([sides <= 0, sides >= 0, sides < 0]).astype(int), starts)
     for shape in np.unique(shapes, axis=0):
         (height, width, skipped), alike = shape, starts[(shapes == shape).all(axis=1), None]
         for firsts in np.array_split(alike, min(len(alike), len(alike) * height * width // PAIRS_AT_ONCE + 1)):
@@ -115,10 +121,10 @@ def _distinct_vectors(members: DataFrame) -> DataFrame:
     return numbered.withColumn("node", F.struct(F.col("key").isNull().alias("unnamed"), "key", "number"))
 
 
-def _shared_blocks(distinct: DataFrame, hashes: StableHashes, block_size: int) -> DataFrame:
-    """The ``numbers`` in each ``block`` of every ``bucket`` with several vectors, its ``table`` and its ``blocks``.
+def _shared_entries(distinct: DataFrame, hashes: StableHashes) -> DataFrame:
+    """Each vector's ``number`` and any ``crowd``, once for every ``table`` in which it shares its ``bucket``.
 
-    Close vectors meet in many tables. Of the buckets with the same members, only that of the first table is kept.
+    Each crowd is one more bucket, in which its members count as belonging to none.
     """
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,27 +136,56 @@ def _shared_blocks(distinct: DataFrame, hashes: StableHashes, block_size: int) -
     hashed = spaces.mapInArrow(hash_vectors, "number long, space long, buckets array<long>")
     entries = hashed.select("number", "space", F.posexplode("buckets").alias("table", "bucket"))
     entries = entries.select("number", "table", F.xxhash64("space", "table", "bucket").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = checkpoint(sizes.select("bucket", F.ceil(F.col("count") / block_size).alias("blocks")))
+    shared = checkpoint(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    met = checkpoint(lookup_join(entries, shared, ["bucket"], "inner"))
+
+    large = met.where(F.col("count") >= MIN_CROWD)
+    leaders = large.groupBy("bucket").agg(F.min("number").alias("leader"))
+    crowds = checkpoint(lookup_join(large, leaders, ["bucket"]).groupBy("number").agg(F.min("leader").alias("crowd")))
+    as_buckets = crowds.select("number", F.lit(CROWD_TABLE).alias("table"), F.xxhash64("crowd").alias("bucket"))
+    return met.drop("count").join(crowds, "number", "left").unionByName(as_buckets, allowMissingColumns=True)
+
+
+def _blocks(entries: DataFrame, block_size: int) -> DataFrame:
+    """The ``members`` of each ``block`` of a ``bucket``, and its ``partners``: how many of the first blocks it meets.
 
-    dealt = lookup_join(entries, shared, ["bucket"], "inner").withColumn("block", _block_of("number"))
-    numbers = F.sort_array(F.collect_list("number")).alias("numbers")
-    blocks = dealt.groupBy("bucket", "table", "blocks", "block").agg(numbers)
-    alike = blocks.groupBy("numbers", "blocks", "block", F.when(F.col("blocks") > 1, F.col("bucket")).alias("crowded"))
+    A bucket's largest crowd fills its last blocks, which meet only the others. Close vectors meet in many tables, so
+    of the buckets that are one block of the same members, only that of the first ``table`` is kept.
+    """
+    parts = entries.groupBy("bucket", "crowd").count()
+    largest = F.max(F.when(F.col("crowd").isNotNull(), F.struct("count", "crowd"))).alias("largest")
+    inside = F.zeroifnull(F.col("largest.count"))
+    layouts = parts.groupBy("bucket").agg(F.sum("count").alias("size"), largest).select(
+        "bucket",
+        F.col("largest.crowd").alias("largest"),
+        F.ceil((F.col("size") - inside) / block_size).alias("outer"),
+        F.ceil(inside / block_size).alias("inner"),
+    )
+    placed = lookup_join(entries, checkpoint(layouts.where(F.col("outer") > 0)), ["bucket"], "inner")
+    outer, inner, is_inside = F.col("outer"), F.col("inner"), F.col("crowd") == F.col("largest")
+    dealt = placed.groupBy(
+        "bucket",
+        "table",
+        F.when(outer + inner > 1, F.col("bucket")).alias("divided"),
+        F.when(is_inside, outer + _draw_below(inner)).otherwise(_draw_below(outer)).alias("block"),
+        F.when(is_inside, outer).otherwise(outer + inner).alias("partners"),
+    )
+    blocks = dealt.agg(F.sort_array(F.collect_list(F.struct("number", "crowd"))).alias("members"))
+    alike = blocks.groupBy("members", "divided", "block", "partners")
     return alike.agg(F.min("table").alias("table"), F.min_by("bucket", "table").alias("bucket"))
 
 
-def _block_of(number: str) -> Column:
-    return F.pmod(F.xxhash64(number), "blocks")
+def _draw_below(limit: Column) -> Column:
+    return F.pmod(F.xxhash64("number"), limit)
 
 
 def _tiles(distinct: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each block's vectors once for every block of its bucket, sorted by ``tile`` and ``side``."""
-    members = blocks.withColumn("number", F.explode("numbers")).drop("numbers").join(distinct, "number")
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    """Each block's vectors once for every partner, sorted by ``tile`` and ``side``."""
+    members = blocks.select("bucket", "table", "block", "partners", F.inline("members")).join(distinct, "number")
+    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile")
     side = F.signum(F.col("block") - F.col("partner")).cast("byte").alias("side")
-    tiles = paired.select(tile, side, "table", "node", "copies", "vector")
+    tiles = paired.select(tile, side, "table", "crowd", "node", "copies", "vector")
     return tiles.repartition("tile").sortWithinPartitions("tile", "side", "node")
 
 
@@ -158,9 +193,11 @@ def _link_tiles(hashes: StableHashes, min_cosine: float, batches: Iterator[pa.Re
     """For each ``node`` with new links in a tile: how many rows they reach, and one ``other`` node of its group."""
     for part in (part for tiles in _whole_tiles(batches) for part in by_length(tiles)):
         tiles, sides, tables, copies = (part[name].to_numpy() for name in ("tile", "side", "table", "copies"))
-        units = unit_rows(to_matrix(part["vector"]))
+        units, crowds = unit_rows(to_matrix(part["vector"])), part["crowd"].fill_null(-1).to_numpy()
         by_table, links, roots = hashes.buckets(units).T.copy(), np.zeros(len(part), np.int64), np.arange(len(part))
         for left, right in close_pairs(units, tiles, sides, min_cosine):
+            is_new = (crowds[left] != crowds[right]) | (crowds[left] < 0)
+            left, right = left[is_new], right[is_new]
             for table, buckets in enumerate(by_table[: tables[left].max(initial=0)]):
                 is_new = (buckets[left] != buckets[right]) | (tables[left] <= table)
                 left, right = left[is_new], right[is_new]
