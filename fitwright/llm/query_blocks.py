@@ -9,6 +9,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +47,11 @@ def ask(
     An ``earlier`` result competes too, and ties go to the smaller ``found``. The result is checkpointed, which lets the
     cluster forget the block.
     """
-    shared = index.sparkSession.sparkContext.broadcast(block)
+    # A plain broadcast would leave the block's classes behind, and executors need not have this package.
+    shared = index.sparkSession.sparkContext.broadcast(cloudpickle.dumps(block))
     try:
         schema = f"query long, found long, score {score_type}"
-        matches = index.mapInArrow(lambda batches: search(shared.value, batches), schema)
+        matches = index.mapInArrow(lambda batches: search(cloudpickle.loads(shared.value), batches), schema)
         if earlier is not None:
             matches = matches.union(earlier.drop("rank"))
         rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "found"))

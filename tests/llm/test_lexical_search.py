@@ -1,3 +1,6 @@
+import pickle
+import subprocess
+import sys
 from collections import Counter
 from random import Random
 
@@ -13,6 +16,7 @@ from fitwright.storage import checkpoint
 from tests.llm import plain
 from tests.llm.conftest import ODD_ROWS, prose
 from tests.support import physical_plan, rows_of
+from tests.test_shipping import LOAD_WITHOUT_THE_PACKAGE
 
 TEXTS, QUERIES = "doc_id long, text string", "query_id long, text string"
 
@@ -87,6 +91,13 @@ def test_nothing_to_search_or_to_ask_gives_no_rows(odd_docs, no_docs, table):
         assert rows_of(ranked_search(checkpoint(build_index(docs)), queries, key="doc_id")) == []
 
 
+def test_executors_can_load_a_block_without_the_package(spark, table, monkeypatch):
+    docs, sent, broadcast = table([(1, "a b")], TEXTS), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    assert ranked_search(checkpoint(build_index(docs)), docs, key="doc_id").count() == len(sent) == 1
+    subprocess.run([sys.executable, "-c", LOAD_WITHOUT_THE_PACKAGE], input=pickle.dumps(sent), check=True)
+
+
 def test_settings_out_of_range_are_refused(no_docs):
     with pytest.raises(ValueError, match="percent"):
         Bm25(b_percent=101)
