@@ -1,4 +1,4 @@
-"""The exact search and the chat digests of :mod:`fitwright.llm.queries`, restated by brute force in DuckDB's SQL."""
+"""The queries of :mod:`fitwright.llm.queries` that SQL can state, restated by brute force in DuckDB's SQL."""
 
 EXACT_NEIGHBOURS_SQL = """
 WITH vectors AS (
@@ -35,3 +35,50 @@ SELECT conv_id,
 FROM measured
 GROUP BY conv_id
 """
+
+EMBEDDING_COMPONENTS_SQL = """
+WITH RECURSIVE vectors AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS (
+    SELECT own.vec_id, other.vec_id AS other_id
+    FROM vectors AS own JOIN vectors AS other ON own.label = other.label AND len(own.vector) = len(other.vector)
+    WHERE own.vec_id <> other.vec_id AND list_cosine_similarity(own.vector, other.vector) >= 0.98
+), reached AS (
+    SELECT vec_id, vec_id AS target FROM embeddings
+    UNION
+    SELECT links.vec_id, target FROM links JOIN reached ON other_id = reached.vec_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(target) AS component_id, vec_id = min(target) AS kept
+FROM reached
+GROUP BY vec_id
+"""
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id AS id, false AS asks, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark
+), terms AS (
+    SELECT id, asks, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf,
+           sum(count(*)) OVER (PARTITION BY id) AS length, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT asks GROUP BY id, term
+), impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * documents // all_terms))) AS impact
+    FROM postings, (SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS all_terms FROM postings)
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(impact)::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE asks) JOIN impacts USING (term)
+    GROUP BY id, doc_id HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores
+QUALIFY rank <= 10
+"""

@@ -154,8 +154,9 @@ def test_embedding_components(spark, data_dir, tmp_path):
     folder = derive(data_dir, tmp_path, embeddings=drifting)
     rows = load(folder, "embeddings")
     expected = plain.cosine_groups(rows.vec_id.tolist(), np.stack(rows.embedding), rows.label.to_numpy())
-    assert rows_of(queries.embedding_components(spark, folder)) == expected
-    assert {links for _, links, _, _ in expected} == {0, 1, 2, 3}
+    found = queries.embedding_components(spark, folder)
+    assert_matches_sql(found, folder, queries_sql.EMBEDDING_COMPONENTS_SQL)
+    assert rows_of(found) == expected and {links for _, links, _, _ in expected} == {0, 1, 2, 3}
 
 
 def test_benchmark_like_sample(spark, data_dir, texts):
@@ -165,4 +166,6 @@ def test_benchmark_like_sample(spark, data_dir, texts):
 
 def test_benchmark_matches(spark, data_dir, texts):
     items = [(row["item_id"], row["text"]) for row in load_rows(data_dir, "benchmark")]
-    assert rows_of(queries.benchmark_matches(spark, data_dir)) == sorted(plain.bm25_ranking(list(texts.items()), items))
+    found = queries.benchmark_matches(spark, data_dir)
+    assert rows_of(found) == sorted(plain.bm25_ranking(list(texts.items()), items))
+    assert_matches_sql(found, data_dir, queries_sql.BENCHMARK_MATCHES_SQL)
