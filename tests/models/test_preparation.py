@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from fitwright.models.linear import LinearModel, fit_least_squares
+from fitwright.models.linear import LinearModel, fit_least_squares, fit_logistic
 from fitwright.models.preparation import Fourier, MedianFill, PreparedModel, Quadratic, Rescale, fit_preparations
 from fitwright.models.search import search_pipelines
 from tests.support import outputs_of, rows_of
@@ -47,3 +47,14 @@ def test_a_held_out_fold_cannot_change_its_own_preparation_and_the_best_pair_win
     assert plain.chosen == ("products", "a") and plain.predictions.count() == 4 * 90
     assert max(plain.fold_errors[plain.chosen]) < 1e-20 < 0.1 < min(plain.fold_errors["linear", "a"])
     assert plain.model.preparation.steps[0].fills == pytest.approx(np.median(features, axis=0))
+
+
+def test_classifiers_are_compared_by_their_share_of_wrong_classes(examples, random):
+    features, folds = random.normal(size=(200, 2)), np.arange(200) % 2
+    labels = (np.linalg.norm(features, axis=1) > 1.2) * 1
+    chains = {"plain": (), "kernel": (Fourier(0.5, count=20),)}
+    learners = {"logistic": lambda rows, key, width: fit_logistic(rows, key, width, penalty=0.001, tolerance=1e-3)}
+    result = search_pipelines(examples(features, labels, fold=folds), "id", 2, chains, learners, 2, classifying=True)
+    margins = result.fold_models["plain", "logistic"][0].model.apply(features)[:, 0]
+    assert result.fold_errors["plain", "logistic"][0] == pytest.approx(((margins > 0) != labels)[folds == 0].mean())
+    assert result.chosen == ("kernel", "logistic") and max(result.fold_errors[result.chosen]) < 0.15
