@@ -79,8 +79,8 @@ def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     and not the table. So many keys that they would touch most pages are served by one whole scan instead.
     """
     wanted = storage.checkpoint(keys.to(stored.select(*keys.columns).schema).distinct())
-    buckets = sorted({bucket for (bucket,) in wanted.select(_bucket(keys.columns)).take(MAX_LOOKUP_KEYS)})
     if 0 < wanted.count() <= min(MAX_LOOKUP_KEYS, stored.count() // PAGE_ROWS):
+        buckets = sorted({bucket for (bucket,) in wanted.select(_bucket(keys.columns)).collect()})
         ranges = (buckets[at : at + BUCKETS_PER_SCAN] for at in range(0, len(buckets), BUCKETS_PER_SCAN))
         stored = reduce(DataFrame.union, (stored.where(_is_any_of(own)) for own in ranges))
     return stored.join(wanted, keys.columns, "left_semi").drop("bucket")
