@@ -100,20 +100,22 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     """One row per sequence of packed pieces: ``sequence_id``, ``input_ids`` and ``pieces``.
 
     ``input_ids`` is padded to ``capacity`` unless its length is a power of two. ``pieces`` lists ``offset``,
-    ``length``, ``doc_id`` and ``start`` in order, which is what an attention mask needs.
+    ``length``, ``doc_id`` and ``start`` in order, which is what an attention mask needs. The pieces' ``ids`` may be
+    narrow, as long as those of one sequence are equally so.
     """
 
     @F.arrow_udf("array<int>")
-    def padded(contents: pa.Array) -> pa.Array:
-        sequences = (np.frombuffer(content, "<i4") for content in contents.to_pylist())
+    def padded(contents: pa.Array, lengths: pa.Array) -> pa.Array:
+        sized = zip(contents.to_pylist(), lengths.to_pylist())
+        sequences = (np.frombuffer(content, f"<u{len(content) // size}").astype(np.int32) for content, size in sized)
         padding = ((ids, 0 if len(ids).bit_count() == 1 else capacity - len(ids)) for ids in sequences)
         return pa.array([np.pad(ids, (0, more), constant_values=pad_id) for ids, more in padding], pa.list_(pa.int32()))
 
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("length"))
     content = F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids))
     pieces = F.transform("pieces", lambda piece: piece.dropFields("ids"))
-    return sequences.select("sequence_id", padded(content).alias("input_ids"), pieces.alias("pieces"))
+    return sequences.select("sequence_id", padded(content, "length").alias("input_ids"), pieces.alias("pieces"))
 
 
 def _plan_table(spark: SparkSession, placements: Sequence[Placement]) -> tuple[DataFrame, int]:

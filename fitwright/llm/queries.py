@@ -44,9 +44,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pack all documents, and write the padded ``sequences`` of token ids that a trainer reads."""
-    pieces = storage.checkpoint(token_pieces(_documents(spark, data_dir), SEQUENCE_TOKENS, END_ID))
-    sequences = assemble_sequences(pack(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    """Pack all documents, and write the padded ``sequences`` of token ids that a trainer reads.
+
+    The ids travel narrow until they are padded, and wait in a table from which packing can read the keys alone.
+    """
+    pieces = token_pieces(_documents(spark, data_dir), SEQUENCE_TOKENS, END_ID, narrow=True)
+    folder = storage.new_folder(spark, "token_pieces")
+    pieces.write.parquet(folder, compression="zstd")
+    stored = spark.read.schema(pieces.schema).parquet(folder)
+    sequences = assemble_sequences(pack(stored, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
     return JobOutput(spark, "training_sequences", output_dir).write("sequences", sequences)
 
 

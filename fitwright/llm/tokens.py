@@ -5,6 +5,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -40,12 +41,14 @@ def token_pieces(
     tokenizer_path: str | None = None,
     key: str = "doc_id",
     text: str = "text",
+    narrow: bool = False,
 ) -> DataFrame:
     """Each row's token ids followed by ``end_id``, cut into full pieces of ``capacity`` ids and one rest.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and ``ids``
     (little-endian unsigned 32-bit). The tokenizer is a ``tokenizers`` file, by default ``byte_bpe_50k.json`` in the
     folder ``TOKENIZER_DIR``. It adds no special tokens and never truncates, but one that a text spells out gets its id.
+    With ``narrow``, an id takes only the 1, 2 or 4 bytes that the vocabulary and ``end_id`` need.
 
     A null or empty text gives the piece ``[end_id]``. Null keys and repeated rows are tokenized like any other row,
     and other columns are ignored.
@@ -60,10 +63,13 @@ def token_pieces(
         # A Python worker keeps a broadcast value between tasks, so its encoder keeps the words that it has seen.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
+        id_bytes = np.min_scalar_type(max(encoder.largest_id, end_id)).itemsize if narrow else ID_BYTES
         for batch in batches:
             keys = batch["doc_id"]
             for texts in slices(batch["text"], TEXT_SLICE_BYTES):
-                yield _pieces(keys, *shared.value["encoder"].encode(texts), capacity, end_id)
+                ids, bounds = encoder.encode(texts)
+                yield _pieces(keys, ids.astype(f"<u{id_bytes}", copy=False), bounds, capacity, end_id)
                 keys = keys[len(texts) :]
 
     texts = docs.select(named(key).alias("doc_id"), text_or_empty(text).alias("text"))
@@ -89,6 +95,11 @@ class Encoder:
         self.known_words, self.known_ids = _Values(), _Values()
         self.slots = np.zeros(2**SLOT_BITS, np.int32)
 
+    @cached_property
+    def largest_id(self) -> int:
+        """The largest id of the vocabulary, which may have gaps."""
+        return max(self.tokenizer.get_vocab().values())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and where each text's ids start, followed by their number."""
         if not self.by_word:
@@ -189,7 +200,7 @@ def _pieces(keys: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int,
     starts = ranges(np.zeros_like(counts), counts) * capacity
     lengths = np.minimum(tokens[owners] - starts, capacity)
     ended = np.insert(ids, bounds[1:], end_id)
-    pieces = _from_buffers(pa.large_binary(), ended, np.append(0, np.cumsum(lengths)) * ID_BYTES)
+    pieces = _from_buffers(pa.large_binary(), ended, np.append(0, np.cumsum(lengths)) * ids.itemsize)
     columns = [keys.take(owners), starts, lengths, tokens[owners], pieces.cast(pa.binary())]
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
