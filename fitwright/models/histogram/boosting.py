@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.functions.matrices import map_vectors, to_lists, to_matrix
+from fitwright.functions.numeric import all_finite
 from fitwright.models.histogram.bins import Bins, missing_lowest
 from fitwright.models.histogram.growth import SUMS, Growth, HistogramBoosting
 from fitwright.models.histogram.objectives import OBJECTIVES, Objective
 from fitwright.models.histogram.tree import Tree
-from fitwright.models.shards import WATCHED, Arrays, Shards, as_arrays, packed_shards
+from fitwright.models.shards import WATCHED, Arrays, Shards, as_arrays, packed_shards, with_weight
 
 LEARNING = 0
 # The cached margins catch up after this many rounds, or after the square root of all rounds if that is more.
@@ -35,15 +36,24 @@ Round = list[Tree]
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Margins as ``start`` plus the leaves of each round. Null and non-finite features go left."""
+    """Margins as ``start`` plus the leaves of each round. Null and non-finite features go left.
+
+    ``gains`` holds what each round's cuts gained, per feature.
+    """
 
     objective: Objective
     start: list[float]
     rounds: list[Round]
+    gains: list[list[float]]
 
     def first(self, rounds: int) -> "BoostedTrees":
         """The model as it was after some rounds."""
-        return replace(self, rounds=self.rounds[:rounds])
+        return replace(self, rounds=self.rounds[:rounds], gains=self.gains[:rounds])
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the gain of all cuts; all 0 if there is no cut."""
+        gains = np.sum(self.gains, axis=0)
+        return (gains / (gains.sum() or 1)).tolist()
 
     def apply(self, features: np.ndarray) -> np.ndarray:
         """The outputs for a matrix of features."""
@@ -80,7 +90,7 @@ class BoostedTrees:
             return {name: values.tolist() for name, values in tree.arrays().items()}
 
         objective = {"objective": type(self.objective).__name__, "options": asdict(self.objective)}
-        trees = {"start": self.start, "rounds": [list(map(listed, own)) for own in self.rounds]}
+        trees = {"start": self.start, "rounds": [list(map(listed, own)) for own in self.rounds], "gains": self.gains}
         storage.write_json(spark, storage.join(folder, "boosted_trees.json"), objective | trees)
 
     @classmethod
@@ -92,12 +102,15 @@ class BoostedTrees:
 
         stored = storage.read_json(spark, storage.join(folder, "boosted_trees.json"))
         objective = OBJECTIVES[stored["objective"]](**stored["options"])
-        return cls(objective, stored["start"], [list(map(tree, own)) for own in stored["rounds"]])
+        return cls(objective, stored["start"], [list(map(tree, own)) for own in stored["rounds"]], stored["gains"])
 
 
 @dataclass(frozen=True)
 class BoostingRun:
-    """The ``model`` with all rounds that were grown, and the ``train_loss`` and ``watched_loss`` after each."""
+    """The ``model`` with all rounds that were grown, and the ``train_loss`` and ``watched_loss`` after each.
+
+    If the run continued a model, its history starts with that model's last round, measured on the new rows.
+    """
 
     model: BoostedTrees
     history: list[dict]
@@ -120,37 +133,50 @@ def boost(
     objective: Objective,
     settings: HistogramBoosting = HistogramBoosting(),
     watched: str = "valid",
+    initial: BoostedTrees | None = None,
 ) -> BoostingRun:
     """Boost trees from ``width`` ``features`` to ``label`` on the rows whose ``split`` is ``train``.
 
     Rows of the ``watched`` split are only measured: they can end the boosting, but change no bin and no tree. All
     other rows are ignored. The rows are read three times, so costly features should be checkpointed first.
+
+    A ``weight`` column scales each row's loss, learned or watched. Rows whose weight is not a finite, positive number
+    are ignored. Bins and ``min_leaf_rows`` count rows, not weights.
+
+    With ``initial``, the new rounds follow that model's, which stay as they are. The rows may be new ones, as the bins
+    are fitted anew. If no new round lowers the watched loss, the run's best model is ``initial`` itself.
     """
+    earlier, gains = (initial.rounds, list(initial.gains)) if initial else ([], [])
+    if initial and (initial.objective != objective or any(len(own) != width for own in gains)):
+        raise ValueError("A model can be continued only with its own objective and number of features.")
+    is_used = F.col("split").isin("train", watched) & all_finite(["weight"]) & (F.col("weight") > 0)
     is_watched = (F.col("split") != "train").alias("watched")
-    used = rows.where(F.col("split").isin("train", watched)).select(key, "features", "label", is_watched)
+    used = with_weight(rows).where(is_used).select(key, "features", "label", "weight", is_watched)
     bins = Bins.fit(used.where(~F.col("watched")), width, settings.bins)
-    with packed_shards(used, key, partial(_binned_blocks, bins)) as shards, ExitStack() as margin_cache:
-        total, count = shards.block(LEARNING).total(lambda own: np.array([own["label"].sum(), len(own["label"])]))
-        booster, history = _Booster(shards, margin_cache, bins, objective, objective.start(float(total / count))), []
+    with packed_shards(used, key, partial(_binned_blocks, bins, earlier)) as shards, ExitStack() as margin_cache:
+        total, weight = shards.block(LEARNING).total(_label_sums)
+        start = initial.start if initial else objective.start(float(total / weight))
+        booster, history = _Booster(shards, margin_cache, bins, objective, start), []
         while True:
-            growths = [Growth(bins, settings) for _ in booster.start]
+            growths = [Growth(bins, settings) for _ in start]
             losses = booster.one_pass(growths, with_watched=True)
-            if booster.rounds:
-                history.append({"round": len(booster.rounds), **losses})
-                if len(history) == settings.rounds or len(history) - _best_round(history) == settings.patience:
+            if done := len(earlier) + len(booster.rounds):
+                history.append({"round": done, **losses})
+                if len(booster.rounds) == settings.rounds or done - _best_round(history) == settings.patience:
                     break
             while any(growth.wanted for growth in growths):
                 booster.one_pass(growths)
             booster.add([growth.tree() for growth in growths])
+            gains.append(sum(growth.gains() for growth in growths).tolist())
     rounds = [[_in_feature_units(tree, bins) for tree in own] for own in booster.rounds]
-    return BoostingRun(BoostedTrees(objective, booster.start, rounds), history)
+    return BoostingRun(BoostedTrees(objective, start, earlier + rounds, gains), history)
 
 
 class _Booster:
     """The rounds so far, with bin numbers as thresholds, and shards whose cached margins lag a few rounds behind."""
 
     def __init__(self, base: Shards, cache: ExitStack, bins: Bins, objective: Objective, start: list[float]) -> None:
-        self.start, self.rounds = start, []
+        self._start, self.rounds = start, []
         self._base, self._cache, self._bins, self._objective = base, cache, bins, objective
         self._refresh()
 
@@ -167,31 +193,39 @@ class _Booster:
         ends = np.cumsum([len(growth.wanted) for growth in growths])
         for growth, own in zip(growths, np.split(sums.reshape(-1, len(SUMS), self._bins.size), ends)):
             growth.absorb(own)
-        means = [float(total / count) if count else None for total, count in losses.reshape(2, 2)]
+        means = [float(total / weight) if weight else None for total, weight in losses.reshape(2, 2)]
         return dict(zip(("train_loss", "watched_loss"), means))
 
     def _refresh(self) -> None:
         self._cache.close()
-        self._shards = self._base.mapped(partial(_with_margins, self.start, list(self.rounds)))
+        self._shards = self._base.mapped(partial(_with_margins, self._start, list(self.rounds)))
         self._cache.enter_context(storage.cached(self._shards.packed))
         self._learning, self._applied = self._shards.block(LEARNING), len(self.rounds)
 
 
 def _best_round(history: Sequence[dict]) -> int:
     watched = [(entry["watched_loss"], entry["round"]) for entry in history if entry["watched_loss"] is not None]
-    return min(watched)[1] if watched else len(history)
+    return min(watched)[1] if watched else history[-1]["round"]
 
 
-def _binned_blocks(bins: Bins, shard: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
+def _binned_blocks(bins: Bins, earlier: Sequence[Round], shard: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
+    """The ``earlier`` rounds cut at thresholds of their own, so they are applied before the features become bins."""
     arrays = as_arrays(shard)
     for block, members in ((LEARNING, ~arrays["watched"]), (WATCHED, arrays["watched"])):
         if members.any():
-            binned = bins.of(arrays["features"][members])
-            yield block, {"bins": binned, "label": arrays["label"][members], "watched": np.bool_(block == WATCHED)}
+            features = missing_lowest(arrays["features"][members])
+            own = {name: arrays[name][members] for name in ("label", "weight")}
+            own |= {"bins": bins.of(features), "earlier": _advanced(np.zeros(1), earlier, features)}
+            yield block, own | {"watched": np.bool_(block == WATCHED)}
+
+
+def _label_sums(arrays: Arrays) -> np.ndarray:
+    return np.array([(arrays["label"] * arrays["weight"]).sum(), arrays["weight"].sum()])
 
 
 def _with_margins(start: list[float], rounds: Sequence[Round], arrays: Arrays) -> Arrays:
-    return arrays | {"margins": _advanced(np.tile(start, (len(arrays["label"]), 1)), rounds, arrays["bins"])}
+    margins = np.tile(start, (len(arrays["label"]), 1)) + arrays["earlier"]
+    return arrays | {"margins": _advanced(margins, rounds, arrays["bins"])}
 
 
 def _advanced(margins: np.ndarray, rounds: Sequence[Round], matrix: np.ndarray) -> np.ndarray:
@@ -205,14 +239,14 @@ def _steps(matrix: np.ndarray, trees: Round) -> np.ndarray:
 def _block_sums(
     bins: Bins, objective: Objective, recent: Sequence[Round], requests: list[tuple[Tree, list[int]]], arrays: Arrays
 ) -> np.ndarray:
-    """The loss and count of the learning and of the watched rows, followed by the histograms of the wanted leaves."""
-    binned, labels = arrays["bins"], arrays["label"]
+    """The loss and weight of the learning and of the watched rows, followed by the histograms of the wanted leaves."""
+    binned, labels, row_weights = arrays["bins"], arrays["label"], arrays["weight"]
     outputs = objective.outputs(_advanced(arrays["margins"], recent, binned))
-    measured = [objective.losses(outputs, labels).sum(), len(labels)]
+    measured = [(objective.losses(outputs, labels) * row_weights).sum(), row_weights.sum()]
     if arrays["watched"]:
         return np.pad(measured, (2, sum(len(leaves) for _, leaves in requests) * len(SUMS) * bins.size))
     parts, (residuals, curvatures) = [measured, [0, 0]], objective.slopes(outputs, labels)
-    for (tree, leaves), *slopes in zip(requests, residuals.T, curvatures.T):
+    for (tree, leaves), *slopes in zip(requests, residuals.T * row_weights, curvatures.T * row_weights):
         if leaves:
             rows, slots = tree.rows_in(leaves, binned)
             cells, weights = bins.cells(binned[rows], slots), [np.repeat(own[rows], binned.shape[1]) for own in slopes]

@@ -96,6 +96,11 @@ class Growth:
         numbers = [node.number for node in self._cut]
         return Tree.leaf(self._step(self._root)).extended(numbers, features, cells - self.bins.starts[features], steps)
 
+    def gains(self) -> np.ndarray:
+        """What the cuts so far gain, summed per feature."""
+        features = self.bins.features[[node.cell for node in self._cut]]
+        return np.bincount(features, [node.gain for node in self._cut], len(self.bins.thresholds))
+
     @property
     def _max_cuts(self) -> int:
         return (self.settings.leaves or 2**self.settings.depth) - 1

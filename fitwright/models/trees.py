@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.models.estimators import EstimatorModel, vector_shards
+from fitwright.models.histogram.boosting import BoostedTrees
 from fitwright.session import concurrently
 
 # The memory that one task may use for the histograms of the nodes that a pass splits.
@@ -108,6 +109,6 @@ def fit_regression_tree(rows: DataFrame, key: str, depth: int = 5, min_leaf_rows
         return EstimatorModel([estimator.fit(train)])
 
 
-def top_features(model: EstimatorModel, names: Sequence[str], count: int) -> list[tuple[str, float]]:
+def top_features(model: EstimatorModel | BoostedTrees, names: Sequence[str], count: int) -> list[tuple[str, float]]:
     """The most important features with their shares of the split gain, ties by name."""
     return sorted(zip(names, model.importances(), strict=True), key=lambda pair: (-pair[1], pair[0]))[:count]

@@ -12,7 +12,9 @@ from fitwright.models.histogram.bins import Bins
 from fitwright.models.histogram.boosting import BoostedTrees, BoostingRun, boost
 from fitwright.models.histogram.growth import Growth, HistogramBoosting
 from fitwright.models.histogram.objectives import LogLoss, SoftmaxLoss, SquaredError
+from fitwright.models.histogram.tree import Tree
 from fitwright.models.shards import NoTrainingRowsError, Shards
+from fitwright.models.trees import top_features
 from tests.plain_trees import checked_regression, checked_steps, softmax, thresholds_of
 from tests.support import outputs_of, rows_of
 from tests.test_lost_executors import lose_shuffles_and_caches
@@ -106,6 +108,73 @@ def test_watched_rows_only_end_the_boosting_and_lost_shards_change_nothing(spark
     np.testing.assert_array_equal(stopped.model.apply(features), full.model.first(5).apply(features))
 
 
+def test_weighted_cuts_and_losses_equal_brute_force_without_the_unusable_weights(examples, random):
+    features, shape = awkward_features(random, 400), HistogramBoosting(3, leaves=4, min_leaf_rows=5, penalty=1.0)
+    labels, weights = (features[:, 0] + random.normal(size=400) > 0) * 1, random.exponential(3, size=400)
+    weights[::7], splits = np.resize([0, -1, math.nan, math.inf], 58), np.resize(["train", "train", "valid"], 400)
+    run = boost(examples(features, labels, split=splits, weight=weights), "id", 4, LogLoss(), shape)
+
+    train, valid = ((splits == name) & np.isfinite(weights) & (weights > 0) for name in ("train", "valid"))
+    y, w = labels[train], weights[train]
+    margins = np.full(len(y), math.log(w[y == 1].sum() / w[y == 0].sum()))
+    for [tree] in run.model.rounds:
+        p = 1 / (1 + np.exp(-margins))
+        margins += checked_steps(tree, features[train], w * (y - p), w * p * (1 - p), shape)[1]
+    outputs = run.model.apply(features)
+    np.testing.assert_allclose(outputs[train, 1], 1 / (1 + np.exp(-margins)))
+    losses = -np.log(outputs[np.arange(400), labels])
+    for name, own in (("train_loss", train), ("watched_loss", valid)):
+        assert run.history[-1][name] == pytest.approx(np.average(losses[own], weights=weights[own]))
+
+
+def test_a_stored_model_continues_as_if_it_had_never_stopped(spark, examples, random, tmp_path):
+    features, shape = awkward_features(random, 300), HistogramBoosting(rounds=2, depth=2, penalty=1.0)
+    labels = np.digitize(features[:, 0] + features[:, 1] + random.normal(size=300), [-1, 1])
+    rows = examples(features, labels, split=np.full(300, "train"), weight=random.uniform(1, 2, 300))
+    whole = boost(rows, "id", 4, SoftmaxLoss(3), replace(shape, rounds=4))
+    whole.model.first(2).save(spark, str(tmp_path))
+    continued = boost(rows, "id", 4, SoftmaxLoss(3), shape, initial=BoostedTrees.load(spark, str(tmp_path)))
+    np.testing.assert_allclose(continued.best.apply(features), whole.model.apply(features))
+    np.testing.assert_allclose(continued.best.gains, whole.model.gains)
+    assert continued.history == [pytest.approx(entry) for entry in whole.history[1:]]
+
+
+def test_new_rows_get_cuts_on_what_the_earlier_trees_leave_unless_those_do_harm(examples, random):
+    old, new = awkward_features(random, 200), 2 * awkward_features(random, 300)
+    shape, splits = HistogramBoosting(3, leaves=3, bins=16, patience=2), np.resize(["train", "valid"], 300)
+    initial = boost(examples(old, old[:, 0], split=np.full(200, "train")), "id", 4, SquaredError(), shape).model
+    known, train = initial.apply(new)[:, 0], splits == "train"
+
+    def continued(labels: np.ndarray) -> BoostingRun:
+        return boost(examples(new, labels, split=splits), "id", 4, SquaredError(), shape, initial=initial)
+
+    helped, residuals = continued(known + new[:, 1]), new[train, 1]
+    for [tree] in helped.best.rounds[3:]:
+        residuals = residuals - checked_steps(tree, new[train], residuals, np.ones(150), shape)[1]
+    assert helped.best_round == 6 and helped.history[-1]["train_loss"] == pytest.approx(np.mean(residuals**2))
+    harmed = continued(known + train * new[:, 1])
+    assert [entry["round"] for entry in harmed.history] == [3, 4, 5]
+    np.testing.assert_array_equal(harmed.best.apply(new), initial.apply(new))
+
+
+@pytest.mark.parametrize(("objective", "width"), [(LogLoss(), 2), (SquaredError(), 3)])
+def test_a_model_of_another_kind_is_not_continued(examples, objective, width):
+    initial = BoostedTrees(SquaredError(), [0.0], [[Tree.leaf(1.0)]], [[0.0, 0.0]])
+    rows = examples(np.zeros((2, width)), np.zeros(2), split=np.full(2, "train"))
+    with pytest.raises(ValueError, match="its own objective"):
+        boost(rows, "id", width, objective, initial=initial)
+
+
+def test_importances_are_the_shares_of_the_squared_error_that_each_feature_removed(examples, random):
+    features, shape = random.normal(size=(300, 3)), HistogramBoosting(rounds=4, learning_rate=1.0, depth=1)
+    labels, removed = 3 * np.sign(features[:, 2]) + features[:, 0], np.zeros(3)
+    model = boost(examples(features, labels, split=np.full(300, "train")), "id", 3, SquaredError(), shape).model
+    errors = [labels.var(), *[np.mean((model.first(at).apply(features)[:, 0] - labels) ** 2) for at in range(1, 5)]]
+    np.add.at(removed, [tree.features[0] for [tree] in model.rounds], -np.diff(errors))
+    assert model.importances() == pytest.approx(removed / removed.sum()) and model.first(1).importances() == [0, 0, 1]
+    assert [name for name, _ in top_features(model, ["weak", "noise", "strong"], 2)] == ["strong", "weak"]
+
+
 def test_the_earliest_of_equal_losses_is_the_best():
     history = [{"round": at, "watched_loss": loss} for at, loss in enumerate([3, 2, 2, 4], start=1)]
     assert BoostingRun(None, history).best_round == 2
@@ -115,6 +184,7 @@ def test_one_class_and_no_usable_feature_still_give_finite_scores(spark, example
     rows = examples(np.full((5, 2), math.nan), np.zeros(5, int), split=np.full(5, "train"))
     boost(rows, "id", 2, LogLoss(), HistogramBoosting(rounds=2)).model.save(spark, str(tmp_path))
     np.testing.assert_allclose(outputs_of(BoostedTrees.load(spark, str(tmp_path)), rows), [[1, 0]] * 5, atol=1e-6)
+    assert BoostedTrees.load(spark, str(tmp_path)).importances() == [0, 0]
     with pytest.raises(NoTrainingRowsError):
         boost(rows.withColumn("split", F.lit("valid")), "id", 2, LogLoss())
 
