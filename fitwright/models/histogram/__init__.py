@@ -1,5 +1,6 @@
 """Trees that are grown from histograms of binned features, for what MLlib's trees cannot do.
 
-:mod:`.boosting` stops on a validation loss, boosts all classes together and grows best leaf first. :mod:`.forest`
-grows deep trees without a pass per level. Rows stay in their shards, and histograms travel.
+:mod:`.boosting` stops on a validation loss, boosts all classes together and grows best leaf first.
+:mod:`.cross_validation` does so for many folds and candidates at once. :mod:`.forest` grows deep trees without a pass
+per level. Rows stay in their shards, and histograms travel.
 """

@@ -1,12 +1,6 @@
-"""Second-order gradient boosting on shards of binned rows, with a loss that is watched round by round.
+"""Second-order gradient boosting on shards of binned rows, with a loss that is watched round by round."""
 
-A pass sums the histograms that all trees of a round want, so more classes cost no more passes. A round's first pass
-also measures the rounds before it, so neither does watching. Tasks keep no state: they add the latest trees to the
-margins that are cached with their rows, and a lost shard is rebuilt from its rows and the trees.
-"""
-
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -19,19 +13,23 @@ from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.functions.matrices import map_vectors, to_lists, to_matrix
-from fitwright.functions.numeric import all_finite
 from fitwright.models.histogram.bins import Bins, missing_lowest
-from fitwright.models.histogram.growth import SUMS, Growth, HistogramBoosting
+from fitwright.models.histogram.growth import HistogramBoosting
 from fitwright.models.histogram.objectives import OBJECTIVES, Objective
+from fitwright.models.histogram.passes import (
+    Booster,
+    Fit,
+    Round,
+    advanced,
+    binned_shards,
+    mean_labels,
+    mean_loss,
+    round_steps,
+    usable_rows,
+)
 from fitwright.models.histogram.tree import Tree
-from fitwright.models.shards import WATCHED, Arrays, Shards, as_arrays, packed_shards, with_weight
-
-LEARNING = 0
-# The cached margins catch up after this many rounds, or after the square root of all rounds if that is more.
-ROUNDS_PER_REFRESH = 4
 
-# One tree per margin.
-Round = list[Tree]
+WATCHED_FOLD, TRAINING_FOLD = 0, 1
 
 
 @dataclass(frozen=True)
@@ -57,7 +55,7 @@ class BoostedTrees:
 
     def apply(self, features: np.ndarray) -> np.ndarray:
         """The outputs for a matrix of features."""
-        return self.objective.outputs(_advanced(np.array(self.start), self.rounds, missing_lowest(features)))
+        return self.objective.outputs(advanced(np.array(self.start), self.rounds, missing_lowest(features)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``output`` for each row's ``features``."""
@@ -67,7 +65,7 @@ class BoostedTrees:
         """One of the outputs after each round in turn; null for null features."""
 
         def after_each_round(matrix: np.ndarray) -> np.ndarray:
-            steps = map(partial(_steps, missing_lowest(matrix)), self.rounds)
+            steps = map(partial(round_steps, missing_lowest(matrix)), self.rounds)
             _, *margins = accumulate(steps, initial=np.array(self.start))
             return np.column_stack([self.objective.outputs(own)[:, output] for own in margins])
 
@@ -146,115 +144,33 @@ def boost(
     With ``initial``, the new rounds follow that model's, which stay as they are. The rows may be new ones, as the bins
     are fitted anew. If no new round lowers the watched loss, the run's best model is ``initial`` itself.
     """
-    earlier, gains = (initial.rounds, list(initial.gains)) if initial else ([], [])
+    earlier, gains = (initial.rounds, initial.gains) if initial else ([], [])
     if initial and (initial.objective != objective or any(len(own) != width for own in gains)):
         raise ValueError("A model can be continued only with its own objective and number of features.")
-    is_used = F.col("split").isin("train", watched) & all_finite(["weight"]) & (F.col("weight") > 0)
-    is_watched = (F.col("split") != "train").alias("watched")
-    used = with_weight(rows).where(is_used).select(key, "features", "label", "weight", is_watched)
-    bins = Bins.fit(used.where(~F.col("watched")), width, settings.bins)
-    with packed_shards(used, key, partial(_binned_blocks, bins, earlier)) as shards, ExitStack() as margin_cache:
-        total, weight = shards.block(LEARNING).total(_label_sums)
-        start = initial.start if initial else objective.start(float(total / weight))
-        booster, history = _Booster(shards, margin_cache, bins, objective, start), []
+    fold = F.when(F.col("split") == "train", TRAINING_FOLD).otherwise(WATCHED_FOLD)
+    used = usable_rows(rows.where(F.col("split").isin("train", watched)), key, fold)
+    bins = Bins.fit(used.where(F.col("fold") == TRAINING_FOLD), width, settings.bins)
+    with binned_shards(used, key, [bins], earlier) as shards, ExitStack() as margin_cache:
+        [mean_label] = mean_labels(shards, folds=1)
+        fit = Fit(WATCHED_FOLD, bins, settings, initial.start if initial else objective.start(mean_label))
+        booster, history = Booster(shards, margin_cache, objective, [fit]), []
         while True:
-            growths = [Growth(bins, settings) for _ in start]
-            losses = booster.one_pass(growths, with_watched=True)
-            if done := len(earlier) + len(booster.rounds):
-                history.append({"round": done, **losses})
-                if len(booster.rounds) == settings.rounds or done - _best_round(history) == settings.patience:
+            train_loss, watched_loss = map(mean_loss, booster.measure()[fit])
+            if done := len(earlier) + len(fit.rounds):
+                history.append({"round": done, "train_loss": train_loss, "watched_loss": watched_loss})
+                if has_ended(fit, history):
                     break
-            while any(growth.wanted for growth in growths):
-                booster.one_pass(growths)
-            booster.add([growth.tree() for growth in growths])
-            gains.append(sum(growth.gains() for growth in growths).tolist())
-    rounds = [[_in_feature_units(tree, bins) for tree in own] for own in booster.rounds]
-    return BoostingRun(BoostedTrees(objective, start, earlier + rounds, gains), history)
-
-
-class _Booster:
-    """The rounds so far, with bin numbers as thresholds, and shards whose cached margins lag a few rounds behind."""
-
-    def __init__(self, base: Shards, cache: ExitStack, bins: Bins, objective: Objective, start: list[float]) -> None:
-        self._start, self.rounds = start, []
-        self._base, self._cache, self._bins, self._objective = base, cache, bins, objective
-        self._refresh()
-
-    def add(self, trees: Round) -> None:
-        self.rounds.append(trees)
-        if len(self.rounds) - self._applied >= max(ROUNDS_PER_REFRESH, math.isqrt(len(self.rounds))):
-            self._refresh()
-
-    def one_pass(self, growths: Sequence[Growth], with_watched: bool = False) -> dict:
-        """Give every growing tree the histograms that it wants, and return the mean losses of the finished rounds."""
-        requests = [(growth.tree(), growth.wanted) for growth in growths]
-        visit = partial(_block_sums, self._bins, self._objective, self.rounds[self._applied :], requests)
-        losses, sums = np.split((self._shards if with_watched else self._learning).total(visit), [4])
-        ends = np.cumsum([len(growth.wanted) for growth in growths])
-        for growth, own in zip(growths, np.split(sums.reshape(-1, len(SUMS), self._bins.size), ends)):
-            growth.absorb(own)
-        means = [float(total / weight) if weight else None for total, weight in losses.reshape(2, 2)]
-        return dict(zip(("train_loss", "watched_loss"), means))
-
-    def _refresh(self) -> None:
-        self._cache.close()
-        self._shards = self._base.mapped(partial(_with_margins, self._start, list(self.rounds)))
-        self._cache.enter_context(storage.cached(self._shards.packed))
-        self._learning, self._applied = self._shards.block(LEARNING), len(self.rounds)
+            booster.grow([fit])
+    model = BoostedTrees(objective, fit.start, earlier + fit.rounds_in_feature_units(), gains + fit.gains)
+    return BoostingRun(model, history)
+
+
+def has_ended(fit: Fit, history: Sequence[dict]) -> bool:
+    """Whether a fit has all its rounds, or has run out of patience with the watched loss of its history."""
+    stalled = history[-1]["round"] - _best_round(history)
+    return len(fit.rounds) == fit.settings.rounds or stalled == fit.settings.patience
 
 
 def _best_round(history: Sequence[dict]) -> int:
     watched = [(entry["watched_loss"], entry["round"]) for entry in history if entry["watched_loss"] is not None]
     return min(watched)[1] if watched else history[-1]["round"]
-
-
-def _binned_blocks(bins: Bins, earlier: Sequence[Round], shard: pa.RecordBatch) -> Iterator[tuple[int, Arrays]]:
-    """The ``earlier`` rounds cut at thresholds of their own, so they are applied before the features become bins."""
-    arrays = as_arrays(shard)
-    for block, members in ((LEARNING, ~arrays["watched"]), (WATCHED, arrays["watched"])):
-        if members.any():
-            features = missing_lowest(arrays["features"][members])
-            own = {name: arrays[name][members] for name in ("label", "weight")}
-            own |= {"bins": bins.of(features), "earlier": _advanced(np.zeros(1), earlier, features)}
-            yield block, own | {"watched": np.bool_(block == WATCHED)}
-
-
-def _label_sums(arrays: Arrays) -> np.ndarray:
-    return np.array([(arrays["label"] * arrays["weight"]).sum(), arrays["weight"].sum()])
-
-
-def _with_margins(start: list[float], rounds: Sequence[Round], arrays: Arrays) -> Arrays:
-    margins = np.tile(start, (len(arrays["label"]), 1)) + arrays["earlier"]
-    return arrays | {"margins": _advanced(margins, rounds, arrays["bins"])}
-
-
-def _advanced(margins: np.ndarray, rounds: Sequence[Round], matrix: np.ndarray) -> np.ndarray:
-    return sum(map(partial(_steps, matrix), rounds), margins)
-
-
-def _steps(matrix: np.ndarray, trees: Round) -> np.ndarray:
-    return np.column_stack([tree.apply(matrix) for tree in trees])
-
-
-def _block_sums(
-    bins: Bins, objective: Objective, recent: Sequence[Round], requests: list[tuple[Tree, list[int]]], arrays: Arrays
-) -> np.ndarray:
-    """The loss and weight of the learning and of the watched rows, followed by the histograms of the wanted leaves."""
-    binned, labels, row_weights = arrays["bins"], arrays["label"], arrays["weight"]
-    outputs = objective.outputs(_advanced(arrays["margins"], recent, binned))
-    measured = [(objective.losses(outputs, labels) * row_weights).sum(), row_weights.sum()]
-    if arrays["watched"]:
-        return np.pad(measured, (2, sum(len(leaves) for _, leaves in requests) * len(SUMS) * bins.size))
-    parts, (residuals, curvatures) = [measured, [0, 0]], objective.slopes(outputs, labels)
-    for (tree, leaves), *slopes in zip(requests, residuals.T * row_weights, curvatures.T * row_weights):
-        if leaves:
-            rows, slots = tree.rows_in(leaves, binned)
-            cells, weights = bins.cells(binned[rows], slots), [np.repeat(own[rows], binned.shape[1]) for own in slopes]
-            sums = [np.bincount(cells, own, len(leaves) * bins.size) for own in (*weights, None)]
-            parts.append(np.stack([own.reshape(len(leaves), -1) for own in sums], axis=1).ravel())
-    return np.concatenate(parts)
-
-
-def _in_feature_units(tree: Tree, bins: Bins) -> Tree:
-    thresholds = [bins.thresholds[feature][last] for feature, last in zip(tree.features, tree.thresholds)]
-    return replace(tree, thresholds=np.array(thresholds))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fitwright.functions.matrices import to_lists
+from fitwright.models.shards import Shards
 
 
 @pytest.fixture
@@ -11,6 +12,14 @@ def random() -> np.random.Generator:
     return np.random.default_rng(7)
 
 
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """Gains an entry for every pass over training shards."""
+    made, total = [], Shards.total
+    monkeypatch.setattr(Shards, "total", lambda shards, term: made.append(term) or total(shards, term))
+    return made
+
+
 @pytest.fixture
 def examples(spark):
     """Build training rows with an ``id`` from NumPy arrays."""

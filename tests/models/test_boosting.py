@@ -44,14 +44,6 @@ def grown_in_memory(features: np.ndarray, residuals: np.ndarray, shape: Histogra
     return replace(tree, thresholds=thresholds), summed
 
 
-@pytest.fixture
-def passes(monkeypatch) -> list:
-    """Gains an entry for every pass over training shards."""
-    made, total = [], Shards.total
-    monkeypatch.setattr(Shards, "total", lambda shards, term: made.append(term) or total(shards, term))
-    return made
-
-
 @settings(max_examples=60, deadline=None)
 @given(st.integers(2, 300), st.sampled_from([1, 2, 7, 31, None]), st.sampled_from([1, 3, 62]), st.integers(1, 20))
 def test_growth_in_passes_makes_the_cuts_of_growth_one_by_one(rows, leaves, depth, min_leaf_rows):
