@@ -107,7 +107,7 @@ class Moments:
 
         Among equally good solutions the smallest is taken, so a constant feature gets coefficient 0.
         """
-        means, covariance = self._centered()
+        means, covariance = self.centered()
         inputs, labels = slice(self.width), slice(self.width, None)
         system = covariance[inputs, inputs] + ridge * np.eye(self.width)
         slopes = np.linalg.pinv(system, rcond=1e-12, hermitian=True) @ covariance[inputs, labels]
@@ -115,12 +115,13 @@ class Moments:
 
     def r_squared(self) -> float | None:
         """The share of the first label's variance that least squares explains; None if it has none."""
-        means, covariance = self._centered()
+        means, covariance = self.centered()
         explained = np.dot(self.solve().coefficients[0], covariance[: self.width, self.width])
         variance = covariance[self.width, self.width]
         return float(explained / variance) if variance > 1e-14 * means[self.width] ** 2 else None
 
-    def _centered(self) -> tuple[np.ndarray, np.ndarray]:
+    def centered(self) -> tuple[np.ndarray, np.ndarray]:
+        """The means and the covariances of the features, followed by the labels."""
         averages = self.products / (self.products[0, 0] or 1.0)
         return averages[0, 1:], averages[1:, 1:] - np.outer(averages[0, 1:], averages[0, 1:])
 

@@ -1,23 +1,27 @@
 """Feature preparation as a chain of steps, which a search can learn anew from the training rows of every fit."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cache
 from itertools import accumulate, combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright import storage
 from fitwright.functions.columns import constant
 from fitwright.functions.draws import DEFAULT_SEED
-from fitwright.functions.numeric import finite
+from fitwright.functions.numeric import finite, is_finite
 from fitwright.functions.signals import rbf_features
 from fitwright.models.kinds import MODEL_KINDS, Model, kind_of
-from fitwright.operators.quantiles import medians
+from fitwright.models.linear import LinearModel, moments
+from fitwright.operators.quantiles import medians, quantile_values
 from fitwright.operators.scaling import Method, Scaler
 
+# A variance below this share of the mean square is rounding noise.
+NOISE = 1e-12
+
 
 class Step(ABC):
     """A change of the vector ``features``. Its fields are its settings and, once it is fitted, what it has learned."""
@@ -93,7 +97,86 @@ class Fourier(Step):
         return rbf_features(F.col("features"), width, self.gamma, self.count, self.seed)
 
 
-STEP_KINDS = {"median_fill": MedianFill, "rescale": Rescale, "quadratic": Quadratic, "fourier": Fourier}
+@dataclass(frozen=True)
+class Winsorize(Step):
+    """Each feature's lowest and highest of ``parts`` equal shares are drawn in to the exact quantile that ends them.
+
+    Null and non-finite values become null.
+    """
+
+    parts: int = 100
+    bounds: Sequence[Sequence[float]] = ()
+
+    def __post_init__(self) -> None:
+        if self.parts < 3:
+            raise ValueError("Winsorizing needs three parts or more.")
+
+    def fit(self, train: DataFrame, width: int) -> "Winsorize":
+        quantiles = [own or [0.0] for own in quantile_values(train, width, self.parts)]
+        return replace(self, bounds=[[own[0], own[-1]] for own in quantiles])
+
+    def apply(self, width: int) -> Column:
+        def drawn_in(value: Column, own: Column) -> Column:
+            return F.when(is_finite(value), F.least(F.greatest(value, own[0]), own[1]))
+
+        return F.zip_with("features", constant(self.bounds, "array<array<double>>"), drawn_in)
+
+
+@dataclass(frozen=True)
+class PrincipalAxes(Step):
+    """Finite, scaled features are centred and projected on the ``count`` axes of most variance, or on all if fewer."""
+
+    count: int
+    axes: Sequence[Sequence[float]] = ()
+    offsets: Sequence[float] = ()
+
+    def fit(self, train: DataFrame, width: int) -> "PrincipalAxes":
+        means, covariance = moments(train.withColumn("label", F.lit(0.0)), width).centered()
+        axes = np.linalg.eigh(covariance[:width, :width])[1].T[::-1][: self.count]
+        # An axis could point either way. Its largest entry is made positive, so that refits agree.
+        axes = axes * np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1)[:, None], axis=1))
+        return replace(self, axes=axes.tolist(), offsets=(-axes @ means[:width]).tolist())
+
+    def width_after(self, width: int) -> int:
+        return min(self.count, width)
+
+    def apply(self, width: int) -> Column:
+        return LinearModel(self.axes, self.offsets).margins(F.col("features"))
+
+
+@dataclass(frozen=True)
+class KeepCorrelated(Step):
+    """Of finite, scaled features, the ``count`` that correlate most with ``label`` stay, in their order.
+
+    The label is a number or one of two classes. A constant feature has no correlation, and ties go to the earlier one.
+    """
+
+    count: int
+    places: Sequence[int] = ()
+
+    def fit(self, train: DataFrame, width: int) -> "KeepCorrelated":
+        means, covariance = moments(train, width).centered()
+        variances = np.diag(covariance)[:width]
+        varies = variances > NOISE * (variances + means[:width] ** 2)
+        explained = np.divide(covariance[width, :width] ** 2, variances, out=np.zeros(width), where=varies)
+        return replace(self, places=sorted(np.argsort(-explained, kind="stable")[: self.count].tolist()))
+
+    def width_after(self, width: int) -> int:
+        return min(self.count, width)
+
+    def apply(self, width: int) -> Column:
+        return F.array(*[F.col("features")[place] for place in self.places])
+
+
+STEP_KINDS = {
+    "median_fill": MedianFill,
+    "rescale": Rescale,
+    "quadratic": Quadratic,
+    "fourier": Fourier,
+    "winsorize": Winsorize,
+    "principal_axes": PrincipalAxes,
+    "keep_correlated": KeepCorrelated,
+}
 
 
 @dataclass(frozen=True)
@@ -145,11 +228,24 @@ class PreparedModel:
         return cls(Preparation(stored["inputs"], steps), MODEL_KINDS[stored["model"]].load(spark, folder))
 
 
-def fit_preparations(train: DataFrame, width: int, chains: Mapping[str, Sequence[Step]]) -> dict[str, Preparation]:
-    """Fit several chains of steps on the same rows. Steps with which several chains begin are fitted once."""
+class FittedChains:
+    """Chains of steps, fitted on the same rows. Steps with which several chains begin are fitted once."""
 
-    @cache
-    def fitted(steps: tuple[Step, ...]) -> Preparation:
-        return fitted(steps[:-1]).then(steps[-1], train) if steps else Preparation(width)
+    def __init__(self, train: DataFrame, width: int) -> None:
+        self.train, self._known = train, {(): Preparation(width)}
 
-    return {name: fitted(tuple(steps)) for name, steps in chains.items()}
+    def of(self, steps: Sequence[Step]) -> Preparation:
+        """The fitted form of a chain."""
+        steps = tuple(steps)
+        if steps not in self._known:
+            self._known[steps] = self.of(steps[:-1]).then(steps[-1], self.train)
+        return self._known[steps]
+
+    def of_all(self, chains: Mapping[Hashable, Sequence[Step]]) -> dict[Hashable, Preparation]:
+        """The fitted form of each named chain."""
+        return {name: self.of(steps) for name, steps in chains.items()}
+
+
+def fit_preparations(train: DataFrame, width: int, chains: Mapping[str, Sequence[Step]]) -> dict[str, Preparation]:
+    """Fit several chains of steps on the same rows, as :class:`FittedChains` does."""
+    return FittedChains(train, width).of_all(chains)

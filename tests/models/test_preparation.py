@@ -4,7 +4,18 @@ import numpy as np
 import pytest
 
 from fitwright.models.linear import LinearModel, fit_least_squares, fit_logistic
-from fitwright.models.preparation import Fourier, MedianFill, PreparedModel, Quadratic, Rescale, fit_preparations
+from fitwright.models.preparation import (
+    FittedChains,
+    Fourier,
+    KeepCorrelated,
+    MedianFill,
+    PreparedModel,
+    PrincipalAxes,
+    Quadratic,
+    Rescale,
+    Winsorize,
+    fit_preparations,
+)
 from fitwright.models.search import search_pipelines
 from tests.support import outputs_of, rows_of
 
@@ -15,6 +26,10 @@ def least_squares(rows, key, width) -> LinearModel:
     return fit_least_squares(rows, width)
 
 
+def prepared(rows, width: int, *steps) -> list:
+    return [own for _, own in rows_of(FittedChains(rows, width).of(steps).transform(rows), "id", "features")]
+
+
 def test_each_step_learns_from_what_the_earlier_ones_made(table):
     vectors = [[1.0, None], [3.0, math.nan], [math.inf, None], [11.0, None], [5.0, None]]
     rows = table(enumerate(vectors), "id int, features array<double>")
@@ -35,6 +50,38 @@ def test_a_reloaded_model_prepares_raw_features_alike(spark, examples, random, t
     np.testing.assert_array_equal(outputs_of(PreparedModel.load(spark, str(tmp_path)), rows), outputs_of(model, rows))
 
 
+def test_outliers_are_drawn_in_to_exact_quantiles(table):
+    values = [-1e9, *map(float, range(2, 10)), 1e9, None, math.nan, math.inf]
+    rows = table([(key, [value, None]) for key, value in enumerate(values)], "id int, features array<double>")
+    assert prepared(rows, 2, Winsorize(5)) == [[own, None] for own in (2, 2, 3, 4, 5, 6, 7, 8, 8, 8, None, None, None)]
+    with pytest.raises(ValueError, match="three parts"):
+        Winsorize(2)
+
+
+@pytest.mark.parametrize("count", [2, 99])
+def test_principal_axes_are_those_of_a_singular_value_decomposition(examples, random, count):
+    features = random.normal(1, 1, size=(80, 12)) @ random.normal(size=(12, 12))
+    axes = np.linalg.svd(features - features.mean(axis=0))[2][:count]
+    expected = (features - features.mean(axis=0)) @ np.transpose([axis * np.sign(max(axis, key=abs)) for axis in axes])
+    found = prepared(examples(features, np.zeros(80)), 12, PrincipalAxes(count))
+    np.testing.assert_allclose(found, expected, atol=1e-8)
+    assert PrincipalAxes(count).width_after(12) == len(axes)
+
+
+def test_the_most_correlated_features_stay_whatever_their_sign_and_scale(examples, random):
+    features = random.normal(size=(200, 5)) * [0, 100, 0.01, 1, 1] + 0.1
+    labels = 0.002 * features[:, 1] - 200 * features[:, 2] + 3 * features[:, 4]
+    assert prepared(examples(features, labels), 5, KeepCorrelated(2)) == features[:, [2, 4]].tolist()
+
+
+def test_bounds_axes_and_places_survive_a_reload(spark, examples, random, tmp_path):
+    rows = examples(random.normal(size=(30, 4)), random.normal(size=30))
+    preparation = FittedChains(rows, 4).of([Winsorize(10), PrincipalAxes(3), KeepCorrelated(2)])
+    model = PreparedModel(preparation, LinearModel([[1.0, 2.0]], [0.0]))
+    model.save(spark, str(tmp_path))
+    assert PreparedModel.load(spark, str(tmp_path)) == model and preparation.widths == [4, 4, 3, 2]
+
+
 def test_a_held_out_fold_cannot_change_its_own_preparation_and_the_best_pair_wins(examples, random):
     features, folds = random.normal(size=(90, 2)), np.arange(90) % 3
     labels, learners = features.prod(axis=1), {"b": least_squares, "a": least_squares}
