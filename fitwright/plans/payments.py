@@ -1,18 +1,25 @@
 """Card payments: splits, batches, features and the fraud detectors."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.draws import DEFAULT_SEED, random_bits
 from fitwright.functions.numeric import log_offset
+from fitwright.models.bundle import ModelBundle
 from fitwright.models.histogram.boosting import boost
+from fitwright.models.histogram.cross_validation import boost_folds
 from fitwright.models.histogram.growth import HistogramBoosting
 from fitwright.models.histogram.objectives import LogLoss
 from fitwright.models.network import Architecture, Network
 from fitwright.models.training import Training, fit_network
 from fitwright.operators import splits
 from fitwright.operators.prepare import filter_population
+from fitwright.operators.roles import FeatureSpec
 from fitwright.operators.scaling import Scaler
+from fitwright.operators.tabular import TabularEncoder
 from fitwright.plans.reports import binary_predictions, binary_quality, in_split
 from fitwright.sources.tables import JobOutput, read_table
 from fitwright.storage import checkpoint
@@ -26,6 +33,7 @@ CLIP = 5.0
 
 TRAINING = Training(epochs=100, learning_rate=0.01, weight_decay=0.001, patience=10, monitor="valid_pr_area")
 BOOSTING = HistogramBoosting(rounds=100, learning_rate=0.2, depth=2, leaves=None, penalty=5.0, bins=64, patience=10)
+FOLDED_BOOSTING = replace(BOOSTING, rounds=60, learning_rate=0.3, patience=5)
 
 
 def with_log_amount(payments: DataFrame) -> DataFrame:
@@ -102,6 +110,37 @@ def fraud_boosted_early_stopping(
     return predictions
 
 
+def fraud_boosted_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depths: Sequence[int] = (1, 2, 3),
+    folds: int = 3,
+    boosting: HistogramBoosting = FOLDED_BOOSTING,
+) -> DataFrame:
+    """Choose the depth and number of boosted trees by cross-validation, and give every payment a held-out score.
+
+    A fifth of the payments is set aside as fold -1, and scored by the stored ``bundle``, which learned from all
+    other folds. Trees need no scaling, so nothing is fitted outside the folds and the bundle takes raw payments.
+    """
+    output = JobOutput(spark, "fraud_boosted_cross_validation", output_dir)
+    encoder = TabularEncoder(FeatureSpec(dict.fromkeys([*ANONYMOUS, "amount"], "numeric")), zero_fill=False)
+    payments = encoder.transform(labelled_payments(read_table(spark, data_dir, "card_payments")))
+    examples = checkpoint(payments.select(KEY, "features", F.col("is_fraud").alias("label")))
+    rows = splits.kfold(examples, KEY, folds, test_share=0.2)
+    candidates = {f"depth_{depth}": replace(boosting, depth=depth) for depth in depths}
+    runs = boost_folds(rows, KEY, len(encoder.spec.features), LogLoss(), candidates, folds)
+    chosen, run = next(iter(runs.items()))
+    ModelBundle("card_fraud", run.best, encoder, [KEY], "boosted_trees").save(spark, output.path("bundle"))
+
+    winner = {"depth": candidates[chosen].depth, "best_round": run.best_round, "cv_loss": run.best_loss}
+    scored = binary_predictions(run.held_out(rows), KEY, "fold", "label").withColumnRenamed("label", "is_fraud")
+    predictions = output.write("predictions", scored.withColumns({name: F.lit(own) for name, own in winner.items()}))
+    test = predictions.where(F.col("fold") == splits.TEST_FOLD).withColumnRenamed("is_fraud", "label")
+    output.report(rounds={name: own.history for name, own in runs.items()}, winner=winner, test=binary_quality(test))
+    return predictions
+
+
 def _payment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(read_table(spark, data_dir, "card_payments").select(KEY).distinct())
 
@@ -120,4 +159,5 @@ JOBS = [
     fraud_feature_prep,
     fraud_detector_training,
     fraud_boosted_early_stopping,
+    fraud_boosted_cross_validation,
 ]
