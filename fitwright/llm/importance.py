@@ -7,22 +7,23 @@ replacement in proportion to the ratios. Texts are read twice and never shuffled
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import named
 from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.functions.numeric import floor_div
 from fitwright.llm.crc_matrices import span_crcs
+from fitwright.llm.rows import boxed, tie_breaker, unboxed
 from fitwright.llm.strips import Words, ranges, slices
 from fitwright.llm.terms import terms_of, utf8
 from fitwright.operators.ranking import row_numbers
 from fitwright.operators.splits import Share, exactly
-from fitwright.storage import checkpoint
+from fitwright.storage import checkpoint, read_json, write_json
 
 # Weights are whole thousandths of a natural logarithm, so their sums are the same in any order.
 STEPS = 1000
@@ -87,6 +88,16 @@ class ImportanceModel:
 
         return weigh_batch(utf8(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one JSON file, with which later deliveries of documents can be weighed alike."""
+        write_json(spark, path, {"features": asdict(self.features), "gains": self.gains.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImportanceModel":
+        """Read what :meth:`save` wrote."""
+        stored = read_json(spark, path)
+        return cls(HashedNgrams(**stored["features"]), np.array(stored["gains"], np.int64))
+
     def _figures(self, terms: Words) -> np.ndarray:
         features, weights = np.zeros((2, len(terms.counts)), np.int64)
         for texts, buckets in self.features.of(terms):
@@ -134,6 +145,41 @@ def resample(
     return everything.select("doc_id", "n_features", "weight", "score", "rank")
 
 
+def draw_documents(
+    docs: DataFrame,
+    model: ImportanceModel,
+    share: Share = 0.05,
+    min_words: int = 20,
+    seed: int = DEFAULT_SEED,
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The rows that :func:`resample` draws, unchanged and with all their columns, whatever those are called.
+
+    Joining the drawn keys back would shuffle all texts, and would go wrong for null and repeated keys. So the texts
+    are weighed once more where they lie, and compared with the last row drawn. Of the rows that tie with it in score
+    and key, as many stay as were drawn, and a hash of their columns decides which. Other odd rows, very long texts and
+    an empty table fare as in :func:`resample`.
+    """
+    drawn = resample(docs, model, share, min_words, seed, key, text).where(F.col("rank").isNotNull())
+    if (last := drawn.orderBy(F.desc("rank")).first()) is None:
+        return docs.limit(0)
+    doc_id, has_last_score = F.col("doc_id"), F.col("score") == last.score
+
+    def eligible(rows: DataFrame) -> DataFrame:
+        weighed = boxed(rows, doc_id=named(key), own=model.weigh(text), others=tie_breaker(rows)).select("*", "own.*")
+        score = F.col("weight") + gumbel_noise(doc_id, seed)
+        return weighed.where(F.col("n_words") >= min_words).withColumn("score", score)
+
+    has_smaller_key = doc_id.isNotNull() if last.doc_id is None else doc_id < last.doc_id
+    ahead = eligible(docs).where((F.col("score") > last.score) | (has_last_score & has_smaller_key))
+    tied = eligible(docs.where(named(key).eqNullSafe(last.doc_id))).where(has_last_score)
+    copies = checkpoint(tied.withColumn("copy", F.monotonically_increasing_id()))
+    places = drawn.where(has_last_score & doc_id.eqNullSafe(last.doc_id)).count()
+    level = row_numbers(copies, ["n_features", "others", "copy"]).where(F.col("position") < places)
+    return unboxed(ahead.select("row").union(level.select("row")))
+
+
 def gumbel_noise(key: Column, seed: int = DEFAULT_SEED) -> Column:
     """A standard Gumbel draw in ``STEPS``, rounded down, from the first 32 bits of the SHA-256 of ``seed:key``."""
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(key.cast("string"), F.lit(""))), 256)
