@@ -22,6 +22,7 @@ from fitwright.functions.columns import named
 from fitwright.functions.draws import DEFAULT_SEED
 from fitwright.functions.matrices import to_lists, to_matrix
 from fitwright.llm.components import connected_components, merged_roots
+from fitwright.llm.rows import boxed, tie_breaker, unboxed
 from fitwright.llm.stable_hashes import StableHashes, unit_rows
 from fitwright.llm.vectors import by_length, has_direction
 from fitwright.operators.joins import lookup_join, salted_join
@@ -65,25 +66,8 @@ def near_duplicate_vectors(
     non-finite value. Vectors of different lengths never link. Repeated rows link to each other and get equal results.
     A null key names no component and is never kept. Other columns are ignored, and an empty table gives no rows.
     """
-    scope = named(within) if within else F.lit(0)
-    vectors = rows.select(named(key).alias("key"), scope.alias("scope"), named(vector).alias("vector"))
-    can_link = F.col("scope").isNotNull() & has_direction(F.col("vector"))
-    identity = {name: F.when(can_link, F.xxhash64(F.lit(name), "scope", "vector")) for name in IDENTITY}
-    members = vectors.withColumns(identity)
-    distinct = _distinct_vectors(members.where(can_link))
-
-    hashes = StableHashes.tuned(linking.min_cosine, linking.miss_chance, distinct.count(), linking.seed)
-    tiles = _tiles(distinct, _blocks(_shared_entries(distinct, hashes), linking.block_size))
-    schema = distinct.select("node", F.col("node").alias("other"), F.col("copies").alias("links")).schema
-    found = checkpoint(tiles.mapInArrow(partial(_link_tiles, hashes, linking.min_cosine), schema))
-
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select("node", "other"))
-    verdicts = distinct.join(links, "node", "left").join(roots, "node", "left").select(
-        *IDENTITY,
-        (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"),
-        F.coalesce("root", "node")["key"].alias("least"),
-    )
+    members = _members(rows, key, vector, within)
+    verdicts = _linked(members, linking).select(*IDENTITY, "links", F.col("root.key").alias("least"))
     least = F.coalesce("least", "key")
     return salted_join(checkpoint(members.select("key", *IDENTITY)), verdicts, IDENTITY).select(
         F.col("key").alias("vec_id"),
@@ -93,6 +77,27 @@ def near_duplicate_vectors(
     )
 
 
+def drop_near_duplicate_vectors(
+    rows: DataFrame,
+    linking: VectorLinking = VectorLinking(),
+    key: str = "vec_id",
+    vector: str = "embedding",
+    within: str | None = None,
+) -> DataFrame:
+    """Exactly one row, unchanged, of each group of :func:`near_duplicate_vectors`: that with the least key, null last.
+
+    Among rows that tie in their key, hashes of their vector and other columns decide. Each row that can link with
+    nothing stays, repeated or not. A flood of one vector is reduced before the shuffle. Other columns may have any
+    names, and an empty table gives no rows.
+    """
+    members = _members(rows, key, vector, within, others=tie_breaker(rows, vector))
+    least_vector = F.min(F.struct("node.unnamed", "node.key", *IDENTITY)).alias("least")
+    staying = _linked(members, linking).groupBy("root").agg(least_vector).select("least.*")
+    least_row = F.min_by("row", F.struct(F.col("key").isNull(), "key", "others")).alias("row")
+    leaders = members.where(_can_link()).groupBy(*IDENTITY).agg(least_row).join(staying, IDENTITY, "left_semi")
+    return unboxed(leaders.select("row").union(members.where(F.col(IDENTITY[0]).isNull()).select("row")))
+
+
 def close_pairs(
     units: np.ndarray, tiles: np.ndarray, sides: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -112,6 +117,35 @@ def close_pairs(
             yield lefts[tile, left], rights[tile, right]
 
 
+def _members(rows: DataFrame, key: str, vector: str, within: str | None, **working: Column) -> DataFrame:
+    """Each boxed row with its ``key``, ``scope``, ``vector`` and ``IDENTITY``, which is null if it cannot link."""
+    vectors = boxed(rows, key=named(key), scope=named(within) if within else F.lit(0), vector=named(vector), **working)
+    identity = {name: F.when(_can_link(), F.xxhash64(F.lit(name), "scope", "vector")) for name in IDENTITY}
+    return vectors.withColumns(identity)
+
+
+def _can_link() -> Column:
+    return F.col("scope").isNotNull() & has_direction(F.col("vector"))
+
+
+def _linked(members: DataFrame, linking: VectorLinking) -> DataFrame:
+    """Each distinct vector's ``IDENTITY`` and ``node``, the ``links`` of any one of its rows, and its ``root`` node."""
+    distinct = _distinct_vectors(members.where(_can_link()))
+    hashes = StableHashes.tuned(linking.min_cosine, linking.miss_chance, distinct.count(), linking.seed)
+    tiles = _tiles(distinct, _blocks(_shared_entries(distinct, hashes), linking.block_size))
+    schema = distinct.select("node", F.col("node").alias("other"), F.col("copies").alias("links")).schema
+    found = checkpoint(tiles.mapInArrow(partial(_link_tiles, hashes, linking.min_cosine), schema))
+
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = connected_components(found.select("node", "other"))
+    return distinct.join(links, "node", "left").join(roots, "node", "left").select(
+        *IDENTITY,
+        "node",
+        (F.col("copies") - 1 + F.zeroifnull("links")).alias("links"),
+        F.coalesce("root", "node").alias("root"),
+    )
+
+
 def _distinct_vectors(members: DataFrame) -> DataFrame:
     """Each vector once, with its ``copies``, a ``number``, and a ``node`` that sorts by its least key, null last."""
     reduced = members.groupBy(*IDENTITY).agg(
