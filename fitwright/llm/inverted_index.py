@@ -1,7 +1,8 @@
 """An inverted index of a corpus as a table of segments, built without a shuffle.
 
 A segment indexes a few megabytes of consecutive documents. So a term that every document holds is spread over all
-segments like any other, and a task can rank the documents of its segments alone.
+segments like any other, and a task can rank the documents of its segments alone. Segments hold no corpus statistics,
+so the union of two indexes is the index of both corpora.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from fitwright.functions.columns import named
 from fitwright.llm.strips import portions
 from fitwright.llm.terms import numbered_terms, terms_of, utf8
+from fitwright.operators.joins import lookup_join
+from fitwright.storage import checkpoint
 
 SEGMENT_BYTES = 8 * 2**20
 SEGMENT_SCHEMA = (
@@ -58,6 +61,15 @@ class Segment(NamedTuple):
             postings = (np.frombuffer(content, f"<u{len(content) // sizes.sum()}") for content in buffers)
             yield cls(doc_ids, lengths, terms.values, sizes, *postings)
 
+    def without(self, doc_ids: np.ndarray) -> "Segment":
+        """This segment less some documents, their postings, and the terms that only they hold."""
+        stays = ~np.isin(self.doc_ids, doc_ids)
+        postings = stays[self.documents]
+        sizes = np.add.reduceat(postings, np.cumsum(self.sizes) - self.sizes, dtype=np.int64)
+        documents = (np.cumsum(stays) - 1)[self.documents[postings]]
+        lists = self.terms.filter(sizes > 0), sizes[sizes > 0], documents, self.frequencies[postings]
+        return Segment(self.doc_ids[stays], self.lengths[stays], *lists)
+
     def as_row(self) -> pa.RecordBatch:
         """A row of the index, in which the postings take as few bytes each as their largest needs."""
         lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in self[:4]]
@@ -86,6 +98,31 @@ def build_index(
     return texts.where(F.col("doc_id").isNotNull()).mapInArrow(index, SEGMENT_SCHEMA)
 
 
+def remove_documents(index: DataFrame, docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """An index that ranks as if the documents with the keys of ``docs`` had never been indexed. It needs no texts.
+
+    Only segments that hold such a document are rebuilt. All indexed rows of a key go. Null, repeated and unknown keys
+    and other columns change nothing, and either table may be empty.
+    """
+
+    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(batch["removed"].is_null()).select(Segment._fields)
+            touched = batch.filter(batch["removed"].is_valid())
+            for segment, removed in zip(Segment.of_rows(touched), touched["removed"]):
+                rest = segment.without(removed.values.to_numpy())
+                if len(rest.doc_ids):
+                    yield rest.as_row()
+
+    # Segments that share a name only get each other's keys as well, which does no harm.
+    segments = index.select(*Segment._fields, F.xxhash64("doc_ids").alias("segment"))
+    members = segments.select("segment", F.explode(F.array_distinct("doc_ids")).alias("doc_id"))
+    hits = members.join(docs.select(named(key).cast("long").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    removals = checkpoint(hits.groupBy("segment").agg(F.collect_set("doc_id").alias("removed")))
+    most_keys = removals.agg(F.max(F.size("removed"))).first()[0] or 1
+    return lookup_join(segments, removals, ["segment"], row_bytes=8 * most_keys).mapInArrow(rebuild, SEGMENT_SCHEMA)
+
+
 def corpus_size(index: DataFrame) -> tuple[int, int]:
     """The number of indexed documents, and of all their terms with repeats."""
     lengths = index.select(F.explode("lengths").alias("length"))

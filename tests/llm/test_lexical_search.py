@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitwright.llm.inverted_index import Segment, build_index
+from fitwright.llm.inverted_index import Segment, build_index, remove_documents
 from fitwright.llm.lexical_search import Bm25, ranked_search
 from fitwright.llm.posting_lists import PostingList, TopDocuments, hybrid_iterators
 from fitwright.storage import checkpoint
@@ -79,6 +79,23 @@ def test_a_stored_index_ranks_alike_in_any_segments_and_blocks(spark, table, tmp
     assert rows_of(found) == plain.bm25_ranking(docs, queries)
 
 
+def test_an_index_that_gains_and_loses_documents_ranks_like_a_new_one(table, both_sizes):
+    old, new = [(key % 150, prose(key, 25)) for key in range(200)], [(key, prose(key, 9)) for key in range(500, 540)]
+    gone, queries = [*range(60), 70, 70, 501, 9999, None], [(key, prose(key, 6)) for key in range(55, 75)]
+    index = build_index(table(old, TEXTS), segment_bytes=2000).union(build_index(table(new, TEXTS)))
+    rest = checkpoint(remove_documents(checkpoint(index), table([(key, 1) for key in gone], "doc_id int, segment int")))
+    docs = [(key, text) for key, text in old + new if key not in gone]
+    assert rows_of(ranked_search(rest, table(queries, QUERIES))) == plain.bm25_ranking(docs, queries)
+    held = {term for (terms,) in rest.select("terms").collect() for term in terms}
+    assert held == {term for _, text in docs for term in plain.terms(text)}
+
+
+def test_removing_no_documents_or_all_of_them(odd_docs, no_docs):
+    index = checkpoint(build_index(odd_docs))
+    assert rows_of(remove_documents(index, no_docs)) == rows_of(index)
+    assert rows_of(remove_documents(index, odd_docs)) == rows_of(remove_documents(build_index(no_docs), odd_docs)) == []
+
+
 def test_a_term_without_weight_finds_nothing(spark, table):
     docs = spark.range(1200).selectExpr("id AS doc_id", "if(id = 7, 'all rare', 'all') AS text")
     found = ranked_search(checkpoint(build_index(docs)), table([(1, "all"), (2, "ALL, rare, rare")], QUERIES))
