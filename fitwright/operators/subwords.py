@@ -4,6 +4,9 @@ import heapq
 import math
 import random
 import re
+import sys
+import zlib
+from array import array
 from collections.abc import Callable, Container, Iterator, Sequence
 from functools import lru_cache
 from typing import TYPE_CHECKING
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import with_fields
-from fitwright.functions.matrices import concatenate_groups, regroup
+from fitwright.functions.matrices import bounded_slices, concatenate_groups, regroup
 from fitwright.operators.corpus import join_tokens, require_all_mapped
 from fitwright.operators.joins import MAX_BROADCAST_BYTES, collect_if_small, salted_join
 from fitwright.storage import checkpoint
@@ -27,6 +30,9 @@ UNKNOWN_PIECE = "[UNK]"
 CONTINUATION = "##"
 MAX_WORD_LENGTH = 400
 
+# Pieces are many times larger than their text while they are Python objects, so only this much is cut at a time.
+TEXT_BYTES_AT_ONCE = 2**17
+
 # SentencePiece: the mark of a word's start, and the number of candidates and the smoothing when sampling.
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 CANDIDATES, SMOOTHING = 64, 0.1
@@ -94,7 +100,7 @@ def sentencepiece_corpus(documents: DataFrame, text: str, model: bytes, draw: Co
         processor, by_word = (proto and SentencePieceProcessor(model_proto=proto) for proto in shared.value)
         inventory = pa.array(processor.id_to_piece(list(range(len(processor)))))
         segment = _sampler(by_word) if by_word else lambda value, _: processor.encode(value, out_type=str)
-        for texts, seeds in batches:
+        for texts, seeds in _short_batches(batches):
             lists = list(map(segment, texts.to_pylist(), seeds.to_pylist()))
             pieces = pa.array(lists, pa.list_(pa.string()))
             if repairs := _comma_repairs(pieces.flatten().unique().to_pylist(), processor):
@@ -129,6 +135,12 @@ def best_choices(losses: Sequence[Sequence[float]], count: int) -> list[tuple[fl
     return found
 
 
+def _short_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    for texts, seeds in batches:
+        for rows in bounded_slices(pc.binary_length(texts).to_numpy(), TEXT_BYTES_AT_ONCE):
+            yield texts[rows], seeds[rows]
+
+
 def _word_model(model: bytes) -> bytes:
     """The same unigram model, set up to cut one normalized word at a time."""
     from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -150,18 +162,26 @@ def _sampler(by_word: "SentencePieceProcessor") -> Callable[[str, int], list[str
     scores = by_word.get_score(list(range(len(by_word))))
 
     @lru_cache(CACHED_WORDS)
-    def candidates(word: str) -> tuple[list[float], list[str]]:
-        """How much less than the best each segmentation scores, rising, and its pieces between spaces."""
+    def candidates(word: str) -> tuple[Sequence[float], Sequence[str], bytes]:
+        """How much less than the best each segmentation scores, rising, the best one's pieces, and all of them packed.
+
+        Few words of a text leave their best segmentation, so the others are kept compressed.
+        """
         options = by_word.nbest_encode_as_pieces(word, CANDIDATES)
         costs = [-sum(scores[piece_id] for piece_id in by_word.piece_to_id(pieces)) for pieces in options]
         ranked = sorted(zip(costs, map(" ".join, options)))
-        return [cost - ranked[0][0] for cost, _ in ranked], [pieces for _, pieces in ranked]
+        losses, best = array("d", [cost - ranked[0][0] for cost, _ in ranked]), ranked[0][1].split(" ")
+        return losses, tuple(map(sys.intern, best)), zlib.compress("  ".join(own for _, own in ranked).encode(), 1)
+
+    def pieces_of(best: Sequence[str], packed: bytes, option: int) -> Sequence[str]:
+        return zlib.decompress(packed).decode().split("  ")[option].split(" ") if option else best
 
     def sample(text: str, seed: int) -> list[str]:
         words = list(map(candidates, re.findall(f"(?s).[^{WORD_START}]*", by_word.normalize(_spaced(text)))))
-        losses, choices = zip(*best_choices([own for own, _ in words], CANDIDATES))
+        losses, choices = zip(*best_choices([own for own, _, _ in words], CANDIDATES))
         [picks] = random.Random(seed).choices(choices, [math.exp(-SMOOTHING * loss) for loss in losses])
-        return [piece for at, (_, options) in enumerate(words) for piece in options[picks.get(at, 0)].split(" ")]
+        chosen = (pieces_of(best, packed, picks.get(at, 0)) for at, (_, best, packed) in enumerate(words))
+        return [piece for pieces in chosen for piece in pieces]
 
     return sample
 
