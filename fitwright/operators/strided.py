@@ -18,6 +18,9 @@ from fitwright.functions.matrices import to_bytes, to_lists, to_matrix
 from fitwright.operators.series import Series
 
 VALUES_PER_BATCH = 2_000_000
+# Parquet options for packed windows. A window repeats nearly all of the one ``step`` rows before it, which only a codec
+# that looks far back can use, and only within a page.
+WINDOW_STORAGE = {"compression": "zstd", "parquet.page.size": str(8 * 2**20), "parquet.enable.dictionary": "false"}
 
 Unroll = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray]]]
 

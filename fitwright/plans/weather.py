@@ -20,7 +20,7 @@ from fitwright.operators.metrics import regression_metrics
 from fitwright.operators.prepare import sentinel_to_null
 from fitwright.operators.scaling import GroupScaler
 from fitwright.operators.series import Series, head_size, split_in_time
-from fitwright.operators.strided import strided_windows
+from fitwright.operators.strided import WINDOW_STORAGE, strided_windows
 from fitwright.plans.reports import in_split
 from fitwright.sources.tables import JobOutput, read_table
 
@@ -56,7 +56,8 @@ def weather_strided_windows(
     built = strided_windows(series, COLUMNS, lookback, step, delay, anchor_at=(TIME, 0), target=(TARGET, delay))
     width, parts = len(COLUMNS), ["first_step", "last_step", "weighted_sums"]
     shape = {"steps": F.lit(built.size // width), "columns": F.lit(width)}
-    windows = output.write("windows", built.as_bytes(STATION, "anchor_at", "target").withColumns(shape))
+    packed = built.as_bytes(STATION, "anchor_at", "target").withColumns(shape)
+    windows = output.write("windows", packed, **WINDOW_STORAGE)
 
     def describe(flat: np.ndarray) -> np.ndarray:
         steps = flat.reshape(len(flat), -1, width)

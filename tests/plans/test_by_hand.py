@@ -97,3 +97,10 @@ def test_examples_are_stored_by_file(spark, tiny_dir, tmp_path):
         stored = pd.read_parquet(tmp_path / "examples" / f"file_name={name}")
         assert sorted(stored.line_id) == sorted(lines.line_id)
         assert set(stored.features.map(len)) == {500 if name.startswith("engine") else 784}
+
+
+def test_whole_weather_windows_are_stored_in_a_small_share_of_their_bytes(spark, data_dir, tmp_path):
+    count = weather.weather_strided_windows(spark, data_dir, str(tmp_path)).count()
+    lengths = spark.read.parquet(str(tmp_path / "windows")).selectExpr("length(inputs)").distinct().collect()
+    stored = sum(path.stat().st_size for path in (tmp_path / "windows").glob("*.parquet"))
+    assert lengths == [(120 * 7 * 8,)] and stored < 0.03 * count * 120 * 7 * 8
