@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import argmax, is_vector, softmax
 from fitwright.operators import metrics
-from fitwright.operators.joins import attach_labels, latest, lookup_join, union_splits
+from fitwright.operators.joins import attach_labels, deal_by_key, latest, lookup_join, union_splits
 from fitwright.plans.census import KEY, MARITAL_CLASSES, WEIGHT, income_label, marital_label, read_census
 from fitwright.sources.tables import read_table
 
@@ -107,7 +107,8 @@ def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(log: DataFrame, output: str) -> DataFrame:
-    return latest(log.select(*RUN, KEY, "prediction_id", output), [*RUN, KEY], "prediction_id").drop("prediction_id")
+    by_record = deal_by_key(log.select(*RUN, KEY, "prediction_id", output), KEY)
+    return latest(by_record, [*RUN, KEY], "prediction_id").drop("prediction_id")
 
 
 def _current_logits(spark: SparkSession, data_dir: str) -> DataFrame:
