@@ -41,13 +41,15 @@ def unit_garments(spark: SparkSession, data_dir: str, output: JobOutput) -> Data
 def garment_tensor_prep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rescale the pixels to 0..1 and nest them into images. The stored ``tensors`` have a channel axis too."""
     output = JobOutput(spark, "garment_tensor_prep", output_dir)
-    rows = with_validation(unit_garments(spark, data_dir, output), VALID_SHARE, "valid", "train")
+    rows = with_validation(read_examples(spark, data_dir, GARMENT_LINE, output), VALID_SHARE, "valid", "train")
 
-    def shaped(*shape: int) -> DataFrame:
-        return rows.select(KEY, "split", "label", reshape_array(F.col("features"), shape).alias("image"))
+    def shaped(lines: DataFrame, *shape: int) -> DataFrame:
+        image = reshape_array(rescale_array(F.col("features"), 255.0), shape)
+        return lines.select(KEY, "split", "label", image.alias("image"))
 
-    output.write("tensors", shaped(SIDE, SIDE, 1), partition_by=["split"])
-    return shaped(SIDE, SIDE)
+    # Writing by split needs that order, and the raw pixels are a sixteenth of the tensors to sort.
+    output.write("tensors", shaped(rows.sortWithinPartitions("split"), SIDE, SIDE, 1), partition_by=["split"])
+    return shaped(rows, SIDE, SIDE)
 
 
 def garment_softmax_classifier(

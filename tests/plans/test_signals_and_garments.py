@@ -6,7 +6,7 @@ import pytest
 
 from fitwright.plans import engines, garments
 from fitwright.plans.example_lines_sql import LABELLED_VECTORS_SQL
-from tests.support import accuracy, assert_binary_scores, assert_class_probabilities, roc_area, run_sql
+from tests.support import accuracy, assert_binary_scores, assert_class_probabilities, physical_plan, roc_area, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,11 @@ def test_training_resumes_from_the_saved_weights(spark, data_dir, lines):
     assert losses.resumed < losses.saved
     test = predictions[predictions.line_id.isin(ids_in(lines, "garment_test.csv"))]
     assert all(accuracy(test[test.stage == stage]) >= 0.75 for stage in ("resumed", "new_head"))
+
+
+def test_lines_are_sorted_by_split_before_they_become_tensors(spark, tiny_dir, monkeypatch):
+    written = {}
+    monkeypatch.setattr(garments.JobOutput, "write", lambda _, name, rows, **options: written.update({name: rows}))
+    garments.garment_tensor_prep(spark, tiny_dir)
+    above, below = physical_plan(written["tensors"]).split("Sort [split")
+    assert "AS image" in above and "lambdafunction" not in below
