@@ -169,7 +169,7 @@ def _direction(point: _Point, moves: Sequence[tuple[np.ndarray, np.ndarray]]) ->
 
 
 def _measure(shards: Shards, penalty: float, terms: np.ndarray) -> _Point:
-    sums = shards.total_given(terms, _block_sums)
+    sums = shards.summing(2 * len(terms) + 2).total_given(terms, _block_sums)
     if not sums[0]:
         raise NoTrainingRowsError
     (loss,), slope, curvature = np.split(sums[1:] / sums[0], [1, len(terms) + 1])
