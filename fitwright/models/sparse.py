@@ -132,7 +132,7 @@ def fit_sparse_logistic(
     if width > MAX_WIDTH:
         raise ValueError(f"A sparse fit can have at most {MAX_WIDTH} slots; index only the frequent values.")
     examples = with_weight(rows).select(key, "slots", F.col("entries").alias("features"), "label", "weight")
-    with packed_shards(examples, key, _sparse_block) as shards:
+    with packed_shards(examples, key, _sparse_block, in_pieces=True) as shards:
         terms = _minimize(partial(_measure, shards, penalty), np.zeros(width + 1), max_passes, tolerance)
     return SparseLogistic(terms[1:], float(terms[0]))
 
