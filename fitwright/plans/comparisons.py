@@ -4,20 +4,20 @@ The variants of an experiment share one cached table and advance in the same pas
 in their inputs, the table holds all of them and each variant picks its own.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.arrays import rescale_array
 from fitwright.functions.columns import constant
-from fitwright.functions.numeric import floor_div
 from fitwright.models.network import Architecture, Network
 from fitwright.models.tabular import tabular_network
 from fitwright.models.training import Run, Training, train, training_shards
 from fitwright.operators.categories import frequency_index
-from fitwright.operators.embeddings import pool_embeddings
+from fitwright.operators.embeddings import pool_embeddings, pools_in_place
 from fitwright.operators.joins import union_splits
 from fitwright.operators.metrics import compare_models
 from fitwright.plans import census, garments, income, reviews
@@ -59,26 +59,17 @@ def whole_text_poolings(documents: DataFrame, key: str, vectors: DataFrame, widt
 
     The stretches keep the word order that a flattened sequence has, without cutting a text to a fixed length.
     """
-    count = F.size("words").cast("long")
-    mean = rescale_array(F.col("sum_vector"), F.greatest(count, F.lit(1)))
-
-    def stretch(number: Column) -> Column:
-        start, end = (floor_div(count * (number + step), stretches).cast("int") for step in (0, 1))
-        return F.slice("words", start + 1, end - start)
-
-    parts = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(stretches - 1)), stretch)).alias("place", "words")
-    pooled = pool_embeddings(documents.select(key, parts), "words", vectors, width)
-    in_order = F.sort_array(F.collect_list(F.struct("place", mean.alias("mean"))))
-    flat = pooled.groupBy(key).agg(F.flatten(in_order["mean"]).alias("flat_vector"))
-    whole = pool_embeddings(documents, "words", vectors, width, ("sum", "max")).join(flat, key)
-    return whole.select(*documents.drop("words").columns, F.concat(mean, "max_vector", "flat_vector").alias("features"))
+    pooled = pool_embeddings(documents, "words", vectors, width, ("sum", "max", "stretch"), stretches)
+    mean = rescale_array(F.col("sum_vector"), F.greatest(F.size("words"), F.lit(1)))
+    features = F.concat(mean, "max_vector", "stretch_vector").alias("features")
+    return pooled.select(key, *documents.drop(key, "words").columns, features)
 
 
 def sentiment_pooling_comparison(spark: SparkSession, data_dir: str, stretches: int = 20) -> DataFrame:
     """Rank the mean, the maximum and the flattened stretches of whole reviews as inputs of the same network."""
     labelled, width = reviews.labelled_reviews(spark, data_dir), reviews.VECTOR_WIDTH
     vectors = checkpoint(reviews.word_vectors(spark, data_dir))
-    rows = whole_text_poolings(labelled, reviews.KEY, vectors, width, stretches)
+    pool = partial(whole_text_poolings, key=reviews.KEY, vectors=vectors, width=width, stretches=stretches)
     inputs = range((2 + stretches) * width)
     blocks = {"mean": inputs[:width], "max": inputs[width : 2 * width], "flatten": inputs[2 * width :]}
 
@@ -86,7 +77,10 @@ def sentiment_pooling_comparison(spark: SparkSession, data_dir: str, stretches:
         shape = Architecture(len(inputs), (6,), 2, activation="tanh", deep=tuple(block))
         return Run(Network.initial(shape), POOLING_TRAINING)
 
-    return _ranked(_test_outputs(rows, reviews.KEY, {name: variant(block) for name, block in blocks.items()}))
+    runs = {name: variant(block) for name, block in blocks.items()}
+    if pools_in_place(vectors, width):
+        return _ranked(_test_outputs(labelled, reviews.KEY, runs, prepare=pool))
+    return _ranked(_test_outputs(pool(labelled), reviews.KEY, runs))
 
 
 def garment_network_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,13 +96,22 @@ def garment_network_comparison(spark: SparkSession, data_dir: str, output_dir: s
     return class_quality(class_predictions(_test_outputs(rows, garments.KEY, runs), "variant", "label"), "variant")
 
 
-def _test_outputs(rows: DataFrame, key: str, runs: Mapping[str, Run]) -> DataFrame:
-    """Train every ``variant`` on the training rows, and apply each to the test rows."""
-    examples = checkpoint(rows.select(key, "split", "label", "features"))
-    variants = list(runs.values())
-    with training_shards(in_split(examples, "train"), key, variants[0].training) as shards:
-        train(shards, variants)
-    return union_splits("variant", **{name: run.best.predict(in_split(examples, "test")) for name, run in runs.items()})
+def _test_outputs(
+    rows: DataFrame, key: str, runs: Mapping[str, Run], prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Train every ``variant`` on the training rows, and apply each to the test rows.
+
+    With ``prepare``, the rows get their features right where these are used, so they are neither stored nor shuffled.
+    """
+    examples = rows if prepare else checkpoint(rows.select(key, "split", "label", "features"))
+    learned, tested, first = in_split(examples, "train"), in_split(examples, "test"), next(iter(runs.values()))
+    with training_shards(learned, key, first.training, width=first.network.inputs, prepare=prepare) as shards:
+        train(shards, list(runs.values()))
+    tested = prepare(tested) if prepare else tested
+    for name, run in runs.items():
+        tested = run.best.predict(tested).withColumnRenamed("output", name)
+    outputs = checkpoint(tested.select("label", *runs))
+    return union_splits("variant", **{name: outputs.select("label", F.col(name).alias("output")) for name in runs})
 
 
 def _ranked(outputs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from fitwright.plans import comparisons
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 @pytest.mark.parametrize(
@@ -28,3 +28,11 @@ def test_the_first_word_of_a_long_text_reaches_every_pooling(table, both_sizes):
     vectors = table([("rare", [501.0]), ("common", [1.0])], "word string, vector array<double>")
     pooled = comparisons.whole_text_poolings(documents, "id", vectors, width=1, stretches=2)
     assert rows_of(pooled) == [(1, [2, 501, 3, 1]), (2, [501, 501, 0, 501]), (3, [0, 0, 0, 0])]
+
+
+def test_pooling_with_a_small_vector_table_shuffles_nothing(table):
+    documents = table([(1, ["good", "other", "good"]), (2, None)], "id int, words array<string>")
+    vectors = table([("good", [3.0, -3.0])], "word string, vector array<double>")
+    pooled = comparisons.whole_text_poolings(documents, "id", vectors, width=2, stretches=2)
+    assert rows_of(pooled) == [(1, [2, -2, 3, 0, 3, -3, 1.5, -1.5]), (2, [0] * 8)]
+    assert "Exchange" not in physical_plan(pooled)
