@@ -4,6 +4,9 @@ import numpy as np
 import pytest
 
 from fitwright.models import linear, shards
+from fitwright.models.histogram.boosting import boost
+from fitwright.models.histogram.growth import HistogramBoosting
+from fitwright.models.histogram.objectives import LogLoss
 
 
 @pytest.fixture
@@ -27,3 +30,13 @@ def test_logistic_regression_sums_over_pieces(examples, random, block_rows, monk
     monkeypatch.setattr(shards, "VALUES_PER_PIECE", 40)
     np.testing.assert_allclose(linear.fit_logistic(rows, "id", 2).coefficients, whole.coefficients, atol=1e-12)
     assert block_rows[0] >= 100 and block_rows[-1] == 20
+
+
+def test_boosting_sums_over_pieces(examples, random, block_rows, monkeypatch):
+    features, shape = random.normal(size=(400, 2)), HistogramBoosting(rounds=2, depth=2, leaves=None)
+    rows = examples(features, (features[:, 0] > random.normal(size=400)).astype(int), split=np.full(400, "train"))
+    whole = boost(rows, "id", 2, LogLoss(), shape).model
+    monkeypatch.setattr(shards, "VALUES_PER_PIECE", 40)
+    pieced = boost(rows, "id", 2, LogLoss(), shape).model
+    np.testing.assert_allclose(pieced.apply(features), whole.apply(features), atol=1e-12)
+    assert block_rows[0] >= 100 and block_rows[-1] == 20
