@@ -74,7 +74,7 @@ def traffic_huber_autoregression(
     """Fit one robust linear forecaster for all routes, each on its own scale, and validate it a step ahead."""
     output = JobOutput(spark, "traffic_huber_autoregression", output_dir)
     days = _daily(spark, data_dir)
-    return _autoregression(days, width, output, lambda train: fit_huber(train, "example", width))
+    return _autoregression(days, width, output, lambda train: fit_huber(train, None, width))
 
 
 def traffic_dense_forecast(

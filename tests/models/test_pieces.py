@@ -40,3 +40,11 @@ def test_boosting_sums_over_pieces(examples, random, block_rows, monkeypatch):
     pieced = boost(rows, "id", 2, LogLoss(), shape).model
     np.testing.assert_allclose(pieced.apply(features), whole.apply(features), atol=1e-12)
     assert block_rows[0] >= 100 and block_rows[-1] == 20
+
+
+def test_huber_regression_without_a_key_leaves_the_rows_where_they_are(examples, random, monkeypatch):
+    features = random.normal(size=(400, 2))
+    rows = examples(features, features @ [2.0, -1.0] + random.standard_t(2, size=400))
+    dealt = linear.fit_huber(rows, "id", 2)
+    monkeypatch.setattr(shards, "pin", lambda *_: pytest.fail("The rows were shuffled."))
+    np.testing.assert_allclose(linear.fit_huber(rows, None, 2).coefficients, dealt.coefficients, atol=1e-12)
