@@ -3,7 +3,7 @@
 import pytest
 
 from fitwright.models.training import Training
-from fitwright.plans import income
+from fitwright.plans import income, marital
 
 ONE_EPOCH = Training(epochs=1)
 
@@ -27,3 +27,8 @@ def fetched(spark, monkeypatch) -> list[int]:
 def test_the_weighted_network_fetches_one_sum_per_pass(spark, data_dir, fetched):
     income.income_weighted_network(spark, data_dir, training=ONE_EPOCH)
     assert set(fetched) == {1}
+
+
+def test_the_marital_network_fetches_one_sum_per_pass(spark, data_dir, fetched):
+    marital.marital_dense_network(spark, data_dir, training=ONE_EPOCH)
+    assert set(fetched) == {1}
