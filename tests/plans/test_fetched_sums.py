@@ -32,3 +32,8 @@ def test_the_weighted_network_fetches_one_sum_per_pass(spark, data_dir, fetched)
 def test_the_marital_network_fetches_one_sum_per_pass(spark, data_dir, fetched):
     marital.marital_dense_network(spark, data_dir, training=ONE_EPOCH)
     assert set(fetched) == {1}
+
+
+def test_the_one_hot_network_fetches_one_sum_per_pass(spark, data_dir, fetched):
+    income.income_onehot_network(spark, data_dir, training=ONE_EPOCH)
+    assert set(fetched) == {1}
