@@ -1,12 +1,17 @@
 """Fits that only sum over rows never hold a whole shard, and learn the same as if they did."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from fitwright.models import linear, shards
+from fitwright.models.histogram import passes
+from fitwright.models.histogram.bins import Bins
 from fitwright.models.histogram.boosting import boost
 from fitwright.models.histogram.growth import HistogramBoosting
 from fitwright.models.histogram.objectives import LogLoss
+from fitwright.models.histogram.tree import Tree
 
 
 @pytest.fixture
@@ -48,3 +53,16 @@ def test_huber_regression_without_a_key_leaves_the_rows_where_they_are(examples,
     dealt = linear.fit_huber(rows, "id", 2)
     monkeypatch.setattr(shards, "pin", lambda *_: pytest.fail("The rows were shuffled."))
     np.testing.assert_allclose(linear.fit_huber(rows, None, 2).coefficients, dealt.coefficients, atol=1e-12)
+
+
+def test_a_boosting_pass_makes_no_copy_per_feature_value(random):
+    binned, bins = np.asfortranarray(random.integers(2, size=(5000, 100), dtype=np.uint8)), Bins([[0.5]] * 100)
+    arrays = {"bins": binned, "label": binned[:, 0], "weight": np.ones(5000), "margins": np.zeros((5000, 1))}
+    request = passes._Request(0, bins, "margins", [], [(Tree.leaf(0.0), [1])])
+    tracemalloc.start()
+    try:
+        sums = request.sums(LogLoss(), arrays | {"fold": 0, "watched": False})
+        assert tracemalloc.get_traced_memory()[1] < 4 * binned.size
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(sums[-bins.size :][1::2], binned.sum(axis=0))
