@@ -126,13 +126,16 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _autoregression(days: Series, width: int, output: JobOutput, fit: Callable[[DataFrame], Model]) -> DataFrame:
-    """Learn each standardized count from the ``width`` before it, store the ``forecaster`` and validate it."""
+    """Learn each standardized count from the ``width`` before it, store the ``forecaster`` and validate it.
+
+    The windows are ``width`` times the size of the series, so those of each split are built where they are used.
+    """
     parts = split_series(days.with_rows(days.rows.where(F.col("length") > TRAINING_VALUES + width)), TRAINING_VALUES)
     rows = checkpoint(parts.rows)
     scaler = GroupScaler.fit(in_split(rows, "train"), [ROUTE], [VALUE])
     scaled = scaler.attach(rows).withColumns({"label": scaler.scaled(VALUE), "example": random_bits(ROUTE, DAY)})
     windows = lookback_windows(parts.with_rows(scaled), "label", width)
-    examples = checkpoint(windows.withColumnRenamed("inputs", "features"))
+    examples = windows.withColumnRenamed("inputs", "features")
     model = fit(in_split(examples, "train"))
     Forecaster(model, scaler, VALUE, lookback=width).save(output.spark, output.path("forecaster"))
     predicted = model.predict(in_split(examples, "valid"))

@@ -142,3 +142,10 @@ def test_the_monthly_forecaster_beats_the_training_mean(spark, data_dir):
 )
 def test_series_that_are_all_too_short_give_no_forecasts(spark, tiny_dir, tmp_path, job, name):
     assert job(spark, derive(tiny_dir, tmp_path, **{name: f"FROM {name} LIMIT 20"})).count() == 0
+
+
+def test_the_dense_traffic_forecast_never_stores_its_windows(spark, tiny_dir, monkeypatch):
+    stored, checkpoint = [], traffic.checkpoint
+    monkeypatch.setattr(traffic, "checkpoint", lambda rows: stored.extend(rows.dtypes) or checkpoint(rows))
+    assert traffic.traffic_dense_forecast(spark, tiny_dir, training=traffic.Training(epochs=1)).count() > 0
+    assert stored and not any(kind.startswith("array") for _, kind in stored)
