@@ -9,7 +9,17 @@ from fitwright import storage
 from fitwright.models import search
 from fitwright.models.network import Architecture, Network
 from fitwright.models.shards import MIN_SHARDS_SETTING, Shards
-from fitwright.models.training import Checkpoints, Run, Training, block_batches, fit_network, resume, stretch_blocks
+from fitwright.models.training import (
+    Checkpoints,
+    Run,
+    Training,
+    block_batches,
+    fit_network,
+    resume,
+    stretch_blocks,
+    train,
+    training_shards,
+)
 from tests.conftest import settings
 from tests.support import outputs_of
 
@@ -143,3 +153,22 @@ def test_a_search_passes_over_a_diverged_candidate(examples, quadrants):
     result = search.search_networks(rows, "id", 2, candidates, 2, QUICK)
     assert search.mean_error(result.fold_errors[1]) is None
     assert result.chosen == 3 and result.model.architecture.hidden == (8,)
+
+
+def test_the_moments_of_silent_inputs_never_become_subnormal(examples, random):
+    features = np.column_stack([random.normal(size=80), np.zeros(80)])
+    run = Run(START, Training(epochs=1, batch_size=4))
+    run.optimizer[:-1] = np.finfo(np.float32).tiny
+    with training_shards(examples(features, np.arange(80) % 2), "id", run.training) as shards:
+        train(shards, [run])
+    moments = np.abs(run.optimizer)
+    assert (moments == 0).any() and moments[moments > 0].min() >= np.finfo(np.float32).tiny
+
+
+def test_runs_that_train_side_by_side_learn_what_each_learns_alone(examples, quadrants):
+    rates = [replace(QUICK, epochs=1, learning_rate=rate) for rate in (0.01, 0.02, 0.03)]
+    together, alone = ([Run(START, training) for training in rates] for _ in range(2))
+    with training_shards(examples(*quadrants[:2]), "id", QUICK) as shards:
+        for runs in (together, *[[run] for run in alone]):
+            train(shards, runs)
+    np.testing.assert_array_equal([run.best.weights for run in together], [run.best.weights for run in alone])
