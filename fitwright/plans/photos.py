@@ -16,6 +16,7 @@ from fitwright.models.training import Checkpoints, Run, Training, fit_network
 from fitwright.operators.images import CHANNELS, augment_images, center_bgr, has_whole_pixels, resize_images, resized
 from fitwright.operators.joins import collect_if_small, lookup_join, union_splits
 from fitwright.plans.reports import class_predictions, class_quality, in_split
+from fitwright.session import short_batches
 from fitwright.sources.folders import class_index, is_class_path, path_part
 from fitwright.sources.tables import JobOutput, read_table, spread, supplied_file
 
@@ -74,10 +75,11 @@ def photo_classifier_training(
     output = JobOutput(spark, "photo_classifier_training", output_dir)
     examples, classes = _training_examples(spark, data_dir, output, copies)
     checkpoints = Checkpoints(spark, output.path("checkpoints"), {"classes": classes})
-    run = fit_network(examples, "example", Network.initial(_shape(classes)), training, checkpoints.keep_if_best)
-    run.best.save(spark, output.path("model"))
-    outputs = run.best.predict(in_split(examples, "valid"))
-    return _validate(output, outputs, classes, epochs=run.history, best_epoch=run.best_epoch)
+    with short_batches(spark):
+        run = fit_network(examples, "example", Network.initial(_shape(classes)), training, checkpoints.keep_if_best)
+        run.best.save(spark, output.path("model"))
+        outputs = run.best.predict(in_split(examples, "valid"))
+        return _validate(output, outputs, classes, epochs=run.history, best_epoch=run.best_epoch)
 
 
 def start_photo_training(
@@ -150,7 +152,9 @@ def _training_examples(
     """The labelled photos as features, with augmented copies of the training ones, and the class names."""
     photos, classes = _labelled(spark, data_dir, output)
     augmented = augment_images(photos, KEY, F.when(F.col("split") == "train", copies).otherwise(0), keep_original=True)
-    return storage.checkpoint(with_unit_pixels(augmented).withColumn("example", random_bits(KEY, "copy_no"))), classes
+    examples = with_unit_pixels(augmented).withColumn("example", random_bits(KEY, "copy_no"))
+    with short_batches(spark):
+        return storage.checkpoint(examples), classes
 
 
 def _shape(classes: list[str]) -> Architecture:
@@ -169,10 +173,11 @@ def _train_stage(output: JobOutput, data_dir: str, checkpoint_dir: str, epochs:
         checkpoints.keep_if_best(run)
         networks[str(run.history[-1]["epoch"])] = run.network
 
-    run = fit_network(examples, "example", start, training, keep, first_epoch=0 if resuming else 1)
-    by_epoch = {epoch: network.predict(in_split(examples, "valid")) for epoch, network in networks.items()}
-    outputs = union_splits("epoch_no", **by_epoch).withColumn("epoch_no", F.col("epoch_no").cast("int"))
-    predictions = output.write("predictions", class_predictions(outputs, "epoch_no", KEY, "label"))
+    with short_batches(output.spark):
+        run = fit_network(examples, "example", start, training, keep, first_epoch=0 if resuming else 1)
+        by_epoch = {epoch: network.predict(in_split(examples, "valid")) for epoch, network in networks.items()}
+        outputs = union_splits("epoch_no", **by_epoch).withColumn("epoch_no", F.col("epoch_no").cast("int"))
+        predictions = output.write("predictions", class_predictions(outputs, "epoch_no", KEY, "label"))
     output.report(epochs=run.history, best_epoch=run.best_epoch, valid=class_quality(predictions, "epoch_no"))
     return predictions
 

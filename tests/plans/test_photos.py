@@ -6,6 +6,7 @@ import onnxruntime
 import pandas as pd
 import pytest
 
+from fitwright.models import network
 from fitwright.models.network import Architecture, Network
 from fitwright.plans import photos
 from tests import plain_images
@@ -100,3 +101,20 @@ def test_training_resumes_from_the_epoch_with_the_lowest_validation_loss(spark,
     renamed = "SELECT * REPLACE (regexp_replace(file_path, '/', '/wild ') AS file_path) FROM photos"
     with pytest.raises(ValueError, match="other classes"):
         photos.continue_photo_training(spark, derive(data_dir, tmp_path, photos=renamed), f"{tmp_path}/checkpoints")
+
+
+def test_training_hands_a_large_partition_to_python_in_short_batches(spark, table, tmp_path, monkeypatch):
+    setting, map_vectors = "spark.sql.execution.arrow.maxBytesPerBatch", network.map_vectors
+    earlier, long_batches = spark.conf.get(setting, None), spark.sparkContext.accumulator(0)
+
+    def watched_map(vectors, function):
+        return map_vectors(vectors, lambda rows: long_batches.add(int(rows.nbytes > 2 * 2**20)) or function(rows))
+
+    monkeypatch.setattr(network, "map_vectors", watched_map)
+    folders = ["train"] * 4 + ["val"] * 500 * spark.sparkContext.defaultParallelism
+    dots = [(at, f"{folder}/{'ab'[at % 2]}/{at}.rgb", 1, 1, b"abc") for at, folder in enumerate(folders)]
+    rows = table(dots, "photo_id long, file_path string, height int, width int, pixels binary")
+    rows.coalesce(1).write.parquet(str(tmp_path / "photos.parquet"))
+    scored = photos.start_photo_training(spark, str(tmp_path), str(tmp_path / "checkpoints"), epochs=1)
+    assert scored.count() == folders.count("val") and long_batches.value == 0
+    assert spark.conf.get(setting, None) == earlier
