@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from fitwright.operators import quantiles
 from fitwright.operators.quantiles import medians, quantile_values
 from tests.plain_trees import thresholds_of
 
@@ -25,3 +26,25 @@ def test_quantiles_and_medians_are_those_of_the_sorted_finite_values(table, feat
 
 def test_no_rows_have_no_quantiles(table):
     assert quantile_values(table([], "features array<double>"), 2, 4) == [[], []]
+
+
+def test_a_few_ranks_are_found_without_ordering_all_values(spark, monkeypatch):
+    ordered, running_totals = [], quantiles.running_totals
+
+    def counting_totals(counts, *others):
+        ordered.append(counts.count())
+        return running_totals(counts, *others)
+
+    monkeypatch.setattr(quantiles, "running_totals", counting_totals)
+    rows = spark.range(1, 100_001, numPartitions=2).selectExpr("array(id, -id) AS features")
+    assert medians(rows, 2) == [50_000.5, -50_000.5]
+    assert quantile_values(rows, 2, 100, cuts=(1, 99)) == [[1_000, 99_000], [-99_001, -1_001]]
+    assert len(ordered) == 2 and max(ordered) < 200_000 / 5
+
+
+@pytest.mark.parametrize("bracket", [(-math.inf, math.inf), (0.0, 0.0), (50.0, 60.0)])
+def test_chosen_ranks_are_exact_wherever_the_brackets_lie(table, features, monkeypatch, bracket):
+    monkeypatch.setattr(quantiles, "_brackets", lambda *given: np.tile(bracket, (len(given[-1]), 5, 1)))
+    rows = table([*[(row,) for row in features.tolist()], ([None],), ([],), (None,)], "features array<double>")
+    expected = [sorted({*own[:1], *own[-1:]}) for own in thresholds_of(features, 10)]
+    assert quantile_values(rows.coalesce(2), 5, 10, cuts=(1, 9)) == expected
